@@ -14,13 +14,12 @@ from ledgerwright.operators.audit import (
     describe_headers,
     distinct_headers,
     filter_audit_scope,
-    filter_mismatch,
     filter_sale_lines,
     filter_trade_lines,
+    find_mismatches,
     in_scope,
     join_unit_master,
     on_invoices,
-    pair_lines,
 )
 from ledgerwright.operators.pairs import TRADE_CLASS, count_judged_pairs, count_pairs, tally
 from ledgerwright.schemas import BRANCH_KEY, INVOICE_KEY, ISSUE_KEY, SEGMENT_KEY, TABLES, UNIT_KEY
@@ -108,7 +107,8 @@ def rule_change_impact(ledger: Ledger, proposed_rules: DataFrame, run: AuditRun)
     both = ledger.rules.selectExpr("*", "false AS proposed").unionByName(
         proposed_rules.selectExpr("*", "true AS proposed")
     )
-    mismatches = filter_mismatch(pair_lines(replace(ledger, rules=both), filter_audit_scope(ledger.headers, run)))
+    scope = filter_audit_scope(ledger.headers, run)
+    mismatches = find_mismatches(replace(ledger, rules=both), scope, ["sold_seq", "proposed"])
     return (
         describe_headers(mismatches)
         .groupBy(*ISSUE_KEY, "status", "current_over_acc")

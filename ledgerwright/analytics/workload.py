@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwright.functions.dates import seconds_between
 from ledgerwright.functions.statuses import INVOICED_CODE
 from ledgerwright.functions.text import clean_email
-from ledgerwright.operators.audit import describe_headers, distinct_headers, filter_mismatch, in_scope, pair_lines
+from ledgerwright.operators.audit import describe_headers, distinct_headers, find_mismatches, in_scope
 from ledgerwright.operators.changes import IS_POSTING
 from ledgerwright.operators.ordering import quantiles
 from ledgerwright.operators.repair import settle_lines
@@ -75,7 +75,7 @@ def snapshot_diff(old_issues: DataFrame, ledger: Ledger, run: AuditRun) -> DataF
     reported = old_issues.select(INVOICE_KEY).distinct().withColumn("was_reported", F.lit(True))
     headers = unpad(ledger.headers, only=INVOICE_KEY).join(reported, INVOICE_KEY, "left")
     wanted = in_scope(run) | ((F.col("status_code") == INVOICED_CODE) & F.col("was_reported"))
-    mismatches = filter_mismatch(pair_lines(ledger, distinct_headers(headers.where(wanted).drop("was_reported"))))
+    mismatches = find_mismatches(ledger, distinct_headers(headers.where(wanted).drop("was_reported")), ["sold_seq"])
     new = _side(describe_headers(mismatches), "new", F.coalesce(in_scope(run), F.lit(False)).alias("reported"))
     return (
         _side(old_issues, "old")

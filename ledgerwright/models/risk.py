@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES
-from ledgerwright.operators.audit import distinct_headers, pair_lines
-from ledgerwright.operators.pairs import count_judged_pairs, tally
+from ledgerwright.operators.audit import distinct_headers, sales_of
+from ledgerwright.operators.pairs import count_judged_pairs, pair_with_trade_ins, tally
 from ledgerwright.schemas import ISSUE_KEY
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.workspace import materialize
@@ -48,7 +48,8 @@ def train_risk_model(ledger: Ledger, model_path: str) -> None:
 
 def score_open_pairs(ledger: Ledger, model_path: str) -> DataFrame:
     """The stored model's ``risk`` for each judged pair of an open invoice, beside whether it is ``miscoded``."""
-    pairs = pair_lines(ledger, distinct_headers(ledger.headers, OPEN_CODES)).where("current_over_acc IS NOT NULL")
+    sales = sales_of(ledger, distinct_headers(ledger.headers, OPEN_CODES))
+    pairs = pair_with_trade_ins(sales, ledger.lines).where("current_over_acc IS NOT NULL")
     featured = _with_features(pairs).withColumn("is_extra_unit", F.col("sold_seq") > 1)
     scored = PipelineModel.load(model_path).transform(featured)
     return scored.select(

@@ -7,8 +7,8 @@ from ledgerwright.analytics.coverage import invoiced_bookings
 from ledgerwright.functions.accounts import account_prefix, is_well_formed
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES
 from ledgerwright.models.majority import MajorityModel
-from ledgerwright.operators.audit import distinct_headers, filter_sale_lines, join_unit_master, pair_lines
-from ledgerwright.operators.pairs import verdict
+from ledgerwright.operators.audit import distinct_headers, filter_sale_lines, join_unit_master, sales_of
+from ledgerwright.operators.pairs import pair_with_trade_ins, verdict
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger
@@ -29,9 +29,8 @@ def suggest_accounts(ledger: Ledger) -> DataFrame:
     """An account prefix for each open pair that lacks a unit or a rule, learned from invoiced pairs."""
     training = _with_sale_features(invoiced_bookings(ledger, by=["sale_acct", "sale_cc", "unit_type"]))
     model = MajorityModel.fit(training, _ACCOUNT_LEVELS, "booked_prefix", weight=F.col("pairs"))
-    unjudged = pair_lines(ledger, distinct_headers(ledger.headers, OPEN_CODES), "left").where(
-        F.isnull("correct_over_acc") & is_well_formed("current_over_acc")
-    )
+    unruled = sales_of(ledger, distinct_headers(ledger.headers, OPEN_CODES), "left").where("correct_over_acc IS NULL")
+    unjudged = pair_with_trade_ins(unruled, ledger.lines).where(is_well_formed("current_over_acc"))
     return model.predict(_with_sale_features(unjudged)).select(
         *ISSUE_KEY,
         verdict().alias("verdict"),

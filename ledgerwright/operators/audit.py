@@ -1,8 +1,9 @@
 """The audit: find trade-ins whose allowance account disagrees with the unit sold beside them.
 
-Every side of a join is freed of repeated records by a ``distinct`` before it can meet other repeats.
-That combines copies before the shuffle, and it leaves each join directly on top of two shuffles,
-which is the shape in which adaptive execution splits a hot key such as a catch-all stock number.
+At most one side of any join still has repeated records, so copies never multiply each other. The other
+side is made distinct on all of its columns. That combines copies before they are shuffled, and leaves the
+join directly on top of two shuffles: the shape in which adaptive execution splits a hot key, such as a
+catch-all stock number.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,10 @@ from ledgerwright.sources.lookups import broadcast_if_small
 
 UNIT_ATTRIBUTES = ("unit_type", "salesperson")
 
+_SOLD_NAMES = {"seq": "sold_seq", "stock_no": "sold_unit"}
+_SOLD_DETAILS = ("sold_seq", "sold_unit", "sale_acct", "sale_cc", "sold_type", "salesperson")
+_SALES_PER_BUNDLE = 16_384
+
 
 def in_scope(run: AuditRun) -> Column:
     """Whether a header is open, or was invoiced within the run's lookback. Null counts as no."""
@@ -62,9 +67,9 @@ def filter_trade_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     return trades if keep_blank else trades.where("over_acct <> ''")
 
 
-def join_invoice_header(trades: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Add the columns of ``invoices``, one row each, to their trade-ins; other trade-ins drop out."""
-    return trades.join(invoices, INVOICE_KEY)
+def join_invoice_header(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add the columns of ``invoices``, one row each, to their lines; other lines drop out."""
+    return lines.join(invoices, INVOICE_KEY)
 
 
 def join_unit_master(
@@ -87,7 +92,7 @@ def join_account_rule(sales: DataFrame, rules: DataFrame, how: str = "left") ->
 
 def join_trade_to_sale(trades: DataFrame, sales: DataFrame, how: str = "left") -> DataFrame:
     """Put each trade-in, with its ``current_over_acc``, beside every sold line of its segment."""
-    sold = sales.drop("line_type").withColumnsRenamed({"seq": "sold_seq", "stock_no": "sold_unit"})
+    sold = sales.drop("line_type").withColumnsRenamed(_SOLD_NAMES)
     return (
         trades.withColumnRenamed("stock_no", "trade_in")
         .withColumn("current_over_acc", compose_account("over_acct", "over_cc"))
@@ -107,21 +112,32 @@ def project_issues(mismatches: DataFrame, also: Sequence[str] = ()) -> DataFrame
 
 
 def sales_of(ledger: Ledger, invoices: DataFrame, how: str = "inner") -> DataFrame:
-    """The sold lines of some invoices with unit and rule; ``how="left"`` keeps those that lack either."""
-    sales = filter_sale_lines(ledger.lines).join(invoices, INVOICE_KEY, "left_semi").distinct()
+    """The sold lines of some invoices with unit and rule; ``how="left"`` keeps those that lack either.
+
+    ``invoices`` has one row per invoice and stands in for the ledger's headers; its other columns are
+    carried along. It is joined first, so closed history is shuffled at most once. Repeated lines stay.
+    """
+    sales = join_invoice_header(filter_sale_lines(ledger.lines), invoices)
     return join_account_rule(join_unit_master(sales, ledger.units, how), ledger.rules, how)
 
 
-def pair_lines(ledger: Ledger, invoices: DataFrame, how: str = "inner") -> DataFrame:
-    """The trade-ins of some invoices beside their sold lines.
+def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str] = _SOLD_DETAILS) -> DataFrame:
+    """Each trade-in and sold line of some invoices whose accounts differ, with ``details`` of the sold line.
 
-    ``invoices`` has one row per invoice and stands in for the ledger's headers; its other columns are
-    carried along. Both kinds of line are cut down to it first, so closed history is shuffled at most once.
+    The sold lines of a segment that imply the same account travel as one bundle of bounded size. A trade-in
+    is compared with bundles, and only those that disagree with it are unpacked. So a large fleet deal costs
+    its lines and its issues, rather than a comparison of every trade-in with every sold line.
     """
-    trades = join_invoice_header(filter_trade_lines(ledger.lines), invoices).distinct()
-    return join_trade_to_sale(trades, sales_of(ledger, invoices, how), "inner")
+    bundles = (
+        sales_of(ledger, invoices)
+        .withColumnsRenamed(_SOLD_NAMES)
+        .groupBy(*invoices.columns, "segment", "correct_over_acc", F.expr(f"sold_seq DIV {_SALES_PER_BUNDLE} AS part"))
+        .agg(F.collect_set(F.struct(*details)).alias("bundle"))
+    )
+    disagreeing = filter_mismatch(join_trade_to_sale(filter_trade_lines(ledger.lines), bundles, "inner"))
+    return disagreeing.select("*", F.inline("bundle")).drop("part", "bundle").distinct()
 
 
 def audit_accounts(ledger: Ledger, run: AuditRun) -> DataFrame:
     """One issue per trade-in and sold line, in the run's scope, whose accounts disagree."""
-    return project_issues(filter_mismatch(pair_lines(ledger, filter_audit_scope(ledger.headers, run))))
+    return project_issues(find_mismatches(ledger, filter_audit_scope(ledger.headers, run)))

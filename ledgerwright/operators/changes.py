@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import INVOICED_CODE
-from ledgerwright.operators.audit import filter_mismatch, on_invoices, pair_lines
+from ledgerwright.operators.audit import find_mismatches, on_invoices
+from ledgerwright.operators.repeats import drop_repeats
 from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
@@ -40,10 +41,8 @@ def track_table(table: DataFrame, layout: Layout) -> DataFrame:
     A tracked row remembers the ``changed_at`` and ``change_id`` that last wrote it, and stays as
     ``deleted`` when it is removed. So a late, older change can neither overwrite nor revive it.
     """
-    return (
-        unpad(table.select(layout.columns))
-        .distinct()
-        .selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS change_id", "false AS deleted")
+    return drop_repeats(unpad(table.select(layout.columns)), layout.key).selectExpr(
+        "*", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS change_id", "false AS deleted"
     )
 
 
@@ -72,11 +71,20 @@ def present_rows(tracked: DataFrame, layout: Layout) -> DataFrame:
     return tracked.where("NOT deleted").select(layout.columns)
 
 
+def deciding_changes(changes: DataFrame, layout: Layout) -> DataFrame:
+    """One tracked row for each key that has a change."""
+    return latest_rows(track_changes(changes, layout), layout)
+
+
+def overlay(table: DataFrame, newer: DataFrame, layout: Layout) -> DataFrame:
+    """A table in which ``newer`` tracked rows, one per key, replace or delete theirs. Other rows keep their repeats."""
+    untouched = unpad(table.select(layout.columns)).join(newer, layout.key, "left_anti")
+    return untouched.unionByName(present_rows(newer, layout))
+
+
 def merge_changes(table: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
-    """The table after changes that are all newer than it. Untouched rows stay as stored, repeats included."""
-    incoming = track_changes(changes, layout)
-    untouched = unpad(table.select(layout.columns)).join(incoming, layout.key, "left_anti")
-    return untouched.unionByName(present_rows(latest_rows(incoming, layout), layout))
+    """The table after changes that are all newer than it."""
+    return overlay(table, deciding_changes(changes, layout), layout)
 
 
 def merge_journals(ledger: Ledger, journals: Journals) -> Ledger:
@@ -100,6 +108,6 @@ def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
     )
     earlier = unpad(journals.lines, only=INVOICE_KEY).join(postings, INVOICE_KEY).where("changed_at <= posted_at")
     as_posted = replace(ledger, lines=merge_changes(on_invoices(ledger.lines, postings), earlier, LINES))
-    return filter_mismatch(pair_lines(as_posted, postings)).select(
+    return find_mismatches(as_posted, postings, ["sold_seq", "sold_unit"]).select(
         *ISSUE_KEY, "posted_at", "trade_in", "sold_unit", "current_over_acc", "correct_over_acc"
     )

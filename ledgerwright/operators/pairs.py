@@ -52,6 +52,11 @@ def sold_line_accounts(lines: DataFrame, units: DataFrame, rules: DataFrame) ->
     )
 
 
+def pair_with_trade_ins(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each of some sold lines once beside every trade-in of its segment that carries an account."""
+    return join_trade_to_sale(filter_trade_lines(lines), sales.distinct(), "inner").distinct()
+
+
 def trade_sale_pairs(ledger: Ledger, run: AuditRun) -> DataFrame:
     """Every trade-in beside each sold line of its segment, or alone if there is none, with a verdict."""
     headers = distinct_headers(ledger.headers).withColumn("has_header", F.lit(True))

@@ -19,10 +19,13 @@ from ledgerwright.operators.audit import (
     join_unit_master,
     sales_of,
 )
+from ledgerwright.operators.changes import merge_journals
+from ledgerwright.operators.repeats import drop_repeats
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
-from ledgerwright.sources.extracts import Ledger
+from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.lookups import is_small
 from ledgerwright.sources.workspace import materialize
 
 
@@ -76,25 +79,26 @@ def semi_join_repair_targets(lines: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def lookup_correction(lines: DataFrame, updates: DataFrame, how: str = "left") -> DataFrame:
-    """The trade-in lines with the ``new_acct`` and ``new_cc`` that ``updates`` has for them, one row per line."""
-    new_values = updates.select(*LINE_KEY, "new_acct", "new_cc")
-    return unpad(lines.where("line_type = 'T'")).join(new_values, LINE_KEY, how)
+    """The lines with the ``new_acct`` and ``new_cc`` that ``updates``, one row per line, has for them."""
+    return unpad(lines).join(updates.select(*LINE_KEY, "new_acct", "new_cc"), LINE_KEY, how)
 
 
-def updated_trade_lines(lines: DataFrame, updates: DataFrame, how: str = "left") -> DataFrame:
-    """The trade-in lines after ``updates``; with ``how="inner"`` only those that it names."""
+def update_lines(lines: DataFrame, updates: DataFrame, how: str = "left") -> DataFrame:
+    """The lines after ``updates``; with ``how="inner"`` only those that it names."""
     values = {"over_acct": F.coalesce("new_acct", "over_acct"), "over_cc": F.coalesce("new_cc", "over_cc")}
     return lookup_correction(lines, updates, how).withColumns(values).select(lines.columns)
 
 
 def set_accounts(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """All lines after ``updates``. Only the trade-ins go through the join."""
-    return unpad(lines.where("line_type <> 'T'")).unionByName(updated_trade_lines(lines, updates))
+    """All lines after ``updates``. Few updates are applied in one scan; otherwise only the trade-ins are shuffled."""
+    if is_small(updates):
+        return update_lines(lines, F.broadcast(updates))
+    return unpad(lines.where("line_type <> 'T'")).unionByName(update_lines(lines.where("line_type = 'T'"), updates))
 
 
 def apply_corrections(lines: DataFrame, issues: DataFrame) -> DataFrame:
     """Every line once, repaired where its open issues agree on an account and unchanged otherwise."""
-    return set_accounts(lines, corrections(issues)).distinct()
+    return set_accounts(drop_repeats(unpad(lines), LINE_KEY), corrections(issues))
 
 
 def verify_repair(corrected: Ledger, first_issues: DataFrame, run: AuditRun) -> DataFrame:
@@ -112,15 +116,16 @@ def verify_repair(corrected: Ledger, first_issues: DataFrame, run: AuditRun) ->
     )
 
 
-def guard_corrections(updates: DataFrame, present: Ledger, line_changes: DataFrame) -> DataFrame:
-    """Decide which corrections still hold for a ledger that has changed since they were derived.
+def guard_corrections(updates: DataFrame, ledger: Ledger, journals: Journals) -> DataFrame:
+    """Decide which corrections of a ledger still hold after the changes in ``journals``.
 
-    ``present`` has each line once. Returns every correction with its ``outcome`` and the account that
-    its line has afterwards; anything but ``applied`` leaves the line as it is.
+    Returns every correction with its ``outcome`` and the account that its line has afterwards; anything
+    but ``applied`` leaves the line as it is.
     """
-    trades = filter_trade_lines(present.lines, keep_blank=True).withColumn("has_line", F.lit(True))
+    present = merge_journals(ledger, journals)
+    targets = filter_trade_lines(present.lines, keep_blank=True).join(updates, LINE_KEY, "left_semi").distinct()
     open_invoices = distinct_headers(present.headers, OPEN_CODES).selectExpr(*INVOICE_KEY, "true AS is_open")
-    resold = unpad(line_changes.where("line_type = 'L'").select(SEGMENT_KEY)).distinct()
+    resold = unpad(journals.lines.where("line_type = 'L'").select(SEGMENT_KEY)).distinct()
     outcome = F.expr(
         """CASE
             WHEN has_line IS NULL THEN 'line_gone'
@@ -131,7 +136,7 @@ def guard_corrections(updates: DataFrame, present: Ledger, line_changes: DataFra
         END"""
     )
     return (
-        updates.join(trades, LINE_KEY, "left")
+        updates.join(targets.withColumn("has_line", F.lit(True)), LINE_KEY, "left")
         .join(open_invoices, INVOICE_KEY, "left")
         .join(resold.withColumn("sale_edited", F.lit(True)), SEGMENT_KEY, "left")
         .withColumn("outcome", outcome)

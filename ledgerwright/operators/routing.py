@@ -16,11 +16,9 @@ RECIPIENT_BRANCH = "All"
 
 def with_route_key(issues: DataFrame, overrides: DataFrame) -> DataFrame:
     """Add ``route_key``: the salesperson if ``overridden`` by the list, otherwise the branch."""
-    listed = unpad(overrides).distinct().withColumn("overridden", F.lit(True))
-    return issues.join(broadcast_if_small(listed), "salesperson", "left").selectExpr(
-        *map(quoted, issues.columns),
-        "if(overridden, salesperson, branch) AS route_key",
-        "overridden IS NOT NULL AS overridden",
+    is_listed = F.col("salesperson").isin(broadcast_if_small(unpad(overrides)))
+    return issues.withColumn("overridden", F.coalesce(is_listed, F.lit(False))).withColumn(
+        "route_key", F.expr("if(overridden, salesperson, branch)")
     )
 
 

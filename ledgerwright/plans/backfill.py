@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from ledgerwright.functions.dates import accounting_period, ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE
-from ledgerwright.operators.audit import distinct_headers, filter_mismatch, in_scope, pair_lines, project_issues
+from ledgerwright.operators.audit import distinct_headers, find_mismatches, in_scope, project_issues
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.lookups import inline_lookup
@@ -60,4 +60,4 @@ class HistoryBackfill:
     def _audit(self, periods: Sequence[str]) -> DataFrame:
         invoices = distinct_headers(self._ledger.headers.where(self._period.isin(list(periods))), [INVOICED_CODE])
         labels = {"period": self._period, "aged_out": ~F.coalesce(in_scope(self._run), F.lit(False))}
-        return project_issues(filter_mismatch(pair_lines(self._ledger, invoices)).withColumns(labels), list(labels))
+        return project_issues(find_mismatches(self._ledger, invoices).withColumns(labels), list(labels))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from ledgerwright.schemas import INVOICE_KEY, LINE_KEY
 from ledgerwright.sources.tables import StoredTable
 
 
@@ -13,9 +12,11 @@ class Outputs:
         def table(name: str, *key: str) -> StoredTable:
             return StoredTable(spark, f"{folder}/{name}", key)
 
-        self.issues = table("issues", *INVOICE_KEY)
-        self.lines = table("invoice_lines", *LINE_KEY)
-        self.headers = table("invoice_headers", *INVOICE_KEY)
+        self.spark = spark
+        self.issues = table("issues")
+        self.lines = table("invoice_lines")
+        self.changed_lines = table("changed_lines")
+        self.changed_headers = table("changed_headers")
         self.worklists = table("worklists")
         self.outbox = table("outbox")
         self.summary = table("run_summary")

@@ -15,10 +15,12 @@ from ledgerwright.operators.repair import (
     plan_rollback,
     set_accounts,
 )
+from ledgerwright.operators.repeats import drop_repeats
 from ledgerwright.plans.outputs import Outputs
 from ledgerwright.plans.snapshots import refresh_snapshot
 from ledgerwright.schemas import LINE_KEY
 from ledgerwright.settings import AuditRun
+from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.workspace import materialize
 
@@ -55,12 +57,11 @@ def repair_changed_ledger(ledger: Ledger, journals: Journals, outputs: Outputs,
 
     Stores the resulting lines and the refused corrections, and returns the outcome of every correction.
     """
-    present = merge_journals(ledger, journals)
+    present = merge_journals(replace(ledger, lines=drop_repeats(unpad(ledger.lines), LINE_KEY)), journals)
     updates = corrections(outputs.issues.read())
-    targets = replace(present, lines=present.lines.join(updates, LINE_KEY, "left_semi").distinct())
-    outcomes = materialize(guard_corrections(updates, targets, journals.lines), "outcomes")
+    outcomes = materialize(guard_corrections(updates, ledger, journals), "outcomes")
     applied = outcomes.where("outcome = 'applied'").selectExpr(*LINE_KEY, "over_acct new_acct", "over_cc new_cc")
-    outputs.lines.replace(set_accounts(present.lines, applied).distinct(), tag)
+    outputs.lines.replace(set_accounts(present.lines, applied), tag)
     outputs.refusals.replace(updates.join(outcomes.where("outcome <> 'applied'"), LINE_KEY), tag)
     return outcomes
 

@@ -1,7 +1,7 @@
 """A series of runs on one working ledger, each taking in the source's changes and building on the last.
 
-The working ledger is copied once. After that a run stores only the lines and headers that it changed,
-so what it writes grows with the day's business and not with the ledger.
+The working ledger is the extract plus two stored tables of the lines and headers that differ from it.
+So what a run writes grows with the business done since the extract, and not with the ledger.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerwright.functions.dates import wall_clock
 from ledgerwright.functions.statuses import is_invoiced, is_open
-from ledgerwright.operators.audit import audit_accounts
-from ledgerwright.operators.changes import HEADERS, LINES, Layout, latest_rows, present_rows, track_changes
-from ledgerwright.operators.repair import corrections, settle_lines, updated_trade_lines
+from ledgerwright.operators.changes import HEADERS, LINES, Layout, deciding_changes, overlay
+from ledgerwright.operators.repair import corrections, settle_lines, update_lines
+from ledgerwright.plans.concurrency import side_by_side
 from ledgerwright.plans.outputs import Outputs
+from ledgerwright.plans.snapshots import refresh_snapshot
 from ledgerwright.settings import AuditRun
-from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.tables import StoredTable
+from ledgerwright.sources.workspace import discarding_intermediates, materialize
 
 _SATURDAY = 5
 
@@ -46,38 +47,62 @@ def branch_summary(issues: DataFrame, run: AuditRun) -> DataFrame:
     )
 
 
-def _take_changes(table: StoredTable, extract: DataFrame, changes: DataFrame, layout: Layout, tag: str) -> DataFrame:
-    """The working table after changes that are all newer than those it has taken before."""
-    if not table.exists():
-        table.create(unpad(extract).distinct(), "extract")
-    deciding = latest_rows(track_changes(changes, layout), layout)
-    table.upsert(present_rows(deciding, layout), tag, touched=unpad(changes.where("change_type = 'D'")))
-    return table.read(tag)
+def _with_newer(older: DataFrame, newer: DataFrame, layout: Layout) -> DataFrame:
+    return older.join(newer, layout.key, "left_anti").unionByName(newer, allowMissingColumns=True)
 
 
-def run_on_working_ledger(ledger: Ledger, journals: Journals, run: AuditRun, outputs: Outputs) -> None:
-    """Merge the changes made since the last finished run, then audit and repair. Safe to start again."""
+def _take_changes(
+    stored: StoredTable, changes: DataFrame, layout: Layout, previous: AuditRun | None, run: AuditRun
+) -> DataFrame:
+    """The changed rows that the previous run stored, and on top of them the changes made since."""
+    due = changes.where(F.col("changed_at") <= wall_clock(run.starts_at))
+    if previous is None:
+        return deciding_changes(due, layout)
+    fresh = deciding_changes(due.where(F.col("changed_at") > wall_clock(previous.starts_at)), layout)
+    return _with_newer(stored.read(previous.tag), fresh, layout)
+
+
+def _overlaid(extract: Ledger, lines: DataFrame, headers: DataFrame) -> Ledger:
+    return replace(
+        extract, lines=overlay(extract.lines, lines, LINES), headers=overlay(extract.headers, headers, HEADERS)
+    )
+
+
+def working_ledger(extract: Ledger, run: AuditRun, outputs: Outputs) -> Ledger:
+    """The whole ledger as a finished run left it, repairs included."""
+    return _overlaid(extract, outputs.changed_lines.read(run.tag), outputs.changed_headers.read(run.tag))
+
+
+def run_on_working_ledger(extract: Ledger, journals: Journals, run: AuditRun, outputs: Outputs) -> None:
+    """Merge the changes made since the last finished run, then audit and repair.
+
+    A run is finished once its summary is stored. Until then it can be started again, and starts from
+    what the run before it stored.
+    """
     finished = [version.tag for version in outputs.branch_summaries.versions()]
     if run.tag in finished:
         return
-    due = F.col("changed_at") <= wall_clock(run.starts_at)
-    if finished:
-        previous = AuditRun(date.fromisoformat(finished[-1]))
-        if previous.run_date > run.run_date:
-            raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
-        due &= F.col("changed_at") > wall_clock(previous.starts_at)
-
-    merged = f"{run.tag}-changes"
-    lines = _take_changes(outputs.lines, ledger.lines, journals.lines.where(due), LINES, merged)
-    headers = _take_changes(outputs.headers, ledger.headers, journals.headers.where(due), HEADERS, merged)
-    working = replace(ledger, lines=lines, headers=headers)
-    issues = outputs.issues.replace_once(lambda: audit_accounts(working, run), run.tag)
-    outputs.lines.upsert(updated_trade_lines(lines, corrections(issues), "inner"), run.tag)
-    outputs.branch_summaries.upsert(branch_summary(issues, run), run.tag)
-
-
-def run_schedule(ledger: Ledger, journals: Journals, runs: Sequence[AuditRun], outputs: Outputs) -> DataFrame:
+    previous = AuditRun(date.fromisoformat(finished[-1])) if finished else None
+    if previous and previous.run_date > run.run_date:
+        raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
+
+    with discarding_intermediates(outputs.spark):
+        lines, headers = side_by_side(
+            outputs.spark,
+            lambda: materialize(_take_changes(outputs.changed_lines, journals.lines, LINES, previous, run), "merged"),
+            lambda: outputs.changed_headers.replace(
+                _take_changes(outputs.changed_headers, journals.headers, HEADERS, previous, run), run.tag
+            ),
+        )
+        ledger = _overlaid(extract, lines, headers)
+        issues = refresh_snapshot(ledger, run, outputs)
+        repaired = update_lines(ledger.lines.where("line_type = 'T'"), corrections(issues), "inner")
+        outputs.changed_lines.replace(_with_newer(lines, repaired.withColumn("deleted", F.lit(False)), LINES), run.tag)
+        outputs.branch_summaries.upsert(branch_summary(issues, run), run.tag)
+
+
+def run_schedule(extract: Ledger, journals: Journals, runs: Sequence[AuditRun], outputs: Outputs) -> DataFrame:
     """Do the runs that are not finished yet, in order, and return the summaries of all runs so far."""
     for run in runs:
-        run_on_working_ledger(ledger, journals, run, outputs)
+        run_on_working_ledger(extract, journals, run, outputs)
     return outputs.branch_summaries.read()

@@ -86,7 +86,8 @@ def semi_join_repair_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade-in line with its new account and cost centre, null where it is to stay as it is."""
     updates = repair.corrections(march_issues(spark, data_dir))
-    return repair.lookup_correction(read_table(spark, data_dir, "invoice_lines"), updates).distinct()
+    trades = read_table(spark, data_dir, "invoice_lines").where("line_type = 'T'")
+    return repair.lookup_correction(trades, updates).distinct()
 
 
 def join_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return inline_lookup(spark, [], schema)
 
 
+def is_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the optimiser's size of a frame, which it derives from the files read, is within a limit."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup for broadcast if its files are within the limit; a larger one is joined by shuffle.
 
     A lookup has few keys, so shuffling a large table on them would leave most of the cluster idle.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(size) <= limit_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup, limit_bytes) else lookup

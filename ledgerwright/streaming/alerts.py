@@ -44,18 +44,17 @@ def audit_changes(line_feed: DataFrame, ledger: Ledger, routing: Routing, run: A
     """Raise an alert, with its owner's address, for each edit that leaves a trade-in at odds with a sold line."""
 
     def expectations() -> DataFrame:
-        scope = filter_audit_scope(ledger.headers, run)
-        sales = route_issues(describe_headers(sales_of(ledger, scope).join(scope, INVOICE_KEY)), routing)
-        return sales.withColumn("email", clean_email("email")).selectExpr(
+        sales = route_issues(describe_headers(sales_of(ledger, filter_audit_scope(ledger.headers, run))), routing)
+        return sales.selectExpr(
             *SEGMENT_KEY, "seq AS sold_seq", "status", "stock_no AS sold_unit", "correct_over_acc", "email"
-        )
+        ).distinct()
 
     booked = _trade_edits(line_feed).where("over_acct <> ''")
     mismatches = filter_mismatch(booked.join(_prepared(ledger, folder, run.tag, expectations), SEGMENT_KEY))
     alerts = distinct_changes(mismatches, "sold_seq").select(
         "change_id", "changed_at", *ISSUE_KEY, "status", "sold_unit", "current_over_acc", "correct_over_acc", "email"
     )
-    return append_to_table(alerts, folder)
+    return append_to_table(alerts.withColumn("email", clean_email("email")), folder)
 
 
 def miscoding_windows(
