@@ -1,4 +1,8 @@
-"""Codings that no rule forbids but that the rest of the ledger hardly ever uses."""
+"""Codings that no rule forbids but that the rest of the ledger hardly ever uses.
+
+Lines are counted per combination of codes, and only those combinations are scored and ranked. There
+are as many as the chart of accounts and its typing errors allow, however large the ledger is.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,55 +13,56 @@ from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.lookups import broadcast_if_small
 from ledgerwright.sources.workspace import materialize
 
-# Each part of a line's coding, as (its value, the circumstances that should all but decide it).
+CODING = ["line_type", "branch", "unit_type", "sale_acct", "sale_cc", "over_acct", "over_cc"]
+
+# Each part of a coding, as (its value, the circumstances that should all but decide it).
 ASPECTS = {
     "sales_account": (["sale_acct"], ["line_type", "left(sale_cc, 1)", "unit_type"]),
     "product_class": (["left(sale_cc, 1)"], ["line_type", "sale_acct"]),
     "sales_branch": (["substring(sale_cc, 2) = branch", "length(sale_cc)"], ["line_type", "branch"]),
-    "allowance_account": (["over_acct", "left(over_cc, 1)"], ["line_type"]),
     "allowance_branch": (["substring(over_cc, 2) = branch", "length(over_cc)"], ["line_type", "branch"]),
+    "allowance_account": (["over_acct", "left(over_cc, 1)"], ["line_type"]),
 }
 
 
-def _fingerprint(aspect: str, expressions: list[str]) -> Column:
-    """A number for the values of some expressions. A hash skips nulls, so their places are hashed too."""
-    return F.expr(f"xxhash64('{aspect}', {', '.join(f'{part}, isnull({part})' for part in expressions)})")
+def _score(codings: DataFrame) -> DataFrame:
+    """An aspect's surprise is minus log2 of its value's share among the lines in its circumstances.
 
+    The score is the root of the summed squares. One defect, such as a missing cost centre, often shows in
+    two aspects; a plain sum would rank it above an account that no other line has.
+    """
 
-def _coding(aspect: str) -> Column:
-    value, context = ASPECTS[aspect]
-    return _fingerprint(aspect, [*context, *value])
+    def lines_alike_in(*expressions: str) -> Column:
+        return F.sum("lines").over(Window.partitionBy(*map(F.expr, expressions)))
+
+    surprises = {
+        aspect: F.log2(lines_alike_in(*context) / lines_alike_in(*context, *value))
+        for aspect, (value, context) in ASPECTS.items()
+    }
+    oddest = F.greatest(*(F.struct(F.col(aspect).alias("bits"), F.lit(aspect).alias("name")) for aspect in ASPECTS))
+    squares = " + ".join(f"{aspect} * {aspect}" for aspect in ASPECTS)
+    return codings.withColumns(surprises).select(
+        "coding", "lines", oddest["name"].alias("oddest_aspect"), F.expr(f"round(sqrt({squares}), 2) AS score")
+    )
 
 
-def _surprise(coded: DataFrame) -> DataFrame:
-    """The ``bits`` of surprise of each ``coding``: minus log2 of its share among lines in its circumstances."""
-    aspects = [
-        F.struct(_fingerprint(aspect, context).alias("context"), _coding(aspect).alias("coding"))
-        for aspect, (_, context) in ASPECTS.items()
-    ]
-    counts = coded.select(F.inline(F.array(*aspects))).groupBy("context", "coding").count()
-    return counts.select("coding", F.log2(F.sum("count").over(Window.partitionBy("context")) / F.col("count")).alias("bits"))
+def _rank(scored: DataFrame) -> DataFrame:
+    """One more than the number of lines with a higher score. With two decimals there are a few thousand scores."""
+    higher = F.sum("lines").over(Window.orderBy(F.desc("score"))) - F.col("lines")
+    ranks = scored.groupBy("score").agg(F.expr("sum(lines) AS lines")).select("score", (higher + 1).alias("rank"))
+    return scored.join(ranks, "score")
 
 
 def unusual_codings(lines: DataFrame, headers: DataFrame, units: DataFrame) -> DataFrame:
     """Every line with a ``score`` in bits, the aspect that adds most to it, and its ``rank``; ties share a rank."""
     sold = join_unit_master(unpad(lines.where("line_type = 'L'")), units, attributes=["unit_type"]).drop("has_unit")
-    coded = materialize(
-        sold.unionByName(unpad(lines.where("line_type <> 'L'")), allowMissingColumns=True)
-        .join(distinct_headers(headers.drop("invoice_ymd")), INVOICE_KEY, "left")
-        .distinct(),
-        "coded-lines",
-    )
-    surprise = materialize(_surprise(coded), "surprise")
-    for aspect in ASPECTS:
-        bits = broadcast_if_small(surprise.withColumnRenamed("bits", aspect))
-        coded = coded.withColumn("coding", _coding(aspect)).join(bits, "coding")
-    strongest = F.greatest(*(F.struct(F.col(aspect).alias("bits"), F.lit(aspect).alias("name")) for aspect in ASPECTS))
-    scored = coded.withColumns({"score": F.round(F.expr(" + ".join(ASPECTS)), 2), "oddest_aspect": strongest["name"]})
-
-    # Scores have two decimals, so ranking needs a window over a few thousand of them, not over the lines.
-    higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = materialize(scored.groupBy("score").count().select("score", (higher + 1).alias("rank")), "ranks")
-    return scored.join(broadcast_if_small(ranks), "score").select(
-        *LINE_KEY, *LINE_VALUES, "unit_type", "status_code", "oddest_aspect", "score", "rank"
+    typed = sold.unionByName(unpad(lines.where("line_type <> 'L'")), allowMissingColumns=True)
+    typed = materialize(typed.distinct(), "typed-lines")
+    codings = typed.groupBy(CODING).agg(F.expr("count(*) AS lines")).withColumn("coding", F.struct(*CODING))
+    ranked = materialize(_rank(materialize(_score(codings), "scored-codings")), "ranked-codings")
+    return (
+        typed.join(distinct_headers(headers.drop("invoice_ymd")), INVOICE_KEY, "left")
+        .withColumn("coding", F.struct(*CODING))
+        .join(broadcast_if_small(ranked), "coding")
+        .select(*LINE_KEY, *LINE_VALUES, "unit_type", "status_code", "oddest_aspect", "score", "rank")
     )

@@ -14,13 +14,17 @@ from ledgerwright.schemas import ISSUE_KEY
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.workspace import materialize
 
-FEATURES = ["branch", "salesperson", "rule_key", "unit_type", "is_extra_unit", "sold_for_other_branch"]
+FEATURES = ["branch", "salesperson", "rule_key", "unit_type", "place_in_deal", "sold_for_other_branch"]
 
 _HASHED_FEATURES = 2**14
 _REGULARIZATION = 0.02
 _MAX_ITERATIONS = 30
 
 
+def _place_in_deal(seq: str) -> str:
+    return f"CASE WHEN {seq} <= 1 THEN 'first' WHEN {seq} <= 3 THEN 'added' ELSE 'fleet' END AS place_in_deal"
+
+
 def _with_features(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("sold_for_other_branch", F.expr("substring(sale_cc, 2) <> branch"))
 
@@ -31,7 +35,7 @@ def train_risk_model(ledger: Ledger, model_path: str) -> None:
     All features are codes, so the pairs are first counted per combination of them. The optimiser then
     passes over those weighted counts instead of the ledger.
     """
-    sale_columns = ["salesperson", "rule_key", "unit_type", "sale_cc", "seq > 1 AS is_extra_unit"]
+    sale_columns = ["salesperson", "rule_key", "unit_type", "sale_cc", _place_in_deal("seq")]
     cells = tally(_with_features(count_judged_pairs(ledger, sale_columns, [INVOICED_CODE])), *FEATURES)
     # One featureless pair of each outcome keeps the fit defined when history is empty or all of one kind.
     prior = ledger.lines.sparkSession.sql("SELECT 2L AS pairs, 1L AS miscoded")
@@ -47,10 +51,13 @@ def train_risk_model(ledger: Ledger, model_path: str) -> None:
 
 
 def score_open_pairs(ledger: Ledger, model_path: str) -> DataFrame:
-    """The stored model's ``risk`` for each judged pair of an open invoice, beside whether it is ``miscoded``."""
+    """The stored model's ``risk`` for each judged pair of an open invoice, beside whether it is ``miscoded``.
+
+    The risk is on the scale of invoiced history. Open deals go wrong more often, so it is best used to rank them.
+    """
     sales = sales_of(ledger, distinct_headers(ledger.headers, OPEN_CODES))
     pairs = pair_with_trade_ins(sales, ledger.lines).where("current_over_acc IS NOT NULL")
-    featured = _with_features(pairs).withColumn("is_extra_unit", F.col("sold_seq") > 1)
+    featured = _with_features(pairs).selectExpr("*", _place_in_deal("sold_seq"))
     scored = PipelineModel.load(model_path).transform(featured)
     return scored.select(
         *ISSUE_KEY,

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwright.sources.workspace import materialize
 
 # A group of up to this many rows is never worth slicing.
-HOT_GROUP_SETTING = "spark.ledgerwright.minHotGroupRows"
-DEFAULT_MIN_HOT_GROUP_ROWS = 20_000
+MIN_HOT_GROUP_ROWS = 20_000
 
 _SLICE, _ORDINAL, _VALUE, _CARRIED = "_slice", "_ordinal", "_value", "_carried"
 _BUCKETS_PER_PARTITION = 16
@@ -28,12 +27,10 @@ def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
 
     Groups are counted in hash buckets, which bounds their size from above at the cost of a tiny shuffle.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    floor = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_MIN_HOT_GROUP_ROWS)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = rows.groupBy(F.pmod(F.hash(*group), F.lit(partitions * _BUCKETS_PER_PARTITION))).count()
     largest, total = buckets.selectExpr("max(count)", "sum(count)").first()
-    return total is not None and largest > max(floor, total / partitions)
+    return total is not None and largest > max(MIN_HOT_GROUP_ROWS, total / partitions)
 
 
 @dataclass(frozen=True)

@@ -7,21 +7,31 @@ So what a run writes grows with the business done since the extract, and not wit
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.dates import wall_clock
 from ledgerwright.functions.statuses import is_invoiced, is_open
-from ledgerwright.operators.changes import HEADERS, LINES, Layout, deciding_changes, overlay
-from ledgerwright.operators.repair import corrections, settle_lines, update_lines
+from ledgerwright.operators.changes import (
+    HEADERS,
+    LINES,
+    Layout,
+    changed_invoices,
+    deciding_changes,
+    merge_journals,
+    overlay,
+)
+from ledgerwright.operators.repair import corrections, filter_repairable, settle_lines, update_lines
 from ledgerwright.plans.concurrency import side_by_side
 from ledgerwright.plans.outputs import Outputs
-from ledgerwright.plans.snapshots import refresh_snapshot
+from ledgerwright.plans.snapshots import carry_forward, refresh_snapshot
+from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.tables import StoredTable
-from ledgerwright.sources.workspace import discarding_intermediates, materialize
+from ledgerwright.sources.workspace import discarding_intermediates
 
 _SATURDAY = 5
 
@@ -47,62 +57,70 @@ def branch_summary(issues: DataFrame, run: AuditRun) -> DataFrame:
     )
 
 
-def _with_newer(older: DataFrame, newer: DataFrame, layout: Layout) -> DataFrame:
-    return older.join(newer, layout.key, "left_anti").unionByName(newer, allowMissingColumns=True)
+def working_ledger(extract: Ledger, run: AuditRun, outputs: Outputs) -> Ledger:
+    """The whole ledger as a finished run left it, repairs included."""
+    return replace(
+        extract,
+        lines=overlay(extract.lines, outputs.changed_lines.read(run.tag), LINES),
+        headers=overlay(extract.headers, outputs.changed_headers.read(run.tag), HEADERS),
+    )
 
 
-def _take_changes(
-    stored: StoredTable, changes: DataFrame, layout: Layout, previous: AuditRun | None, run: AuditRun
-) -> DataFrame:
-    """The changed rows that the previous run stored, and on top of them the changes made since."""
-    due = changes.where(F.col("changed_at") <= wall_clock(run.starts_at))
-    if previous is None:
-        return deciding_changes(due, layout)
-    fresh = deciding_changes(due.where(F.col("changed_at") > wall_clock(previous.starts_at)), layout)
-    return _with_newer(stored.read(previous.tag), fresh, layout)
+def _changes_due(journals: Journals, previous: AuditRun | None, run: AuditRun) -> Journals:
+    is_due = F.col("changed_at") <= wall_clock(run.starts_at)
+    if previous:
+        is_due &= F.col("changed_at") > wall_clock(previous.starts_at)
+    return Journals(journals.lines.where(is_due), journals.headers.where(is_due))
 
 
-def _overlaid(extract: Ledger, lines: DataFrame, headers: DataFrame) -> Ledger:
-    return replace(
-        extract, lines=overlay(extract.lines, lines, LINES), headers=overlay(extract.headers, headers, HEADERS)
-    )
+def _layered(layers: Sequence[DataFrame], layout: Layout) -> DataFrame:
+    """Tracked rows from several tables, of which a later one wins where they share a key."""
 
+    def cover(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, layout.key, "left_anti").unionByName(newer, allowMissingColumns=True)
 
-def working_ledger(extract: Ledger, run: AuditRun, outputs: Outputs) -> Ledger:
-    """The whole ledger as a finished run left it, repairs included."""
-    return _overlaid(extract, outputs.changed_lines.read(run.tag), outputs.changed_headers.read(run.tag))
+    return reduce(cover, layers)
 
 
-def run_on_working_ledger(extract: Ledger, journals: Journals, run: AuditRun, outputs: Outputs) -> None:
-    """Merge the changes made since the last finished run, then audit and repair.
+def _run(extract: Ledger, journals: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> None:
+    """One run. After the first, only invoices that were changed or repaired since need to be audited again."""
+    due = _changes_due(journals, previous, run)
+    ledger = working_ledger(extract, previous, outputs) if previous else extract
+    present = merge_journals(ledger, due)
+    if previous:
+        earlier = outputs.issues.read(previous.tag)
+        changed = changed_invoices(due).union(filter_repairable(earlier).select(INVOICE_KEY))
+        issues = outputs.issues.replace(carry_forward(earlier, ledger, due, changed, run), run.tag)
+    else:
+        issues = refresh_snapshot(present, run, outputs)
 
-    A run is finished once its summary is stored. Until then it can be started again, and starts from
-    what the run before it stored.
-    """
-    finished = [version.tag for version in outputs.branch_summaries.versions()]
-    if run.tag in finished:
-        return
-    previous = AuditRun(date.fromisoformat(finished[-1])) if finished else None
-    if previous and previous.run_date > run.run_date:
-        raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
-
-    with discarding_intermediates(outputs.spark):
-        lines, headers = side_by_side(
-            outputs.spark,
-            lambda: materialize(_take_changes(outputs.changed_lines, journals.lines, LINES, previous, run), "merged"),
-            lambda: outputs.changed_headers.replace(
-                _take_changes(outputs.changed_headers, journals.headers, HEADERS, previous, run), run.tag
-            ),
-        )
-        ledger = _overlaid(extract, lines, headers)
-        issues = refresh_snapshot(ledger, run, outputs)
-        repaired = update_lines(ledger.lines.where("line_type = 'T'"), corrections(issues), "inner")
-        outputs.changed_lines.replace(_with_newer(lines, repaired.withColumn("deleted", F.lit(False)), LINES), run.tag)
-        outputs.branch_summaries.upsert(branch_summary(issues, run), run.tag)
+    def store(table: StoredTable, layout: Layout, *layers: DataFrame) -> None:
+        stored = [table.read(previous.tag)] if previous else []
+        table.replace(_layered([*stored, *layers], layout), run.tag)
+
+    trades = present.lines.where("line_type = 'T'")
+    repaired = update_lines(trades, corrections(issues), "inner").withColumn("deleted", F.lit(False))
+    side_by_side(
+        outputs.spark,
+        lambda: store(outputs.changed_lines, LINES, deciding_changes(due.lines, LINES), repaired),
+        lambda: store(outputs.changed_headers, HEADERS, deciding_changes(due.headers, HEADERS)),
+    )
+    outputs.branch_summaries.upsert(branch_summary(issues, run), run.tag)
 
 
 def run_schedule(extract: Ledger, journals: Journals, runs: Sequence[AuditRun], outputs: Outputs) -> DataFrame:
-    """Do the runs that are not finished yet, in order, and return the summaries of all runs so far."""
+    """Do the runs that are not finished yet, in order, and return the summaries of all runs so far.
+
+    A run is finished once its summary is stored. Until then it starts over from what the run before it left.
+    """
+    finished = [version.tag for version in outputs.branch_summaries.versions()]
     for run in runs:
-        run_on_working_ledger(extract, journals, run, outputs)
+        if run.tag in finished:
+            continue
+        previous = replace(run, run_date=date.fromisoformat(finished[-1])) if finished else None
+        if previous and previous.run_date > run.run_date:
+            raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
+        with discarding_intermediates(outputs.spark):
+            _run(extract, journals, previous, run, outputs)
+        finished.append(run.tag)
     return outputs.branch_summaries.read()

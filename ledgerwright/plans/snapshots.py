@@ -15,7 +15,7 @@ from ledgerwright.schemas import INVOICE_KEY, UNIT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
-from ledgerwright.sources.workspace import materialize
+from ledgerwright.sources.workspace import discarding_intermediates, materialize
 
 
 def create_snapshot(ledger: Ledger, run: AuditRun, outputs: Outputs) -> DataFrame:
@@ -41,18 +41,22 @@ def audit_invoices_again(ledger: Ledger, journals: Journals, invoices: DataFrame
     return audit_accounts(replace(merged, lines=lines, units=units), run)
 
 
-def update_snapshot(ledger: Ledger, journals: Journals, run: AuditRun, outputs: Outputs) -> DataFrame:
-    """Bring the stored snapshot of ``ledger`` up to date, auditing only the invoices that ``journals`` touch.
+def carry_forward(issues: DataFrame, ledger: Ledger, journals: Journals, changed: DataFrame, run: AuditRun) -> DataFrame:
+    """An earlier run's issues brought up to date, auditing again only the ``changed`` invoices.
 
-    The run must not look further back than the stored one did, since untouched invoices can then only
-    leave the scope.
+    The run must not look further back than the earlier one did; other invoices can then only leave the scope.
     """
-    stored = outputs.issues.read()
-    stored_date = outputs.issues.versions()[-1].tag
-    if run.tag < stored_date:
-        raise ValueError(f"the snapshot is of {stored_date}; going back to {run.tag} needs a full refresh")
-    changed = materialize(changed_invoices(journals), "changed-invoices")
-    # Scope is decided on the stored number, which the snapshot lacks where it is no valid date.
+    changed = materialize(changed.select(INVOICE_KEY).distinct(), "changed-invoices")
+    # Scope is decided on the stored number, which an issue lacks where it is no valid date.
     still_in_scope = unpad(ledger.headers.where(in_scope(run)))
-    kept = stored.join(changed, INVOICE_KEY, "left_anti").join(still_in_scope, INVOICE_KEY, "left_semi")
-    return outputs.issues.replace(audit_invoices_again(ledger, journals, changed, run).unionByName(kept), run.tag)
+    kept = issues.join(changed, INVOICE_KEY, "left_anti").join(still_in_scope, INVOICE_KEY, "left_semi")
+    return audit_invoices_again(ledger, journals, changed, run).unionByName(kept)
+
+
+def update_snapshot(ledger: Ledger, journals: Journals, since: AuditRun, run: AuditRun, outputs: Outputs) -> DataFrame:
+    """Replace the snapshot that the run ``since`` took of ``ledger`` by that of ``run`` after ``journals``."""
+    if run.cutoff < since.cutoff:
+        raise ValueError(f"a cutoff of {run.cutoff} reaches behind the stored snapshot's, and needs a full refresh")
+    with discarding_intermediates(outputs.spark):
+        issues = carry_forward(outputs.issues.read(since.tag), ledger, journals, changed_invoices(journals), run)
+        return outputs.issues.replace(issues, run.tag)

@@ -39,7 +39,7 @@ def incremental_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues table of the close, brought to the end of April by auditing only the changed invoices."""
     ledger, outputs = Ledger.read(spark, data_dir), new_outputs(spark, "incremental-audit")
     snapshots.create_snapshot(ledger, MARCH, outputs)
-    return snapshots.update_snapshot(ledger, Journals.read(spark, data_dir), APRIL, outputs)
+    return snapshots.update_snapshot(ledger, Journals.read(spark, data_dir), MARCH, APRIL, outputs)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

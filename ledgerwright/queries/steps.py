@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwright.operators import audit, digests, repair, routing, worklists
 from ledgerwright.plans import cycle
 from ledgerwright.queries.auditing import PROPOSED_RULES
-from ledgerwright.queries.close import MARCH, SETTINGS, march_issues, march_snapshot, read_tables
+from ledgerwright.queries.close import MARCH, SETTINGS, march_issues, march_snapshot
 from ledgerwright.queries.reporting import owner_worklists, route_issues
 from ledgerwright.schemas import ISSUE_KEY, LINE_KEY, REPORT_COLUMNS, TABLES
 from ledgerwright.sources import lookups
@@ -60,7 +60,7 @@ def join_trade_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger.read(spark, data_dir)
-    return audit.filter_mismatch(audit.pair_lines(ledger, audit.distinct_headers(ledger.headers)))
+    return audit.find_mismatches(ledger, audit.distinct_headers(ledger.headers))
 
 
 def filter_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,15 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None], m
 def upsert_into_table(aggregate: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
     """Keep a table of a streaming aggregate, writing with each batch only the keys that it changed."""
     table = StoredTable(aggregate.sparkSession, f"{folder}/result", key, schema=aggregate.schema)
-    return StreamJob(for_each_batch(aggregate, table.upsert, "update"), folder, table.read_or_empty)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        if table.has(tag):
+            # The rows are stored already, but the stream's state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, tag)
+
+    return StreamJob(for_each_batch(aggregate, store, "update"), folder, table.read_or_empty)
 
 
 def time_span(batch: DataFrame, start: str, end: str) -> tuple[datetime, datetime] | None:

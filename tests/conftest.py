@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerwright import Ledger, Outputs, Routing, build_session
-from ledgerwright.operators.ordering import HOT_GROUP_SETTING
+from ledgerwright.operators import ordering
 from tests.support import odd_ledger, worked_examples
 from tests.support.tables import session_settings, write_tables
 
@@ -66,7 +66,8 @@ def outputs(spark, tmp_path) -> Outputs:
 
 
 @pytest.fixture
-def eager_slicing(spark):
-    """Treat even a small group as hot, so that the sliced way of ordering runs on test-sized input."""
-    with session_settings(spark, {HOT_GROUP_SETTING: "0"}):
+def forced_slicing(spark, monkeypatch):
+    """Treat every table as having a hot group, and keep its tiny slices apart."""
+    monkeypatch.setattr(ordering, "has_hot_group", lambda rows, group: True)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
