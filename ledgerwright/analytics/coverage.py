@@ -21,6 +21,7 @@ from ledgerwright.operators.audit import (
     join_unit_master,
     on_invoices,
 )
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.operators.pairs import TRADE_CLASS, count_judged_pairs, count_pairs, tally
 from ledgerwright.schemas import BRANCH_KEY, INVOICE_KEY, ISSUE_KEY, SEGMENT_KEY, TABLES, UNIT_KEY
 from ledgerwright.settings import AuditRun
@@ -49,11 +50,9 @@ def audit_coverage(ledger: Ledger, run: AuditRun) -> DataFrame:
 def rule_usage(lines: DataFrame, units: DataFrame, rules: DataFrame) -> DataFrame:
     """Every kind of sale and every rule: ``used``, ``unused``, or a kind of sale with ``no_rule``."""
     traded = filter_trade_lines(lines).select(SEGMENT_KEY).distinct().withColumn("has_trade", F.lit(True))
+    sales = filter_sale_lines(lines).selectExpr(*SEGMENT_KEY, "seq", "stock_no", "left(sale_cc, 1) AS product_class")
     per_unit = (
-        filter_sale_lines(lines)
-        .select(*SEGMENT_KEY, "seq", "stock_no", F.expr("left(sale_cc, 1) AS product_class"))
-        .distinct()
-        .join(traded, SEGMENT_KEY, "left")
+        join_summary(sales.distinct(), traded, SEGMENT_KEY, "left")
         .groupBy(*UNIT_KEY, "product_class")
         .agg(F.expr("count(*) AS sold_lines"), F.expr("count(has_trade) AS lines_with_trade"))
     )
@@ -130,9 +129,10 @@ def rule_change_impact(ledger: Ledger, proposed_rules: DataFrame, run: AuditRun)
 
 def lookback_sensitivity(ledger: Ledger, run_date: date, lookbacks: Sequence[int]) -> DataFrame:
     """Per branch code and lookback in days, the invoiced miscodings that it would report and would miss."""
-    daily = tally(count_judged_pairs(ledger, status_codes=[INVOICED_CODE]).where("miscoded > 0"), "branch", "invoice_ymd")
+    miscoded = count_judged_pairs(ledger, status_codes=[INVOICED_CODE]).where("miscoded > 0")
     return (
-        daily.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        tally(miscoded, "branch", "invoice_ymd")
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
         .withColumn("cutoff_ymd", lookback_cutoff(F.lit(run_date), "lookback_days"))
         .groupBy("branch", "lookback_days", "cutoff_ymd")
         .agg(
@@ -143,7 +143,7 @@ def lookback_sensitivity(ledger: Ledger, run_date: date, lookbacks: Sequence[int
 
 
 def invoiced_bookings(ledger: Ledger, by: Sequence[str]) -> DataFrame:
-    """Counted pairs of invoiced deals with a well-formed account, with or without a rule, and their ``booked_prefix``."""
+    """Counted pairs of invoiced deals, with or without a rule, and the ``booked_prefix`` of their sound account."""
     return (
         count_pairs(ledger, by, judged_only=False)
         .where(F.isnotnull("has_unit") & is_well_formed("current_over_acc"))

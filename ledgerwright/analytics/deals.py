@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.analytics.units import unit_lines
 from ledgerwright.operators.graph import connected_components, nearest_roots
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.schemas import SEGMENT_KEY, UNIT_KEY
 from ledgerwright.sources.workspace import materialize
 
@@ -29,10 +30,11 @@ def trade_links(lines: DataFrame) -> DataFrame:
     deals = (
         sold.groupBy(SEGMENT_KEY)
         .agg(F.expr("min(stock_no) AS first_sold"), F.expr("min(stock_no) <> max(stock_no) AS is_fleet"))
+        .join(traded.select(SEGMENT_KEY).distinct(), SEGMENT_KEY)
         .selectExpr(*SEGMENT_KEY, "is_fleet", f"if(is_fleet, {deal_node}, first_sold) AS deal")
     )
-    into_deals = sold.join(deals.where("is_fleet"), SEGMENT_KEY).join(traded, SEGMENT_KEY, "left_semi")
-    out_of_deals = traded.join(deals, SEGMENT_KEY)
+    into_deals = join_summary(sold, deals.where("is_fleet"), SEGMENT_KEY)
+    out_of_deals = join_summary(traded, deals, SEGMENT_KEY)
     length = f"bigint(if(is_fleet, {_STEP // 2}, {_STEP})) AS length"
     return (
         into_deals.selectExpr(*_SCOPE, "stock_no AS src", "deal AS dst", length)
@@ -65,4 +67,5 @@ def deal_families(lines: DataFrame, issues: DataFrame) -> DataFrame:
     families = members.groupBy(*_SCOPE, "leader").agg(
         F.expr("min(stock_no) AS family"), F.expr("count(*) AS family_units"), F.expr("sum(issues) AS family_issues")
     )
-    return members.join(families, [*_SCOPE, "leader"]).select(*UNIT_KEY, "family", "family_units", "family_issues")
+    labelled = join_summary(members, families, [*_SCOPE, "leader"])
+    return labelled.select(*UNIT_KEY, "family", "family_units", "family_issues")

@@ -4,7 +4,7 @@ Lines are counted per combination of codes, and only those combinations are scor
 are as many as the chart of accounts and its typing errors allow, however large the ledger is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.operators.audit import distinct_headers, join_unit_master
@@ -31,26 +31,23 @@ def _score(codings: DataFrame) -> DataFrame:
     The score is the root of the summed squares. One defect, such as a missing cost centre, often shows in
     two aspects; a plain sum would rank it above an account that no other line has.
     """
-
-    def lines_alike_in(*expressions: str) -> Column:
-        return F.sum("lines").over(Window.partitionBy(*map(F.expr, expressions)))
-
-    surprises = {
-        aspect: F.log2(lines_alike_in(*context) / lines_alike_in(*context, *value))
-        for aspect, (value, context) in ASPECTS.items()
-    }
+    scored = codings
+    for aspect, (value, context) in ASPECTS.items():
+        case = {"context": F.expr(f"struct({', '.join(context)})"), "value": F.expr(f"struct({', '.join(value)})")}
+        counts = codings.withColumns(case).groupBy(*case).agg(F.expr("sum(lines) AS alike"))
+        bits = F.log2(F.sum("alike").over(Window.partitionBy("context")) / F.col("alike"))
+        scored = scored.withColumns(case).join(counts.select(*case, bits.alias(aspect)), list(case))
     oddest = F.greatest(*(F.struct(F.col(aspect).alias("bits"), F.lit(aspect).alias("name")) for aspect in ASPECTS))
     squares = " + ".join(f"{aspect} * {aspect}" for aspect in ASPECTS)
-    return codings.withColumns(surprises).select(
+    return scored.select(
         "coding", "lines", oddest["name"].alias("oddest_aspect"), F.expr(f"round(sqrt({squares}), 2) AS score")
     )
 
 
-def _rank(scored: DataFrame) -> DataFrame:
+def _ranks(scored: DataFrame) -> DataFrame:
     """One more than the number of lines with a higher score. With two decimals there are a few thousand scores."""
     higher = F.sum("lines").over(Window.orderBy(F.desc("score"))) - F.col("lines")
-    ranks = scored.groupBy("score").agg(F.expr("sum(lines) AS lines")).select("score", (higher + 1).alias("rank"))
-    return scored.join(ranks, "score")
+    return scored.groupBy("score").agg(F.expr("sum(lines) AS lines")).select("score", (higher + 1).alias("rank"))
 
 
 def unusual_codings(lines: DataFrame, headers: DataFrame, units: DataFrame) -> DataFrame:
@@ -59,10 +56,11 @@ def unusual_codings(lines: DataFrame, headers: DataFrame, units: DataFrame) -> D
     typed = sold.unionByName(unpad(lines.where("line_type <> 'L'")), allowMissingColumns=True)
     typed = materialize(typed.distinct(), "typed-lines")
     codings = typed.groupBy(CODING).agg(F.expr("count(*) AS lines")).withColumn("coding", F.struct(*CODING))
-    ranked = materialize(_rank(materialize(_score(codings), "scored-codings")), "ranked-codings")
+    scored = materialize(_score(materialize(codings, "codings")), "scored-codings")
     return (
         typed.join(distinct_headers(headers.drop("invoice_ymd")), INVOICE_KEY, "left")
         .withColumn("coding", F.struct(*CODING))
-        .join(broadcast_if_small(ranked), "coding")
+        .join(broadcast_if_small(scored), "coding")
+        .join(broadcast_if_small(_ranks(scored)), "score")
         .select(*LINE_KEY, *LINE_VALUES, "unit_type", "status_code", "oddest_aspect", "score", "rank")
     )

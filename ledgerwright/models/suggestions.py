@@ -10,7 +10,6 @@ from ledgerwright.models.majority import MajorityModel
 from ledgerwright.operators.audit import distinct_headers, filter_sale_lines, join_unit_master, sales_of
 from ledgerwright.operators.pairs import pair_with_trade_ins, verdict
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY
-from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.workspace import materialize
 
@@ -45,12 +44,12 @@ def infer_unit_type(lines: DataFrame, headers: DataFrame, units: DataFrame) -> D
 
     Returns the lines that were not trained on. Those with a ``known_type`` show how far to trust the rest.
     """
-    invoiced = unpad(headers.where(F.col("status_code") == INVOICED_CODE).select(INVOICE_KEY)).distinct()
+    invoiced = distinct_headers(headers.drop("invoice_ymd"), [INVOICED_CODE])
     sales = (
         join_unit_master(filter_sale_lines(lines), units, attributes=["unit_type"])
         .withColumn("known_type", F.when(F.col("unit_type").isin(UNIT_TYPES), F.col("unit_type")))
-        .join(invoiced.withColumn("is_invoiced", F.lit(True)), INVOICE_KEY, "left")
-        .withColumn("is_training", F.expr("is_invoiced IS NOT NULL AND known_type IS NOT NULL"))
+        .join(invoiced, INVOICE_KEY, "left")
+        .withColumn("is_training", F.expr("status_code IS NOT NULL AND known_type IS NOT NULL"))
         .select(*LINE_KEY, "stock_no", "sale_acct", "sale_cc", "known_type", "is_training")
         .distinct()
     )

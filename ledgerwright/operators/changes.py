@@ -15,6 +15,7 @@ from ledgerwright.operators.repeats import drop_repeats
 from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.workspace import materialize
 
 IS_POSTING = f"status_code = '{INVOICED_CODE}' AND change_type <> 'D'"
 
@@ -103,9 +104,8 @@ def changed_invoices(journals: Journals) -> DataFrame:
 
 def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
     """Audit each newly invoiced deal as it stood when first posted: the wrong accounts that reached the books."""
-    postings = (
-        unpad(journals.headers.where(IS_POSTING)).groupBy(INVOICE_KEY).agg(F.expr("min(changed_at) AS posted_at"))
-    )
+    posted = unpad(journals.headers.where(IS_POSTING))
+    postings = materialize(posted.groupBy(INVOICE_KEY).agg(F.expr("min(changed_at) AS posted_at")), "postings")
     earlier = unpad(journals.lines, only=INVOICE_KEY).join(postings, INVOICE_KEY).where("changed_at <= posted_at")
     as_posted = replace(ledger, lines=merge_changes(on_invoices(ledger.lines, postings), earlier, LINES))
     return find_mismatches(as_posted, postings, ["sold_seq", "sold_unit"]).select(

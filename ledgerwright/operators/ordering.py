@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.sources.workspace import materialize
 
 # A group of up to this many rows is never worth slicing.
@@ -131,4 +132,4 @@ def quantiles(histogram: DataFrame, group: Sequence[str], percents: dict[str, in
         F.expr(f"min(value) FILTER (WHERE reached * 100 >= total * {percent}) AS {name}")
         for name, percent in percents.items()
     ]
-    return ranked.join(totals, list(group)).groupBy(*group, "total").agg(*picks)
+    return join_summary(ranked, totals, group).groupBy(*group, "total").agg(*picks)

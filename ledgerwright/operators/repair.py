@@ -20,6 +20,7 @@ from ledgerwright.operators.audit import (
     sales_of,
 )
 from ledgerwright.operators.changes import merge_journals
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.operators.repeats import drop_repeats
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
@@ -136,9 +137,9 @@ def guard_corrections(updates: DataFrame, ledger: Ledger, journals: Journals) ->
         END"""
     )
     return (
-        updates.join(targets.withColumn("has_line", F.lit(True)), LINE_KEY, "left")
+        join_summary(updates, resold.withColumn("sale_edited", F.lit(True)), SEGMENT_KEY, "left")
+        .join(targets.withColumn("has_line", F.lit(True)), LINE_KEY, "left")
         .join(open_invoices, INVOICE_KEY, "left")
-        .join(resold.withColumn("sale_edited", F.lit(True)), SEGMENT_KEY, "left")
         .withColumn("outcome", outcome)
         .selectExpr(
             *LINE_KEY,
@@ -202,7 +203,7 @@ def repair_until_stable(ledger: Ledger) -> DataFrame:
         )
     )
     trades = filter_trade_lines(ledger.lines).select(*LINE_KEY, compose_account("over_acct", "over_cc").alias("acc_0"))
-    disputed = trades.join(implied, SEGMENT_KEY).where("acc_0 <> first_acc OR acc_0 <> last_acc")
+    disputed = join_summary(trades, implied, SEGMENT_KEY).where("acc_0 <> first_acc OR acc_0 <> last_acc")
     lines = materialize(disputed.distinct(), "disputed-lines")
 
     states, differences = ["acc_0"], []

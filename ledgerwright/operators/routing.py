@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import is_invoiced
 from ledgerwright.functions.text import clean_email, clean_name, is_filled, match_key
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.sources.conform import find_column, quoted, require_columns, unpad
 from ledgerwright.sources.extracts import Routing
 from ledgerwright.sources.lookups import broadcast_if_small
@@ -64,7 +65,7 @@ def sort_recipients(recipients: DataFrame) -> DataFrame:
 def join_recipient_issues(recipients: DataFrame, routed: DataFrame) -> DataFrame:
     """The issues of all recipients at once, under the directory's address and name rather than the route's."""
     addressed = routed.drop("name").withColumn("email", match_key("email"))
-    return addressed.join(recipients.select("email", "name"), "email")
+    return join_summary(addressed, recipients.select("email", "name"), ["email"])
 
 
 def slice_by_recipient(routed: DataFrame, address: str | None) -> DataFrame:

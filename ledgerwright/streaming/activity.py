@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.dates import to_instant, wall_clock
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.operators.ordering import OrderedGroups
 from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.sources.conform import unpad
@@ -86,13 +87,9 @@ def stalled_releases(
         if not (span := time_span(batch, "changed_at", "changed_at")):
             return
         batch.write.parquet(log, mode="append")
-        near = (
-            spark.read.schema(moves.schema)
-            .parquet(log)
-            .where(F.col("changed_at").between(wall_clock(span[0] - patience), wall_clock(span[1] + patience)))
-            .join(batch.select(INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi")
-            .distinct()
-        )
+        is_near = F.col("changed_at").between(wall_clock(span[0] - patience), wall_clock(span[1] + patience))
+        logged = spark.read.schema(moves.schema).parquet(log).where(is_near)
+        near = join_summary(logged, batch.select(INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi").distinct()
         judged = (
             OrderedGroups.of(near, INVOICE_KEY, ["changed_at", "change_id"])
             .with_next("moved_at", "if(is_release, NULL, changed_at)")
