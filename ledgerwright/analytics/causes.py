@@ -82,14 +82,12 @@ def miscoding_patterns(ledger: Ledger, min_share: Fraction = Fraction(1, 100)) -
     all_pairs, all_miscoded = _total(cells, "pairs"), _total(cells, "miscoded")
     fixes_only_values = " AND ".join(f"(grouping({name}) = 1 OR {name} <> '')" for name in PATTERN_COLUMNS)
     pattern = F.concat_ws(";", *(F.concat(F.lit(f"{name}="), name) for name in PATTERN_COLUMNS))
+    lift = F.expr("miscoded / pairs") / (all_miscoded / all_pairs)
     return (
         cells.cube(PATTERN_COLUMNS)
-        .agg(F.expr("sum(pairs) AS pairs"), F.expr("sum(miscoded) AS miscoded"), F.expr(f"{fixes_only_values} AS valid"))
-        .where(F.col("valid") & (pattern != "") & (F.col("miscoded") > 0) & _reaches("miscoded", min_share, all_miscoded))
-        .select(
-            pattern.alias("pattern"),
-            "pairs",
-            "miscoded",
-            (F.expr("miscoded / pairs") / (all_miscoded / all_pairs)).alias("lift"),
-        )
+        .agg(*map(F.expr, ("sum(pairs) AS pairs", "sum(miscoded) AS miscoded", f"{fixes_only_values} AS is_pattern")))
+        .withColumn("pattern", pattern)
+        .where("is_pattern AND pattern <> '' AND miscoded > 0")
+        .where(_reaches("miscoded", min_share, all_miscoded))
+        .select("pattern", "pairs", "miscoded", lift.alias("lift"))
     )

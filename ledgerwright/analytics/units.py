@@ -78,7 +78,7 @@ def repeated_trade_ins(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def sketch_trade_ins(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per branch code and period, HyperLogLog sketches of the invoices with a trade-in and of the units taken in."""
-    periods = distinct_headers(headers).select(*INVOICE_KEY, accounting_period(ymd_to_date("invoice_ymd")).alias("period"))
+    periods = distinct_headers(headers).withColumn("period", accounting_period(ymd_to_date("invoice_ymd")))
     unit = F.when(F.col("stock_no") != "", F.xxhash64(*UNIT_KEY))
     return (
         unpad(lines.where("line_type = 'T'"))

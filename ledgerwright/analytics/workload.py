@@ -29,7 +29,7 @@ AGE_CLASSES = {
 
 
 def journal_transfers(issues: DataFrame) -> DataFrame:
-    """The invoiced issues as the account-to-account transfers to enter; ``undecided`` where a line's issues disagree."""
+    """The invoiced issues as account-to-account transfers; ``undecided`` where a line's issues disagree."""
     return (
         settle_lines(filter_invoiced(issues), also=["invoice_date"])
         .groupBy(

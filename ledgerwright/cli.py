@@ -23,7 +23,8 @@ from ledgerwright.streaming.live import live_issues
 def _cycle(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> DataFrame:
     """Audit, repair and queue the digests of one run date; resumes a run that stopped."""
     settings = ReportSettings(**json.loads(Path(options.settings).read_text(encoding="utf-8")))
-    return run_audit_cycle(Ledger.read(spark, options.data), Routing.read(spark, options.data), run, settings, options.out)
+    ledger, routing = Ledger.read(spark, options.data), Routing.read(spark, options.data)
+    return run_audit_cycle(ledger, routing, run, settings, options.out)
 
 
 def _validate(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerwright.operators.joins import join_summary
 from ledgerwright.sources.workspace import materialize
 
 # A group of up to this many rows is never worth slicing.
-MIN_HOT_GROUP_ROWS = 20_000
+MIN_HOT_GROUP_ROWS = 50_000
 
 _SLICE, _ORDINAL, _VALUE, _CARRIED = "_slice", "_ordinal", "_value", "_carried"
 _BUCKETS_PER_PARTITION = 16

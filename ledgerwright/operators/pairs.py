@@ -106,9 +106,7 @@ def count_pairs(ledger: Ledger, by: Sequence[str] = (), judged_only: bool = True
     )
 
 
-def count_judged_pairs(
-    ledger: Ledger, by: Sequence[str] = (), status_codes: Sequence[str] | None = None
-) -> DataFrame:
+def count_judged_pairs(ledger: Ledger, by: Sequence[str] = (), status_codes: Sequence[str] | None = None) -> DataFrame:
     """:func:`count_pairs` for the correct and miscoded pairs that have a header, with its status and date."""
     return describe_headers(count_pairs(ledger, by).join(distinct_headers(ledger.headers, status_codes), INVOICE_KEY))
 

@@ -41,7 +41,9 @@ def audit_invoices_again(ledger: Ledger, journals: Journals, invoices: DataFrame
     return audit_accounts(replace(merged, lines=lines, units=units), run)
 
 
-def carry_forward(issues: DataFrame, ledger: Ledger, journals: Journals, changed: DataFrame, run: AuditRun) -> DataFrame:
+def carry_forward(
+    issues: DataFrame, ledger: Ledger, journals: Journals, changed: DataFrame, run: AuditRun
+) -> DataFrame:
     """An earlier run's issues brought up to date, auditing again only the ``changed`` invoices.
 
     The run must not look further back than the earlier one did; other invoices can then only leave the scope.

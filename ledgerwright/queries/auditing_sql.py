@@ -48,7 +48,9 @@ SELECT {ISSUE_COLUMNS}, coalesce(strftime(invoice_date, '%Y-%m'), 'undated') AS
 FROM judged WHERE wrong AND status_code = 'I'"""
 
 POSTED_WHILE_MISCODED = f"""{WITH_LEDGER},
-posted AS (SELECT {INVOICE}, min(changed_at) AS posted_at, 'P' AS status_code, 0 AS invoice_ymd FROM postings GROUP BY ALL),
+posted AS (
+    SELECT {INVOICE}, min(changed_at) AS posted_at, 'P' AS status_code, 0 AS invoice_ymd FROM postings GROUP BY ALL
+),
 earlier AS (SELECT edits.* FROM edits JOIN posted USING ({INVOICE}) WHERE changed_at <= posted_at),
 as_posted AS ({merged_lines("lines", "earlier")})
 SELECT {ISSUE}, posted_at, trade_in, sold_unit, current_over_acc, correct_over_acc

@@ -64,7 +64,8 @@ booked AS (SELECT *, rtrim(current_over_acc[1:6], ' ') AS booked_prefix FROM jud
 explained AS (
     SELECT *, CASE
         WHEN booked_prefix = acct_prefix THEN 'wrong_suffix'
-        WHEN booked_prefix IN (SELECT r.acct_prefix FROM rules r WHERE r.rule_id[1] = rule_key[1]) THEN 'wrong_unit_type'
+        WHEN booked_prefix IN (SELECT r.acct_prefix FROM rules r WHERE r.rule_id[1] = rule_key[1])
+            THEN 'wrong_unit_type'
         WHEN booked_prefix IN (SELECT r.acct_prefix FROM rules r) THEN 'wrong_class'
         ELSE 'unknown_account'
     END AS cause

@@ -77,7 +77,8 @@ timeline AS (
     FROM edits WHERE line_type = 'T' QUALIFY change_id = max(change_id) OVER (PARTITION BY {LINE}, changed_at)
 ),
 turns AS (
-    FROM timeline QUALIFY booking IS DISTINCT FROM lag(booking) OVER (PARTITION BY {LINE} ORDER BY valid_from NULLS FIRST)
+    FROM timeline
+    QUALIFY booking IS DISTINCT FROM lag(booking) OVER (PARTITION BY {LINE} ORDER BY valid_from NULLS FIRST)
 ),
 stretches AS (
     SELECT {LINE}, count(booking) OVER in_time AS version, booking[1] AS over_acct, booking[2] AS over_cc,

@@ -25,7 +25,8 @@ WHERE line_type IN ('L', 'T') AND e.changed_at > p.changed_at AND e.changed_at <
 
 STREAM_EDIT_SESSIONS = f"""{WITH_LEDGER},
 gapped AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY {INVOICE} ORDER BY changed_at) + INTERVAL 30 MINUTES AS opens
+    SELECT *,
+        changed_at > lag(changed_at) OVER (PARTITION BY {INVOICE} ORDER BY changed_at) + INTERVAL 30 MINUTES AS opens
     FROM edits
 ),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY {INVOICE} ORDER BY changed_at) AS burst FROM gapped)

@@ -105,7 +105,8 @@ SELECT profile, email, count(*) AS total, shown_columns, copied AS cc,
         '<table><thead><tr>', array_to_string(['<th>' || shown || '</th>' FOR shown IN shown_columns], ''),
         '</tr></thead><tbody>',
         string_agg(
-            concat(opening, array_to_string(['<td>' || cells[shown] || '</td>' FOR shown IN shown_columns], ''), '</tr>'),
+            concat(opening, array_to_string(['<td>' || cells[shown] || '</td>' FOR shown IN shown_columns], ''))
+                || '</tr>',
             '' ORDER BY position
         ),
         '</tbody></table>'
@@ -125,6 +126,7 @@ FROM per_line GROUP BY ALL"""
 OWNER_BACKLOG_AGING = f"""{WITH_LEDGER}
 SELECT coalesce(address, 'unrouted') AS owner, status, count(*) AS issues, count(DISTINCT ({INVOICE})) AS invoices,
     count(*) FILTER (days_old IS NULL) AS undated, count(*) FILTER (days_old < 0) AS future,
-    count(*) FILTER (days_old BETWEEN 0 AND 30) AS days_0_30, count(*) FILTER (days_old BETWEEN 31 AND 90) AS days_31_90,
+    count(*) FILTER (days_old BETWEEN 0 AND 30) AS days_0_30,
+    count(*) FILTER (days_old BETWEEN 31 AND 90) AS days_31_90,
     count(*) FILTER (days_old > 90) AS days_over_90, min(invoice_date) AS oldest_date
 FROM (SELECT *, DATE '2024-03-31' - invoice_date AS days_old FROM routed) GROUP BY ALL"""

@@ -32,7 +32,8 @@ JOIN_TRADE_TO_SALE = f"""{WITH_LEDGER}
 SELECT {LINE}, trade_in, over_acct, over_cc, current_over_acc, sold_seq, sold_unit, sale_acct, sale_cc
 FROM all_pairs WHERE over_acct <> ''"""
 
-FILTER_MISMATCH = f"{WITH_LEDGER} SELECT {ISSUE}, status_code, current_over_acc, correct_over_acc FROM judged WHERE wrong"
+FILTER_MISMATCH = f"""{WITH_LEDGER}
+SELECT {ISSUE}, status_code, current_over_acc, correct_over_acc FROM judged WHERE wrong"""
 
 PROJECT_ISSUES = f"{WITH_LEDGER} SELECT trade_key, {REPORT} FROM judged WHERE wrong"
 

@@ -14,8 +14,8 @@ def read_feed(
     """The Parquet files of ``line_changes`` or ``header_changes`` in a folder of extracts, as they arrive.
 
     By default no change is ever too late, so stateful jobs keep a small entry for each one they have seen.
-    If the source guarantees delivery within some time, pass it as ``horizon`` (say ``"30 days"``): state
-    older than that is then released, and a change that breaks the guarantee is dropped.
+    If the source guarantees delivery within some time, pass it as ``horizon`` (say ``"30 days"``): the entries
+    of older changes are then released, and a change that breaks the guarantee is dropped.
     """
     reader = spark.readStream.schema(TABLES[journal])
     if files_per_batch:

@@ -43,4 +43,5 @@ def upsert_ledger(line_feed: DataFrame, folder: str) -> StreamJob:
     """Keep the deciding change of every changed line, and the number of its ``changes``."""
     tracked = track_changes(distinct_changes(line_feed.drop("remark")), LINES)
     latest = latest_rows(tracked, LINES, F.expr("count(*) AS changes"))
-    return upsert_into_table(latest.select(*LINES.columns, "deleted", "change_id", "changed_at", "changes"), folder, LINE_KEY)
+    columns = [*LINES.columns, "deleted", "change_id", "changed_at", "changes"]
+    return upsert_into_table(latest.select(columns), folder, LINE_KEY)

@@ -40,7 +40,9 @@ def append_to_table(stream: DataFrame, folder: str) -> StreamJob:
     return StreamJob(writer, folder, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
-def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
+) -> DataStreamWriter:
     """Call ``store`` with each batch and a tag that is the same when the batch is replayed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

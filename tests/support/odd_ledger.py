@@ -16,6 +16,9 @@ ODD_BOOKINGS = [("47110", "1"), ("4711", "114"), ("47110", ""), ("471", ""), (""
 STATUSES = ["P", "P", "R", "R", "I", "I", "I", "I", "X", "p", " ", None]
 DATES = [20240301, 20240229, 20240310, 20240311, 20240330, 20240331, 20240415, 20231231, 20240101, 20230401]
 ODD_DATES = [0, None, 20240230, 20240332, 20241301, 240315, 99999999, -20240301, 2147483647, 10000101, 99991231]
+UNIT_TYPES = [*"NNNNUUUURn ", None]
+SALESPEOPLE = ["QX ", "ZQ ", "14 ", "998", "   ", None]
+ODD_FIELDS = ["", " ", "1\n", "٣", "-1", "007 ", "1234567890", "a|b", "ABCD"]
 
 RULES = [
     ("1N", "NEW <TILLAGE>", "471101"),
@@ -27,7 +30,7 @@ RULES = [
 ]
 ROUTES = [
     ("14", "Ridge", " Ridge.Desk@Example.COM\t"),
-    ("2", " Ridge Desk Annex Number Two 🌲 ", "ridge.desk@example.com "),
+    ("2", "\u00a0Ridge Desk Annex Number Two 🌲\u2003", "ridge.desk@example.com\u00a0"),
     ("11 ", None, "ÉQUIPE@example.com  "),
     ("QX", "Nobody", "no-at-sign"),
     ("ZQ", "Hay & <Feed>", "hay@example.com"),
@@ -41,7 +44,7 @@ PROFILES = [
         ["STATUS", None, "status", "TRADE_KEY", "PRICE", "TRADE_IN", "INVOICE_DATE", "STATUS"],
         ["released\t", None, " PENDING", "On_Hold", "", "Released"],
         [("Pending", "red"), ("pending", ""), None, (None, "blue"), ("INVOICED", '"><b'), ("Released", None)],
-        [" A@example.com ", "", None, "b@example.com", "b@example.com"],
+        [" A@example.com\u00a0", "", None, "b@example.com", "b@example.com"],
     ),
 ]
 
@@ -66,8 +69,8 @@ def _header_values(random: Random) -> tuple:
 
 
 def _line_keys(random: Random, invoice: tuple, count: int) -> list[tuple]:
-    drawn = [(random.choice([1, 1, 11]), random.choice("LLLLTTTTMt1 "), random.choice([1, 2, 11])) for _ in range(count)]
-    return [(*invoice, *key) for key in drawn]
+    choices = ([1, 1, 11], "LLLLTTTTMt1 ", [1, 2, 11])
+    return [(*invoice, *map(random.choice, choices)) for _ in range(count)]
 
 
 def _journal(random: Random, bursts: list[list[tuple]]) -> list[tuple]:
@@ -88,7 +91,7 @@ def _exports(random: Random, lines: list[tuple]) -> list[tuple]:
     for line in random.choices(lines[: len(lines) // 3], k=150):
         fields = ["" if value is None else str(value) for value in line]
         if random.random() < 0.5:
-            fields[random.randrange(12)] = random.choice(["", " ", "1\n", "٣", "-1", "007 ", "1234567890", "a|b", "ABCD"])
+            fields[random.randrange(12)] = random.choice(ODD_FIELDS)
         texts.append("|".join(fields))
     return [(record_id, "lines.txt", text) for record_id, text in enumerate(texts)]
 
@@ -105,7 +108,7 @@ def build(seed: int) -> dict[str, list[tuple]]:
     lines = [(*key, *_line_values(random)) for key in dict.fromkeys(keys)]
     headers = [(*invoice, *_header_values(random)) for invoice in invoices if random.random() < 0.9]
     units = [
-        (*division, _pad(stock, 12), random.choice([*"NNNNUUUURn ", None]), random.choice(["QX ", "ZQ ", "14 ", "998", "   ", None]))
+        (*division, _pad(stock, 12), random.choice(UNIT_TYPES), random.choice(SALESPEOPLE))
         for division in dict.fromkeys(branch[:2] for branch in BRANCHES)
         for stock in dict.fromkeys(STOCK)
         if stock is not None and random.random() < 0.9

@@ -37,7 +37,8 @@ def test_sketches_stay_close_far_beyond_their_size(spark):
 
 
 def test_the_review_sample_is_stratified_weighted_and_even(spark, medium_dir):
-    population = f"{WITH_LEDGER} SELECT {LINE}, old_acct, old_cc, new_acct, new_cc FROM change_set WHERE outcome = 'apply'"
+    population = f"""{WITH_LEDGER}
+    SELECT {LINE}, old_acct, old_cc, new_acct, new_cc FROM change_set WHERE outcome = 'apply'"""
     strata, drawn = defaultdict(list), defaultdict(list)
     for line in sorted(bag(run_sql(medium_dir, population))):
         strata[line[:3]].append(line)
@@ -46,7 +47,7 @@ def test_the_review_sample_is_stratified_weighted_and_even(spark, medium_dir):
         assert (size, weight) == (len(stratum), len(stratum) / min(len(stratum), 10))
         drawn[tuple(line[:3])].append(stratum.index(tuple(line)))
 
-    assert {key: len(set(places)) for key, places in drawn.items()} == {key: min(len(s), 10) for key, s in strata.items()}
+    assert all(len(drawn[key]) == len(set(drawn[key])) == min(len(lines), 10) for key, lines in strata.items())
     early = [place < len(strata[key]) / 2 for key, places in drawn.items() if len(strata[key]) > 20 for place in places]
     assert abs(sum(early) - len(early) / 2) <= 1.5 * sqrt(len(early))
 

@@ -76,8 +76,8 @@ def test_status_codes_are_case_sensitive(apply):
 
 def test_status_rank_counts_from_the_end_of_the_list(apply):
     order = F.lit(["Invoiced", None, "On_Hold", "invoiced", "Pending"])
-    ranks = apply(lambda status: statuses.status_rank(status, order), [" INVOICED ", "on-hold", "pending", "Void", None])
-    assert ranks == [4, 3, 1, 0, 0]
+    labels = [" INVOICED ", "on-hold", "pending", "Void", None]
+    assert apply(lambda status: statuses.status_rank(status, order), labels) == [4, 3, 1, 0, 0]
 
 
 def test_normalizing_halves_runs_of_spaces_once(apply):
@@ -85,12 +85,12 @@ def test_normalizing_halves_runs_of_spaces_once(apply):
 
 
 def test_addresses_lose_case_and_any_surrounding_white_space(apply):
-    typed = ["\t A@Example.COM\n", " É@example.com　", "nobody", " ", None]
+    typed = ["\t A@Example.COM\n", "\u00a0É@example.com\u3000", "nobody", " ", None]
     assert apply(text.clean_email, typed) == ["a@example.com", "é@example.com", None, None, None]
 
 
 def test_a_blank_name_falls_back(apply):
-    assert apply(lambda name: text.clean_name(name, F.lit("?")), [" Desk  A\t", " ", None]) == ["Desk  A", "?", "?"]
+    assert apply(lambda name: text.clean_name(name, F.lit("?")), [" Desk  A\t", "\u00a0", None]) == ["Desk  A", "?", "?"]
 
 
 def test_address_lists_keep_order_case_and_repeats(apply):

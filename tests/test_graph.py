@@ -1,6 +1,7 @@
 import heapq
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ def nodes_of(links):
 @pytest.fixture
 def passes(monkeypatch):
     """Counts the passes of a graph operator by the tables of links that it stores."""
-    stored, materialize = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows, purpose: stored.append(purpose) or materialize(rows, purpose))
-    return lambda: stored.count("links")
+    materialize = Mock(wraps=graph.materialize)
+    monkeypatch.setattr(graph, "materialize", materialize)
+    return lambda: sum(call.args[1] == "links" for call in materialize.call_args_list)
 
 
 @pytest.mark.parametrize("seed", [1, 2])

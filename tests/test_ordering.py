@@ -63,8 +63,8 @@ def test_a_hot_group_is_spread_over_tasks(spark):
     rows = spark.range(240_000).selectExpr("if(id % 10 = 0, id, -1) AS grp", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = OrderedGroups.of(rows, ["grp"], ["id"]).with_position("position").rows
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("position").alias("last"))
-        largest_task, last_position = tasks.agg(F.max("rows"), F.max("last")).first()
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.expr("count(*) size"), F.expr("max(position) last"))
+        largest_task, last_position = tasks.agg(F.max("size"), F.max("last")).first()
     assert last_position == 216_000
     assert largest_task < last_position / 2
 

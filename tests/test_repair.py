@@ -40,7 +40,8 @@ def test_updates_and_conflicts_are_stored_apart(ledger, outputs):
 def test_rolling_back_every_rule_gives_the_original_lines(ledger, outputs):
     repair_ledger(ledger, RUN, outputs)
     restored = roll_back_rules(ledger, ["3U"], outputs, "first").where("restored")
-    assert set(bag(restored.select("invoice", "over_acct", "over_cc"))) == {("1002", "99999", "901"), ("1014", "471", "1")}
+    accounts = restored.select("invoice", "over_acct", "over_cc")
+    assert set(bag(accounts)) == {("1002", "99999", "901"), ("1014", "471", "1")}
 
     roll_back_rules(ledger, [rule[0] for rule in RULES], outputs, "second")
     assert bag(outputs.lines.read()) == bag(unpad(ledger.lines).distinct())

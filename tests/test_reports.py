@@ -67,8 +67,8 @@ def test_incomplete_recipients_are_skipped(spark):
 
 def test_a_slice_finds_its_column_in_any_case_and_fails_without_one(spark):
     routed = spark.sql("SELECT * FROM VALUES (1, ' A@x'), (2, 'b@x'), (3, ' '), (4, NULL) AS routed(id, EMail)")
-    found = {address: [row.id for row in slice_by_recipient(routed, address).collect()] for address in ("a@X\n", "", None)}
-    assert found == {"a@X\n": [1], "": [], None: []}
+    for address, expected in {"a@X\n": [1], "": [], None: []}.items():
+        assert [row.id for row in slice_by_recipient(routed, address).collect()] == expected
     with pytest.raises(SchemaError, match="email"):
         slice_by_recipient(routed.drop("EMail"), "a@x")
 
@@ -132,7 +132,9 @@ def test_digests_match_their_statement_and_show_their_parts_in_order(spark, odd_
 
 def test_each_queued_payload_gives_back_its_own_row(spark, odd_dir):
     statements = {"owner": reporting_sql.OWNER_DIGEST_CONTENT, "reviewer": reporting_sql.JOURNAL_DIGEST_CONTENT}
-    digests = {(kind, row["email"]): row for kind, sql in statements.items() for row in run_sql(odd_dir, sql).to_pylist()}
+    digests = {
+        (kind, row["email"]): row for kind, sql in statements.items() for row in run_sql(odd_dir, sql).to_pylist()
+    }
     outbox = reporting.build_outbox(spark, odd_dir).collect()
     assert sorted((row.kind, row.to_addr) for row in outbox) == sorted(digests)
     for row in outbox:

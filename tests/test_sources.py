@@ -138,7 +138,8 @@ class TestStoredTable:
 
     def test_an_upsert_replaces_whole_keys_and_happens_once_per_tag(self, spark, table):
         table.create(self.rows(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd')"), "start")
-        table.upsert(self.rows(spark, "(1, 'e'), (4, 'f'), (4, 'g')"), "one", touched=self.rows(spark, "(2, ''), (1, '')"))
+        touched = self.rows(spark, "(2, ''), (1, '')")
+        table.upsert(self.rows(spark, "(1, 'e'), (4, 'f'), (4, 'g')"), "one", touched)
         table.upsert(self.rows(spark, "(4, 'h')"), "two")
         table.upsert(self.rows(spark, "(3, 'replayed')"), "one")
         reopened = StoredTable(spark, table.path, table.key)
@@ -164,7 +165,8 @@ def test_only_intermediates_of_the_block_are_discarded(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
