@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.analytics.units import unit_lines
+from ledgerwright.concurrency import side_by_side
 from ledgerwright.operators.graph import connected_components, nearest_roots
 from ledgerwright.operators.joins import join_summary
 from ledgerwright.schemas import SEGMENT_KEY, UNIT_KEY
@@ -24,21 +25,26 @@ def trade_links(lines: DataFrame) -> DataFrame:
     fleet deal needs as many links as it has lines rather than one for each pair of them.
     """
     named = unit_lines(lines)
-    sold, traded = named.where("line_type = 'L'"), named.where("line_type = 'T'")
-    # Unpadded stock numbers never end in a space, so this cannot be the name of a unit.
-    deal_node = "concat(to_json(struct(branch, invoice, segment)), ' ')"
     deals = (
-        sold.groupBy(SEGMENT_KEY)
-        .agg(F.expr("min(stock_no) AS first_sold"), F.expr("min(stock_no) <> max(stock_no) AS is_fleet"))
-        .join(traded.select(SEGMENT_KEY).distinct(), SEGMENT_KEY)
-        .selectExpr(*SEGMENT_KEY, "is_fleet", f"if(is_fleet, {deal_node}, first_sold) AS deal")
+        named.groupBy(SEGMENT_KEY)
+        .agg(
+            F.expr("min(if(line_type = 'L', stock_no, NULL)) AS first_sold"),
+            F.expr("max(if(line_type = 'L', stock_no, NULL)) AS last_sold"),
+            F.expr("bool_or(line_type = 'T') AS has_trade"),
+        )
+        .where("has_trade AND first_sold IS NOT NULL")
+        .selectExpr(*SEGMENT_KEY, "if(first_sold = last_sold, first_sold, NULL) AS only_sold")
     )
-    into_deals = join_summary(sold, deals.where("is_fleet"), SEGMENT_KEY)
-    out_of_deals = join_summary(traded, deals, SEGMENT_KEY)
-    length = f"bigint(if(is_fleet, {_STEP // 2}, {_STEP})) AS length"
+    # Unpadded stock numbers never end in a space, so a deal cannot have the name of a unit.
+    deal = "coalesce(only_sold, concat(to_json(struct(branch, invoice, segment)), ' '))"
     return (
-        into_deals.selectExpr(*_SCOPE, "stock_no AS src", "deal AS dst", length)
-        .union(out_of_deals.selectExpr(*_SCOPE, "deal AS src", "stock_no AS dst", length))
+        join_summary(named, deals, SEGMENT_KEY)
+        .selectExpr(
+            *_SCOPE,
+            f"if(line_type = 'L', stock_no, {deal}) AS src",
+            f"if(line_type = 'L', {deal}, stock_no) AS dst",
+            f"bigint(if(only_sold IS NULL, {_STEP // 2}, {_STEP})) AS length",
+        )
         .where("src <> dst")
         .distinct()
     )
@@ -46,22 +52,29 @@ def trade_links(lines: DataFrame) -> DataFrame:
 
 def trade_chain_depth(lines: DataFrame) -> DataFrame:
     """Each unit's number of trades from the nearest sale that started its chain; null inside a closed circle."""
-    units = materialize(_units(lines), "units")
-    reached = nearest_roots(units, materialize(trade_links(lines), "links"), _SCOPE)
-    return units.join(reached, [*_SCOPE, "node"], "left").selectExpr(
+    units, links = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(_units(lines), "units"),
+        lambda: materialize(trade_links(lines), "links"),
+    )
+    return units.join(nearest_roots(units, links, _SCOPE), [*_SCOPE, "node"], "left").selectExpr(
         *_SCOPE, "node AS stock_no", f"int(distance DIV {_STEP}) AS depth", "origin AS root_stock_no"
     )
 
 
 def deal_families(lines: DataFrame, issues: DataFrame) -> DataFrame:
     """Each unit's family of units connected by trades, named by its smallest, with its size and its issues."""
-    components = connected_components(materialize(trade_links(lines), "links"), _SCOPE)
-    issue_counts = issues.groupBy(*_SCOPE, F.expr("sold_unit AS node")).count()
+    node = [*_SCOPE, "node"]
+    issue_counts = issues.withColumnRenamed("sold_unit", "node").groupBy(node).count()
+    units, components = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(_units(lines).join(issue_counts, node, "left"), "units"),
+        lambda: connected_components(materialize(trade_links(lines), "links"), _SCOPE),
+    )
     members = materialize(
-        _units(lines)
-        .join(components, [*_SCOPE, "node"], "left")
-        .join(issue_counts, [*_SCOPE, "node"], "left")
-        .selectExpr(*_SCOPE, "node AS stock_no", "coalesce(leader, node) AS leader", "coalesce(count, 0) AS issues"),
+        units.join(components, node, "left").selectExpr(
+            *_SCOPE, "node AS stock_no", "coalesce(leader, node) AS leader", "coalesce(count, 0) AS issues"
+        ),
         "members",
     )
     families = members.groupBy(*_SCOPE, "leader").agg(

@@ -14,19 +14,21 @@ JOURNAL_TITLE = "Invoiced requires journal"
 JOURNAL_SUBTITLE = "Total Invoiced records: %d"
 
 
-def owner_headings(name: ColumnOrName, total: ColumnOrName, auto_fixed: ColumnOrName) -> dict[str, Column]:
-    """Subject, title and subtitle of an owner's digest."""
+def owner_headings(
+    name: ColumnOrName, total: ColumnOrName, auto_fixed: ColumnOrName, subject: str = OWNER_SUBJECT
+) -> dict[str, Column]:
+    """Subject, title and subtitle of an owner's digest. ``subject`` is a printf format of the three values."""
     return {
-        "subject": F.format_string(OWNER_SUBJECT, name, total, auto_fixed),
+        "subject": F.format_string(subject, name, total, auto_fixed),
         "title": F.lit(OWNER_TITLE),
         "subtitle": F.format_string(OWNER_SUBTITLE, auto_fixed, total),
     }
 
 
-def journal_headings(total: ColumnOrName) -> dict[str, Column]:
-    """Subject, title and subtitle of the digest of invoiced issues."""
+def journal_headings(total: ColumnOrName, subject: str = JOURNAL_SUBJECT) -> dict[str, Column]:
+    """Subject, title and subtitle of the digest of invoiced issues. ``subject`` is a printf format of the total."""
     return {
-        "subject": F.format_string(JOURNAL_SUBJECT, total),
+        "subject": F.format_string(subject, total),
         "title": F.lit(JOURNAL_TITLE),
         "subtitle": F.format_string(JOURNAL_SUBTITLE, total),
     }

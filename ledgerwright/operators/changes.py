@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import INVOICED_CODE
-from ledgerwright.operators.audit import find_mismatches, on_invoices
-from ledgerwright.operators.repeats import drop_repeats
-from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES
+from ledgerwright.operators.audit import filter_sale_lines, find_mismatches, on_invoices
+from ledgerwright.operators.repeats import one_row_per_key
+from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES, UNIT_KEY
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.workspace import materialize
@@ -37,12 +37,12 @@ HEADERS = Layout(INVOICE_KEY, HEADER_VALUES)
 
 
 def track_table(table: DataFrame, layout: Layout) -> DataFrame:
-    """Each row of a table once, as a *tracked* row that no change has touched yet.
+    """The rows of a table as *tracked* rows that no change has touched yet.
 
     A tracked row remembers the ``changed_at`` and ``change_id`` that last wrote it, and stays as
     ``deleted`` when it is removed. So a late, older change can neither overwrite nor revive it.
     """
-    return drop_repeats(unpad(table.select(layout.columns)), layout.key).selectExpr(
+    return unpad(table.select(layout.columns)).selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS change_id", "false AS deleted"
     )
 
@@ -61,10 +61,8 @@ def latest_rows(tracked: DataFrame, layout: Layout, *also: Column) -> DataFrame:
 
 def merge_tracked(tracked: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
     """Tracked rows after one more batch of changes. Batches may come in any order, and more than once."""
-    incoming = track_changes(changes, layout)
-    keys = incoming.select(layout.key)
-    rivals = tracked.where("change_id IS NOT NULL").join(keys, layout.key, "left_semi")
-    return tracked.join(keys, layout.key, "left_anti").unionByName(latest_rows(incoming.unionByName(rivals), layout))
+    candidates = tracked.unionByName(track_changes(changes, layout))
+    return one_row_per_key(candidates, layout.key, choose=lambda rivals: latest_rows(rivals, layout))
 
 
 def present_rows(tracked: DataFrame, layout: Layout) -> DataFrame:
@@ -72,20 +70,14 @@ def present_rows(tracked: DataFrame, layout: Layout) -> DataFrame:
     return tracked.where("NOT deleted").select(layout.columns)
 
 
-def deciding_changes(changes: DataFrame, layout: Layout) -> DataFrame:
-    """One tracked row for each key that has a change."""
-    return latest_rows(track_changes(changes, layout), layout)
-
-
-def overlay(table: DataFrame, newer: DataFrame, layout: Layout) -> DataFrame:
-    """A table in which ``newer`` tracked rows, one per key, replace or delete theirs. Other rows keep their repeats."""
-    untouched = unpad(table.select(layout.columns)).join(newer, layout.key, "left_anti")
-    return untouched.unionByName(present_rows(newer, layout))
-
-
 def merge_changes(table: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
-    """The table after changes that are all newer than it."""
-    return overlay(table, deciding_changes(changes, layout), layout)
+    """A view of the table after changes that are all newer than it, through which filters reach the scans.
+
+    Untouched rows keep their repeats. To rewrite a whole table, use :func:`merge_tracked`.
+    """
+    incoming = track_changes(changes, layout)
+    untouched = unpad(table.select(layout.columns)).join(incoming, layout.key, "left_anti")
+    return untouched.unionByName(present_rows(latest_rows(incoming, layout), layout))
 
 
 def merge_journals(ledger: Ledger, journals: Journals) -> Ledger:
@@ -97,9 +89,24 @@ def merge_journals(ledger: Ledger, journals: Journals) -> Ledger:
     )
 
 
-def changed_invoices(journals: Journals) -> DataFrame:
-    """The key of every invoice with a change of its header or of any line."""
-    return unpad(journals.lines.select(INVOICE_KEY).union(journals.headers.select(INVOICE_KEY))).distinct()
+def changes_of(journals: Journals, invoices: DataFrame) -> Journals:
+    """The changes that concern some invoices."""
+    return Journals(on_invoices(journals.lines, invoices), on_invoices(journals.headers, invoices))
+
+
+def ledger_part(ledger: Ledger, journals: Journals, invoices: DataFrame) -> Ledger:
+    """What an audit of some invoices needs, after ``journals``, which hold changes of those invoices only.
+
+    The stored tables are scanned and filtered once. All that is merged, deduplicated and paired afterwards
+    grows with the invoices in question and not with the ledger.
+    """
+    part = replace(ledger, lines=on_invoices(ledger.lines, invoices), headers=on_invoices(ledger.headers, invoices))
+    merged = merge_journals(part, journals)
+    lines = materialize(merged.lines.where("line_type IN ('L', 'T')"), "lines-to-audit")
+    # A unit too many does no harm, so they are picked by a hash, which is far cheaper to look up than the key.
+    sold = filter_sale_lines(lines).select(F.xxhash64(*UNIT_KEY).alias("unit_hash")).distinct()
+    units = unpad(ledger.units).join(sold, F.xxhash64(*UNIT_KEY) == F.col("unit_hash"), "left_semi")
+    return replace(merged, lines=lines, units=units)
 
 
 def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
@@ -107,7 +114,7 @@ def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
     posted = unpad(journals.headers.where(IS_POSTING))
     postings = materialize(posted.groupBy(INVOICE_KEY).agg(F.expr("min(changed_at) AS posted_at")), "postings")
     earlier = unpad(journals.lines, only=INVOICE_KEY).join(postings, INVOICE_KEY).where("changed_at <= posted_at")
-    as_posted = replace(ledger, lines=merge_changes(on_invoices(ledger.lines, postings), earlier, LINES))
+    as_posted = ledger_part(ledger, replace(journals, lines=earlier), postings)
     return find_mismatches(as_posted, postings, ["sold_seq", "sold_unit"]).select(
         *ISSUE_KEY, "posted_at", "trade_in", "sold_unit", "current_over_acc", "correct_over_acc"
     )

@@ -5,6 +5,7 @@ line before they meet the ledger, so a repair can never double a line.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ledgerwright.operators.audit import (
 )
 from ledgerwright.operators.changes import merge_journals
 from ledgerwright.operators.joins import join_summary
-from ledgerwright.operators.repeats import drop_repeats
+from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
@@ -99,7 +100,7 @@ def set_accounts(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 def apply_corrections(lines: DataFrame, issues: DataFrame) -> DataFrame:
     """Every line once, repaired where its open issues agree on an account and unchanged otherwise."""
-    return set_accounts(drop_repeats(unpad(lines), LINE_KEY), corrections(issues))
+    return set_accounts(one_row_per_key(unpad(lines), LINE_KEY), corrections(issues))
 
 
 def verify_repair(corrected: Ledger, first_issues: DataFrame, run: AuditRun) -> DataFrame:
@@ -123,8 +124,9 @@ def guard_corrections(updates: DataFrame, ledger: Ledger, journals: Journals) ->
     Returns every correction with its ``outcome`` and the account that its line has afterwards; anything
     but ``applied`` leaves the line as it is.
     """
-    present = merge_journals(ledger, journals)
-    targets = filter_trade_lines(present.lines, keep_blank=True).join(updates, LINE_KEY, "left_semi").distinct()
+    concerned = unpad(ledger.lines.where("line_type = 'T'")).join(updates, LINE_KEY, "left_semi")
+    present = merge_journals(replace(ledger, lines=concerned), journals)
+    targets = filter_trade_lines(present.lines, keep_blank=True).distinct()
     open_invoices = distinct_headers(present.headers, OPEN_CODES).selectExpr(*INVOICE_KEY, "true AS is_open")
     resold = unpad(journals.lines.where("line_type = 'L'").select(SEGMENT_KEY)).distinct()
     outcome = F.expr(

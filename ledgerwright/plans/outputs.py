@@ -15,12 +15,12 @@ class Outputs:
         self.spark = spark
         self.issues = table("issues")
         self.lines = table("invoice_lines")
-        self.changed_lines = table("changed_lines")
-        self.changed_headers = table("changed_headers")
+        self.line_journal = table("line_journal")
+        self.header_journal = table("header_journal")
         self.worklists = table("worklists")
         self.outbox = table("outbox")
         self.summary = table("run_summary")
-        self.branch_summaries = table("branch_summaries", "run_date")
+        self.branch_summaries = table("branch_summaries")
         self.updates = table("updates")
         self.conflicts = table("conflicts")
         self.refusals = table("refused_corrections")

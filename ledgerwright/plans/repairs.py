@@ -1,11 +1,11 @@
 """Jobs that change the ledger. None touches its input: the corrected lines are a table of their own."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ledgerwright.operators.changes import merge_journals
+from ledgerwright.concurrency import side_by_side
+from ledgerwright.operators.changes import LINES, merge_tracked, present_rows, track_table
 from ledgerwright.operators.repair import (
     apply_corrections,
     blocking_lines,
@@ -15,12 +15,10 @@ from ledgerwright.operators.repair import (
     plan_rollback,
     set_accounts,
 )
-from ledgerwright.operators.repeats import drop_repeats
 from ledgerwright.plans.outputs import Outputs
 from ledgerwright.plans.snapshots import refresh_snapshot
 from ledgerwright.schemas import LINE_KEY
 from ledgerwright.settings import AuditRun
-from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.workspace import materialize
 
@@ -57,11 +55,14 @@ def repair_changed_ledger(ledger: Ledger, journals: Journals, outputs: Outputs,
 
     Stores the resulting lines and the refused corrections, and returns the outcome of every correction.
     """
-    present = merge_journals(replace(ledger, lines=drop_repeats(unpad(ledger.lines), LINE_KEY)), journals)
     updates = corrections(outputs.issues.read())
-    outcomes = materialize(guard_corrections(updates, ledger, journals), "outcomes")
+    outcomes, merged = side_by_side(
+        outputs.spark,
+        lambda: materialize(guard_corrections(updates, ledger, journals), "outcomes"),
+        lambda: merge_tracked(track_table(ledger.lines, LINES), journals.lines, LINES),
+    )
     applied = outcomes.where("outcome = 'applied'").selectExpr(*LINE_KEY, "over_acct new_acct", "over_cc new_cc")
-    outputs.lines.replace(set_accounts(present.lines, applied), tag)
+    outputs.lines.replace(set_accounts(present_rows(merged, LINES), applied), tag)
     outputs.refusals.replace(updates.join(outcomes.where("outcome <> 'applied'"), LINE_KEY), tag)
     return outcomes
 

@@ -1,39 +1,34 @@
 """A series of runs on one working ledger, each taking in the source's changes and building on the last.
 
-The working ledger is the extract plus two stored tables of the lines and headers that differ from it.
-So what a run writes grows with the business done since the extract, and not with the ledger.
+The working ledger is the extract plus two stored journals, which hold the changes that the runs have taken
+in and the repairs that they have made. So what a run writes and audits grows with the day's business, and
+not with the ledger.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.concurrency import side_by_side
 from ledgerwright.functions.dates import wall_clock
 from ledgerwright.functions.statuses import is_invoiced, is_open
-from ledgerwright.operators.changes import (
-    HEADERS,
-    LINES,
-    Layout,
-    changed_invoices,
-    deciding_changes,
-    merge_journals,
-    overlay,
-)
+from ledgerwright.operators.audit import audit_accounts, in_scope
+from ledgerwright.operators.changes import changes_of, ledger_part, merge_journals
 from ledgerwright.operators.repair import corrections, filter_repairable, settle_lines, update_lines
-from ledgerwright.plans.concurrency import side_by_side
 from ledgerwright.plans.outputs import Outputs
-from ledgerwright.plans.snapshots import carry_forward, refresh_snapshot
-from ledgerwright.schemas import INVOICE_KEY
+from ledgerwright.plans.snapshots import invoices_to_audit, lasting_issues, undated_invoiced
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.extracts import Journals, Ledger
-from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import discarding_intermediates
 
+REPAIRED_BY = "AUDIT"
+
 _SATURDAY = 5
+# A repair comes after any change made in the very instant of its run.
+_REPAIR_CHANGE_ID = 2**63 - 1
 
 
 def weekday_runs(first: date, last: date, lookback_days: int = 30) -> list[AuditRun]:
@@ -59,59 +54,57 @@ def branch_summary(issues: DataFrame, run: AuditRun) -> DataFrame:
 
 def working_ledger(extract: Ledger, run: AuditRun, outputs: Outputs) -> Ledger:
     """The whole ledger as a finished run left it, repairs included."""
-    return replace(
-        extract,
-        lines=overlay(extract.lines, outputs.changed_lines.read(run.tag), LINES),
-        headers=overlay(extract.headers, outputs.changed_headers.read(run.tag), HEADERS),
-    )
+    return merge_journals(extract, Journals(outputs.line_journal.read(run.tag), outputs.header_journal.read(run.tag)))
 
 
-def _changes_due(journals: Journals, previous: AuditRun | None, run: AuditRun) -> Journals:
+def _changes_due(source: Journals, previous: AuditRun | None, run: AuditRun) -> Journals:
     is_due = F.col("changed_at") <= wall_clock(run.starts_at)
     if previous:
         is_due &= F.col("changed_at") > wall_clock(previous.starts_at)
-    return Journals(journals.lines.where(is_due), journals.headers.where(is_due))
-
+    return Journals(source.lines.where(is_due).drop("captured_at", "remark"), source.headers.where(is_due))
 
-def _layered(layers: Sequence[DataFrame], layout: Layout) -> DataFrame:
-    """Tracked rows from several tables, of which a later one wins where they share a key."""
 
-    def cover(older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, layout.key, "left_anti").unionByName(newer, allowMissingColumns=True)
+def _repairs_as_changes(lines: DataFrame, issues: DataFrame, run: AuditRun) -> DataFrame:
+    stamp = {
+        "change_id": F.lit(_REPAIR_CHANGE_ID),
+        "changed_at": wall_clock(run.starts_at),
+        "change_type": F.lit("U"),
+        "changed_by": F.lit(REPAIRED_BY),
+    }
+    return update_lines(lines, corrections(issues), "inner").distinct().withColumns(stamp)
 
-    return reduce(cover, layers)
 
-
-def _run(extract: Ledger, journals: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> None:
-    """One run. After the first, only invoices that were changed or repaired since need to be audited again."""
-    due = _changes_due(journals, previous, run)
-    ledger = working_ledger(extract, previous, outputs) if previous else extract
-    present = merge_journals(ledger, due)
+def _run(extract: Ledger, source: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> None:
+    """One run. The first audits its whole scope, a later one only what was changed or repaired since."""
+    due, taken_in = _changes_due(source, previous, run), f"{run.tag}-before-repair"
     if previous:
         earlier = outputs.issues.read(previous.tag)
-        changed = changed_invoices(due).union(filter_repairable(earlier).select(INVOICE_KEY))
-        issues = outputs.issues.replace(carry_forward(earlier, ledger, due, changed, run), run.tag)
+        unsettled = [filter_repairable(earlier), undated_invoiced(earlier)]
     else:
-        issues = refresh_snapshot(present, run, outputs)
-
-    def store(table: StoredTable, layout: Layout, *layers: DataFrame) -> None:
-        stored = [table.read(previous.tag)] if previous else []
-        table.replace(_layered([*stored, *layers], layout), run.tag)
-
-    trades = present.lines.where("line_type = 'T'")
-    repaired = update_lines(trades, corrections(issues), "inner").withColumn("deleted", F.lit(False))
-    side_by_side(
+        unsettled = [extract.headers.where(in_scope(run))]
+    invoices, _, _ = side_by_side(
         outputs.spark,
-        lambda: store(outputs.changed_lines, LINES, deciding_changes(due.lines, LINES), repaired),
-        lambda: store(outputs.changed_headers, HEADERS, deciding_changes(due.headers, HEADERS)),
+        lambda: invoices_to_audit(due.lines, due.headers, *unsettled),
+        lambda: outputs.line_journal.append(due.lines, taken_in),
+        lambda: outputs.header_journal.append(due.headers, run.tag),
     )
-    outputs.branch_summaries.upsert(branch_summary(issues, run), run.tag)
+
+    journals = Journals(outputs.line_journal.read(taken_in), outputs.header_journal.read(run.tag))
+    part = ledger_part(extract, changes_of(journals, invoices), invoices)
+    found = audit_accounts(part, run)
+    if previous:
+        found = found.unionByName(lasting_issues(earlier, invoices, run))
+    issues = outputs.issues.replace(found, run.tag)
+
+    outputs.line_journal.append(_repairs_as_changes(part.lines, issues, run), run.tag)
+    outputs.branch_summaries.append(branch_summary(issues, run), run.tag)
 
 
-def run_schedule(extract: Ledger, journals: Journals, runs: Sequence[AuditRun], outputs: Outputs) -> DataFrame:
+def run_schedule(extract: Ledger, source: Journals, runs: Sequence[AuditRun], outputs: Outputs) -> DataFrame:
     """Do the runs that are not finished yet, in order, and return the summaries of all runs so far.
 
     A run is finished once its summary is stored. Until then it starts over from what the run before it left.
+    All runs on one output folder must have the same lookback.
     """
     finished = [version.tag for version in outputs.branch_summaries.versions()]
     for run in runs:
@@ -121,6 +114,6 @@ def run_schedule(extract: Ledger, journals: Journals, runs: Sequence[AuditRun],
         if previous and previous.run_date > run.run_date:
             raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
         with discarding_intermediates(outputs.spark):
-            _run(extract, journals, previous, run, outputs)
+            _run(extract, source, previous, run, outputs)
         finished.append(run.tag)
     return outputs.branch_summaries.read()

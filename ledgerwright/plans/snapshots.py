@@ -4,14 +4,16 @@ It has to be stored. An audit that was only planned would be evaluated again aft
 would then miss the very lines that it should report.
 """
 
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerwright.operators.audit import audit_accounts, filter_sale_lines, in_scope, on_invoices
-from ledgerwright.operators.changes import changed_invoices, merge_journals
+from ledgerwright.functions.statuses import is_invoiced, is_open
+from ledgerwright.operators.audit import audit_accounts
+from ledgerwright.operators.changes import ledger_part
 from ledgerwright.plans.outputs import Outputs
-from ledgerwright.schemas import INVOICE_KEY, UNIT_KEY
+from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
@@ -28,37 +30,29 @@ def refresh_snapshot(ledger: Ledger, run: AuditRun, outputs: Outputs) -> DataFra
     return outputs.issues.replace(audit_accounts(ledger, run), run.tag)
 
 
-def audit_invoices_again(ledger: Ledger, journals: Journals, invoices: DataFrame, run: AuditRun) -> DataFrame:
-    """The issues of some invoices after ``journals``, which hold all changes of those invoices and no others.
+def invoices_to_audit(*tables: DataFrame) -> DataFrame:
+    """The invoices that occur in any of some tables, stored because several tables are cut down to them."""
+    keys = reduce(DataFrame.union, (table.select(INVOICE_KEY) for table in tables))
+    return materialize(unpad(keys).distinct(), "invoices-to-audit")
 
-    The stored tables are only scanned and filtered; what is merged, deduplicated and paired grows with
-    the invoices in question and not with the ledger.
-    """
-    part = replace(ledger, lines=on_invoices(ledger.lines, invoices), headers=on_invoices(ledger.headers, invoices))
-    merged = merge_journals(part, journals)
-    lines = materialize(merged.lines.where("line_type IN ('L', 'T')"), "changed-lines")
-    units = unpad(ledger.units).join(filter_sale_lines(lines).select(UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
-    return audit_accounts(replace(merged, lines=lines, units=units), run)
 
+def undated_invoiced(issues: DataFrame) -> DataFrame:
+    """Invoiced issues whose date number is no valid date. Only their header can tell whether they have aged out."""
+    return issues.where(is_invoiced() & F.isnull("invoice_date"))
 
-def carry_forward(
-    issues: DataFrame, ledger: Ledger, journals: Journals, changed: DataFrame, run: AuditRun
-) -> DataFrame:
-    """An earlier run's issues brought up to date, auditing again only the ``changed`` invoices.
 
-    The run must not look further back than the earlier one did; other invoices can then only leave the scope.
-    """
-    changed = materialize(changed.select(INVOICE_KEY).distinct(), "changed-invoices")
-    # Scope is decided on the stored number, which an issue lacks where it is no valid date.
-    still_in_scope = unpad(ledger.headers.where(in_scope(run)))
-    kept = issues.join(changed, INVOICE_KEY, "left_anti").join(still_in_scope, INVOICE_KEY, "left_semi")
-    return audit_invoices_again(ledger, journals, changed, run).unionByName(kept)
+def lasting_issues(issues: DataFrame, audited_again: DataFrame, run: AuditRun) -> DataFrame:
+    """The issues of an earlier run that ``run`` takes over: not on the given invoices, and not aged out."""
+    current = issues.where(is_open() | (F.col("invoice_date") >= run.cutoff))
+    return current.join(audited_again, INVOICE_KEY, "left_anti")
 
 
 def update_snapshot(ledger: Ledger, journals: Journals, since: AuditRun, run: AuditRun, outputs: Outputs) -> DataFrame:
-    """Replace the snapshot that the run ``since`` took of ``ledger`` by that of ``run`` after ``journals``."""
+    """Bring the snapshot that the run ``since`` took of ``ledger`` up to date, auditing only what has changed."""
     if run.cutoff < since.cutoff:
         raise ValueError(f"a cutoff of {run.cutoff} reaches behind the stored snapshot's, and needs a full refresh")
+    stored = outputs.issues.read(since.tag)
     with discarding_intermediates(outputs.spark):
-        issues = carry_forward(outputs.issues.read(since.tag), ledger, journals, changed_invoices(journals), run)
-        return outputs.issues.replace(issues, run.tag)
+        invoices = invoices_to_audit(journals.lines, journals.headers, undated_invoiced(stored))
+        found = audit_accounts(ledger_part(ledger, journals, invoices), run)
+        return outputs.issues.replace(found.unionByName(lasting_issues(stored, invoices, run)), run.tag)

@@ -69,7 +69,7 @@ def filter_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those same pairs in the columns that people are shown; void invoices and quotes have no status."""
+    """Mismatches of any status and date in the columns that people are shown; void invoices and quotes have no status."""
     return audit.project_issues(_all_mismatches(spark, data_dir)).select("trade_key", *REPORT_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def filter_repairable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semi_join_repair_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger lines that have such an issue, as they are before the repair."""
+    """The ledger lines that have a repairable issue, as they are before the repair."""
     return repair.semi_join_repair_targets(read_table(spark, data_dir, "invoice_lines"), march_issues(spark, data_dir))
 
 
@@ -112,7 +112,7 @@ def filter_complete_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order in which those recipients are listed."""
+    """The order in which the recipients are listed."""
     return routing.sort_recipients(filter_complete_recipients(spark, data_dir)).select("position", "email")
 
 
@@ -129,7 +129,7 @@ def recipient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject, title and subtitle of each owner's digest, without rendering it."""
     counted = recipient_counts(spark, data_dir).withColumn("kind", F.lit(worklists.OWNER))
-    return digests.format_headings(counted).select("email", "subject", "title", "subtitle")
+    return digests.format_headings(counted, SETTINGS).select("email", "subject", "title", "subtitle")
 
 
 def sort_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:

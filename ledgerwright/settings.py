@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
 
+from ledgerwright.functions.messages import JOURNAL_SUBJECT, OWNER_SUBJECT
 from ledgerwright.schemas import REPORT_COLUMNS
 
 RUN_TIME = time(16, 30)
@@ -57,6 +58,8 @@ class ReportSettings:
     right_aligned: Sequence[str] = ()
     status_order: Sequence[str] = ("Invoiced", "Released", "Pending")
     status_colors: Mapping[str, str] = field(default_factory=STATUS_COLORS.copy)
+    owner_subject: str = OWNER_SUBJECT
+    journal_subject: str = JOURNAL_SUBJECT
     page_rows: int = 500_000
 
     def __post_init__(self) -> None:

@@ -24,8 +24,8 @@ from ledgerwright.sources.files import create_empty_file, find_paths
 from ledgerwright.sources.lookups import empty_frame
 
 _MARKER = "_complete"
-_FULL, _PATCH = "full", "patch"
-_PRESENT = "_present"
+_FULL, _PATCH, _ADDITION = "full", "patch", "addition"
+_PRESENT, _TURN = "_present", "_turn"
 MAX_PATCHES = 16
 
 
@@ -87,15 +87,16 @@ class StoredTable:
             versions.pop()
         if not versions:
             raise FileNotFoundError(f"{self.path} has no completed write" + (f" named {tag}" if tag else ""))
-        in_use = _in_use(versions)
-        full = [self._scan(version) for version in in_use if version.kind == _FULL]
-        patches = [self._scan(version) for version in in_use if version.kind == _PATCH]
+        plain = [version for version in _in_use(versions) if version.kind != _PATCH]
+        patches = [version for version in _in_use(versions) if version.kind == _PATCH]
         if not patches:
-            return full[0]
-        patched = self._newest(patches)
-        touched = reduce(DataFrame.union, (patch.select(self.key) for patch in patches))
-        untouched = [rows.join(touched, self.key, "left_anti") for rows in full]
-        return reduce(DataFrame.unionByName, untouched, patched.where(_PRESENT).select(self._schema.names))
+            return self._scan(plain)
+        patched = newest = self._scan(patches)
+        if len(patches) > 1:
+            last = patched.groupBy(self.key).agg(F.max(_TURN).alias(_TURN))
+            newest = patched.join(last, [*self.key, _TURN], "left_semi")
+        rows = newest.where(_PRESENT).select(self._schema.names)
+        return rows.unionByName(self._scan(plain).join(patched, self.key, "left_anti")) if plain else rows
 
     def read_or_empty(self) -> DataFrame:
         """The current content of a table whose ``schema`` was given, which is empty before its first write."""
@@ -111,12 +112,20 @@ class StoredTable:
         """Make ``rows`` the whole content and return them as stored. Until then, readers see the old content."""
         version = self._write(rows, _FULL, tag)
         self._schema = rows.schema
-        return self._scan(version)
+        return self._scan([version])
 
     def replace_once(self, build: Callable[[], DataFrame], tag: str) -> DataFrame:
         """The rows stored under ``tag``; they are built and written only if that has not yet succeeded."""
         return self.read(tag) if self.has(tag) else self.replace(build(), tag)
 
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add rows to a table that has no key, only once per ``tag``."""
+        if self.key:
+            raise ValueError(f"{self.path} has a key, so its rows are upserted")
+        if not self.has(tag):
+            self._write(rows, _ADDITION, tag)
+            self._schema = self._schema or rows.schema
+
     def upsert(self, rows: DataFrame, tag: str, touched: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and remove those of other ``touched`` keys.
 
@@ -130,26 +139,23 @@ class StoredTable:
         if touched is not None:
             removals = touched.select(*self.key, F.lit(False).alias(_PRESENT))
             patch = patch.unionByName(removals, allowMissingColumns=True)
-        self._write(patch, _PATCH, tag)
+        self._write(patch.withColumn(_TURN, F.lit(versions[-1].number if versions else 0)), _PATCH, tag)
         self._schema = self._schema or rows.schema
         if len(_in_use(versions)) >= MAX_PATCHES:
             self.replace(self.read(), tag)
 
-    def _newest(self, patches: list[DataFrame]) -> DataFrame:
-        """For each key, the rows of the last patch that mentions it."""
-        if len(patches) == 1:
-            return patches[0]
-        aged = reduce(DataFrame.union, (patch.withColumn("_turn", F.lit(turn)) for turn, patch in enumerate(patches)))
-        last = aged.groupBy(self.key).agg(F.max("_turn").alias("_turn"))
-        return aged.join(last, [*self.key, "_turn"], "left_semi")
-
-    def _scan(self, version: Version) -> DataFrame:
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of some versions that are either all patches or all not."""
+        folders = [version.folder for version in versions]
         if self._schema is None:
-            self._schema = self.spark.read.parquet(version.folder).drop(_PRESENT).schema
+            self._schema = self.spark.read.parquet(folders[0]).drop(_PRESENT, _TURN).schema
         schema = StructType(list(self._schema))
-        if version.kind == _PATCH:
-            schema.add(_PRESENT, "boolean")
-        return self.spark.read.schema(schema).parquet(version.folder).select(schema.names)
+        if versions[0].kind == _PATCH:
+            schema.add(_PRESENT, "boolean").add(_TURN, "integer")
+        # Spark finds partitions under one root at a time.
+        scans = [[folder] for folder in folders] if self._partition_by else [folders]
+        reader = self.spark.read.schema(schema)
+        return reduce(DataFrame.union, (reader.parquet(*scan).select(schema.names) for scan in scans))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> Version:
         number = 1 + max(map(_number, find_paths(self.spark, f"{self.path}/v[0-9]*")), default=0)
@@ -164,6 +170,6 @@ def _number(folder: str) -> int:
 
 
 def _in_use(versions: list[Version]) -> list[Version]:
-    """The last full write and the patches after it."""
+    """The last full write and all that came after it."""
     start = max((index for index, version in enumerate(versions) if version.kind == _FULL), default=0)
     return versions[start:]

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerwright.concurrency import side_by_side
 from ledgerwright.operators.audit import audit_accounts
-from ledgerwright.operators.changes import HEADERS, LINES
-from ledgerwright.plans.snapshots import audit_invoices_again
+from ledgerwright.operators.changes import HEADERS, LINES, changes_of, ledger_part
+from ledgerwright.plans.snapshots import invoices_to_audit
 from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.tables import StoredTable
-from ledgerwright.sources.workspace import materialize
 from ledgerwright.streaming.sinks import StreamJob, for_each_batch
 
 _STAMP = ["change_id", "changed_at", "change_type"]
@@ -33,10 +33,11 @@ def live_issues(feeds: Journals, ledger: Ledger, run: AuditRun, folder: str) ->
     )
 
     def store(batch: DataFrame, tag: str) -> None:
-        batch.write.parquet(log, mode="append")
-        touched = materialize(batch.select(INVOICE_KEY).distinct(), "changed-invoices")
-        logged = spark.read.schema(changes.schema).parquet(log).join(touched, INVOICE_KEY, "left_semi")
-        journals = Journals(lines=logged.where("of_line"), headers=logged.where("NOT of_line"))
-        issues.upsert(audit_invoices_again(ledger, journals, touched, run), tag, touched)
+        touched, _ = side_by_side(
+            spark, lambda: invoices_to_audit(batch), lambda: batch.write.parquet(log, mode="append")
+        )
+        logged = spark.read.schema(changes.schema).parquet(log)
+        journals = changes_of(Journals(logged.where("of_line"), logged.where("NOT of_line")), touched)
+        issues.upsert(audit_accounts(ledger_part(ledger, journals, touched), run), tag, touched)
 
     return StreamJob(for_each_batch(changes, store), folder, issues.read)

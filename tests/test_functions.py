@@ -90,7 +90,8 @@ def test_addresses_lose_case_and_any_surrounding_white_space(apply):
 
 
 def test_a_blank_name_falls_back(apply):
-    assert apply(lambda name: text.clean_name(name, F.lit("?")), [" Desk  A\t", "\u00a0", None]) == ["Desk  A", "?", "?"]
+    names = [" Desk  A\t", "\u00a0", None]
+    assert apply(lambda name: text.clean_name(name, F.lit("?")), names) == ["Desk  A", "?", "?"]
 
 
 def test_address_lists_keep_order_case_and_repeats(apply):

@@ -2,7 +2,7 @@ import pytest
 
 from ledgerwright import Ledger
 from ledgerwright.operators.repair import repair_until_stable, set_accounts
-from ledgerwright.operators.repeats import drop_repeats
+from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.plans.repairs import RepairRefused, export_change_set, repair_ledger, roll_back_rules
 from ledgerwright.schemas import LINE_KEY
 from ledgerwright.sources.conform import unpad
@@ -64,7 +64,7 @@ def test_repeating_the_repair_stops_at_the_first_state_seen_before(spark, tmp_pa
 @pytest.mark.parametrize("limit_bytes", [0, 2**20], ids=["many suspects", "few suspects"])
 def test_dropping_repeats_equals_distinct(spark, odd_dir, limit_bytes):
     lines = read_table(spark, odd_dir, "invoice_lines")
-    assert bag(drop_repeats(lines, LINE_KEY, limit_bytes)) == bag(lines.distinct())
+    assert bag(one_row_per_key(lines, LINE_KEY, limit_bytes=limit_bytes)) == bag(lines.distinct())
 
 
 def test_updates_too_large_to_broadcast_give_the_same_lines(spark, ledger):

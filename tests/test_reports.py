@@ -73,17 +73,20 @@ def test_a_slice_finds_its_column_in_any_case_and_fails_without_one(spark):
         slice_by_recipient(routed.drop("EMail"), "a@x")
 
 
-def test_settings_choose_columns_alignment_order_and_colours(issues, routing):
+def test_settings_choose_subject_columns_alignment_order_and_colours(issues, routing):
     settings = replace(
         SETTINGS,
         columns=["TRADE_IN", "PRICE", "invoice_date"],
         right_aligned=["INVOICE_DATE"],
         status_order=["pending", "INVOICED"],
         status_colors={"invoiced": "red"},
+        owner_subject="%s: %d issues, %d open",
     )
     digests = build_digests(build_worklists(address_to_owners(issues, routing), settings), settings, RUN.starts_at)
     right = ' style="text-align: right;"'
-    assert digests.where("email = 'c@example.com'").first().table_html == (
+    digest = digests.where("email = 'c@example.com'").first()
+    assert digest.subject == "Desk C: 3 issues, 2 open"
+    assert digest.table_html == (
         f"<table><thead><tr><th>TRADE_IN</th><th{right}>INVOICE_DATE</th></tr></thead><tbody>"
         f"<tr><td>T&lt;1021&gt;</td><td{right}></td></tr>"
         f'<tr style="background-color: red;"><td>T&lt;1003&gt;</td><td{right}>2024-03-01</td></tr>'
