@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.accounts import account_prefix
+from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.operators.pairs import count_judged_pairs, tally
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger
-from ledgerwright.sources.lookups import broadcast_if_small
 from ledgerwright.sources.workspace import materialize
 
 CAUSES = ["wrong_suffix", "wrong_unit_type", "wrong_class", "unknown_account"]

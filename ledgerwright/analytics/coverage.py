@@ -21,13 +21,13 @@ from ledgerwright.operators.audit import (
     join_unit_master,
     on_invoices,
 )
-from ledgerwright.operators.joins import join_summary
+from ledgerwright.operators.joins import broadcast_if_small, join_summary
 from ledgerwright.operators.pairs import TRADE_CLASS, count_judged_pairs, count_pairs, tally
 from ledgerwright.schemas import BRANCH_KEY, INVOICE_KEY, ISSUE_KEY, SEGMENT_KEY, TABLES, UNIT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger
-from ledgerwright.sources.lookups import broadcast_if_small, inline_lookup
+from ledgerwright.sources.lookups import inline_lookup
 
 
 def audit_coverage(ledger: Ledger, run: AuditRun) -> DataFrame:

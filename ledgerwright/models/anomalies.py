@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.operators.audit import distinct_headers, join_unit_master
+from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.schemas import INVOICE_KEY, LINE_KEY, LINE_VALUES
 from ledgerwright.sources.conform import unpad
-from ledgerwright.sources.lookups import broadcast_if_small
 from ledgerwright.sources.workspace import materialize
 
 CODING = ["line_type", "branch", "unit_type", "sale_acct", "sale_cc", "over_acct", "over_cc"]
@@ -60,7 +60,7 @@ def unusual_codings(lines: DataFrame, headers: DataFrame, units: DataFrame) -> D
     return (
         typed.join(distinct_headers(headers.drop("invoice_ymd")), INVOICE_KEY, "left")
         .withColumn("coding", F.struct(*CODING))
-        .join(broadcast_if_small(scored), "coding")
+        .join(scored, "coding")
         .join(broadcast_if_small(_ranks(scored)), "score")
         .select(*LINE_KEY, *LINE_VALUES, "unit_type", "status_code", "oddest_aspect", "score", "rank")
     )

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.sources.lookups import broadcast_if_small
+from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.sources.workspace import materialize
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ledgerwright.functions.accounts import compose_account, composite_key, expected_account, rule_key
 from ledgerwright.functions.dates import lookback_cutoff, ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES, decode_status
+from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger
-from ledgerwright.sources.lookups import broadcast_if_small
 
 UNIT_ATTRIBUTES = ("unit_type", "salesperson")
 
@@ -134,7 +134,8 @@ def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str]
         .groupBy(*invoices.columns, "segment", "correct_over_acc", F.expr(f"sold_seq DIV {_SALES_PER_BUNDLE} AS part"))
         .agg(F.collect_set(F.struct(*details)).alias("bundle"))
     )
-    disagreeing = filter_mismatch(join_trade_to_sale(filter_trade_lines(ledger.lines), bundles, "inner"))
+    trades = filter_trade_lines(ledger.lines).join(invoices, INVOICE_KEY, "left_semi")
+    disagreeing = filter_mismatch(join_trade_to_sale(trades, bundles, "inner"))
     return disagreeing.select("*", F.inline("bundle")).drop("part", "bundle").distinct()
 
 

@@ -1,10 +1,31 @@
-"""Joining rows to a summary of their own key when one key may hold a large share of them."""
+"""Join strategies: when to broadcast, and how to keep a hot key splittable."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LOOKUP_LIMIT_BYTES = 8 * 1024 * 1024
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    """The optimiser's size of a frame, which it derives from the files that are read."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(lookup: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES) -> DataFrame:
+    """Mark a lookup of codes for broadcast if it is within the limit; a larger one is joined by shuffle.
+
+    A lookup has few keys, so shuffling a large table on them would leave most of the cluster idle.
+    """
+    return F.broadcast(lookup) if _size_in_bytes(lookup) <= limit_bytes else lookup
+
+
+def will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame that grows with the ledger is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_in_bytes(frame) <= threshold
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was just grouped by ``key``, such that a hot key can be split.

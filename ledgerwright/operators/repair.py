@@ -21,13 +21,12 @@ from ledgerwright.operators.audit import (
     sales_of,
 )
 from ledgerwright.operators.changes import merge_journals
-from ledgerwright.operators.joins import join_summary
+from ledgerwright.operators.joins import join_summary, will_be_broadcast
 from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
-from ledgerwright.sources.lookups import is_small
 from ledgerwright.sources.workspace import materialize
 
 
@@ -93,8 +92,8 @@ def update_lines(lines: DataFrame, updates: DataFrame, how: str = "left") -> Dat
 
 def set_accounts(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """All lines after ``updates``. Few updates are applied in one scan; otherwise only the trade-ins are shuffled."""
-    if is_small(updates):
-        return update_lines(lines, F.broadcast(updates))
+    if will_be_broadcast(updates):
+        return update_lines(lines, updates)
     return unpad(lines.where("line_type <> 'T'")).unionByName(update_lines(lines.where("line_type = 'T'"), updates))
 
 

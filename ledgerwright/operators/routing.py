@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import is_invoiced
 from ledgerwright.functions.text import clean_email, clean_name, is_filled, match_key
-from ledgerwright.operators.joins import join_summary
+from ledgerwright.operators.joins import broadcast_if_small, join_summary
 from ledgerwright.sources.conform import find_column, quoted, require_columns, unpad
 from ledgerwright.sources.extracts import Routing
-from ledgerwright.sources.lookups import broadcast_if_small
 
 # Every owner of issues has this role, for all branches.
 RECIPIENT_ROLE = "Settlement Auditor"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import STATUS_LABELS, is_invoiced, status_color, status_rank
+from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.operators.ordering import OrderedGroups
 from ledgerwright.operators.routing import (
     filter_complete_recipients,
@@ -21,7 +22,7 @@ from ledgerwright.schemas import ISSUE_KEY, TABLES
 from ledgerwright.settings import ReportSettings
 from ledgerwright.sources.conform import find_column, require_columns
 from ledgerwright.sources.extracts import Routing
-from ledgerwright.sources.lookups import broadcast_if_small, inline_lookup
+from ledgerwright.sources.lookups import inline_lookup
 
 OWNER, REVIEWER = "owner", "reviewer"
 RECIPIENT = ["kind", "email"]

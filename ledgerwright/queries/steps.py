@@ -69,7 +69,7 @@ def filter_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mismatches of any status and date in the columns that people are shown; void invoices and quotes have no status."""
+    """Mismatches of any status and date in the columns that people are shown; a void invoice has no status."""
     return audit.project_issues(_all_mismatches(spark, data_dir)).select("trade_key", *REPORT_COLUMNS)
 
 

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-
 
 def inline_lookup(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A lookup from literal rows, keyed by its first column. A repeated key would double what joins it."""
@@ -25,16 +22,3 @@ def inline_lookup(spark: SparkSession, rows: Sequence[tuple], schema: StructType
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from any plan it is part of."""
     return inline_lookup(spark, [], schema)
-
-
-def is_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether the optimiser's size of a frame, which it derives from the files read, is within a limit."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit_bytes
-
-
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup for broadcast if its files are within the limit; a larger one is joined by shuffle.
-
-    A lookup has few keys, so shuffling a large table on them would leave most of the cluster idle.
-    """
-    return F.broadcast(lookup) if is_small(lookup, limit_bytes) else lookup

@@ -133,6 +133,12 @@ def test_a_schedule_resumes_with_the_run_that_crashed(spark, odd_dir, outputs, c
         schedule.run_schedule(extract, journals, [AuditRun(date(2024, 4, 23))], outputs)
 
 
+def test_the_working_ledger_holds_the_repairs_of_a_scheduled_run(spark, ledger, examples_dir, outputs, finished_folder):
+    schedule.run_schedule(ledger, Journals.read(spark, examples_dir), [RUN], outputs)
+    working = schedule.working_ledger(ledger, RUN, outputs)
+    assert bag(working.lines.distinct()) == bag(Outputs(spark, finished_folder).lines.read())
+
+
 def test_a_backfill_goes_on_after_a_stop_and_redoes_single_periods(ledger, tmp_path):
     def by_period(backfill):
         return set(bag(backfill.read().select("period", "invoice", "aged_out")))

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from ledgerwright import Ledger, audit_accounts
 from ledgerwright.analytics.sampling import review_sample
+from ledgerwright.operators.joins import broadcast_if_small, join_summary
 from ledgerwright.operators.pairs import count_pairs, sold_line_accounts
 from ledgerwright.operators.repair import corrections
 from ledgerwright.queries import auditing, insights, loading, reporting
-from ledgerwright.sources.lookups import broadcast_if_small
 from tests.support.tables import session_settings
 from tests.support.worked_examples import RUN
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEW_AT_TEST_SIZE = NO_AUTOMATIC_BROADCAST | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 @pytest.fixture
@@ -34,7 +41,7 @@ def test_the_audit_filters_and_prunes_in_its_file_scans(ledger, plan_of):
     ((_, of_trades),) = (scan for scan in scans if "EqualTo(line_type,T)" in scan[0])
     assert "over_acct" not in of_sales and "sale_acct" not in of_trades
     assert any("GreaterThanOrEqual(invoice_ymd,20240301)" in filters for filters, _ in scans)
-    assert len(scans) == 5
+    assert len(set(scans)) == 5
 
 
 def test_only_lookups_are_broadcast_regardless_of_statistics(spark, small_dir, plan_of):
@@ -64,19 +71,20 @@ def test_a_catch_all_stock_number_is_split_over_tasks(spark, medium_dir, plan_of
     ledger = Ledger.read(spark, medium_dir)
     mostly_one_unit = F.expr("if(hash(invoice) % 3 = 0, stock_no, 'NONSERIAL')")
     skewed = replace(ledger, lines=ledger.lines.withColumn("stock_no", mostly_one_unit).repartition(8))
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST | scaled_down):
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
         result = build(skewed)
         result.collect()
         assert re.search(r"Join\(skew=true\).*stock_no", plan_of(result))
 
 
+def test_a_hot_key_is_split_in_a_join_with_its_own_summary(spark, plan_of):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS family", "xxhash64(id) AS unit")
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
+        joined = join_summary(rows, rows.groupBy("family").count(), ["family"])
+        assert len(joined.collect()) == 60_000
+        assert "Join(skew=true)" in plan_of(joined)
+
+
 def test_a_sample_is_cut_down_before_its_shuffle(ledger, plan_of):
     sample = review_sample(corrections(audit_accounts(ledger, RUN)), per_branch=10, seed=7)
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(sample))

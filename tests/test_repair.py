@@ -1,15 +1,15 @@
 import pytest
 
 from ledgerwright import Ledger
+from ledgerwright.operators.joins import will_be_broadcast
 from ledgerwright.operators.repair import repair_until_stable, set_accounts
 from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.plans.repairs import RepairRefused, export_change_set, repair_ledger, roll_back_rules
 from ledgerwright.schemas import LINE_KEY
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import read_table
-from ledgerwright.sources.lookups import is_small
 from tests.support import worked_examples
-from tests.support.tables import bag, write_tables
+from tests.support.tables import bag, session_settings, write_tables
 from tests.support.worked_examples import EXAMPLES, RULES, RUN
 
 
@@ -61,10 +61,11 @@ def test_repeating_the_repair_stops_at_the_first_state_seen_before(spark, tmp_pa
     assert set(bag(fates.select("outcome", "rounds", "repairs"))) == expected
 
 
-@pytest.mark.parametrize("limit_bytes", [0, 2**20], ids=["many suspects", "few suspects"])
-def test_dropping_repeats_equals_distinct(spark, odd_dir, limit_bytes):
+@pytest.mark.parametrize("threshold", ["1b", "1m"], ids=["too many to broadcast", "few"])
+def test_dropping_repeats_equals_distinct(spark, odd_dir, threshold):
     lines = read_table(spark, odd_dir, "invoice_lines")
-    assert bag(one_row_per_key(lines, LINE_KEY, limit_bytes=limit_bytes)) == bag(lines.distinct())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert bag(one_row_per_key(lines, LINE_KEY)) == bag(lines.distinct())
 
 
 def test_updates_too_large_to_broadcast_give_the_same_lines(spark, ledger):
@@ -73,5 +74,5 @@ def test_updates_too_large_to_broadcast_give_the_same_lines(spark, ledger):
         return spark.range(rows).selectExpr(*key, "int(id) seq", "'11111' new_acct", "'' new_cc")
 
     few, many = updates(2), updates(200_000)
-    assert is_small(few) and not is_small(many)
+    assert will_be_broadcast(few) and not will_be_broadcast(many)
     assert bag(set_accounts(ledger.lines, many)) == bag(set_accounts(ledger.lines, few)) != bag(unpad(ledger.lines))

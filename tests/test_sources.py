@@ -145,6 +145,14 @@ class TestStoredTable:
         reopened = StoredTable(spark, table.path, table.key)
         assert bag(reopened.read()) == {(1, "e"): 1, (3, "d"): 1, (4, "h"): 1}
 
+    def test_rows_are_appended_once_per_tag_and_only_without_a_key(self, spark, table):
+        with pytest.raises(ValueError, match="has a key"):
+            table.append(self.rows(spark, "(1, 'a')"), "one")
+        log = StoredTable(spark, table.path)
+        for tag in ("one", "two", "one"):
+            log.append(self.rows(spark, "(1, 'a')"), tag)
+        assert bag(log.read()) == {(1, "a"): 2} and bag(log.read("one")) == {(1, "a"): 1}
+
     def test_patches_are_folded_into_a_whole_table_before_they_pile_up(self, spark, table):
         for turn in range(MAX_PATCHES + 2):
             table.upsert(self.rows(spark, f"({turn % 3}, {turn})"), f"batch-{turn}")
