@@ -1,12 +1,13 @@
-"""Repeatable samples. A record is drawn by a seeded hash of its key, so neither the order of the input,
-its repeats nor a retried task can change the draw.
-"""
+"""Repeatable samples.
 
-from dataclasses import replace
+A record is drawn by a seeded hash of its key, so neither the order of the input, its repeats
+nor a retried task can change the draw.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwright.operators.audit import filter_sale_lines, units_of
 from ledgerwright.operators.pairs import count_judged_pairs, tally
 from ledgerwright.schemas import BRANCH_KEY, INVOICE_KEY, LINE_KEY
 from ledgerwright.sources.conform import unpad
@@ -32,7 +33,8 @@ def estimate_miscoding_volume(ledger: Ledger, one_in: int, seed: int) -> DataFra
     """
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), *INVOICE_KEY), F.lit(one_in)) == 0
     lines, headers = (unpad(table, only=INVOICE_KEY) for table in (ledger.lines, ledger.headers))
-    sample = replace(ledger, lines=lines.where(is_drawn), headers=headers.where(is_drawn))
+    drawn = lines.where(is_drawn)
+    sample = Ledger(drawn, headers.where(is_drawn), units_of(ledger.units, filter_sale_lines(drawn)), ledger.rules)
     division = ["company", "division"]
     return (
         headers.select(INVOICE_KEY)

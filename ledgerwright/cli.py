@@ -29,8 +29,7 @@ def _cycle(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> D
 
 def _validate(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> DataFrame:
     """Check an extract for defects and store the keys of the failing rows."""
-    ledger = Ledger.read(spark, options.data)
-    return validate_ledger(ledger.lines, ledger.headers, ledger.units, Outputs(spark, options.out), run.tag)
+    return validate_ledger(options.data, Outputs(spark, options.out), run.tag)
 
 
 def _backfill(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.analytics.rates import daily_tally
@@ -10,8 +10,11 @@ from ledgerwright.operators.pairs import count_judged_pairs, tally
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.workspace import materialize
 
-SHARE_WEEKS = 12
+SHARE_WEEKS = 26
+TREND_WEEKS = 12
 LEVEL_WEEKS = 4
+# Only this part of the recent growth is expected to go on.
+DAMPING = 0.5
 
 
 def weekly_miscodings(ledger: Ledger) -> DataFrame:
@@ -20,27 +23,37 @@ def weekly_miscodings(ledger: Ledger) -> DataFrame:
     return tally(daily, "branch", F.trunc("invoice_date", "week").alias("week_start")).drop("pairs")
 
 
+def _weekly_mean(newest: int, oldest: int) -> Column:
+    """The mean count over a range of weeks ago, in which weeks without a row count as 0."""
+    return F.expr(f"sum(if(weeks_ago BETWEEN {newest} AND {oldest}, miscoded, 0)) / {oldest - newest + 1}")
+
+
 def forecast_weeks(weekly: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
     """``forecast`` and ``actual`` count of each branch for some weeks, using only what came before the first.
 
-    One branch's weeks are too noisy to show growth, so the two are estimated apart: the volume of all
-    branches from the last few weeks, and each branch's share of it from a longer stretch.
+    One branch's weeks are too noisy to show growth, so two things are estimated apart: the volume of all
+    branches, from its recent level and trend, and each branch's share of it, from a longer stretch.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
     weekly = materialize(weekly, "weekly").withColumn("weeks_ago", F.datediff(F.lit(first_week), "week_start") / 7)
-    history = (
-        weekly.where("weeks_ago > 0")
-        .groupBy("branch")
-        .agg(
-            F.expr(f"sum(if(weeks_ago <= {SHARE_WEEKS}, miscoded, 0)) AS longer"),
-            F.expr(f"sum(if(weeks_ago <= {LEVEL_WEEKS}, miscoded, 0)) / {LEVEL_WEEKS} AS level"),
-        )
-    )
-    scale = history.selectExpr("coalesce(try_divide(sum(level), sum(longer)), 0D)").scalar()
-    ahead = F.array(*(F.date_add(F.lit(first_week), 7 * week) for week in range(weeks)))
+    past = weekly.where("weeks_ago > 0")
+    level, usual = _weekly_mean(1, LEVEL_WEEKS), _weekly_mean(1, SHARE_WEEKS)
+    growth = (level - _weekly_mean(LEVEL_WEEKS + 1, TREND_WEEKS)) / (TREND_WEEKS / 2)
+    overall = past.select(F.struct(level.alias("level"), growth.alias("growth"), usual.alias("usual"))).scalar()
+
+    volume = f"greatest(overall.level + {DAMPING} * overall.growth * (ahead + {(LEVEL_WEEKS + 1) / 2}), 0)"
     return (
-        history.select("branch", F.explode(ahead).alias("week_start"), (F.col("longer") * scale).alias("forecast"))
+        past.groupBy("branch")
+        .agg(usual.alias("usual"))
+        .withColumn("overall", overall)
+        .withColumn("ahead", F.explode(F.lit(list(range(weeks)))))
+        .withColumn("week_start", F.date_add(F.lit(first_week), 7 * F.col("ahead")))
         .join(weekly, ["branch", "week_start"], "left")
-        .selectExpr("branch", "week_start", "coalesce(miscoded, 0) AS actual", "forecast")
+        .selectExpr(
+            "branch",
+            "week_start",
+            "coalesce(miscoded, 0) AS actual",
+            f"coalesce(try_divide(usual, overall.usual), 0) * {volume} AS forecast",
+        )
     )

@@ -56,6 +56,15 @@ def on_invoices(table: DataFrame, invoices: DataFrame) -> DataFrame:
     return unpad(table, only=INVOICE_KEY).join(invoices, INVOICE_KEY, "left_semi")
 
 
+def units_of(units: DataFrame, sales: DataFrame) -> DataFrame:
+    """The unit master cut down to what a few sold lines need, before it is deduplicated and joined.
+
+    A unit too many does no harm, so they are picked by a hash, which is far cheaper to look up than the key.
+    """
+    wanted = sales.select(F.xxhash64(*UNIT_KEY).alias("unit_hash")).distinct()
+    return unpad(units).join(wanted, F.xxhash64(*UNIT_KEY) == F.col("unit_hash"), "left_semi")
+
+
 def filter_sale_lines(lines: DataFrame) -> DataFrame:
     """The lines on which a unit is sold."""
     return unpad(lines.where("line_type = 'L'").select(*LINE_KEY, "stock_no", "sale_acct", "sale_cc"))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import INVOICED_CODE
-from ledgerwright.operators.audit import filter_sale_lines, find_mismatches, on_invoices
+from ledgerwright.operators.audit import filter_sale_lines, find_mismatches, on_invoices, units_of
 from ledgerwright.operators.repeats import one_row_per_key
-from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES, UNIT_KEY
+from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.workspace import materialize
@@ -103,10 +103,7 @@ def ledger_part(ledger: Ledger, journals: Journals, invoices: DataFrame) -> Ledg
     part = replace(ledger, lines=on_invoices(ledger.lines, invoices), headers=on_invoices(ledger.headers, invoices))
     merged = merge_journals(part, journals)
     lines = materialize(merged.lines.where("line_type IN ('L', 'T')"), "lines-to-audit")
-    # A unit too many does no harm, so they are picked by a hash, which is far cheaper to look up than the key.
-    sold = filter_sale_lines(lines).select(F.xxhash64(*UNIT_KEY).alias("unit_hash")).distinct()
-    units = unpad(ledger.units).join(sold, F.xxhash64(*UNIT_KEY) == F.col("unit_hash"), "left_semi")
-    return replace(merged, lines=lines, units=units)
+    return replace(merged, lines=lines, units=units_of(ledger.units, filter_sale_lines(lines)))
 
 
 def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
@@ -114,7 +111,7 @@ def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
     posted = unpad(journals.headers.where(IS_POSTING))
     postings = materialize(posted.groupBy(INVOICE_KEY).agg(F.expr("min(changed_at) AS posted_at")), "postings")
     earlier = unpad(journals.lines, only=INVOICE_KEY).join(postings, INVOICE_KEY).where("changed_at <= posted_at")
-    as_posted = ledger_part(ledger, replace(journals, lines=earlier), postings)
+    as_posted = ledger_part(ledger, Journals(earlier, on_invoices(journals.headers, postings)), postings)
     return find_mismatches(as_posted, postings, ["sold_seq", "sold_unit"]).select(
         *ISSUE_KEY, "posted_at", "trade_in", "sold_unit", "current_over_acc", "correct_over_acc"
     )

@@ -6,6 +6,7 @@ line before they meet the ledger, so a repair can never double a line.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ledgerwright.operators.audit import (
     filter_trade_lines,
     join_unit_master,
     sales_of,
+    units_of,
 )
 from ledgerwright.operators.changes import merge_journals
 from ledgerwright.operators.joins import join_summary, will_be_broadcast
@@ -157,19 +159,15 @@ def plan_rollback(issues: DataFrame, ledger: Ledger, rule_ids: Sequence[str]) ->
     ``new_acct`` and ``new_cc`` are what the line is to hold after the rollback. The rule is traced through
     the sold line, because two rules may share a label or a prefix and a mistaken one may since be gone.
     """
-    causes = filter_repairable(issues).selectExpr(*SEGMENT_KEY, "seq AS trade_seq", "sold_seq AS seq")
-    sales = filter_sale_lines(ledger.lines).join(causes, [*SEGMENT_KEY, "seq"], "left_semi").distinct()
-    blamed = join_unit_master(sales, ledger.units, "inner", ["unit_type"]).where(
-        rule_key("sale_cc", "unit_type").isin(list(rule_ids))
-    )
-    mistaken = (
-        causes.join(blamed, [*SEGMENT_KEY, "seq"], "left_semi")
-        .selectExpr(*SEGMENT_KEY, "trade_seq AS seq", "true AS mistaken")
-        .distinct()
-    )
+    sold_key = [*SEGMENT_KEY, "sold_seq"]
+    repairable = filter_repairable(issues).selectExpr(*ISSUE_KEY, "sold_unit AS stock_no")
+    sales = filter_sale_lines(ledger.lines).withColumnRenamed("seq", "sold_seq").join(repairable, sold_key, "left_semi")
+    typed = join_unit_master(sales, units_of(ledger.units, repairable), "inner", ["unit_type"])
+    blamed = typed.where(rule_key("sale_cc", "unit_type").isin(list(rule_ids)))
+    mistaken = repairable.join(blamed, sold_key, "left_semi").selectExpr(*LINE_KEY, "true AS mistaken").distinct()
     return (
         corrections(issues)
-        .join(mistaken, [*SEGMENT_KEY, "seq"], "left")
+        .join(mistaken, LINE_KEY, "left")
         .selectExpr(
             *LINE_KEY,
             "mistaken IS NOT NULL AS restored",
@@ -214,7 +212,7 @@ def repair_until_stable(ledger: Ledger) -> DataFrame:
         differences = list(lines.selectExpr(*(f"count_if({latest} <> {earlier})" for earlier in states)).first())
         states.append(latest)
 
-    changed = [f"{after} <> {before}" for before, after in zip(states, states[1:])]
+    changed = [f"{after} <> {before}" for before, after in pairwise(states)]
     return lines.select(
         *LINE_KEY,
         F.lit(len(changed)).cast("bigint").alias("rounds"),

@@ -50,7 +50,7 @@ def filter_invoiced(issues: DataFrame) -> DataFrame:
 def as_profile(spark: SparkSession, settings: ReportSettings) -> DataFrame:
     """Settings given in code as one row of the stored settings table."""
     colors = [{"status": status, "color": color} for status, color in settings.status_colors.items()]
-    row = ("default", [name.upper() for name in settings.columns], settings.status_order, colors, settings.cc)
+    row = ("default", [name.upper() for name in settings.wanted_columns], settings.status_order, colors, settings.cc)
     return inline_lookup(spark, [row], TABLES["report_settings"])
 
 
@@ -84,7 +84,7 @@ def address_to_owners(issues: DataFrame, routing: Routing) -> DataFrame:
 
 def address_to_reviewer(issues: DataFrame, settings: ReportSettings) -> DataFrame:
     """The invoiced issues, addressed likewise. Journals are entered from this list, so no column may be missing."""
-    report_columns(issues, settings.columns, strict=True)
+    report_columns(issues, settings.wanted_columns, strict=True)
     address = F.lit(settings.reviewer)
     return filter_invoiced(issues).withColumns({"kind": F.lit(REVIEWER), "email": address, "name": address})
 

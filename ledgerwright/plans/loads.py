@@ -6,6 +6,7 @@ from ledgerwright.operators.changes import Layout, merge_tracked, present_rows,
 from ledgerwright.operators.validation import find_defects, summarize_defects
 from ledgerwright.plans.outputs import Outputs
 from ledgerwright.sources.exports import LINE_SCHEMA, accepted_records, parse_exports, rejected_records
+from ledgerwright.sources.extracts import read_as_stored
 from ledgerwright.sources.tables import StoredTable
 
 
@@ -21,9 +22,13 @@ def load_exports(exports: DataFrame, outputs: Outputs, tag: str) -> DataFrame:
     return loaded.select("record_id", "reason", *LINE_SCHEMA.names)
 
 
-def validate_ledger(lines: DataFrame, headers: DataFrame, units: DataFrame, outputs: Outputs, tag: str) -> DataFrame:
-    """Store the keys of all defective records and return how many rows failed each check."""
-    return summarize_defects(outputs.defects.replace(find_defects(lines, headers, units), tag))
+def validate_ledger(data_dir: str, outputs: Outputs, tag: str) -> DataFrame:
+    """Store the keys of an extract's defective records and return how many rows failed each check.
+
+    The tables are read as stored, so that a wrong column type raises instead of being converted.
+    """
+    tables = (read_as_stored(outputs.spark, data_dir, name) for name in ("invoice_lines", "invoice_headers", "units"))
+    return summarize_defects(outputs.defects.replace(find_defects(*tables), tag))
 
 
 class Replica:

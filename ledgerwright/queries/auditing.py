@@ -44,8 +44,11 @@ def incremental_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the issues between the ends of March and April, and which are new."""
-    present = changes.merge_journals(Ledger.read(spark, data_dir), Journals.read(spark, data_dir))
-    return workload.snapshot_diff(march_snapshot(spark, data_dir), present, APRIL)
+    journals, old_issues = Journals.read(spark, data_dir), march_snapshot(spark, data_dir)
+    # An invoice that had no issue and no change cannot have one now.
+    invoices = snapshots.invoices_to_audit(journals.lines, journals.headers, old_issues)
+    present = changes.ledger_part(Ledger.read(spark, data_dir), journals, invoices)
+    return workload.snapshot_diff(old_issues, present, APRIL)
 
 
 def backfill_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,7 @@ def reconcile_line_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows fail each check of the source tables."""
-    lines, headers, units = read_tables(spark, data_dir, "invoice_lines", "invoice_headers", "units")
-    return loads.validate_ledger(lines, headers, units, new_outputs(spark, "validation"), MARCH.tag)
+    return loads.validate_ledger(data_dir, new_outputs(spark, "validation"), MARCH.tag)
 
 
 def trade_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def recipient_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_by_recipient(spark: SparkSession, data_dir: str, address: str = " RIDGE.desk@Example.com ") -> DataFrame:
     """The issues of one address, typed in any case."""
     issues = routing.slice_by_recipient(route_issues(spark, data_dir), address)
-    return worklists.project_report_columns(issues, SETTINGS.columns)
+    return worklists.project_report_columns(issues, SETTINGS.wanted_columns)
 
 
 def route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

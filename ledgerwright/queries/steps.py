@@ -140,7 +140,7 @@ def sort_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All issues in the columns that the settings ask for."""
-    return worklists.project_report_columns(march_issues(spark, data_dir), SETTINGS.columns, strict=True)
+    return worklists.project_report_columns(march_issues(spark, data_dir), SETTINGS.wanted_columns, strict=True)
 
 
 def aggregate_html_table(spark: SparkSession, data_dir: str) -> DataFrame:

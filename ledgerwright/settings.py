@@ -54,7 +54,7 @@ class ReportSettings:
 
     reviewer: str
     cc: Sequence[str | None] = ()
-    columns: Sequence[str] = tuple(REPORT_COLUMNS)
+    wanted_columns: Sequence[str] = tuple(REPORT_COLUMNS)
     right_aligned: Sequence[str] = ()
     status_order: Sequence[str] = ("Invoiced", "Released", "Pending")
     status_colors: Mapping[str, str] = field(default_factory=STATUS_COLORS.copy)
@@ -63,5 +63,8 @@ class ReportSettings:
     page_rows: int = 500_000
 
     def __post_init__(self) -> None:
+        for name in ("cc", "wanted_columns", "right_aligned", "status_order"):
+            if isinstance(getattr(self, name), str):
+                raise ValueError(f"{name} must be a list, not a single text")
         if self.page_rows < 1:
             raise ValueError(f"page_rows must be positive, got {self.page_rows}")

@@ -18,9 +18,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A source table with whatever columns and types its files have."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A source table in its declared schema. A missing column is an error, not a column of nulls."""
-    stored = spark.read.parquet(table_path(folder, name))
+    stored = read_as_stored(spark, folder, name)
     require_columns(stored, TABLES[name].names, name)
     return stored.to(TABLES[name])
 

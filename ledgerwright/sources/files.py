@@ -3,24 +3,19 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create a file without content, which therefore is either there completely or not at all."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
-
-
-def remove_scratch_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder of intermediate rows that this run has written."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)

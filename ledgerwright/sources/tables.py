@@ -8,8 +8,8 @@ file lies in it::
     issues/v000002/                             a write that failed: ignored
     issues/v000003/_complete.patch.batch-7      new rows for some keys
 
-The marker names the run or batch that wrote the folder. That makes a repeated write a no-op, which
-is all that restarts and replayed stream batches need.
+The marker names the run or batch that wrote the folder. So a job can tell what it has stored already,
+which is all that restarts and replayed stream batches need.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,7 +26,7 @@ from ledgerwright.sources.lookups import empty_frame
 _MARKER = "_complete"
 _FULL, _PATCH, _ADDITION = "full", "patch", "addition"
 _PRESENT, _TURN = "_present", "_turn"
-MAX_PATCHES = 16
+MAX_PATCHES = 100
 
 
 class Version(NamedTuple):
@@ -69,6 +69,7 @@ class StoredTable:
         return sorted(found)
 
     def exists(self) -> bool:
+        """Whether any write was completed."""
         return bool(self.versions())
 
     def has(self, tag: str) -> bool:

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwright.sources.files import remove_scratch_folder
+from ledgerwright.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,4 +62,5 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _materialized.reset(token)
         for folder in folders:
-            remove_scratch_folder(spark, folder)
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)

@@ -97,7 +97,7 @@ def test_a_run_without_issues_leaves_empty_tables(spark, empty_dir, outputs):
 
 def test_an_unknown_report_column_stops_the_run_before_any_write(ledger, routing, tmp_path):
     with pytest.raises(SchemaError, match="PRICE"):
-        run_audit_cycle(ledger, routing, RUN, replace(SETTINGS, columns=["PRICE"]), str(tmp_path))
+        run_audit_cycle(ledger, routing, RUN, replace(SETTINGS, wanted_columns=["PRICE"]), str(tmp_path))
     assert not files_under(tmp_path)
 
 
@@ -169,7 +169,7 @@ def command(spark, tmp_path, capsys):
 @pytest.fixture
 def settings_file(tmp_path):
     path = tmp_path / "settings.json"
-    path.write_text(json.dumps({"reviewer": "journals@example.com", "columns": ["STATUS", "INVOICE"]}))
+    path.write_text(json.dumps({"reviewer": "journals@example.com", "wanted_columns": ["STATUS", "INVOICE"]}))
     return str(path)
 
 

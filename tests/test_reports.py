@@ -76,7 +76,7 @@ def test_a_slice_finds_its_column_in_any_case_and_fails_without_one(spark):
 def test_settings_choose_subject_columns_alignment_order_and_colours(issues, routing):
     settings = replace(
         SETTINGS,
-        columns=["TRADE_IN", "PRICE", "invoice_date"],
+        wanted_columns=["TRADE_IN", "PRICE", "invoice_date"],
         right_aligned=["INVOICE_DATE"],
         status_order=["pending", "INVOICED"],
         status_colors={"invoiced": "red"},

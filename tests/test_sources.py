@@ -3,21 +3,25 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwright.operators.audit import filter_audit_scope
+from ledgerwright.operators.audit import audit_accounts, filter_audit_scope
+from ledgerwright.operators.repair import apply_corrections, corrections
 from ledgerwright.plans.loads import load_exports, validate_ledger
 from ledgerwright.schemas import TABLES
 from ledgerwright.sources.conform import SchemaError, conform_schema
-from ledgerwright.sources.database import Database, range_predicates, read_database, read_scope
+from ledgerwright.sources.database import Database, range_predicates, read_database, read_scope, write_back
 from ledgerwright.sources.extracts import read_table
 from ledgerwright.sources.stored_queries import edit_activity, run_stored_query
-from ledgerwright.sources.tables import MAX_PATCHES, StoredTable
+from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import discarding_intermediates, materialize, shared_folder
-from tests.support.tables import bag
+from tests.support.tables import bag, write_tables
 from tests.support.worked_examples import RUN
 
 
@@ -31,8 +35,8 @@ def test_conforming_matches_names_in_any_case_and_drops_only_trailing_spaces(spa
         conform_schema(extract.drop("SEQ"), schema)
 
 
-def test_validation_stores_the_keys_of_failing_rows_and_rejects_wrong_types(ledger, outputs):
-    validate_ledger(ledger.lines, ledger.headers, ledger.units, outputs, "check")
+def test_validation_stores_the_keys_of_failing_rows_and_rejects_wrong_types(examples_dir, outputs, tmp_path):
+    validate_ledger(examples_dir, outputs, "check")
     defects = outputs.defects.read().where("check_name NOT LIKE 'repeated%'").select("check_name", "invoice")
     assert set(bag(defects)) == {
         ("invoiced_undated", "1005"),
@@ -43,9 +47,11 @@ def test_validation_stores_the_keys_of_failing_rows_and_rejects_wrong_types(ledg
         ("invalid_date", "1021"),
     }
 
-    as_text = ledger.headers.withColumn("invoice_ymd", ledger.headers.invoice_ymd.cast("string"))
+    mistyped = write_tables(tmp_path / "mistyped", {})
+    all_text = pa.table(dict.fromkeys(TABLES["invoice_headers"].names, ["1"]))
+    pq.write_table(all_text, f"{mistyped}/invoice_headers.parquet")
     with pytest.raises(SchemaError, match="invoice_ymd is string instead of int"):
-        validate_ledger(ledger.lines, as_text, ledger.units, outputs, "check")
+        validate_ledger(mistyped, outputs, "check")
 
 
 def test_loading_exports_again_stores_no_record_twice(spark, odd_dir, outputs):
@@ -73,13 +79,16 @@ def test_the_interval_does_not_change_the_number_of_edits(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def database(spark, ledger):
-    """An in-memory Derby database inside the test's own JVM. The login is made up."""
+    """An in-memory Derby database inside the test's own JVM, to which Spark cannot write null text.
+
+    The login is made up.
+    """
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
     database = Database.from_settings({"url": url, "user": "tester", "password": "made-up"})
     codes = spark.sql("SELECT * FROM VALUES ('a', NULL), ('a', -5), ('b', 10), ('b', 19), ('c', 20) t(code, day)")
-    for name, rows in {"codes": codes, "headers": ledger.headers}.items():
-        widths = ", ".join(f"{column} CHAR(6)" for column, kind in rows.dtypes if kind == "string")
+    for name, rows in {"codes": codes, "headers": ledger.headers, "lines": ledger.lines.distinct().fillna("")}.items():
+        widths = ", ".join(f"{column} CHAR(10)" for column, kind in rows.dtypes if kind == "string")
         properties = {"createTableColumnTypes": widths, **database.properties}
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name, properties=properties)
     return database
@@ -96,6 +105,15 @@ class TestDatabase:
     def test_the_database_selects_the_same_scope_as_the_audit(self, spark, database, ledger):
         assert bag(read_scope(spark, database, "headers", RUN)) == bag(filter_audit_scope(ledger.headers, RUN))
 
+    def test_corrections_are_written_back_only_where_they_still_hold(self, spark, database, ledger):
+        issues = audit_accounts(ledger, RUN)
+        as_if_all_open = issues.withColumn("status", F.lit("Pending"))
+        assert write_back(corrections(as_if_all_open), database, "lines", "headers", "first_updates") == 10
+        assert write_back(corrections(issues), database, "lines", "headers", "second_updates") == 0
+
+        stored = read_database(spark, database, "lines", TABLES["invoice_lines"], ["1 = 1"])
+        assert bag(stored) == bag(apply_corrections(ledger.lines, issues).fillna(""))
+
     def test_a_failed_read_raises(self, spark, database):
         with pytest.raises((PySparkException, Py4JJavaError), match="(?i)absent"):
             read_database(spark, database, "absent", self.SCHEMA, ["1 = 1"])
@@ -153,11 +171,13 @@ class TestStoredTable:
             log.append(self.rows(spark, "(1, 'a')"), tag)
         assert bag(log.read()) == {(1, "a"): 2} and bag(log.read("one")) == {(1, "a"): 1}
 
-    def test_patches_are_folded_into_a_whole_table_before_they_pile_up(self, spark, table):
-        for turn in range(MAX_PATCHES + 2):
+    def test_patches_are_folded_into_a_whole_table_before_they_pile_up(self, spark, table, monkeypatch):
+        limit = 16
+        monkeypatch.setattr("ledgerwright.sources.tables.MAX_PATCHES", limit)
+        for turn in range(limit + 2):
             table.upsert(self.rows(spark, f"({turn % 3}, {turn})"), f"batch-{turn}")
         assert [version.kind for version in table.versions()][-2:] == ["full", "patch"]
-        assert bag(table.read()) == {(turn % 3, turn): 1 for turn in range(MAX_PATCHES - 1, MAX_PATCHES + 2)}
+        assert bag(table.read()) == {(turn % 3, turn): 1 for turn in range(limit - 1, limit + 2)}
 
 
 def test_only_intermediates_of_the_block_are_discarded(spark):
