@@ -19,7 +19,6 @@ from ledgerwright.operators.audit import (
     find_mismatches,
     in_scope,
     join_unit_master,
-    on_invoices,
 )
 from ledgerwright.operators.joins import broadcast_if_small, join_summary
 from ledgerwright.operators.pairs import TRADE_CLASS, count_judged_pairs, count_pairs, tally
@@ -32,9 +31,8 @@ from ledgerwright.sources.lookups import inline_lookup
 
 def audit_coverage(ledger: Ledger, run: AuditRun) -> DataFrame:
     """Per branch and verdict, the pairs, trade-ins and invoices in the run's scope, and the share of pairs."""
-    scoped = replace(ledger, lines=on_invoices(ledger.lines, filter_audit_scope(ledger.headers, run)))
     return (
-        count_pairs(scoped, judged_only=False)
+        count_pairs(ledger, judged_only=False, invoices=filter_audit_scope(ledger.headers, run))
         .groupBy(*TRADE_CLASS, "trade_lines", "verdict")
         .agg(F.expr("sum(pairs) AS pairs"))
         .groupBy(*BRANCH_KEY, "verdict")

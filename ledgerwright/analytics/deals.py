@@ -38,7 +38,7 @@ def trade_links(lines: DataFrame) -> DataFrame:
     # Unpadded stock numbers never end in a space, so a deal cannot have the name of a unit.
     deal = "coalesce(only_sold, concat(to_json(struct(branch, invoice, segment)), ' '))"
     return (
-        join_summary(named, deals, SEGMENT_KEY)
+        join_summary(named.drop("seq").distinct(), deals, SEGMENT_KEY)
         .selectExpr(
             *_SCOPE,
             f"if(line_type = 'L', stock_no, {deal}) AS src",
@@ -46,7 +46,6 @@ def trade_links(lines: DataFrame) -> DataFrame:
             f"bigint(if(only_sold IS NULL, {_STEP // 2}, {_STEP})) AS length",
         )
         .where("src <> dst")
-        .distinct()
     )
 
 

@@ -34,7 +34,7 @@ def _movements(lines: DataFrame, headers: DataFrame, status_codes: Sequence[str]
     )
     named = unit_lines(lines)
     order = ["day", "line_type", "branch", "invoice", "segment", "seq"]
-    return OrderedGroups.of(named.join(dated, INVOICE_KEY).distinct(), UNIT_KEY, order, gauge=named)
+    return OrderedGroups.of(named.distinct().join(dated, INVOICE_KEY), UNIT_KEY, order, gauge=named)
 
 
 def trade_in_resales(lines: DataFrame, headers: DataFrame, units: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def _ranks(scored: DataFrame) -> DataFrame:
 
 def unusual_codings(lines: DataFrame, headers: DataFrame, units: DataFrame) -> DataFrame:
     """Every line with a ``score`` in bits, the aspect that adds most to it, and its ``rank``; ties share a rank."""
-    sold = join_unit_master(unpad(lines.where("line_type = 'L'")), units, attributes=["unit_type"]).drop("has_unit")
-    typed = sold.unionByName(unpad(lines.where("line_type <> 'L'")), allowMissingColumns=True)
-    typed = materialize(typed.distinct(), "typed-lines")
+    sold, others = (unpad(lines.where(kind)).distinct() for kind in ("line_type = 'L'", "line_type <> 'L'"))
+    with_units = join_unit_master(sold, units, attributes=["unit_type"]).drop("has_unit")
+    typed = materialize(with_units.unionByName(others, allowMissingColumns=True), "typed-lines")
     codings = typed.groupBy(CODING).agg(F.expr("count(*) AS lines")).withColumn("coding", F.struct(*CODING))
     scored = materialize(_score(materialize(codings, "codings")), "scored-codings")
     return (

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES
-from ledgerwright.operators.audit import distinct_headers, sales_of
-from ledgerwright.operators.pairs import count_judged_pairs, pair_with_trade_ins, tally
+from ledgerwright.operators.audit import distinct_headers
+from ledgerwright.operators.pairs import count_judged_pairs, pairs_of, tally
 from ledgerwright.schemas import ISSUE_KEY
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.workspace import materialize
@@ -55,8 +55,7 @@ def score_open_pairs(ledger: Ledger, model_path: str) -> DataFrame:
 
     The risk is on the scale of invoiced history. Open deals go wrong more often, so it is best used to rank them.
     """
-    sales = sales_of(ledger, distinct_headers(ledger.headers, OPEN_CODES))
-    pairs = pair_with_trade_ins(sales, ledger.lines).where("current_over_acc IS NOT NULL")
+    pairs = pairs_of(ledger, distinct_headers(ledger.headers, OPEN_CODES)).where("current_over_acc IS NOT NULL")
     featured = _with_features(pairs).selectExpr("*", _place_in_deal("sold_seq"))
     scored = PipelineModel.load(model_path).transform(featured)
     return scored.select(

@@ -7,8 +7,8 @@ from ledgerwright.analytics.coverage import invoiced_bookings
 from ledgerwright.functions.accounts import account_prefix, is_well_formed
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES
 from ledgerwright.models.majority import MajorityModel
-from ledgerwright.operators.audit import distinct_headers, filter_sale_lines, join_unit_master, sales_of
-from ledgerwright.operators.pairs import pair_with_trade_ins, verdict
+from ledgerwright.operators.audit import distinct_headers, filter_sale_lines, join_unit_master
+from ledgerwright.operators.pairs import pairs_of, verdict
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.workspace import materialize
@@ -28,8 +28,8 @@ def suggest_accounts(ledger: Ledger) -> DataFrame:
     """An account prefix for each open pair that lacks a unit or a rule, learned from invoiced pairs."""
     training = _with_sale_features(invoiced_bookings(ledger, by=["sale_acct", "sale_cc", "unit_type"]))
     model = MajorityModel.fit(training, _ACCOUNT_LEVELS, "booked_prefix", weight=F.col("pairs"))
-    unruled = sales_of(ledger, distinct_headers(ledger.headers, OPEN_CODES), "left").where("correct_over_acc IS NULL")
-    unjudged = pair_with_trade_ins(unruled, ledger.lines).where(is_well_formed("current_over_acc"))
+    pairs = pairs_of(ledger, distinct_headers(ledger.headers, OPEN_CODES), "left")
+    unjudged = pairs.where(F.isnull("correct_over_acc") & is_well_formed("current_over_acc"))
     return model.predict(_with_sale_features(unjudged)).select(
         *ISSUE_KEY,
         verdict().alias("verdict"),
@@ -46,12 +46,11 @@ def infer_unit_type(lines: DataFrame, headers: DataFrame, units: DataFrame) -> D
     """
     invoiced = distinct_headers(headers.drop("invoice_ymd"), [INVOICED_CODE])
     sales = (
-        join_unit_master(filter_sale_lines(lines), units, attributes=["unit_type"])
+        join_unit_master(filter_sale_lines(lines).distinct(), units, attributes=["unit_type"])
         .withColumn("known_type", F.when(F.col("unit_type").isin(UNIT_TYPES), F.col("unit_type")))
         .join(invoiced, INVOICE_KEY, "left")
         .withColumn("is_training", F.expr("status_code IS NOT NULL AND known_type IS NOT NULL"))
         .select(*LINE_KEY, "stock_no", "sale_acct", "sale_cc", "known_type", "is_training")
-        .distinct()
     )
     sales = _with_sale_features(materialize(sales, "typed-sales"))
     model = MajorityModel.fit(sales.where("is_training"), _UNIT_TYPE_LEVELS, "known_type", weight=F.lit(1))

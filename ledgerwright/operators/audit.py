@@ -1,9 +1,8 @@
 """The audit: find trade-ins whose allowance account disagrees with the unit sold beside them.
 
-At most one side of any join still has repeated records, so copies never multiply each other. The other
-side is made distinct on all of its columns. That combines copies before they are shuffled, and leaves the
-join directly on top of two shuffles: the shape in which adaptive execution splits a hot key, such as a
-catch-all stock number.
+Each table is made distinct on all of its columns before it is shuffled by a join key. That combines the
+copies of a record where they are read, however many there are. It also leaves every join directly on top
+of two shuffles: the shape in which adaptive execution splits a hot key, such as a catch-all stock number.
 """
 
 from collections.abc import Sequence
@@ -51,9 +50,17 @@ def describe_headers(headers: DataFrame) -> DataFrame:
     return headers.withColumns({"status": decode_status("status_code"), "invoice_date": ymd_to_date("invoice_ymd")})
 
 
+def distinct_records(records: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
+    """Unpadded records once each, optionally of some invoices only.
+
+    If the invoices are few enough to broadcast, the optimiser moves their filter below the ``distinct``.
+    """
+    return records.distinct() if invoices is None else records.distinct().join(invoices, INVOICE_KEY, "left_semi")
+
+
 def on_invoices(table: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The rows of a stored table that belong to any of the given, unpadded invoices."""
-    return unpad(table, only=INVOICE_KEY).join(invoices, INVOICE_KEY, "left_semi")
+    """The distinct rows of some invoices in a stored table. Only their key is unpadded."""
+    return distinct_records(unpad(table, only=INVOICE_KEY), invoices)
 
 
 def units_of(units: DataFrame, sales: DataFrame) -> DataFrame:
@@ -121,18 +128,16 @@ def project_issues(mismatches: DataFrame, also: Sequence[str] = ()) -> DataFrame
 
 
 def sales_of(ledger: Ledger, invoices: DataFrame, how: str = "inner") -> DataFrame:
-    """The sold lines of some invoices with unit and rule; ``how="left"`` keeps those that lack either.
-
-    ``invoices`` has one row per invoice and stands in for the ledger's headers; its other columns are
-    carried along. It is joined first, so closed history is shuffled at most once. Repeated lines stay.
-    """
-    sales = join_invoice_header(filter_sale_lines(ledger.lines), invoices)
+    """The sold lines of some invoices with unit and rule; ``how="left"`` keeps those that lack either."""
+    sales = distinct_records(filter_sale_lines(ledger.lines), invoices)
     return join_account_rule(join_unit_master(sales, ledger.units, how), ledger.rules, how)
 
 
 def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str] = _SOLD_DETAILS) -> DataFrame:
     """Each trade-in and sold line of some invoices whose accounts differ, with ``details`` of the sold line.
 
+    ``invoices`` has one row per invoice and stands in for the ledger's headers; its columns are added.
+
     The sold lines of a segment that imply the same account travel as one bundle of bounded size. A trade-in
     is compared with bundles, and only those that disagree with it are unpacked. So a large fleet deal costs
     its lines and its issues, rather than a comparison of every trade-in with every sold line.
@@ -140,12 +145,12 @@ def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str]
     bundles = (
         sales_of(ledger, invoices)
         .withColumnsRenamed(_SOLD_NAMES)
-        .groupBy(*invoices.columns, "segment", "correct_over_acc", F.expr(f"sold_seq DIV {_SALES_PER_BUNDLE} AS part"))
-        .agg(F.collect_set(F.struct(*details)).alias("bundle"))
+        .groupBy(*SEGMENT_KEY, "correct_over_acc", F.expr(f"sold_seq DIV {_SALES_PER_BUNDLE} AS part"))
+        .agg(F.collect_list(F.struct(*details)).alias("bundle"))
     )
-    trades = filter_trade_lines(ledger.lines).join(invoices, INVOICE_KEY, "left_semi")
-    disagreeing = filter_mismatch(join_trade_to_sale(trades, bundles, "inner"))
-    return disagreeing.select("*", F.inline("bundle")).drop("part", "bundle").distinct()
+    trades = distinct_records(filter_trade_lines(ledger.lines), invoices)
+    disagreeing = join_invoice_header(filter_mismatch(join_trade_to_sale(trades, bundles, "inner")), invoices)
+    return disagreeing.select("*", F.inline("bundle")).drop("part", "bundle")
 
 
 def audit_accounts(ledger: Ledger, run: AuditRun) -> DataFrame:

@@ -75,9 +75,9 @@ def merge_changes(table: DataFrame, changes: DataFrame, layout: Layout) -> DataF
 
     Untouched rows keep their repeats. To rewrite a whole table, use :func:`merge_tracked`.
     """
-    incoming = track_changes(changes, layout)
-    untouched = unpad(table.select(layout.columns)).join(incoming, layout.key, "left_anti")
-    return untouched.unionByName(present_rows(latest_rows(incoming, layout), layout))
+    deciding = latest_rows(track_changes(changes, layout), layout)
+    untouched = unpad(table.select(layout.columns)).join(deciding, layout.key, "left_anti")
+    return untouched.unionByName(present_rows(deciding, layout))
 
 
 def merge_journals(ledger: Ledger, journals: Journals) -> Ledger:
@@ -91,7 +91,7 @@ def merge_journals(ledger: Ledger, journals: Journals) -> Ledger:
 
 def changes_of(journals: Journals, invoices: DataFrame) -> Journals:
     """The changes that concern some invoices."""
-    return Journals(on_invoices(journals.lines, invoices), on_invoices(journals.headers, invoices))
+    return Journals(on_invoices(journals.lines.drop("remark"), invoices), on_invoices(journals.headers, invoices))
 
 
 def ledger_part(ledger: Ledger, journals: Journals, invoices: DataFrame) -> Ledger:
@@ -110,8 +110,9 @@ def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
     """Audit each newly invoiced deal as it stood when first posted: the wrong accounts that reached the books."""
     posted = unpad(journals.headers.where(IS_POSTING))
     postings = materialize(posted.groupBy(INVOICE_KEY).agg(F.expr("min(changed_at) AS posted_at")), "postings")
-    earlier = unpad(journals.lines, only=INVOICE_KEY).join(postings, INVOICE_KEY).where("changed_at <= posted_at")
-    as_posted = ledger_part(ledger, Journals(earlier, on_invoices(journals.headers, postings)), postings)
+    of_posted = changes_of(journals, postings)
+    earlier = of_posted.lines.join(postings, INVOICE_KEY).where("changed_at <= posted_at")
+    as_posted = ledger_part(ledger, replace(of_posted, lines=earlier), postings)
     return find_mismatches(as_posted, postings, ["sold_seq", "sold_unit"]).select(
         *ISSUE_KEY, "posted_at", "trade_in", "sold_unit", "current_over_acc", "correct_over_acc"
     )

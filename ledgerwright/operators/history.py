@@ -13,7 +13,8 @@ _BOOKING = "named_struct('over_acct', over_acct, 'over_cc', over_cc)"
 
 def _stored_states(lines: DataFrame) -> DataFrame:
     """Stored trade-ins as events without a time, which sort before every change."""
-    return filter_trade_lines(lines, keep_blank=True).selectExpr(
+    trades = filter_trade_lines(lines, keep_blank=True).drop("stock_no").distinct()
+    return trades.selectExpr(
         *LINE_KEY, "CAST(NULL AS TIMESTAMP_NTZ) AS valid_from", f"{_BOOKING} AS booking", "string(NULL) AS changed_by"
     )
 
@@ -31,7 +32,7 @@ def _turning_points(lines: DataFrame, line_changes: DataFrame) -> OrderedGroups:
         .agg(F.expr(f"max_by({edit}, change_id) AS edit"))
         .select(*LINE_KEY, "valid_from", "edit.*")
     )
-    events = _stored_states(lines).join(changes, LINE_KEY, "left_semi").distinct().unionByName(edits)
+    events = _stored_states(lines).join(changes.select(LINE_KEY).distinct(), LINE_KEY, "left_semi").unionByName(edits)
     return (
         OrderedGroups.of(events, LINE_KEY, ["valid_from"], gauge=changes)
         .with_previous("before", "struct(booking)")
@@ -45,9 +46,8 @@ def line_account_history(lines: DataFrame, line_changes: DataFrame) -> DataFrame
     edited = _turning_points(lines, line_changes).with_next("valid_to", "valid_from").rows
     untouched = (
         _stored_states(lines)
-        .join(_trade_changes(line_changes), LINE_KEY, "left_anti")
+        .join(_trade_changes(line_changes).select(LINE_KEY).distinct(), LINE_KEY, "left_anti")
         .selectExpr(*LINE_KEY, "1L AS version", "booking.*", "valid_from", "valid_from AS valid_to", "changed_by")
-        .distinct()
     )
     return untouched.unionByName(edited.where("booking IS NOT NULL").select("*", "booking.*").select(untouched.columns))
 

@@ -14,12 +14,14 @@ from ledgerwright.operators.audit import (
     UNIT_ATTRIBUTES,
     describe_headers,
     distinct_headers,
+    distinct_records,
     filter_sale_lines,
     filter_trade_lines,
     in_scope,
     join_account_rule,
     join_trade_to_sale,
     join_unit_master,
+    sales_of,
 )
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
@@ -52,9 +54,10 @@ def sold_line_accounts(lines: DataFrame, units: DataFrame, rules: DataFrame) ->
     )
 
 
-def pair_with_trade_ins(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each of some sold lines once beside every trade-in of its segment that carries an account."""
-    return join_trade_to_sale(filter_trade_lines(lines), sales.distinct(), "inner").distinct()
+def pairs_of(ledger: Ledger, invoices: DataFrame, how: str = "inner") -> DataFrame:
+    """The trade-ins of some invoices that carry an account, each beside the :func:`sales_of` its segment."""
+    trades = distinct_records(filter_trade_lines(ledger.lines), invoices)
+    return join_trade_to_sale(trades, sales_of(ledger, invoices, how), "inner")
 
 
 def trade_sale_pairs(ledger: Ledger, run: AuditRun) -> DataFrame:
@@ -78,8 +81,10 @@ def trade_sale_pairs(ledger: Ledger, run: AuditRun) -> DataFrame:
     )
 
 
-def count_pairs(ledger: Ledger, by: Sequence[str] = (), judged_only: bool = True) -> DataFrame:
-    """Count the pairs of each segment by class, without regard to headers.
+def count_pairs(
+    ledger: Ledger, by: Sequence[str] = (), judged_only: bool = True, invoices: DataFrame | None = None
+) -> DataFrame:
+    """Count the pairs of each segment, of all invoices or of some, by class and without regard to headers.
 
     The trade-ins are first counted per booking (``trade_lines``), and the sold lines per implied account
     and the SQL expressions ``by`` (``sold_lines``). A row is one class of each and stands for ``pairs`` pairs
@@ -90,15 +95,17 @@ def count_pairs(ledger: Ledger, by: Sequence[str] = (), judged_only: bool = True
     if judged_only:
         trades = trades.where("over_cc IS NOT NULL")
     attributes = [name for name in UNIT_ATTRIBUTES if name == "unit_type" or name in by]
-    sales = join_unit_master(filter_sale_lines(ledger.lines), ledger.units, how, attributes)
+    sold = filter_sale_lines(ledger.lines).drop(*({"sale_acct"} - set(by)))
+    sales = join_unit_master(distinct_records(sold, invoices), ledger.units, how, attributes)
     sale_classes = (
         join_account_rule(sales, ledger.rules, how)
         .groupBy(*SEGMENT_KEY, "has_unit", "correct_over_acc", *map(F.expr, by))
-        .agg(F.expr("count(DISTINCT seq) AS sold_lines"))
+        .agg(F.expr("count(*) AS sold_lines"))
     )
     return (
-        trades.groupBy(TRADE_CLASS)
-        .agg(F.expr("count(DISTINCT seq) AS trade_lines"))
+        distinct_records(trades.drop("stock_no"), invoices)
+        .groupBy(TRADE_CLASS)
+        .agg(F.expr("count(*) AS trade_lines"))
         .join(sale_classes, SEGMENT_KEY, how)
         .withColumn("current_over_acc", compose_account("over_acct", "over_cc"))
         .withColumns({"verdict": verdict(), "pairs": F.expr("trade_lines * coalesce(sold_lines, 1)")})

@@ -16,9 +16,11 @@ from ledgerwright.functions.statuses import OPEN_CODES, is_invoiced, is_open
 from ledgerwright.operators.audit import (
     audit_accounts,
     distinct_headers,
+    distinct_records,
     filter_sale_lines,
     filter_trade_lines,
     join_unit_master,
+    on_invoices,
     sales_of,
     units_of,
 )
@@ -125,9 +127,9 @@ def guard_corrections(updates: DataFrame, ledger: Ledger, journals: Journals) ->
     Returns every correction with its ``outcome`` and the account that its line has afterwards; anything
     but ``applied`` leaves the line as it is.
     """
-    concerned = unpad(ledger.lines.where("line_type = 'T'")).join(updates, LINE_KEY, "left_semi")
-    present = merge_journals(replace(ledger, lines=concerned), journals)
-    targets = filter_trade_lines(present.lines, keep_blank=True).distinct()
+    lines = unpad(ledger.lines.where("line_type = 'T'")).distinct().join(updates, LINE_KEY, "left_semi")
+    present = merge_journals(replace(ledger, lines=lines, headers=on_invoices(ledger.headers, updates)), journals)
+    targets = filter_trade_lines(present.lines, keep_blank=True)
     open_invoices = distinct_headers(present.headers, OPEN_CODES).selectExpr(*INVOICE_KEY, "true AS is_open")
     resold = unpad(journals.lines.where("line_type = 'L'").select(SEGMENT_KEY)).distinct()
     outcome = F.expr(
@@ -161,8 +163,9 @@ def plan_rollback(issues: DataFrame, ledger: Ledger, rule_ids: Sequence[str]) ->
     """
     sold_key = [*SEGMENT_KEY, "sold_seq"]
     repairable = filter_repairable(issues).selectExpr(*ISSUE_KEY, "sold_unit AS stock_no")
-    sales = filter_sale_lines(ledger.lines).withColumnRenamed("seq", "sold_seq").join(repairable, sold_key, "left_semi")
-    typed = join_unit_master(sales, units_of(ledger.units, repairable), "inner", ["unit_type"])
+    sales = filter_sale_lines(ledger.lines).withColumnRenamed("seq", "sold_seq").distinct()
+    causes = sales.join(repairable, sold_key, "left_semi")
+    typed = join_unit_master(causes, units_of(ledger.units, repairable), "inner", ["unit_type"])
     blamed = typed.where(rule_key("sale_cc", "unit_type").isin(list(rule_ids)))
     mistaken = repairable.join(blamed, sold_key, "left_semi").selectExpr(*LINE_KEY, "true AS mistaken").distinct()
     return (
@@ -192,8 +195,9 @@ def repair_until_stable(ledger: Ledger) -> DataFrame:
     A repair changes neither sold lines nor statuses, so the accounts that each segment implies are found
     once. Every further repetition is a projection of the lines that had an open issue, without a shuffle.
     """
+    open_invoices = distinct_headers(ledger.headers, OPEN_CODES)
     implied = (
-        sales_of(ledger, distinct_headers(ledger.headers, OPEN_CODES))
+        sales_of(ledger, open_invoices)
         .groupBy(SEGMENT_KEY)
         .agg(
             F.expr("count(DISTINCT correct_over_acc) AS accounts"),
@@ -201,9 +205,10 @@ def repair_until_stable(ledger: Ledger) -> DataFrame:
             F.expr("max(correct_over_acc) AS last_acc"),
         )
     )
-    trades = filter_trade_lines(ledger.lines).select(*LINE_KEY, compose_account("over_acct", "over_cc").alias("acc_0"))
-    disputed = join_summary(trades, implied, SEGMENT_KEY).where("acc_0 <> first_acc OR acc_0 <> last_acc")
-    lines = materialize(disputed.distinct(), "disputed-lines")
+    trades = distinct_records(filter_trade_lines(ledger.lines), open_invoices)
+    booked = trades.select(*LINE_KEY, compose_account("over_acct", "over_cc").alias("acc_0"))
+    disputed = join_summary(booked, implied, SEGMENT_KEY).where("acc_0 <> first_acc OR acc_0 <> last_acc")
+    lines = materialize(disputed, "disputed-lines")
 
     states, differences = ["acc_0"], []
     while 0 not in differences:

@@ -10,6 +10,7 @@ from ledgerwright.functions.accounts import compose_account, composite_key, is_w
 from ledgerwright.functions.dates import ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE, decode_status
 from ledgerwright.operators.audit import filter_sale_lines, on_invoices
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, LINE_KEY, LINE_VALUES, SEGMENT_KEY, TABLES, UNIT_KEY
 from ledgerwright.sources.conform import unpad, verify_schema
 
@@ -31,6 +32,12 @@ def _with_copies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpad(table.select(*columns)).groupBy(*columns).agg(F.expr("count(*) AS copies"))
 
 
+def _with_match(records: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``matched``, which is null unless the other table has the record's key."""
+    keys = unpad(other.select(*key)).distinct().withColumn("matched", F.lit(True))
+    return join_summary(records, keys, key, "left")
+
+
 def _failures(records: DataFrame, key: Sequence[str], checks: Mapping[str, Column]) -> DataFrame:
     """A row per record and failed check. A check is a condition, or the number of rows that it objects to."""
     counted = records.select(*key, *(failed.cast("bigint").alias(name) for name, failed in checks.items()))
@@ -42,30 +49,29 @@ def find_defects(lines: DataFrame, headers: DataFrame, units: DataFrame) -> Data
     for name, table in {"invoice_lines": lines, "invoice_headers": headers, "units": units}.items():
         verify_schema(table, TABLES[name], name)
 
-    extra_copies, always = F.expr("copies - 1"), F.lit(True)
+    extra_copies, is_unmatched = F.expr("copies - 1"), F.isnull("matched")
     is_dated = F.expr("coalesce(invoice_ymd, 0) <> 0")
     is_booked = F.expr("line_type = 'T' AND over_acct <> ''")
     line_checks = {
         "repeated_line": extra_copies,
+        "line_without_header": is_unmatched,
         "malformed_account": is_booked & ~is_well_formed(compose_account("over_acct", "over_cc")),
     }
     header_checks = {
         "repeated_header": extra_copies,
+        "header_without_lines": is_unmatched,
         "unknown_status": decode_status("status_code").isNull(),
         "invalid_date": is_dated & ymd_to_date("invoice_ymd").isNull(),
         "invoiced_undated": (F.col("status_code") == INVOICED_CODE) & ~is_dated,
     }
-    line_keys, invoices = unpad(lines.select(LINE_KEY)), unpad(headers.select(INVOICE_KEY))
-    headless = line_keys.join(invoices, INVOICE_KEY, "left_anti")
-    empty = invoices.join(line_keys.select(INVOICE_KEY).distinct(), INVOICE_KEY, "left_anti")
-    unknown_sales = filter_sale_lines(lines).join(unpad(units.select(UNIT_KEY)), UNIT_KEY, "left_anti")
+    counted_lines = _with_copies(lines, [*LINE_KEY, "over_acct", "over_cc"])
+    counted_headers = _with_copies(headers, [*INVOICE_KEY, *HEADER_VALUES])
+    sales = filter_sale_lines(lines).select(*LINE_KEY, "stock_no").distinct()
     found = [
-        _failures(_with_copies(lines, [*LINE_KEY, "over_acct", "over_cc"]), LINE_KEY, line_checks),
-        _failures(_with_copies(headers, [*INVOICE_KEY, *HEADER_VALUES]), INVOICE_KEY, header_checks),
+        _failures(_with_match(counted_lines, headers, INVOICE_KEY), LINE_KEY, line_checks),
+        _failures(_with_match(counted_headers, lines, INVOICE_KEY), INVOICE_KEY, header_checks),
+        _failures(_with_match(sales, units, UNIT_KEY), LINE_KEY, {"sold_without_unit": is_unmatched}),
         _failures(_with_copies(units, UNIT_KEY), UNIT_KEY, {"repeated_unit": extra_copies}),
-        _failures(headless.distinct(), LINE_KEY, {"line_without_header": always}),
-        _failures(empty.distinct(), INVOICE_KEY, {"header_without_lines": always}),
-        _failures(unknown_sales.select(LINE_KEY).distinct(), LINE_KEY, {"sold_without_unit": always}),
     ]
     defects = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
     return defects.select("check_name", *LINE_KEY, "stock_no", "failed")

@@ -11,8 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join whenever every partition of its smaller side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A run compiles more stages than the default cache holds, and repeats many of them.
+    # A run repeats many stages. They are compiled once if the cache holds them and their code is not numbered.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every change they have seen, which needs state on disk instead of on the heap.

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from ledgerwright.functions.accounts import compose_account
 from ledgerwright.functions.dates import to_wall_clock
 from ledgerwright.functions.text import clean_email
-from ledgerwright.operators.audit import describe_headers, filter_audit_scope, filter_mismatch, sales_of
+from ledgerwright.operators.audit import (
+    describe_headers,
+    filter_audit_scope,
+    filter_mismatch,
+    join_invoice_header,
+    sales_of,
+)
 from ledgerwright.operators.changes import IS_POSTING
 from ledgerwright.operators.pairs import TRADE_CLASS, count_pairs, tally
 from ledgerwright.operators.routing import route_issues
@@ -44,10 +50,11 @@ def audit_changes(line_feed: DataFrame, ledger: Ledger, routing: Routing, run: A
     """Raise an alert, with its owner's address, for each edit that leaves a trade-in at odds with a sold line."""
 
     def expectations() -> DataFrame:
-        sales = route_issues(describe_headers(sales_of(ledger, filter_audit_scope(ledger.headers, run))), routing)
+        scope = filter_audit_scope(ledger.headers, run)
+        sales = route_issues(describe_headers(join_invoice_header(sales_of(ledger, scope), scope)), routing)
         return sales.selectExpr(
             *SEGMENT_KEY, "seq AS sold_seq", "status", "stock_no AS sold_unit", "correct_over_acc", "email"
-        ).distinct()
+        )
 
     booked = _trade_edits(line_feed).where("over_acct <> ''")
     mismatches = filter_mismatch(booked.join(_prepared(ledger, folder, run.tag, expectations), SEGMENT_KEY))

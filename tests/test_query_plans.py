@@ -52,6 +52,14 @@ def test_only_lookups_are_broadcast_regardless_of_statistics(spark, small_dir, p
     assert plan.count("BroadcastExchange") == 3
 
 
+@pytest.mark.parametrize("query", [auditing.audit_accounts, auditing.trade_sale_pairs, insights.miscoding_rollup])
+def test_copies_are_combined_before_the_first_shuffle(spark, small_dir, plan_of, query):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(query(spark, small_dir))
+    scan_stages = re.findall(r" Exchange (?:(?!Exchange).)*?FileScan", plan, re.DOTALL)
+    assert len(scan_stages) >= 4 and all("HashAggregate" in stage for stage in scan_stages)
+
+
 def test_a_lookup_beyond_the_limit_is_shuffled(spark, ledger, plan_of):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         joined = ledger.lines.join(broadcast_if_small(ledger.units, limit_bytes=10), "stock_no")
