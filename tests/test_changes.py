@@ -5,7 +5,7 @@ from ledgerwright.operators.changes import HEADERS, LINES
 from ledgerwright.plans.loads import Replica
 from ledgerwright.queries.loading_sql import MERGE_HEADER_CHANGES, MERGE_LINE_CHANGES
 from ledgerwright.sources.extracts import read_table
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, session_settings
 
 
 @pytest.mark.parametrize(
@@ -16,9 +16,11 @@ from tests.support.tables import assert_matches_sql
     ],
     ids=["lines", "headers"],
 )
-def test_batches_may_come_newest_first_and_twice(spark, odd_dir, tmp_path, table, journal, layout, statement):
+@pytest.mark.parametrize("threshold", ["10m", "3k"], ids=["shuffled whole", "only changed keys shuffled"])
+def test_batches_may_come_late_and_twice(spark, odd_dir, tmp_path, table, journal, layout, statement, threshold):
     extract, changes = read_table(spark, odd_dir, table), read_table(spark, odd_dir, journal)
     is_recent = F.dayofyear("changed_at") > 106
     for turn, batch in enumerate([is_recent, ~is_recent, ~is_recent]):
-        merged = Replica(extract, layout, str(tmp_path)).merge(changes.where(batch), f"batch-{turn}")
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            merged = Replica(extract, layout, str(tmp_path)).merge(changes.where(batch), f"batch-{turn}")
     assert_matches_sql(merged, odd_dir, statement)

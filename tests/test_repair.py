@@ -61,11 +61,18 @@ def test_repeating_the_repair_stops_at_the_first_state_seen_before(spark, tmp_pa
     assert set(bag(fates.select("outcome", "rounds", "repairs"))) == expected
 
 
-@pytest.mark.parametrize("threshold", ["1b", "1m"], ids=["too many to broadcast", "few"])
-def test_dropping_repeats_equals_distinct(spark, odd_dir, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "bypasses_the_shuffle"),
+    [("1m", False), ("3k", True), ("1b", False)],
+    ids=["small table", "few repeats", "many repeats"],
+)
+def test_dropping_repeats_equals_distinct(spark, odd_dir, capsys, threshold, bypasses_the_shuffle):
     lines = read_table(spark, odd_dir, "invoice_lines")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert bag(one_row_per_key(lines, LINE_KEY)) == bag(lines.distinct())
+        once_each = one_row_per_key(lines, LINE_KEY)
+        once_each.explain()
+        assert bag(once_each) == bag(lines.distinct())
+    assert ("LeftAnti" in capsys.readouterr().out) == bypasses_the_shuffle
 
 
 def test_updates_too_large_to_broadcast_give_the_same_lines(spark, ledger):
