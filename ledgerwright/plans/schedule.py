@@ -52,22 +52,37 @@ def branch_summary(issues: DataFrame, run: AuditRun) -> DataFrame:
     )
 
 
+def _stored_journals(run: AuditRun, outputs: Outputs) -> Journals:
+    return Journals(outputs.line_journal.read(run.tag), outputs.header_journal.read(run.tag))
+
+
 def working_ledger(extract: Ledger, run: AuditRun, outputs: Outputs) -> Ledger:
     """The whole ledger as a finished run left it, repairs included."""
-    return merge_journals(extract, Journals(outputs.line_journal.read(run.tag), outputs.header_journal.read(run.tag)))
+    return merge_journals(extract, _stored_journals(run, outputs))
 
 
-def _changes_due(source: Journals, previous: AuditRun | None, run: AuditRun) -> Journals:
-    is_due = F.col("changed_at") <= wall_clock(run.starts_at)
-    if previous:
-        is_due &= F.col("changed_at") > wall_clock(previous.starts_at)
-    return Journals(source.lines.where(is_due).drop("captured_at", "remark"), source.headers.where(is_due))
+def _not_yet_taken(changes: DataFrame, taken: DataFrame, previous: AuditRun) -> DataFrame:
+    """The changes made since the previous run, and the older ones that were captured too late for it."""
+    is_older = F.col("changed_at") <= wall_clock(previous.starts_at)
+    is_late = is_older & (F.col("captured_at") > wall_clock(previous.starts_at))
+    missed = changes.where(is_late).join(taken.where(is_late), "change_id", "left_anti")
+    return changes.where(~is_older).unionByName(missed)
+
+
+def _changes_due(source: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> Journals:
+    is_made = F.col("changed_at") <= wall_clock(run.starts_at)
+    lines, headers = source.lines.where(is_made).drop("remark"), source.headers.where(is_made)
+    if previous is None:
+        return Journals(lines, headers)
+    taken = _stored_journals(previous, outputs)
+    return Journals(_not_yet_taken(lines, taken.lines, previous), _not_yet_taken(headers, taken.headers, previous))
 
 
 def _repairs_as_changes(lines: DataFrame, issues: DataFrame, run: AuditRun) -> DataFrame:
     stamp = {
         "change_id": F.lit(_REPAIR_CHANGE_ID),
         "changed_at": wall_clock(run.starts_at),
+        "captured_at": wall_clock(run.starts_at),
         "change_type": F.lit("U"),
         "changed_by": F.lit(REPAIRED_BY),
     }
@@ -76,7 +91,7 @@ def _repairs_as_changes(lines: DataFrame, issues: DataFrame, run: AuditRun) -> D
 
 def _run(extract: Ledger, source: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> None:
     """One run. The first audits its whole scope, a later one only what was changed or repaired since."""
-    due, taken_in = _changes_due(source, previous, run), f"{run.tag}-before-repair"
+    due, taken_in = _changes_due(source, previous, run, outputs), f"{run.tag}-before-repair"
     if previous:
         earlier = outputs.issues.read(previous.tag)
         unsettled = [filter_repairable(earlier), undated_invoiced(earlier)]

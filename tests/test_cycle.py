@@ -1,6 +1,6 @@
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -139,6 +139,16 @@ def test_the_working_ledger_holds_the_repairs_of_a_scheduled_run(spark, ledger,
     assert bag(working.lines.distinct()) == bag(Outputs(spark, finished_folder).lines.read())
 
 
+def test_a_change_captured_after_its_run_is_taken_by_the_next(spark, ledger, examples_dir, outputs, tmp_path):
+    monday, tuesday = schedule.weekday_runs(date(2024, 3, 25), date(2024, 3, 26))
+    schedule.run_schedule(ledger, Journals.read(spark, examples_dir), [monday], outputs)
+
+    voided = (1, datetime(2024, 3, 25, 9), datetime(2024, 3, 26, 9), "U", None, "01", "01", "02", "1018", "X", 0)
+    grown = Journals.read(spark, write_tables(tmp_path / "grown", {"header_changes": [voided]}))
+    summaries = schedule.run_schedule(ledger, grown, [monday, tuesday], outputs).where("branch = '02'")
+    assert set(bag(summaries.select("run_date", "lines_skipped"))) == {(monday.run_date, 1), (tuesday.run_date, 0)}
+
+
 def test_a_backfill_goes_on_after_a_stop_and_redoes_single_periods(ledger, tmp_path):
     def by_period(backfill):
         return set(bag(backfill.read().select("period", "invoice", "aged_out")))
