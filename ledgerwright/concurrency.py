@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of all steps. If one fails, the others still finish before its error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.concurrency import side_by_side
 from ledgerwright.functions.statuses import INVOICED_CODE
 from ledgerwright.operators.audit import filter_sale_lines, find_mismatches, on_invoices, units_of
 from ledgerwright.operators.repeats import one_row_per_key
@@ -94,25 +95,33 @@ def changes_of(journals: Journals, invoices: DataFrame) -> Journals:
     return Journals(on_invoices(journals.lines.drop("remark"), invoices), on_invoices(journals.headers, invoices))
 
 
+def _with_lines_of(ledger: Ledger, line_changes: DataFrame, invoices: DataFrame) -> Ledger:
+    """The ledger with only the sold and trade-in lines of some invoices, after their changes, and the units sold."""
+    merged = merge_changes(on_invoices(ledger.lines, invoices), line_changes, LINES)
+    lines = materialize(merged.where("line_type IN ('L', 'T')"), "lines-to-audit")
+    return replace(ledger, lines=lines, units=units_of(ledger.units, filter_sale_lines(lines)))
+
+
 def ledger_part(ledger: Ledger, journals: Journals, invoices: DataFrame) -> Ledger:
     """What an audit of some invoices needs, after ``journals``, which hold changes of those invoices only.
 
     The stored tables are scanned and filtered once. All that is merged, deduplicated and paired afterwards
     grows with the invoices in question and not with the ledger.
     """
-    part = replace(ledger, lines=on_invoices(ledger.lines, invoices), headers=on_invoices(ledger.headers, invoices))
-    merged = merge_journals(part, journals)
-    lines = materialize(merged.lines.where("line_type IN ('L', 'T')"), "lines-to-audit")
-    return replace(merged, lines=lines, units=units_of(ledger.units, filter_sale_lines(lines)))
+    merged_headers = merge_changes(on_invoices(ledger.headers, invoices), journals.headers, HEADERS)
+    part, headers = side_by_side(
+        invoices.sparkSession,
+        lambda: _with_lines_of(ledger, journals.lines, invoices),
+        lambda: materialize(merged_headers, "headers-to-audit"),
+    )
+    return replace(part, headers=headers)
 
 
 def posted_while_miscoded(ledger: Ledger, journals: Journals) -> DataFrame:
     """Audit each newly invoiced deal as it stood when first posted: the wrong accounts that reached the books."""
     posted = unpad(journals.headers.where(IS_POSTING))
     postings = materialize(posted.groupBy(INVOICE_KEY).agg(F.expr("min(changed_at) AS posted_at")), "postings")
-    of_posted = changes_of(journals, postings)
-    earlier = of_posted.lines.join(postings, INVOICE_KEY).where("changed_at <= posted_at")
-    as_posted = ledger_part(ledger, replace(of_posted, lines=earlier), postings)
-    return find_mismatches(as_posted, postings, ["sold_seq", "sold_unit"]).select(
+    earlier = changes_of(journals, postings).lines.join(postings, INVOICE_KEY).where("changed_at <= posted_at")
+    return find_mismatches(_with_lines_of(ledger, earlier, postings), postings, ["sold_seq", "sold_unit"]).select(
         *ISSUE_KEY, "posted_at", "trade_in", "sold_unit", "current_over_acc", "correct_over_acc"
     )
