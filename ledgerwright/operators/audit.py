@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwright.functions.accounts import compose_account, composite_key, expected_account, rule_key
 from ledgerwright.functions.dates import lookback_cutoff, ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES, decode_status
-from ledgerwright.operators.joins import broadcast_if_small
+from ledgerwright.operators.joins import broadcast_if_small, will_be_broadcast
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
@@ -64,11 +64,13 @@ def on_invoices(table: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def units_of(units: DataFrame, sales: DataFrame) -> DataFrame:
-    """The unit master cut down to what a few sold lines need, before it is deduplicated and joined.
+    """The unit master cut down to what some sold lines need, if they are few enough to do so without a shuffle.
 
     A unit too many does no harm, so they are picked by a hash, which is far cheaper to look up than the key.
     """
     wanted = sales.select(F.xxhash64(*UNIT_KEY).alias("unit_hash")).distinct()
+    if not will_be_broadcast(wanted):
+        return units
     return unpad(units).join(wanted, F.xxhash64(*UNIT_KEY) == F.col("unit_hash"), "left_semi")
 
 
