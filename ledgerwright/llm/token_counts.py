@@ -38,19 +38,21 @@ class _TokenizersFile:
 
 
 class _SentencePieceFile:
-    """A ``.model`` tokenizer. The space that it puts before a text is added once per text, not once per piece."""
+    """A ``.model`` tokenizer. The space that it puts before each piece stands for the one at which it was cut."""
 
     def __init__(self, content: bytes):
         self._processor = SentencePieceProcessor(model_proto=content)
         self._lead = " " if self._processor.normalize("a") != "a" else ""
-        self._processor.override_normalizer_spec(add_dummy_prefix=False)
+        self._final_space = len(self._processor.encode("a ")) - len(self._processor.encode("a"))
 
     def cut(self, texts: pa.Array) -> Words:
         led = pc.binary_join_element_wise(self._lead, texts, "")
         return safe_pieces(pc.if_else(pc.equal(texts, ""), texts, led), cut_before=b" ")
 
     def lengths(self, pieces: list[str]) -> list[int]:
-        return list(map(len, self._processor.encode(pieces, num_threads=1)))
+        bare = [piece.removeprefix(self._lead) for piece in pieces]
+        encoded = zip(bare, self._processor.encode(bare, num_threads=1), strict=True)
+        return [len(ids) if piece else self._final_space for piece, ids in encoded]
 
 
 _FORMATS = {".json": _TokenizersFile, ".model": _SentencePieceFile}
