@@ -123,7 +123,7 @@ def annotate(
     """For each row, its ``keep`` columns and the ``fields`` computed from its text, which win a clash of names."""
     added = StructType.fromDDL(fields)
     kept = [name for name in keep if name.lower() not in added.names]
-    rows = docs.select(*(F.col(f"`{name}`") for name in dict.fromkeys([*kept, "text"])))
+    rows = docs.select(*dict.fromkeys([*kept, "text"]))
     schema = StructType([*(rows.schema[name] for name in kept), *added]).toNullable()
     return map_texts(rows, lambda texts, part: {name: part[name] for name in kept} | compute(texts), schema, batch_bytes)
 
@@ -134,4 +134,6 @@ def filter_texts(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> D
     def choose(texts: pa.Array, rows: pa.RecordBatch) -> Columns:
         return dict(zip(rows.column_names, rows.filter(accept(texts)).columns, strict=True))
 
-    return map_texts(docs, choose, docs.schema.toNullable())
+    # mapInArrow cannot take every column name, such as one with a dot.
+    plain = docs.toDF(*("text" if name.lower() == "text" else f"_{place}" for place, name in enumerate(docs.columns)))
+    return map_texts(plain, choose, plain.schema.toNullable()).toDF(*docs.columns)
