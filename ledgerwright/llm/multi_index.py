@@ -63,7 +63,9 @@ class MultiIndex:
         aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
         turned = threshold * sample + np.sqrt(max(0.0, 1 - threshold**2)) * aside
-        queries, partners = np.nonzero(np.triu(sample[:_CALIBRATION_QUERIES] @ sample.T >= threshold, 1))
+        linked = sample[:_CALIBRATION_QUERIES] @ sample.T >= threshold
+        np.fill_diagonal(linked, False)
+        queries, partners = np.nonzero(linked)
 
         detours = index._detours(sample)
         homes, turned_homes = ([half.argmin(axis=1) for half in both] for both in (detours, index._detours(turned)))
