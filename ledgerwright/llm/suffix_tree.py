@@ -36,8 +36,9 @@ _SHARD_TOKENS = 500_000
 class TreeSettings:
     """A context is tested if it precedes ``min_share`` of all tokens. A successor seen ``min_count`` times is regular.
 
-    The test asks that the context's occurrences times its Kullback-Leibler divergence from the parent exceed
-    ``penalty * log(occurrences)`` for each regular successor; one half is the Bayesian information criterion.
+    The test takes the Kullback-Leibler divergence of the observed successors from the parent's prediction, less that
+    from the context's own. Times the context's occurrences, it must exceed ``penalty * log(occurrences)`` for each
+    regular successor; one half is the Bayesian information criterion.
     """
 
     max_depth: int = 3
@@ -135,16 +136,16 @@ def _choose_states(predictions: DataFrame, settings: TreeSettings) -> pd.Series:
     tested = (
         predictions.groupBy("context", "parent", "total")
         .agg(
-            F.expr("1 - sum(p) AS rest"),
+            F.expr("total - sum(n) AS rest"),
             F.expr("ln((1 - sum(p)) / (1 - sum(q))) AS escape"),
-            F.expr("sum(p * ln(p / q)) AS divergence"),
+            F.expr("sum(n * ln(p / q)) AS divergence"),
             F.expr("count(*) AS successors"),
         )
         .selectExpr(
             "context",
             "parent",
             "escape / ln(10) AS escape",
-            f"total * (divergence + rest * escape) > {settings.penalty} * successors * ln(total) AS kept",
+            f"divergence + rest * escape > {settings.penalty} * successors * ln(total) AS kept",
         )
     )
     tested = tested.toArrow().to_pandas().set_index("context")
