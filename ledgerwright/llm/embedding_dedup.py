@@ -54,7 +54,8 @@ def _fit_index(nodes: DataFrame, search: EmbeddingSearch) -> MultiIndex:
     largest = largest.orderBy(F.desc("count"), "dimension").first()
     if largest is None:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))))
-    chosen = nodes.select("node", F.xxhash64("label", "embedding").alias("lot")).orderBy("lot").limit(search.sample_rows)
+    lots = nodes.select("node", F.xxhash64("label", "embedding").alias("lot"))
+    chosen = lots.orderBy("lot").limit(search.sample_rows)
     sample = nodes.join(F.broadcast(chosen), "node").select("lot", "embedding").toArrow().sort_by("lot")
     centroids = math.ceil(min(math.sqrt(largest["count"] / search.cell_rows), search.sample_rows / 20))
     vectors = _unit_vectors(sample["embedding"], largest["dimension"])
@@ -138,7 +139,8 @@ def deduplicate_embeddings(embeddings: DataFrame, search: EmbeddingSearch = Embe
     give a row and count as each other's links. A row without an id links like any other but is never kept.
     """
     rows = embeddings.select("vec_id", "label", "embedding")
-    nodes = rows.where(_USABLE).groupBy("label", "embedding").agg(F.expr("min(vec_id) AS id"), F.expr("count(*) AS copies"))
+    alike = rows.where(_USABLE).groupBy("label", "embedding")
+    nodes = alike.agg(F.expr("min(vec_id) AS id"), F.expr("count(*) AS copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     tiles = _tiles(_visits(nodes, _fit_index(nodes, search)), search.block_rows)
@@ -148,11 +150,12 @@ def deduplicate_embeddings(embeddings: DataFrame, search: EmbeddingSearch = Embe
 
     leaders = find_leaders(found.where("node <> anchor").selectExpr("node AS src", "anchor AS dst").distinct())
     classed = with_leaders(nodes.select("node", "id", "copies"), leaders)
-    results = join_summary(classed, classed.groupBy("leader").agg(F.expr("min(id) AS first_id")), ["leader"]).join(
-        found.groupBy("node").agg(F.expr("sum(links) AS links")), "node", "left"
+    results = (
+        join_summary(classed, classed.groupBy("leader").agg(F.expr("min(id) AS first_id")), ["leader"])
+        .join(found.groupBy("node").agg(F.expr("sum(links) AS links")), "node", "left")
+        .join(nodes.select("node", "label", "embedding"), "node")
     )
-    numbered = rows.join(nodes.select("label", "embedding", "node"), ["label", "embedding"], "left")
-    return numbered.join(results, "node", "left").selectExpr(
+    return rows.join(results, ["label", "embedding"], "left").selectExpr(
         "vec_id",
         "coalesce(links, 0L) + coalesce(copies - 1, 0L) AS n_links",
         "coalesce(first_id, vec_id) AS component_id",
