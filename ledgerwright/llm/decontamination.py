@@ -162,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     return (
         passages.join(copies, "passage")
         .join(broadcast_if_small(named_items.select("item", "item_id")), "item")
-        .selectExpr("doc_id", "text_key", "item_id", "score", "offset + start AS first_word", "offset + end AS end_word")
+        .selectExpr("doc_id", "text_key", "item_id", "score", "offset + start first_word", "offset + end end_word")
         .distinct()
     )
 

@@ -56,8 +56,8 @@ class MultiIndex:
         That must hold for the links within the sample, found by brute force, and for the hardest ones possible:
         each sample vector is turned towards another until their cosine is just the threshold.
         """
-        random, middle = np.random.default_rng(seed), sample.shape[1] // 2
-        index = cls((_codebook(sample[:, :middle], centroids, random), _codebook(sample[:, middle:], centroids, random)))
+        random, halves = np.random.default_rng(seed), np.split(sample, [sample.shape[1] // 2], axis=1)
+        index = cls(tuple(_codebook(half, centroids, random) for half in halves))
 
         aside = random.permutation(sample) - sample + 1e-6 * random.standard_normal(sample.shape)
         aside -= (aside * sample).sum(axis=1, keepdims=True) * sample

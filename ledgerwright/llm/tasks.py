@@ -125,7 +125,11 @@ def annotate(
     kept = [name for name in keep if name.lower() not in added.names]
     rows = docs.select(*dict.fromkeys([*kept, "text"]))
     schema = StructType([*(rows.schema[name] for name in kept), *added]).toNullable()
-    return map_texts(rows, lambda texts, part: {name: part[name] for name in kept} | compute(texts), schema, batch_bytes)
+
+    def work(texts: pa.Array, batch: pa.RecordBatch) -> Columns:
+        return {name: batch[name] for name in kept} | compute(texts)
+
+    return map_texts(rows, work, schema, batch_bytes)
 
 
 def filter_texts(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:

@@ -110,7 +110,8 @@ def _shortlist(sample: DataFrame, width: int, settings: ChainSettings) -> pa.Arr
         return columns
 
     tallies = [f"{kind}{category}" for category in range(width) for kind in ("hits", "seen")]
-    counted = map_texts(sample, count, "term string, " + ", ".join(f"{name} long" for name in tallies), BATCH_BYTES // 2)
+    schema = "term string, " + ", ".join(f"{name} long" for name in tallies)
+    counted = map_texts(sample, count, schema, BATCH_BYTES // 2)
     counts = materialize(counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies)), "terms")
     terms = set()
     for category in range(width):
@@ -203,7 +204,7 @@ def score_categories(docs: DataFrame, chain: ClassifierChain, keep: Sequence[str
     return annotate(docs, predict, ", ".join(f"`{name}` double" for name in names), keep)
 
 
-def drop_flagged(docs: DataFrame, chain: ClassifierChain, categories: Sequence[str], threshold: float = 0.5) -> DataFrame:
+def drop_flagged(docs: DataFrame, chain: ClassifierChain, categories: Sequence[str], threshold: float) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold`` in each of the ``categories``."""
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     positions = [chain.categories.index(category) for category in categories]

@@ -17,7 +17,8 @@ from tests.support.tables import bag
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
-hostile = st.lists(st.sampled_from([*TEMPLATE.controls, *"\\<>[]/s \n", "INST", "<</", "🙂"]), max_size=12).map("".join)
+fragments = st.sampled_from([*TEMPLATE.controls, *"\\<>[]/s \n", "INST", "<</", "🙂"])
+hostile = st.lists(fragments, max_size=12).map("".join)
 
 
 def conversation(conv_id, *roles):
@@ -63,7 +64,8 @@ def test_a_huge_conversation_is_cut_into_parts_even_if_its_machine_counts(spark)
     template, random = replace(TEMPLATE, transitions=counting, final_states=frozenset({START})), Random(1)
     rows = [(None, random.randrange(-200, 900), random.choice(["user", "assistant"]), str(n)) for n in range(3000)]
     turns = table(spark, rows, SCHEMA)
-    assert bag(format_chats(turns, template, 16).drop("segments")) == bag(format_chats(turns, template).drop("segments"))
+    in_parts, in_one = (format_chats(turns, template, size).orderBy("position").collect() for size in (16, 1024))
+    assert in_parts == in_one
 
 
 def test_odd_conversations_are_read_back_whole(spark):

@@ -66,7 +66,8 @@ def test_classes_equal_those_of_aligning_every_pair(spark, families, method):
     expected = brute_force_classes(families)
     assert 20 < len(set(expected)) < len(expected) - 15
     found = find_near_duplicates(documents(spark, list(enumerate(families))), method)
-    assert bag(found) == Counter((key, label, expected.count(label), key == label) for key, label in enumerate(expected))
+    sizes = Counter(expected)
+    assert bag(found) == Counter((key, label, sizes[label], key == label) for key, label in enumerate(expected))
 
 
 def test_masses_of_copies_and_of_quotations_take_linear_work(spark, monkeypatch):
@@ -92,7 +93,8 @@ def test_odd_rows_get_a_class_and_one_row_of_each_class_stays(spark):
     docs = documents(spark, rows, "digest", "row", "class_id", "node")
     classes = {1: 0, 2: 0, 3: 0, 20: 12}
     expected = [(key, 5 if (text or "").lower().strip() == "word" else classes.get(key, key)) for key, text in rows]
-    assert bag(find_near_duplicates(docs).drop("class_size")) == Counter((*pair, pair[0] == pair[1]) for pair in expected)
+    found = find_near_duplicates(docs).drop("class_size")
+    assert bag(found) == Counter((key, label, key == label) for key, label in expected)
 
     kept = {row for row, (key, label) in zip(rows, expected, strict=True) if key == label}
     assert bag(drop_near_duplicates(docs)) == Counter((*row, *["extra"] * 4) for row in kept)

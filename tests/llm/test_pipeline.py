@@ -33,7 +33,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus, ranks_pa
     texts = {key: prose(random, 120, "de" if key % 2 else "en") for key in range(160)}
     texts |= {key: f"{texts[key]} grumbler, grumbling Grumb!" for key in range(120, 160)}
     texts |= {200: None, 202: "", 204: "404 ...", 300: texts[0], 302: edited(random, texts[2], 2)}
-    texts |= {400: f"{prose(random, 90)} {edited(random, item, 2)}", 500: prose(random, 30_000), None: prose(random, 60)}
+    texts |= {400: f"{prose(random, 90)} {edited(random, item, 2)}"}
+    texts |= {500: prose(random, 30_000), None: prose(random, 60)}
     rows = [(key, text, None if key in (None, 4) else ["en", "de"][key % 2], None, None) for key, text in texts.items()]
     labels = [(key, 1, int(key >= 120)) for key in range(150)]
     folder = corpus(documents=[*rows, rows[6]], labels=labels, benchmark=[(1, item)])

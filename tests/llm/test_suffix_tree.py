@@ -57,7 +57,7 @@ class PlainTree:
     def diverges(self, context):
         assert sum(self.chance(context, word) for word in [*self.counts[()], " new"]) == pytest.approx(1)
         seen, regular = self.counts[context], len(self.regular(context))
-        gain = sum(n * math.log(self.chance(context, word) / self.chance(context[1:], word)) for word, n in seen.items())
+        gain = sum(seen[word] * math.log(self.chance(context, word) / self.chance(context[1:], word)) for word in seen)
         return regular and gain > SETTINGS.penalty * regular * math.log(seen.total())
 
     def score(self, text):
@@ -84,7 +84,7 @@ def tree(spark, training):
     return learn_suffix_tree(documents(spark, list(enumerate(training)), "word", "n"), SETTINGS)
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**6, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("broadcast_rows", [10**6, 30, 0], ids=["broadcast", "mixed", "joined"])
 def test_scores_equal_those_of_a_plain_tree(spark, tree, training, broadcast_rows):
     plain, rows = PlainTree(training), [*odd_rows(), *enumerate(phrases(2, 10), 100)]
     assert {len(state) for state in plain.states} == {1, 2, 3} and len(tree.escapes) == len(plain.states) + 1

@@ -21,8 +21,9 @@ from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
 from tests.support.tables import bag
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+SPACES = " \n\t\r\x1c\x85\u00a0\u2003\u2028\u3000\u2581"
 
-fragments = st.sampled_from([*" \n\t\r\x1c\x85\u00a0\u2003\u2028\u3000\u2581aé東1.'🙂", "'s", "  ", "<|endoftext|>", "the"])
+fragments = st.sampled_from([*SPACES, *"aé東1.'🙂", "'s", "  ", "<|endoftext|>", "the"])
 awkward_texts = st.lists(st.lists(fragments, max_size=25).map("".join), min_size=1, max_size=6)
 
 

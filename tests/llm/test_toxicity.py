@@ -41,7 +41,8 @@ def chain(spark, fits):
         return fitted
 
     docs, labels = labelled(1, 400)
-    docs = documents(spark, [*docs, docs[0], (None, "no id"), (900, None), (901, "half known")], "targets", "lot", "toxic")
+    docs += [docs[0], (None, "no id"), (900, None), (901, "half known")]
+    docs = documents(spark, docs, "targets", "lot", "toxic")
     labels += [labels[1], (None, 1, 1, 1), (900, 0, 0, 0), (901, None, 0, None), (902, 1, 1, 1), (2, None, None, None)]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(toxicity, "_fit_classifier", recording)
@@ -78,7 +79,7 @@ def test_odd_rows_are_scored_and_only_flagged_ones_are_dropped(spark, chain):
     rows = score_categories(docs, chain).collect()
     assert Counter(row.doc_id for row in rows) == Counter([*(key for key, _ in odd_rows()), 99])
     assert {row.doc_id for row in rows if row.toxic_score == 0} == {0, 1, 2, 3}
-    assert bag(drop_flagged(docs, chain, ["toxic"])) == bag(docs.where("NOT doc_id <=> 99"))
+    assert bag(drop_flagged(docs, chain, ["toxic"], 0.5)) == bag(docs.where("NOT doc_id <=> 99"))
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0, 0, 0)]], ids=["no labels", "no positives"])
@@ -91,7 +92,8 @@ def test_without_a_positive_example_nothing_is_flagged(spark, labels):
 
 def test_the_training_sample_is_bounded(spark):
     docs, labels = labelled(4, 50)
-    assert toxicity._training_sample(documents(spark, docs), table(spark, labels, LABEL_SCHEMA), CATEGORIES, 7).count() == 7
+    sample = toxicity._training_sample(documents(spark, docs), table(spark, labels, LABEL_SCHEMA), CATEGORIES, rows=7)
+    assert sample.count() == 7
 
 
 def test_held_out_sample_labels_are_predicted(spark, sample_data):

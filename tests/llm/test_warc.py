@@ -42,7 +42,8 @@ def test_odd_pages_come_back_with_their_revisits(spark, tmp_path, gzip_level, sp
     extended = with_extras(pages, "digest", "payload", "original_id")
     archives = write_archives(extended, str(tmp_path / "a b%20"), CAPTURED_AT, gzip_level, archive_bytes=1000)
     assert archives.count() > 3
-    assert bag(index_pages(read_archives(archives, split_bytes))) == bag(run_sql(WARC_PAGE_INDEX, pages=pages.toArrow()))
+    expected = run_sql(WARC_PAGE_INDEX, pages=pages.toArrow())
+    assert bag(index_pages(read_archives(archives, split_bytes))) == bag(expected)
 
 
 def test_an_archive_is_standard_warc_and_its_folder_is_written_once(spark, tmp_path):
@@ -77,7 +78,8 @@ def test_a_broken_chain_is_an_error_unless_its_start_is_enough(spark, tmp_path):
 
 
 def test_headers_may_be_folded_and_in_any_case():
-    record = parse_record(b"WARC/1.0\r\nwarc-TYPE:warcinfo\r\nNote: one\r\n\t two\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n")
+    head = b"WARC/1.0\r\nwarc-TYPE:warcinfo\r\nNote: one\r\n\t two\r\ncontent-length: 2"
+    record = parse_record(head + b"\r\n\r\nhi\r\n\r\n")
     assert (record.headers["warc-type"], record.headers["note"], record.payload) == ("warcinfo", "one two", b"hi")
     with pytest.raises(ValueError, match="gzip member for each"):
         parse_record(DECOY * 2)
