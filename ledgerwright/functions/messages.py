@@ -34,12 +34,6 @@ def journal_headings(total: ColumnOrName, subject: str = JOURNAL_SUBJECT) -> dic
     }
 
 
-def paged_subject(subject: ColumnOrName, page: ColumnOrName, pages: ColumnOrName) -> Column:
-    """The subject, followed by the page number if the digest has more than one page."""
-    numbered = F.format_string("%s (page %d of %d)", subject, page, pages)
-    return F.when(as_column(pages) > 1, numbered).otherwise(as_column(subject))
-
-
 def _recipients(addresses: ColumnOrName) -> Column:
     return F.transform(addresses, lambda address: F.struct(F.struct(address.alias("address")).alias("emailAddress")))
 

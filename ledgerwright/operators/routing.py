@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerwright.functions.statuses import is_invoiced
 from ledgerwright.functions.text import clean_email, clean_name, is_filled, match_key
-from ledgerwright.operators.joins import broadcast_if_small, join_summary
+from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.sources.conform import find_column, quoted, require_columns, unpad
 from ledgerwright.sources.extracts import Routing
+from ledgerwright.sources.workspace import materialize
 
 # Every owner of issues has this role, for all branches.
 RECIPIENT_ROLE = "Settlement Auditor"
@@ -61,10 +62,19 @@ def sort_recipients(recipients: DataFrame) -> DataFrame:
     return recipients.withColumn("position", F.row_number().over(Window.orderBy("email")).cast("bigint"))
 
 
-def join_recipient_issues(recipients: DataFrame, routed: DataFrame) -> DataFrame:
-    """The issues of all recipients at once, under the directory's address and name rather than the route's."""
-    addressed = routed.drop("name").withColumn("email", match_key("email"))
-    return join_summary(addressed, recipients.select("email", "name"), ["email"])
+def join_recipient_issues(issues: DataFrame, routing: Routing) -> DataFrame:
+    """The issues of all recipients at once, under the directory's ``email`` and ``name`` rather than the route's.
+
+    Addresses are cleaned once per route in use, and the issues meet the result where they are read.
+    """
+    keyed = with_route_key(issues, routing.overrides)
+    in_use = keyed.select("route_key").distinct().join(broadcast_if_small(unpad(routing.routes)), "route_key")
+    in_use = in_use.coalesce(1)
+    recipients = filter_complete_recipients(recipient_directory(in_use)).select("email", "name")
+    owners = in_use.select("route_key", match_key("email").alias("email")).join(recipients, "email")
+    return keyed.join(broadcast_if_small(materialize(owners, "owners")), "route_key").select(
+        "email", *issues.columns, "name"
+    )
 
 
 def slice_by_recipient(routed: DataFrame, address: str | None) -> DataFrame:

@@ -6,18 +6,13 @@ The issues are read more than once, so pass a stored snapshot rather than the au
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwright.functions.statuses import STATUS_LABELS, is_invoiced, status_color, status_rank
-from ledgerwright.operators.joins import broadcast_if_small
+from ledgerwright.functions.statuses import is_invoiced, status_color, status_rank
+from ledgerwright.functions.text import normalize_status
 from ledgerwright.operators.ordering import OrderedGroups
-from ledgerwright.operators.routing import (
-    filter_complete_recipients,
-    join_recipient_issues,
-    recipient_directory,
-    route_issues,
-)
+from ledgerwright.operators.routing import join_recipient_issues
 from ledgerwright.schemas import ISSUE_KEY, TABLES
 from ledgerwright.settings import ReportSettings
 from ledgerwright.sources.conform import find_column, require_columns
@@ -27,7 +22,7 @@ from ledgerwright.sources.lookups import inline_lookup
 OWNER, REVIEWER = "owner", "reviewer"
 RECIPIENT = ["kind", "email"]
 
-_TIE_BREAKERS = ["trade_key", "sold_unit", "sold_seq", *ISSUE_KEY]
+_TIE_BREAKERS = ("trade_key", "sold_unit", "sold_seq", *ISSUE_KEY)
 
 
 def report_columns(frame: DataFrame, wanted: Sequence[str], strict: bool = False) -> list[str]:
@@ -57,29 +52,45 @@ def as_profile(spark: SparkSession, settings: ReportSettings) -> DataFrame:
 def with_status_styles(issues: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each issue once per ``profile``, with the ``status_rank`` and ``color`` that it has there.
 
-    The settings are interpreted once per status, not once per issue.
+    Statuses match in their normalised form. Any other, null included, has rank 0 and no colour. The hand-kept
+    settings are interpreted once per status that they name, not once per issue.
     """
-    styles = profiles.withColumn("status", F.explode(F.lit(list(STATUS_LABELS.values())))).select(
-        "profile",
-        "status",
-        status_rank("status", "status_order").alias("status_rank"),
-        status_color("status", "status_colors").alias("color"),
-    )
-    return issues.join(broadcast_if_small(styles), "status")
-
 
-def sort_by_priority(ranked: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its list: most urgent status first, then the highest invoice."""
-    ties = [name for name in dict.fromkeys(_TIE_BREAKERS) if name != "invoice" and name in ranked.columns]
+    def styles(status: Column) -> Column:
+        return F.transform(
+            "profiles",
+            lambda each: F.struct(
+                each["profile"].alias("profile"),
+                status_rank(status, each["status_order"]).alias("status_rank"),
+                status_color(status, each["status_colors"]).alias("color"),
+            ),
+        )
+
+    unstyled = F.expr("transform(profiles, each -> struct(each.profile, 0 AS status_rank, string(NULL) AS color))")
+    settings = profiles.agg(
+        F.expr("collect_list(struct(profile, status_order, status_colors)) AS profiles"),
+        F.expr("array_compact(flatten(collect_list(status_order) || collect_list(status_colors.status))) AS named"),
+    )
+    lookup = settings.select(
+        F.struct(
+            F.transform("named", lambda status: normalize_status(status)).alias("keys"),
+            F.array_prepend(F.transform("named", styles), unstyled).alias("styles"),
+        )
+    ).scalar()
+    place = F.array_position(lookup["keys"], normalize_status("status")).cast("int")
+    return issues.select("*", F.inline(F.get(lookup["styles"], place)))
+
+
+def sort_by_priority(ranked: DataFrame, lists: Sequence[str], ties: Sequence[str] = _TIE_BREAKERS) -> DataFrame:
+    """Add each row's ``position`` in its list: most urgent status first, then the highest invoice, then ``ties``."""
+    ties = [name for name in dict.fromkeys(ties) if name != "invoice" and name in ranked.columns]
     order = [F.desc("status_rank"), F.desc("invoice"), *ties]
     return OrderedGroups.of(ranked, lists, order).with_position("position").rows
 
 
 def address_to_owners(issues: DataFrame, routing: Routing) -> DataFrame:
     """The issues that reach an owner, with ``kind``, ``email`` and ``name`` of that recipient."""
-    routed = route_issues(issues, routing).drop("route_key")
-    recipients = filter_complete_recipients(recipient_directory(routed))
-    return join_recipient_issues(recipients, routed).withColumn("kind", F.lit(OWNER))
+    return join_recipient_issues(issues, routing).withColumn("kind", F.lit(OWNER))
 
 
 def address_to_reviewer(issues: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -89,10 +100,20 @@ def address_to_reviewer(issues: DataFrame, settings: ReportSettings) -> DataFram
     return filter_invoiced(issues).withColumns({"kind": F.lit(REVIEWER), "email": address, "name": address})
 
 
-def build_worklists(addressed: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Add ``status_rank``, ``color`` and the ``position`` in its recipient's list to each addressed issue."""
+def build_worklists(
+    addressed: DataFrame,
+    settings: ReportSettings,
+    lists: Sequence[str] = tuple(RECIPIENT),
+    ties: Sequence[str] = _TIE_BREAKERS,
+) -> DataFrame:
+    """Add ``status_rank``, ``color`` and the ``position`` in its list to each addressed issue.
+
+    A table without a status has no order of priority, and is returned unchanged.
+    """
+    if not find_column(addressed, "status"):
+        return addressed
     styled = with_status_styles(addressed, as_profile(addressed.sparkSession, settings)).drop("profile")
-    return sort_by_priority(styled, RECIPIENT)
+    return sort_by_priority(styled, lists, ties)
 
 
 def profile_worklists(issues: DataFrame, routing: Routing, profiles: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """Telling people: routes, worklists, digests and the outbox."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwright.analytics import workload
-from ledgerwright.operators import digests, routing, worklists
+from ledgerwright.operators import digests, routing, unaudited, worklists
 from ledgerwright.plans.cycle import all_worklists, queue_messages
 from ledgerwright.queries.close import MARCH, SETTINGS, march_issues, march_snapshot, new_outputs
 from ledgerwright.schemas import ISSUE_KEY, REPORT_COLUMNS
-from ledgerwright.sources.extracts import Routing, read_table
+from ledgerwright.sources.extracts import Ledger, Routing, read_table
 from ledgerwright.sources.workspace import materialize
 
 _DIGEST_TEXTS = ["subject", "title", "subtitle", "table_html", "html_body"]
@@ -47,6 +45,11 @@ def recipient_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
     return owner_worklists(spark, data_dir).select("email", "name", "position", *REPORT_COLUMNS)
 
 
+def unaudited_worklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every owner's trade-ins that the audit passes over in silence, in order of priority."""
+    return unaudited.unaudited_worklists(Ledger.read(spark, data_dir), Routing.read(spark, data_dir), MARCH, SETTINGS)
+
+
 def recipient_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's colour-coded HTML report."""
     reports = digests.build_digests(owner_worklists(spark, data_dir), SETTINGS, MARCH.starts_at)
@@ -55,10 +58,8 @@ def recipient_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's report in pages of 100 issues."""
-    pages = digests.aggregate_html_table(owner_worklists(spark, data_dir), replace(SETTINGS, page_rows=100))
-    return pages.selectExpr(
-        "email", "page", "name", "pages", "total", "page_rows", "page_auto_fixed AS auto_fixed", "table_html"
-    )
+    pages = digests.paged_digests(owner_worklists(spark, data_dir), SETTINGS, page_rows=100)
+    return pages.select("email", "page", "name", "pages", "total", "page_rows", "auto_fixed", "table_html")
 
 
 def reviewer_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def profile_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's HTML table under each stored set of report settings."""
     profiles = read_table(spark, data_dir, "report_settings")
     listed = worklists.profile_worklists(march_snapshot(spark, data_dir), Routing.read(spark, data_dir), profiles)
-    return digests.profile_digests(listed, profiles, SETTINGS.page_rows).select(
+    return digests.profile_digests(listed, profiles).select(
         "profile", "email", "total", "shown_columns", "cc", "table_html"
     )
 

@@ -130,3 +130,18 @@ SELECT coalesce(address, 'unrouted') AS owner, status, count(*) AS issues, count
     count(*) FILTER (days_old BETWEEN 31 AND 90) AS days_31_90,
     count(*) FILTER (days_old > 90) AS days_over_90, min(invoice_date) AS oldest_date
 FROM (SELECT *, DATE '2024-03-31' - invoice_date AS days_old FROM routed) GROUP BY ALL"""
+
+UNAUDITED_WORKLISTS = f"""{WITH_LEDGER},
+passed_over AS (
+    SELECT * REPLACE (coalesce(status, if(status_code = 'p', 'pending', status_code)) AS status),
+        coalesce(list_position(['P', 'R', 'I'], replace(status_code, 'p', 'P')), 0) AS status_rank,
+        if(salesperson IN (FROM overrides), salesperson, branch) AS route_key
+    FROM all_pairs
+    WHERE verdict NOT IN ('correct', 'blank_account') AND NOT (verdict = 'miscoded' AND in_scope)
+        AND (in_scope OR status_code IS DISTINCT FROM 'I')
+)
+SELECT coalesce({address("email")}, 'unrouted') AS owner,
+    row_number() OVER (PARTITION BY owner ORDER BY status_rank DESC, invoice DESC, {ISSUE}) AS position,
+    {ISSUE}, status, status_rank, [NULL, '#F5ECB1', '#F5D3B1', '#F5B7B1'][status_rank + 1] AS color,
+    verdict, trade_in, sold_unit, salesperson, current_over_acc, correct_over_acc
+FROM passed_over LEFT JOIN desks USING (route_key)"""

@@ -48,8 +48,6 @@ class ReportSettings:
     """Layout and addressing of the digests.
 
     ``status_order`` lists the most urgent status first. ``cc`` is copied on owners' messages only.
-    A digest is one text value, and Spark holds a value in one task and under 2 GB, so a list longer
-    than ``page_rows`` continues in further digests. No issue is ever left out.
     """
 
     reviewer: str
@@ -60,11 +58,8 @@ class ReportSettings:
     status_colors: Mapping[str, str] = field(default_factory=STATUS_COLORS.copy)
     owner_subject: str = OWNER_SUBJECT
     journal_subject: str = JOURNAL_SUBJECT
-    page_rows: int = 500_000
 
     def __post_init__(self) -> None:
         for name in ("cc", "wanted_columns", "right_aligned", "status_order"):
             if isinstance(getattr(self, name), str):
                 raise ValueError(f"{name} must be a list, not a single text")
-        if self.page_rows < 1:
-            raise ValueError(f"page_rows must be positive, got {self.page_rows}")

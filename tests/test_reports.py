@@ -6,13 +6,15 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgerwright import audit_accounts
-from ledgerwright.operators.digests import build_digests, build_outbox
+from ledgerwright.operators import digests as rendering
+from ledgerwright.operators.digests import build_digests, build_outbox, paged_digests
 from ledgerwright.operators.routing import filter_complete_recipients, recipient_directory, slice_by_recipient
 from ledgerwright.operators.worklists import address_to_owners, address_to_reviewer, build_worklists
 from ledgerwright.plans.cycle import all_worklists
-from ledgerwright.queries import reporting, reporting_sql, steps
+from ledgerwright.queries import repairing, repairing_sql, reporting, reporting_sql, steps, steps_sql
 from ledgerwright.sources.conform import SchemaError
 from ledgerwright.sources.workspace import materialize
 from tests.support.tables import assert_matches_sql, bag, run_sql
@@ -29,6 +31,11 @@ def worklists(issues, routing):
     return materialize(all_worklists(issues, routing, SETTINGS), "worklists")
 
 
+@pytest.fixture
+def tiny_chunks(monkeypatch):
+    monkeypatch.setattr(rendering, "CHUNK_ROWS", 3)
+
+
 def body_rows(table_html):
     return re.findall("<tr.*?</tr>", table_html.partition("<tbody>")[2])
 
@@ -100,12 +107,50 @@ def test_the_list_of_invoiced_issues_may_not_lack_a_column(issues):
         address_to_reviewer(issues.drop("sale_acc"), SETTINGS)
 
 
-def test_a_long_list_continues_in_numbered_messages_without_losing_a_row(worklists):
-    def digests_of_b(settings):
-        return build_digests(worklists, settings, RUN.starts_at).where("name = 'Desk B'").orderBy("page").collect()
+def test_unknown_and_oddly_spelled_statuses_stay_in_the_list(spark):
+    addressed = spark.sql(
+        """SELECT 'owner' AS kind, 'a@x' AS email, * FROM VALUES
+            ('1', 'Pending'), ('2', 'pending '), ('3', 'Void'), ('4', NULL), ('0', ' INVOICED') AS t(invoice, status)"""
+    )
+    listed = build_worklists(addressed, SETTINGS).orderBy("position").select("status", "status_rank", "color")
+    assert listed.collect() == [
+        (" INVOICED", 3, "#F5B7B1"),
+        ("pending ", 1, "#F5ECB1"),
+        ("Pending", 1, "#F5ECB1"),
+        (None, 0, None),
+        ("Void", 0, None),
+    ]
+    assert build_worklists(without_status := addressed.drop("status"), SETTINGS) is without_status
+
+
+def test_a_digest_is_the_same_in_whatever_chunks_it_is_rendered(worklists, monkeypatch):
+    whole = bag(build_digests(worklists, SETTINGS, RUN.starts_at))
+    monkeypatch.setattr(rendering, "CHUNK_ROWS", 2)
+    assert bag(build_digests(worklists, SETTINGS, RUN.starts_at)) == whole and len(whole) == 4
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (reporting.profile_digests, reporting_sql.PROFILE_DIGESTS),
+        (steps.aggregate_html_table, steps_sql.AGGREGATE_HTML_TABLE),
+        (repairing.run_audit_cycle, repairing_sql.RUN_AUDIT_CYCLE),
+    ],
+    ids=["profiles", "tables", "cycle"],
+)
+def test_lists_of_many_chunks_still_give_one_row_per_recipient(spark, odd_dir, tiny_chunks, query, statement):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+
+
+def test_an_oversized_digest_raises_and_can_be_had_in_pages(worklists, monkeypatch):
+    of_b = worklists.where("name = 'Desk B'")
+    whole = build_digests(of_b, SETTINGS, RUN.starts_at).first()
+    monkeypatch.setattr(rendering, "MAX_TABLE_BYTES", 1000)
+    with pytest.raises(PySparkException, match="use paged_digests"):
+        build_digests(of_b, SETTINGS, RUN.starts_at).collect()
 
-    (whole,), pages = digests_of_b(SETTINGS), digests_of_b(replace(SETTINGS, page_rows=3))
-    assert [page.subject for page in pages] == [f"{whole.subject} (page {page} of 3)" for page in (1, 2, 3)]
+    pages = paged_digests(of_b, SETTINGS, page_rows=3).orderBy("page").collect()
+    assert [(page.page, page.pages, page.page_rows) for page in pages] == [(1, 3, 3), (2, 3, 3), (3, 3, 1)]
     assert [row for page in pages for row in body_rows(page.table_html)] == body_rows(whole.table_html)
 
 
@@ -125,7 +170,7 @@ def test_the_journal_digest_needs_a_recipient_who_may_also_be_an_owner(issues, r
     ],
     ids=["owners", "journals"],
 )
-def test_digests_match_their_statement_and_show_their_parts_in_order(spark, odd_dir, query, statement):
+def test_digests_match_their_statement_and_show_their_parts_in_order(spark, odd_dir, tiny_chunks, query, statement):
     digests = query(spark, odd_dir)
     assert_matches_sql(digests.drop("html_body"), odd_dir, statement)
     for digest in digests.collect():
@@ -133,7 +178,7 @@ def test_digests_match_their_statement_and_show_their_parts_in_order(spark, odd_
         assert re.fullmatch(f"<!DOCTYPE html>.*{'.*'.join(map(re.escape, parts))}</body></html>", digest.html_body)
 
 
-def test_each_queued_payload_gives_back_its_own_row(spark, odd_dir):
+def test_each_queued_payload_gives_back_its_own_row(spark, odd_dir, tiny_chunks):
     statements = {"owner": reporting_sql.OWNER_DIGEST_CONTENT, "reviewer": reporting_sql.JOURNAL_DIGEST_CONTENT}
     digests = {
         (kind, row["email"]): row for kind, sql in statements.items() for row in run_sql(odd_dir, sql).to_pylist()
