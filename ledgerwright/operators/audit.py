@@ -1,8 +1,8 @@
 """The audit: find trade-ins whose allowance account disagrees with the unit sold beside them.
 
-Each table is made distinct on all of its columns before it is shuffled by a join key. That combines the
-copies of a record where they are read, however many there are. It also leaves every join directly on top
-of two shuffles: the shape in which adaptive execution splits a hot key, such as a catch-all stock number.
+Lines are cut down to the invoices in question before anything else, so history is shuffled once at most, and the
+copies of a record are combined right after that. Every join sits directly on two shuffles: the shape in which
+adaptive execution splits a hot key, such as a catch-all stock number or a mass of copies.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwright.functions.accounts import compose_account, composite_key, expected_account, rule_key
 from ledgerwright.functions.dates import lookback_cutoff, ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES, decode_status
-from ledgerwright.operators.joins import broadcast_if_small, will_be_broadcast
+from ledgerwright.operators.joins import broadcast_if_small, join_summary, will_be_broadcast
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
@@ -51,11 +51,8 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
-    """Unpadded records once each, optionally of some invoices only.
-
-    If the invoices are few enough to broadcast, the optimiser moves their filter below the ``distinct``.
-    """
-    return records.distinct() if invoices is None else records.distinct().join(invoices, INVOICE_KEY, "left_semi")
+    """Unpadded records once each, optionally of some invoices only."""
+    return (records if invoices is None else join_summary(records, invoices, INVOICE_KEY, "left_semi")).distinct()
 
 
 def on_invoices(table: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -135,6 +132,21 @@ def sales_of(ledger: Ledger, invoices: DataFrame, how: str = "inner") -> DataFra
     return join_account_rule(join_unit_master(sales, ledger.units, how), ledger.rules, how)
 
 
+def bundle_sales(sales: DataFrame, details: Sequence[str]) -> DataFrame:
+    """The ``details`` of the sold lines of a segment that imply one account, once each, in bundles of bounded size."""
+    return (
+        sales.withColumnsRenamed(_SOLD_NAMES)
+        .groupBy(*SEGMENT_KEY, "correct_over_acc", F.expr(f"sold_seq DIV {_SALES_PER_BUNDLE} AS part"))
+        .agg(F.collect_set(F.struct(*dict.fromkeys(["sold_seq", *details]))).alias("bundle"))
+        .drop("part")
+    )
+
+
+def unpack_mismatches(trades: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Each trade-in beside every sold line of the bundles of its segment that disagree with it."""
+    return filter_mismatch(join_trade_to_sale(trades, bundles, "inner")).select("*", F.inline("bundle")).drop("bundle")
+
+
 def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str] = _SOLD_DETAILS) -> DataFrame:
     """Each trade-in and sold line of some invoices whose accounts differ, with ``details`` of the sold line.
 
@@ -144,15 +156,10 @@ def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str]
     is compared with bundles, and only those that disagree with it are unpacked. So a large fleet deal costs
     its lines and its issues, rather than a comparison of every trade-in with every sold line.
     """
-    bundles = (
-        sales_of(ledger, invoices)
-        .withColumnsRenamed(_SOLD_NAMES)
-        .groupBy(*SEGMENT_KEY, "correct_over_acc", F.expr(f"sold_seq DIV {_SALES_PER_BUNDLE} AS part"))
-        .agg(F.collect_list(F.struct(*details)).alias("bundle"))
-    )
-    trades = distinct_records(filter_trade_lines(ledger.lines), invoices)
-    disagreeing = join_invoice_header(filter_mismatch(join_trade_to_sale(trades, bundles, "inner")), invoices)
-    return disagreeing.select("*", F.inline("bundle")).drop("part", "bundle")
+    sales = join_summary(filter_sale_lines(ledger.lines), invoices, INVOICE_KEY, "left_semi")
+    ruled = join_account_rule(join_unit_master(sales, ledger.units, "inner"), ledger.rules, "inner")
+    trades = join_summary(filter_trade_lines(ledger.lines), invoices, INVOICE_KEY).distinct()
+    return unpack_mismatches(trades, bundle_sales(ruled, details))
 
 
 def audit_accounts(ledger: Ledger, run: AuditRun) -> DataFrame:
