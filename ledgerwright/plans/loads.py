@@ -1,5 +1,7 @@
 """Jobs that take data in: text exports, change journals and the checks of a fresh extract."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from ledgerwright.operators.changes import Layout, merge_tracked, present_rows, track_table
@@ -11,13 +13,15 @@ from ledgerwright.sources.tables import StoredTable
 
 
 def load_exports(exports: DataFrame, outputs: Outputs, tag: str) -> DataFrame:
-    """Load good export records and quarantine bad ones, by ``record_id``, so none is ever stored twice.
+    """Load good export records and quarantine bad ones. ``tag`` only labels the load, and may be used again.
 
+    A record replaces whatever either table holds under its ``record_id``. So loading again adds no row twice, a
+    mended record leaves the quarantine, and a load that stopped halfway is completed by repeating it.
     Returns every record loaded so far with its ``reason`` for rejection or its line.
     """
-    parsed = parse_exports(exports)
-    outputs.exported_lines.upsert(accepted_records(parsed), tag)
-    outputs.quarantine.upsert(rejected_records(parsed), tag)
+    parsed, load = parse_exports(exports), f"{tag}-{uuid.uuid4().hex}"
+    outputs.exported_lines.upsert(accepted_records(parsed), load, touched=exports)
+    outputs.quarantine.upsert(rejected_records(parsed), load, touched=exports)
     loaded = outputs.exported_lines.read().unionByName(outputs.quarantine.read(), allowMissingColumns=True)
     return loaded.select("record_id", "reason", *LINE_SCHEMA.names)
 

@@ -13,10 +13,9 @@ class Outputs:
             return StoredTable(spark, f"{folder}/{name}", key)
 
         self.spark = spark
+        self.folder = folder
         self.issues = table("issues")
         self.lines = table("invoice_lines")
-        self.line_journal = table("line_journal")
-        self.header_journal = table("header_journal")
         self.worklists = table("worklists")
         self.outbox = table("outbox")
         self.summary = table("run_summary")

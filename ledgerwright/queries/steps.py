@@ -157,5 +157,4 @@ def message_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a run would count, as a dry run that repairs and queues nothing."""
     issues, routes = march_snapshot(spark, data_dir), Routing.read(spark, data_dir)
-    reports = digests.build_digests(cycle.all_worklists(issues, routes, SETTINGS), SETTINGS, MARCH.starts_at)
-    return cycle.run_summary(issues, routes, digests.build_outbox(reports, SETTINGS), MARCH)
+    return cycle.run_summary(issues, routes, cycle.messages_due(issues, routes, SETTINGS), MARCH)

@@ -19,3 +19,9 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create a file without content, which therefore is either there completely or not at all."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created in this run, under a name that did not exist before."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)

@@ -10,6 +10,9 @@ file lies in it::
 
 The marker names the run or batch that wrote the folder. So a job can tell what it has stored already,
 which is all that restarts and replayed stream batches need.
+
+A table removes only folders that it wrote itself since it was opened. What earlier programs left is
+listed by :meth:`StoredTable.superseded`, for the platform's retention policy.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwright.sources.files import create_empty_file, find_paths
+from ledgerwright.sources.files import create_empty_file, find_paths, remove_own_folder
 from ledgerwright.sources.lookups import empty_frame
 
 _MARKER = "_complete"
@@ -58,6 +61,7 @@ class StoredTable:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._schema = schema
+        self._own_folders: dict[int, str] = {}
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
@@ -81,6 +85,16 @@ class StoredTable:
         versions = self.versions()
         return [version.folder for version in versions[: len(versions) - len(_in_use(versions))]]
 
+    def expire(self) -> None:
+        """Remove the superseded folders that this object wrote. Jobs call it once no restart can need them."""
+        current = _in_use(self.versions())
+        for number in [number for number in self._own_folders if number < current[0].number]:
+            remove_own_folder(self.spark, self._own_folders.pop(number))
+
+    def is_fragmented(self) -> bool:
+        """Whether the content is spread over so many writes that it is worth rewriting as one."""
+        return len(_in_use(self.versions())) > MAX_PATCHES
+
     def read(self, tag: str | None = None) -> DataFrame:
         """The current content, or the content as the write named ``tag`` left it."""
         versions = self.versions()
@@ -142,8 +156,9 @@ class StoredTable:
             patch = patch.unionByName(removals, allowMissingColumns=True)
         self._write(patch.withColumn(_TURN, F.lit(versions[-1].number if versions else 0)), _PATCH, tag)
         self._schema = self._schema or rows.schema
-        if len(_in_use(versions)) >= MAX_PATCHES:
+        if self.is_fragmented():
             self.replace(self.read(), tag)
+            self.expire()
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of some versions that are either all patches or all not."""
@@ -163,6 +178,7 @@ class StoredTable:
         folder = f"{self.path}/v{number:06d}"
         rows.write.parquet(folder, mode="errorifexists", partitionBy=self._partition_by or None)
         create_empty_file(self.spark, f"{folder}/{_MARKER}.{kind}.{tag}")
+        self._own_folders[number] = folder
         return Version(number, kind, tag, folder)
 
 

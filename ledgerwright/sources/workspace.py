@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwright.sources.files import locate
+from ledgerwright.sources.files import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,8 +17,9 @@ _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="ledgerwright-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that is removed again when the program ends."""
+    return tempfile.TemporaryDirectory(prefix="ledgerwright-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     master = spark.sparkContext.master
     if master == "local" or master.startswith("local["):
-        return _local_folder()
+        return _local_folder().name
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
@@ -37,16 +38,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back, so that it is computed once.
 
     Unlike a cache this survives lost executors, and later joins are planned on its real size.
+    ``reader`` is the session that reads it back, by default the frame's own.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
     frame.write.parquet(folder, mode="errorifexists")
     _materialized.get([]).append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return (reader or spark).read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
@@ -62,5 +64,4 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _materialized.reset(token)
         for folder in folders:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+            remove_own_folder(spark, folder)
