@@ -1,8 +1,7 @@
 """A series of runs on one working ledger, each taking in the source's changes and building on the last.
 
-The working ledger is the extract plus two stored journals, which hold the changes that the runs have taken
-in and the repairs that they have made. So what a run writes and audits grows with the day's business, and
-not with the ledger.
+Each run appends the day's changes and its own repairs to the stored working ledger, and reads back only the invoices
+that it has to audit again. So its cost follows the day's business, and not the size of the ledger.
 """
 
 from collections.abc import Sequence
@@ -16,19 +15,15 @@ from ledgerwright.concurrency import side_by_side
 from ledgerwright.functions.dates import wall_clock
 from ledgerwright.functions.statuses import is_invoiced, is_open
 from ledgerwright.operators.audit import audit_accounts, in_scope
-from ledgerwright.operators.changes import changes_of, ledger_part, merge_journals
-from ledgerwright.operators.repair import corrections, filter_repairable, settle_lines, update_lines
+from ledgerwright.operators.repair import corrections, filter_repairable, settle_lines
 from ledgerwright.plans.outputs import Outputs
 from ledgerwright.plans.snapshots import invoices_to_audit, lasting_issues, undated_invoiced
+from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.workspace import discarding_intermediates
 
-REPAIRED_BY = "AUDIT"
-
 _SATURDAY = 5
-# A repair comes after any change made in the very instant of its run.
-_REPAIR_CHANGE_ID = 2**63 - 1
 
 
 def weekday_runs(first: date, last: date, lookback_days: int = 30) -> list[AuditRun]:
@@ -52,66 +47,43 @@ def branch_summary(issues: DataFrame, run: AuditRun) -> DataFrame:
     )
 
 
-def _stored_journals(run: AuditRun, outputs: Outputs) -> Journals:
-    return Journals(outputs.line_journal.read(run.tag), outputs.header_journal.read(run.tag))
-
-
-def working_ledger(extract: Ledger, run: AuditRun, outputs: Outputs) -> Ledger:
-    """The whole ledger as a finished run left it, repairs included."""
-    return merge_journals(extract, _stored_journals(run, outputs))
-
+def working_ledger(extract: Ledger, outputs: Outputs) -> WorkingLedger:
+    """The ledger that the runs on an output folder share."""
+    return WorkingLedger(extract, f"{outputs.folder}/working_ledger")
 
-def _not_yet_taken(changes: DataFrame, taken: DataFrame, previous: AuditRun) -> DataFrame:
-    """The changes made since the previous run, and the older ones that were captured too late for it."""
-    is_older = F.col("changed_at") <= wall_clock(previous.starts_at)
-    is_late = is_older & (F.col("captured_at") > wall_clock(previous.starts_at))
-    missed = changes.where(is_late).join(taken.where(is_late), "change_id", "left_anti")
-    return changes.where(~is_older).unionByName(missed)
 
-
-def _changes_due(source: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> Journals:
-    is_made = F.col("changed_at") <= wall_clock(run.starts_at)
-    lines, headers = source.lines.where(is_made).drop("remark"), source.headers.where(is_made)
-    if previous is None:
-        return Journals(lines, headers)
-    taken = _stored_journals(previous, outputs)
-    return Journals(_not_yet_taken(lines, taken.lines, previous), _not_yet_taken(headers, taken.headers, previous))
-
-
-def _repairs_as_changes(lines: DataFrame, issues: DataFrame, run: AuditRun) -> DataFrame:
-    stamp = {
-        "change_id": F.lit(_REPAIR_CHANGE_ID),
-        "changed_at": wall_clock(run.starts_at),
-        "captured_at": wall_clock(run.starts_at),
-        "change_type": F.lit("U"),
-        "changed_by": F.lit(REPAIRED_BY),
-    }
-    return update_lines(lines, corrections(issues), "inner").distinct().withColumns(stamp)
+def _changes_due(source: Journals, previous: AuditRun | None, run: AuditRun) -> Journals:
+    """The changes made since the previous run, and the older ones that may have been captured too late for it."""
+    is_due = F.col("changed_at") <= wall_clock(run.starts_at)
+    if previous:
+        since = wall_clock(previous.starts_at)
+        is_due &= (F.col("changed_at") > since) | (F.col("captured_at") > since)
+    return Journals(source.lines.where(is_due), source.headers.where(is_due))
 
 
-def _run(extract: Ledger, source: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs) -> None:
+def _run(
+    extract: Ledger, working: WorkingLedger, due: Journals, previous: AuditRun | None, run: AuditRun, outputs: Outputs
+) -> None:
     """One run. The first audits its whole scope, a later one only what was changed or repaired since."""
-    due, taken_in = _changes_due(source, previous, run, outputs), f"{run.tag}-before-repair"
+    taken_in = f"{run.tag}-before-repair"
     if previous:
         earlier = outputs.issues.read(previous.tag)
         unsettled = [filter_repairable(earlier), undated_invoiced(earlier)]
     else:
         unsettled = [extract.headers.where(in_scope(run))]
-    invoices, _, _ = side_by_side(
+    invoices, _ = side_by_side(
         outputs.spark,
         lambda: invoices_to_audit(due.lines, due.headers, *unsettled),
-        lambda: outputs.line_journal.append(due.lines, taken_in),
-        lambda: outputs.header_journal.append(due.headers, run.tag),
+        lambda: working.take(due, taken_in),
     )
 
-    journals = Journals(outputs.line_journal.read(taken_in), outputs.header_journal.read(run.tag))
-    part = ledger_part(extract, changes_of(journals, invoices), invoices)
+    part = working.part(invoices, taken_in)
     found = audit_accounts(part, run)
     if previous:
         found = found.unionByName(lasting_issues(earlier, invoices, run))
     issues = outputs.issues.replace(found, run.tag)
 
-    outputs.line_journal.append(_repairs_as_changes(part.lines, issues, run), run.tag)
+    working.repair(part, corrections(issues), run.tag)
     outputs.branch_summaries.append(branch_summary(issues, run), run.tag)
 
 
@@ -122,6 +94,7 @@ def run_schedule(extract: Ledger, source: Journals, runs: Sequence[AuditRun], ou
     All runs on one output folder must have the same lookback.
     """
     finished = [version.tag for version in outputs.branch_summaries.versions()]
+    working = working_ledger(extract, outputs)
     for run in runs:
         if run.tag in finished:
             continue
@@ -129,6 +102,7 @@ def run_schedule(extract: Ledger, source: Journals, runs: Sequence[AuditRun], ou
         if previous and previous.run_date > run.run_date:
             raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
         with discarding_intermediates(outputs.spark):
-            _run(extract, source, previous, run, outputs)
+            _run(extract, working, _changes_due(source, previous, run), previous, run, outputs)
+        outputs.issues.expire()
         finished.append(run.tag)
     return outputs.branch_summaries.read()

@@ -18,7 +18,7 @@ from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import materialize
 from ledgerwright.streaming.feeds import EVENT_TIME, distinct_changes
-from ledgerwright.streaming.sinks import StreamJob, for_each_batch, time_span
+from ledgerwright.streaming.sinks import StreamJob, for_each_batch, for_each_stored_batch, time_span
 
 
 def _combine(bursts: DataFrame, by: Column | str) -> DataFrame:
@@ -86,9 +86,10 @@ def stalled_releases(
     def store(batch: DataFrame, tag: str) -> None:
         if not (span := time_span(batch, "changed_at", "changed_at")):
             return
-        batch.write.parquet(log, mode="append")
-        is_near = F.col("changed_at").between(wall_clock(span[0] - patience), wall_clock(span[1] + patience))
-        logged = spark.read.schema(moves.schema).parquet(log).where(is_near)
+        dated, first, last = batch.withColumn("day", F.to_date("changed_at")), span[0] - patience, span[1] + patience
+        dated.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
+        days = spark.read.schema(dated.schema).parquet(log).where(F.col("day").between(first.date(), last.date()))
+        logged = days.where(F.col("changed_at").between(wall_clock(first), wall_clock(last)))
         near = join_summary(logged, batch.select(INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi").distinct()
         judged = (
             OrderedGroups.of(near, INVOICE_KEY, ["changed_at", "change_id"])
@@ -102,4 +103,4 @@ def stalled_releases(
         overdue = releases.read_or_empty().where(~F.col("answered") & (F.col("deadline") < wall_clock(as_of)))
         return overdue.selectExpr("change_id", *INVOICE_KEY, "changed_at AS released_at", "deadline")
 
-    return StreamJob(for_each_batch(moves, store), folder, result)
+    return StreamJob(for_each_stored_batch(moves, store), folder, result)

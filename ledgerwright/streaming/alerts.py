@@ -1,39 +1,51 @@
 """Alerts on single changes, judged against the stored ledger or against each other.
 
-The static side of a stream join is evaluated again for every batch. So what a job needs of the ledger
-is reduced and stored once, under the job's folder, where restarts find it too.
+The static side of a stream join would be read and shuffled whole for every batch. So what a job needs of the ledger is
+reduced and stored once, in blocks of invoices, under the job's folder, where restarts find it too. Each batch, rid of
+its repeats, is then joined with just the blocks that it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwright.functions.accounts import compose_account
 from ledgerwright.functions.dates import to_wall_clock
 from ledgerwright.functions.text import clean_email
 from ledgerwright.operators.audit import (
+    bundle_sales,
     describe_headers,
     filter_audit_scope,
-    filter_mismatch,
     join_invoice_header,
     sales_of,
+    unpack_mismatches,
 )
 from ledgerwright.operators.changes import IS_POSTING
 from ledgerwright.operators.pairs import TRADE_CLASS, count_pairs, tally
 from ledgerwright.operators.routing import route_issues
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
+from ledgerwright.sources.blocks import BLOCK, blocks_of, in_blocks
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger, Routing
 from ledgerwright.sources.tables import StoredTable
+from ledgerwright.sources.workspace import discarding_intermediates, materialize
 from ledgerwright.streaming.feeds import EVENT_TIME, distinct_changes
-from ledgerwright.streaming.sinks import StreamJob, append_to_table, upsert_into_table
+from ledgerwright.streaming.sinks import StreamJob, append_to_table, for_each_stored_batch
 
 
-def _prepared(ledger: Ledger, folder: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
-    return StoredTable(ledger.lines.sparkSession, f"{folder}/ledger").replace_once(build, tag)
+def _prepared(rows: DataFrame, key: Sequence[str], folder: str, tag: str) -> DataFrame:
+    """``rows`` as they were stored when the job first ran. Sorting reads them twice, so they are computed first."""
+    table = StoredTable(rows.sparkSession, f"{folder}/ledger")
+    with discarding_intermediates(rows.sparkSession):
+        return table.replace_once(lambda: in_blocks(materialize(rows, "prepared"), INVOICE_KEY, key), tag)
+
+
+def _near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.where(blocks_of(batch, INVOICE_KEY)).drop(BLOCK)
 
 
 def _trade_edits(line_feed: DataFrame) -> DataFrame:
@@ -47,69 +59,89 @@ def _postings(header_feed: DataFrame) -> DataFrame:
 
 
 def audit_changes(line_feed: DataFrame, ledger: Ledger, routing: Routing, run: AuditRun, folder: str) -> StreamJob:
-    """Raise an alert, with its owner's address, for each edit that leaves a trade-in at odds with a sold line."""
-
-    def expectations() -> DataFrame:
-        scope = filter_audit_scope(ledger.headers, run)
-        sales = route_issues(describe_headers(join_invoice_header(sales_of(ledger, scope), scope)), routing)
-        return sales.selectExpr(
-            *SEGMENT_KEY, "seq AS sold_seq", "status", "stock_no AS sold_unit", "correct_over_acc", "email"
-        )
+    """Raise an alert, with its owner's address, for each edit that leaves a trade-in at odds with a sold line.
 
+    Alerts are stored by change, so one that comes again replaces its own alerts and the stream needs no state.
+    """
+    scope = filter_audit_scope(ledger.headers, run)
+    sales = route_issues(describe_headers(join_invoice_header(sales_of(ledger, scope), scope)), routing)
+    bundles = _prepared(bundle_sales(sales, ["status", "sold_unit", "email"]), SEGMENT_KEY, folder, run.tag)
     booked = _trade_edits(line_feed).where("over_acct <> ''")
-    mismatches = filter_mismatch(booked.join(_prepared(ledger, folder, run.tag, expectations), SEGMENT_KEY))
-    alerts = distinct_changes(mismatches, "sold_seq").select(
-        "change_id", "changed_at", *ISSUE_KEY, "status", "sold_unit", "current_over_acc", "correct_over_acc", "email"
-    )
-    return append_to_table(alerts.withColumn("email", clean_email("email")), folder)
+
+    def judge(edits: DataFrame, sold: DataFrame) -> DataFrame:
+        details = ["status", "sold_unit", "current_over_acc", "correct_over_acc", clean_email("email").alias("email")]
+        return unpack_mismatches(edits, sold).select("change_id", "changed_at", *ISSUE_KEY, *details)
+
+    alerts = StoredTable(bundles.sparkSession, f"{folder}/result", ["change_id"], schema=judge(booked, bundles).schema)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        alerts.upsert(judge(batch.distinct(), _near(bundles, batch)), tag)
+
+    return StreamJob(for_each_stored_batch(booked, store), folder, alerts.read_or_empty)
 
 
 def miscoding_windows(
     line_feed: DataFrame, ledger: Ledger, run: AuditRun, folder: str, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamJob:
     """Per branch code and sliding window, the trade-in edits and how many of them left a wrong account."""
+    implied = (
+        sales_of(ledger, filter_audit_scope(ledger.headers, run))
+        .groupBy(SEGMENT_KEY)
+        .agg(F.expr("min(correct_over_acc) AS first_acc"), F.expr("max(correct_over_acc) AS last_acc"))
+    )
+    implied, key = _prepared(implied, SEGMENT_KEY, folder, run.tag), ["window_start", "branch"]
+    schema = StructType.fromDDL("window_start timestamp_ntz, branch string, changes bigint, flagged bigint")
+    windows = StoredTable(implied.sparkSession, f"{folder}/result", key, schema=schema)
+    is_flagged = "over_acct <> '' AND (current_over_acc <> first_acc OR current_over_acc <> last_acc)"
 
-    def implied_accounts() -> DataFrame:
-        sales = sales_of(ledger, filter_audit_scope(ledger.headers, run))
-        return sales.groupBy(SEGMENT_KEY).agg(
-            F.expr("min(correct_over_acc) AS first_acc"), F.expr("max(correct_over_acc) AS last_acc")
+    def store(batch: DataFrame, tag: str) -> None:
+        counted = (
+            batch.join(_near(implied, batch), SEGMENT_KEY, "left")
+            .withColumn("is_flagged", F.expr(is_flagged))
+            .groupBy(F.window(EVENT_TIME, length, slide), "branch")
+            .agg(F.expr("count(*) AS new_changes"), F.expr("count_if(is_flagged) AS new_flagged"))
+            .withColumn("window_start", to_wall_clock("window.start"))
         )
+        totals = [f"new_{name} + coalesce({name}, 0) AS {name}" for name in ("changes", "flagged")]
+        windows.upsert(counted.join(windows.read_or_empty(), key, "left").selectExpr(*key, *totals), tag)
 
-    is_flagged = "over_acct <> '' AND (current_over_acc <> first_acc OR current_over_acc <> last_acc)"
-    windows = (
-        distinct_changes(_trade_edits(line_feed))
-        .join(_prepared(ledger, folder, run.tag, implied_accounts), SEGMENT_KEY, "left")
-        .withColumn("is_flagged", F.expr(is_flagged))
-        .groupBy(F.window(EVENT_TIME, length, slide), "branch")
-        .agg(F.expr("count(*) AS changes"), F.expr("count_if(is_flagged) AS flagged"))
-        .withColumn("window_start", to_wall_clock("window.start"))
-        .selectExpr("window_start", "branch", "changes", "flagged", "flagged / changes AS flagged_rate")
-    )
-    return upsert_into_table(windows, folder, ["window_start", "branch"])
+    def result() -> DataFrame:
+        return windows.read_or_empty().withColumn("flagged_rate", F.expr("flagged / changes"))
 
+    return StreamJob(for_each_stored_batch(distinct_changes(_trade_edits(line_feed)), store), folder, result)
 
-def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> StreamJob:
-    """Keep one alert per invoice that is posted with a known miscoding and so needs a journal."""
 
-    def miscoded_invoices() -> DataFrame:
-        return (
-            tally(count_pairs(ledger).where("miscoded > 0"), *TRADE_CLASS, "trade_lines")
-            .groupBy(INVOICE_KEY)
-            .agg(F.expr("sum(miscoded) AS mismatches"), F.expr("sum(trade_lines) AS trade_lines"))
-        )
+def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> StreamJob:
+    """Keep one alert per invoice that is posted with a known miscoding and so needs a journal.
 
-    suspect = _postings(header_feed).join(_prepared(ledger, folder, "extract", miscoded_invoices), INVOICE_KEY)
-    alerts = (
-        distinct_changes(suspect)
+    The postings of such invoices are logged, and an alert is worked out afresh from the log, without stream state.
+    """
+    miscoded = (
+        tally(count_pairs(ledger).where("miscoded > 0"), *TRADE_CLASS, "trade_lines")
         .groupBy(INVOICE_KEY)
-        .agg(
+        .agg(F.expr("sum(miscoded) AS mismatches"), F.expr("sum(trade_lines) AS trade_lines"))
+    )
+    miscoded, postings = _prepared(miscoded, INVOICE_KEY, folder, "extract"), _postings(header_feed)
+
+    def summarize(suspect: DataFrame) -> DataFrame:
+        return suspect.groupBy(INVOICE_KEY).agg(
             F.expr("min(changed_at) AS posted_at"),
             F.expr("count(*) AS postings"),
             F.expr("max(mismatches) AS mismatches"),
             F.expr("max(trade_lines) AS trade_lines"),
         )
-    )
-    return upsert_into_table(alerts, folder, INVOICE_KEY)
+
+    spark, schema = miscoded.sparkSession, summarize(postings.join(miscoded, INVOICE_KEY)).schema
+    log = StoredTable(spark, f"{folder}/postings")
+    alerts = StoredTable(spark, f"{folder}/result", INVOICE_KEY, schema=schema)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        nearby = blocks_of(batch, INVOICE_KEY)
+        log.append(in_blocks(batch.distinct().join(miscoded.where(nearby), INVOICE_KEY), INVOICE_KEY), tag)
+        touched = log.read().where(nearby).join(batch, INVOICE_KEY, "left_semi")
+        alerts.upsert(summarize(touched.distinct()), tag)
+
+    return StreamJob(for_each_stored_batch(postings, store), folder, alerts.read_or_empty)
 
 
 def edits_after_posting(

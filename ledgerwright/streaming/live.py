@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerwright.concurrency import side_by_side
 from ledgerwright.operators.audit import audit_accounts
-from ledgerwright.operators.changes import HEADERS, LINES, changes_of, ledger_part
+from ledgerwright.operators.changes import HEADERS, LINES
 from ledgerwright.plans.snapshots import invoices_to_audit
+from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.tables import StoredTable
-from ledgerwright.streaming.sinks import StreamJob, for_each_batch
+from ledgerwright.streaming.sinks import StreamJob, for_each_stored_batch
 
 _STAMP = ["change_id", "changed_at", "change_type"]
 
@@ -19,11 +19,11 @@ _STAMP = ["change_id", "changed_at", "change_type"]
 def live_issues(feeds: Journals, ledger: Ledger, run: AuditRun, folder: str) -> StreamJob:
     """Start from an audit of the stored ledger, then audit again the invoices that each batch touches.
 
-    The changes are logged, and a touched invoice is rebuilt from the ledger and all of its logged changes.
-    That is why lines may come before their header, and why a change logged twice does no harm.
+    The changes go into a working ledger, from which only the touched invoices are read back. That is why lines may
+    come before their header, and why a change that comes twice does no harm.
     """
-    spark, log = ledger.lines.sparkSession, f"{folder}/changes"
-    issues = StoredTable(spark, f"{folder}/result", INVOICE_KEY)
+    working = WorkingLedger(ledger, f"{folder}/ledger")
+    issues = StoredTable(ledger.lines.sparkSession, f"{folder}/result", INVOICE_KEY)
     if not issues.exists():
         issues.create(audit_accounts(ledger, run), run.tag)
     changes = unpad(
@@ -33,11 +33,8 @@ def live_issues(feeds: Journals, ledger: Ledger, run: AuditRun, folder: str) ->
     )
 
     def store(batch: DataFrame, tag: str) -> None:
-        touched, _ = side_by_side(
-            spark, lambda: invoices_to_audit(batch), lambda: batch.write.parquet(log, mode="append")
-        )
-        logged = spark.read.schema(changes.schema).parquet(log)
-        journals = changes_of(Journals(logged.where("of_line"), logged.where("NOT of_line")), touched)
-        issues.upsert(audit_accounts(ledger_part(ledger, journals, touched), run), tag, touched)
+        working.take(Journals(batch.where("of_line"), batch.where("NOT of_line")), tag)
+        touched = invoices_to_audit(batch)
+        issues.upsert(audit_accounts(working.part(touched, tag), run), tag, touched)
 
-    return StreamJob(for_each_batch(changes, store), folder, issues.read)
+    return StreamJob(for_each_stored_batch(changes, store), folder, issues.read)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerwright.sources.tables import StoredTable
-from ledgerwright.sources.workspace import discarding_intermediates
+from ledgerwright.sources.workspace import discarding_intermediates, materialize
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,14 @@ def for_each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(handle)
 
 
+def for_each_stored_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """As :func:`for_each_batch`, but the batch is first stored and then read by the session that defined the stream.
+
+    It can so be used many times, and its joins get the adaptive execution that a stateful stream's own session lacks.
+    """
+    return for_each_batch(stream, lambda batch, tag: store(materialize(batch, "batch", stream.sparkSession), tag))
+
+
 def upsert_into_table(aggregate: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
     """Keep a table of a streaming aggregate, writing with each batch only the keys that it changed."""
     table = StoredTable(aggregate.sparkSession, f"{folder}/result", key, schema=aggregate.schema)

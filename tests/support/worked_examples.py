@@ -1,6 +1,6 @@
 """One hand-worked invoice for each rule of the audit, the repair and the routing. The desks are made up."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from ledgerwright import AuditRun, ReportSettings
@@ -82,6 +82,29 @@ EXAMPLES = {
 }
 
 
+def _invoice_key(invoice: str) -> tuple[str, ...]:
+    return "01", "01", next(example.branch for example in EXAMPLES.values() if example.invoice == invoice), invoice
+
+
+def trade_change(
+    change_id: int, at: datetime, invoice: str, account: str | None, kind: str = "U", late: timedelta = timedelta()
+) -> tuple:
+    """A change that books an example's trade-in to an account and cost centre 101, made by user ``u<change_id>``."""
+    line = (*_invoice_key(invoice), 1, "T", 1, f"T<{invoice}>", "13210", "101", account, "101")
+    return change_id, at, at + late, kind, f"u{change_id}", *line, None
+
+
+def sale_change(change_id: int, at: datetime, invoice: str, sale_cc: str, kind: str = "U") -> tuple:
+    """A change of the cost centre of an example's first sold line."""
+    line = (*_invoice_key(invoice), 1, "L", 1, f"S{invoice}-1", "41010", sale_cc, "", "")
+    return change_id, at, at, kind, f"u{change_id}", *line, None
+
+
+def header_change(change_id: int, at: datetime, invoice: str, status_code: str, kind: str = "U") -> tuple:
+    """A change of an example's status, which also dates the invoice that day."""
+    return change_id, at, at, kind, f"u{change_id}", *_invoice_key(invoice), status_code, int(f"{at:%Y%m%d}")
+
+
 def build(examples=EXAMPLES.values()) -> dict[str, list[tuple]]:
     """The source tables of some examples, with every ledger record delivered twice."""
     lines, headers, units = [], [], []

@@ -1,6 +1,6 @@
 import json
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +16,7 @@ from ledgerwright.sources import tables
 from ledgerwright.sources.conform import SchemaError
 from tests.support import worked_examples
 from tests.support.tables import assert_matches_sql, bag, write_tables
-from tests.support.worked_examples import RUN, SETTINGS
+from tests.support.worked_examples import RUN, SETTINGS, trade_change
 
 SUMMARY = {
     "run_date": date(2024, 3, 31),
@@ -76,6 +76,21 @@ def test_starting_a_finished_run_again_writes_nothing(ledger, routing, finished_
     assert files_under(finished_folder) == before
 
 
+def test_a_run_cannot_go_on_with_other_arguments(ledger, routing, finished_folder):
+    with pytest.raises(ValueError, match="lookback-30.*lookback-90"):
+        run_audit_cycle(ledger, routing, replace(RUN, lookback_days=90), SETTINGS, finished_folder)
+    with pytest.raises(ValueError, match="cannot go on"):
+        run_audit_cycle(ledger, routing, RUN, replace(SETTINGS, cc=["other@example.com"]), finished_folder)
+
+
+def test_successive_cycles_keep_one_ledger_but_every_outbox(ledger, routing, outputs):
+    for day in (1, 2, 3):
+        AuditCycle(ledger, routing, AuditRun(date(2024, 4, day)), SETTINGS, outputs).finish()
+        ledger = replace(ledger, lines=outputs.lines.read())
+    kept = {table.name: len(list(table.glob("v*"))) for table in Path(outputs.folder).iterdir()}
+    assert kept == {"issues": 1, "invoice_lines": 1, "worklists": 1, "outbox": 3, "run_summary": 3, "runs": 0}
+
+
 @pytest.mark.parametrize("table", ["invoice_lines", "outbox"])
 def test_a_crashed_run_resumes_to_the_same_outputs(
     spark, ledger, routing, outputs, finished_folder, crash_before_completing, table
@@ -109,6 +124,7 @@ def test_the_snapshot_is_created_once_and_then_only_replaced(ledger, outputs):
 
     refresh_snapshot(replace(ledger, rules=ledger.rules.limit(0)), RUN, outputs)
     assert outputs.issues.read().isEmpty() and outputs.issues.read().columns == ISSUE_COLUMNS
+    assert [folder.name for folder in Path(outputs.issues.path).iterdir()] == ["v000002"]
 
 
 def test_an_incremental_audit_cannot_look_further_back(spark, ledger, examples_dir, outputs):
@@ -135,8 +151,8 @@ def test_a_schedule_resumes_with_the_run_that_crashed(spark, odd_dir, outputs, c
 
 def test_the_working_ledger_holds_the_repairs_of_a_scheduled_run(spark, ledger, examples_dir, outputs, finished_folder):
     schedule.run_schedule(ledger, Journals.read(spark, examples_dir), [RUN], outputs)
-    working = schedule.working_ledger(ledger, RUN, outputs)
-    assert bag(working.lines.distinct()) == bag(Outputs(spark, finished_folder).lines.read())
+    working = schedule.working_ledger(ledger, outputs).read()
+    assert bag(working.lines) == bag(Outputs(spark, finished_folder).lines.read())
 
 
 def test_a_change_captured_after_its_run_is_taken_by_the_next(spark, ledger, examples_dir, outputs, tmp_path):
@@ -149,6 +165,29 @@ def test_a_change_captured_after_its_run_is_taken_by_the_next(spark, ledger, exa
     assert set(bag(summaries.select("run_date", "lines_skipped"))) == {(monday.run_date, 1), (tuesday.run_date, 0)}
 
 
+@pytest.mark.parametrize("max_patches", [100, 1], ids=["appended", "folded"])
+def test_late_changes_replace_a_repair_but_old_and_repeated_ones_do_not(
+    spark, ledger, outputs, tmp_path, monkeypatch, max_patches
+):
+    def journals(name, changes):
+        return Journals.read(spark, write_tables(tmp_path / name, {"line_changes": changes}))
+
+    def change(change_id, hour, kind, invoice, account):
+        return trade_change(change_id, datetime(2024, 3, 25, hour), invoice, account, kind, late=timedelta(days=1))
+
+    monkeypatch.setattr(tables, "MAX_PATCHES", max_patches)
+    monday, tuesday = schedule.weekday_runs(date(2024, 3, 25), date(2024, 3, 26))
+    in_time = [change(1, 10, "U", "1016", "77777")]
+    late = [change(2, 9, "D", "1001", None), change(3, 9, "U", "1002", "88888"), change(4, 9, "U", "1016", "66666")]
+    schedule.run_schedule(ledger, journals("monday", in_time), [monday], outputs)
+    schedule.run_schedule(ledger, journals("tuesday", in_time + late), [monday, tuesday], outputs)
+
+    changed = "line_type = 'T' AND invoice IN ('1001', '1002', '1016')"
+    lines = schedule.working_ledger(ledger, outputs).read().lines.where(changed)
+    assert set(bag(lines.select("invoice", "over_acct"))) == {("1002", "48530"), ("1016", "47110")}
+    assert bag(outputs.issues.read().where(changed).select("invoice", "current_over_acc")) == {("1002", "88888101"): 1}
+
+
 def test_a_backfill_goes_on_after_a_stop_and_redoes_single_periods(ledger, tmp_path):
     def by_period(backfill):
         return set(bag(backfill.read().select("period", "invoice", "aged_out")))

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold on a large cluster."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,11 @@ from ledgerwright.analytics.sampling import review_sample
 from ledgerwright.operators.joins import broadcast_if_small, join_summary
 from ledgerwright.operators.pairs import count_pairs, sold_line_accounts
 from ledgerwright.operators.repair import corrections
-from ledgerwright.queries import auditing, insights, loading, reporting
+from ledgerwright.queries import auditing, insights, loading, reporting, steps
+from ledgerwright.schemas import INVOICE_KEY, LINE_KEY, SEGMENT_KEY
+from ledgerwright.sources.blocks import blocks_of, in_blocks
+from ledgerwright.sources.conform import unpad
+from ledgerwright.sources.workspace import materialize
 from tests.support.tables import session_settings
 from tests.support.worked_examples import RUN
 
@@ -52,7 +57,7 @@ def test_only_lookups_are_broadcast_regardless_of_statistics(spark, small_dir, p
     assert plan.count("BroadcastExchange") == 3
 
 
-@pytest.mark.parametrize("query", [auditing.audit_accounts, auditing.trade_sale_pairs, insights.miscoding_rollup])
+@pytest.mark.parametrize("query", [auditing.trade_sale_pairs, insights.miscoding_rollup])
 def test_copies_are_combined_before_the_first_shuffle(spark, small_dir, plan_of, query):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = plan_of(query(spark, small_dir))
@@ -60,6 +65,47 @@ def test_copies_are_combined_before_the_first_shuffle(spark, small_dir, plan_of,
     assert len(scan_stages) >= 4 and all("HashAggregate" in stage for stage in scan_stages)
 
 
+def test_the_audit_shuffles_history_once_and_joins_the_headers_twice(spark, small_dir, plan_of):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(auditing.audit_accounts(spark, small_dir))
+    below_header_joins = re.findall(r"Join \[[^]]*invoice#\d+\](.*?)FileScan.*?(\w+)\.parquet", plan, re.DOTALL)
+    assert [(stages.count("Exchange"), table) for stages, table in below_header_joins] == [(1, "invoice_lines")] * 2
+    assert plan.count(" Exchange ") <= 13
+
+
+def test_a_mass_of_copies_of_one_line_is_split_over_tasks_and_counts_once(spark, medium_dir, plan_of):
+    ledger = Ledger.read(spark, medium_dir)
+    issues = audit_accounts(ledger, RUN).collect()
+    deal = ledger.lines.where(F.struct(*SEGMENT_KEY) == F.struct(*(F.lit(issues[0][name]) for name in SEGMENT_KEY)))
+    copies = deal.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).drop("copy")
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
+        result = audit_accounts(replace(ledger, lines=ledger.lines.union(copies).repartition(8)), RUN)
+        assert Counter(result.collect()) == Counter(issues)
+        assert len(re.findall(r"Join\(skew=true\) \[[^]]*invoice#\d+\]", plan_of(result))) == 2
+
+
+def test_digests_need_no_shuffle_join_and_counting_them_needs_no_sort(spark, small_dir, plan_of):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        digests = plan_of(reporting.recipient_digests(spark, small_dir))
+        summary = plan_of(steps.run_summary(spark, small_dir))
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", digests)
+    rendering, _ = digests.split("Exchange hashpartitioning")
+    assert "listagg" in rendering and "Join" not in rendering
+    assert "Window" not in summary
+
+
+def test_a_batch_of_one_invoice_reads_a_small_share_of_a_stored_table(spark, medium_dir):
+    lines = unpad(Ledger.read(spark, medium_dir).lines)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        stored = materialize(in_blocks(lines, INVOICE_KEY, spread_by=LINE_KEY), "lines")
+    for invoices, share in ((1, 0.05), (12, 0.5)):
+        wanted = materialize(lines.orderBy(F.hash(*LINE_KEY)).limit(invoices), "wanted")
+        nearby = stored.where(blocks_of(wanted, INVOICE_KEY)).select(lines.columns)
+        assert set(lines.join(wanted, INVOICE_KEY, "left_semi").collect()) <= set(nearby.collect())
+        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < share * lines.count()
+
+
 def test_a_lookup_beyond_the_limit_is_shuffled(spark, ledger, plan_of):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         joined = ledger.lines.join(broadcast_if_small(ledger.units, limit_bytes=10), "stock_no")
