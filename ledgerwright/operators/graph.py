@@ -1,65 +1,92 @@
 """Reachability over links between units, as a few joins per pass.
 
 A graph is a table of ``scope`` columns, ``src`` and ``dst``; nodes of different scopes are unrelated.
-Both operators shorten paths instead of walking them, so a chain of n links takes about log n passes
-and the table of links shrinks as they go. A node's links are only ever aggregated or joined, never
-gathered, so a hub with a third of all links is no obstacle. Each pass is stored in the shared folder.
+Both operators shorten paths instead of walking them. Components take about log n passes for a chain of n links.
+So do nearest roots while the chain is narrow; where each node has more and more ancestors, paths are shortened only
+as far as a budget of links allows, and each pass then advances by the length that they have reached. A node's links
+are only ever aggregated or joined, never gathered, so a hub is no obstacle. Each pass is stored in the shared folder.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.sources.workspace import materialize
+from ledgerwright.sources.workspace import materialize, new_folder
+
+# Skipping a node multiplies the links out of it. These bound that growth, and never affect the result.
+LINK_GROWTH = 4
+MIN_LINK_BUDGET = 100_000
+MAX_SKIPPED_DEGREE = 64
 
 # No shortest path is this long. Links inside circles double on every pass and are dropped beyond it.
 _IMPOSSIBLE_LENGTH = 2**60
 
 
-def _shortcuts(links: DataFrame, scope: Sequence[str], nearest: int) -> DataFrame:
-    """The nodes that paths may skip, each with the ``origin`` and ``distance`` that replace it.
+def _describe_nodes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each open node's ``best`` link from a root, its shortest other link, and its numbers of links in and out."""
+    ends = links.selectExpr("*", "stack(2, dst, true, src, false) AS (node, inward)").where("inward OR NOT from_root")
+    return ends.groupBy(*scope, "node").agg(
+        F.expr("min(if(inward AND from_root, struct(length, src), NULL)) AS best"),
+        F.expr("min(if(inward AND NOT from_root, length, NULL)) AS open_length"),
+        F.expr("count_if(inward) AS links_in"),
+        F.expr("count_if(NOT inward) AS links_out"),
+    )
 
-    A node is ``settled`` once its best link from a root beats whatever its other links could still bring,
-    given that no unsettled node is nearer than ``nearest``. A node with one predecessor passes on to that.
-    """
-    incoming = links.groupBy(*scope, F.expr("dst AS node")).agg(
-        F.expr("min(if(from_root, struct(length, src), NULL)) AS best"),
-        F.expr("min(if(from_root, NULL, length)) AS open_length"),
-        F.expr("min(src) AS first_src"),
-        F.expr("max(src) AS last_src"),
+
+def _plan_pass(nodes: DataFrame, budget: int) -> tuple[int | None, int]:
+    """The distance of the nearest open node, and up to how many links into a node paths can afford to skip it."""
+    by_degree = nodes.groupBy(F.least("links_in", F.lit(MAX_SKIPPED_DEGREE + 1)).alias("degree")).agg(
+        F.expr("min(best.length) AS nearest"), F.expr("sum(links_in) AS links"), F.expr("sum(links_out) AS onward")
     )
-    settled = f"best IS NOT NULL AND (open_length IS NULL OR best.length < {nearest} + open_length)"
-    return (
-        incoming.withColumn("settled", F.expr(settled))
-        .where("settled OR first_src = last_src")
-        .selectExpr(
-            *scope,
-            "node",
-            "if(settled, best.src, first_src) AS origin",
-            "if(settled, best.length, open_length) AS distance",
-            "settled",
-        )
+    degrees = sorted(by_degree.collect())
+    links, affordable = sum(row.links for row in degrees), 1
+    for row in degrees:
+        links += (row.degree - 1) * row.onward
+        if links <= budget and row.degree <= MAX_SKIPPED_DEGREE:
+            affordable = max(affordable, row.degree)
+    return min((row.nearest for row in degrees if row.nearest is not None), default=None), affordable
+
+
+def _settled(nodes: DataFrame, scope: Sequence[str], nearest: int) -> DataFrame:
+    """The nodes whose best link from a root beats whatever their other links could still bring."""
+    beaten = f"best IS NOT NULL AND (open_length IS NULL OR best.length < {nearest} + open_length)"
+    return nodes.where(beaten).selectExpr(*scope, "node", "best.src AS origin", "best.length AS distance")
+
+
+def _skip(links: DataFrame, skipped: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Let each link out of a skipped node start at each of that node's predecessors instead."""
+    before = links.join(skipped.withColumnRenamed("node", "dst"), [*scope, "dst"], "left_semi")
+    before = before.selectExpr(*scope, "dst AS src", "src AS origin", "length AS distance", "from_root AS at_root")
+    return links.join(before, [*scope, "src"], "left").selectExpr(
+        *scope,
+        "coalesce(origin, src) AS src",
+        "dst",
+        "length + coalesce(distance, 0) AS length",
+        "coalesce(at_root, from_root) AS from_root",
     )
 
 
-def _take_shortcuts(links: DataFrame, shortcuts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Drop the links into settled nodes, and let the links out of a skipped node start at its origin.
+def _close(links: DataFrame, settled: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Drop the links into settled nodes, and let those out of them start at their root.
 
-    Settled nodes are skipped last, so that no link is left starting at one.
+    Of parallel links only the shortest is kept, and of all links from roots to a node only the best.
     """
-    settled = shortcuts.where("settled")
-    links = links.join(settled.selectExpr(*scope, "node AS dst"), [*scope, "dst"], "left_anti")
-    for skipped in (shortcuts.where("NOT settled"), settled):
-        links = links.join(skipped.withColumnRenamed("node", "src"), [*scope, "src"], "left").selectExpr(
+    rebased = (
+        links.join(settled.selectExpr(*scope, "node AS dst"), [*scope, "dst"], "left_anti")
+        .join(settled.withColumnRenamed("node", "src"), [*scope, "src"], "left")
+        .selectExpr(
             *scope,
             "coalesce(origin, src) AS src",
             "dst",
             "length + coalesce(distance, 0) AS length",
-            "coalesce(settled, from_root) AS from_root",
+            "from_root OR origin IS NOT NULL AS from_root",
         )
-    return links.where(f"src <> dst AND length < {_IMPOSSIBLE_LENGTH}")
+        .where(f"src <> dst AND length < {_IMPOSSIBLE_LENGTH}")
+    )
+    rivals = rebased.groupBy(*scope, "dst", "from_root", F.expr("if(from_root, NULL, src)"))
+    return rivals.agg(F.expr("min(struct(length, src)) AS best")).select(*scope, "dst", "from_root", "best.*")
 
 
 def nearest_roots(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -68,17 +95,20 @@ def nearest_roots(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> D
     A root is one of ``nodes`` to which no link leads. Links have a positive ``length``, and of equally
     near roots the smallest wins.
     """
+    spark, folder = links.sparkSession, new_folder(links.sparkSession, "settled")
+    budget = max(LINK_GROWTH * links.count(), MIN_LINK_BUDGET)
     roots = nodes.join(links.selectExpr(*scope, "dst AS node"), [*scope, "node"], "left_anti")
-    shortcuts = materialize(roots.selectExpr("*", "node AS origin", "0L AS distance", "true AS settled"), "roots")
-    links = links.withColumn("from_root", F.lit(False))
-    found = [shortcuts]
-    while True:
-        links = materialize(_take_shortcuts(links, shortcuts, scope), "links")
-        (nearest,) = links.where("from_root").agg(F.min("length")).first()
+    settled = roots.selectExpr(*scope, "node", "node AS origin", "0L AS distance")
+    links, reader = links.withColumn("from_root", F.lit(False)), spark.read.schema(settled.schema)
+    for turn in count():
+        settled.write.parquet(f"{folder}/{turn}")
+        links = materialize(_close(links, reader.parquet(f"{folder}/{turn}"), scope), "links")
+        open_nodes = materialize(_describe_nodes(links, scope), "nodes")
+        nearest, affordable = _plan_pass(open_nodes, budget)
         if nearest is None:
-            return reduce(DataFrame.unionByName, found).where("settled").drop("settled")
-        shortcuts = materialize(_shortcuts(links, scope, nearest), "shortcuts")
-        found.append(shortcuts)
+            return reader.parquet(f"{folder}/*")
+        settled = _settled(open_nodes, scope, nearest)
+        links = _skip(links, open_nodes.where(f"links_in <= {affordable}"), scope)
 
 
 def _choose_leaders(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -35,8 +35,10 @@ def passes(monkeypatch):
     return lambda: sum(call.args[1] == "links" for call in materialize.call_args_list)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_nearest_roots_agree_with_dijkstra(spark, seed):
+@pytest.mark.parametrize(("seed", "budget"), [(1, 100_000), (2, 100_000), (2, 0)])
+def test_nearest_roots_agree_with_dijkstra(spark, monkeypatch, seed, budget):
+    monkeypatch.setattr(graph, "MIN_LINK_BUDGET", budget)
+    monkeypatch.setattr(graph, "LINK_GROWTH", 0)
     links, following = random_links(seed), defaultdict(list)
     for company, src, dst, length in links:
         following[company, src].append((dst, length))
@@ -80,6 +82,18 @@ def test_a_long_chain_is_traced_in_few_passes(long_chain, passes):
     assert passes() <= 12
 
 
+@pytest.mark.parametrize(
+    "predecessors",
+    [lambda node: [node // 2 * 2 - 2, node // 2 * 2 - 1], lambda node: [node - 2, node - 1]],
+    ids=["ladder", "braid"],
+)
+def test_a_deep_chain_with_two_predecessors_per_unit_is_traced_in_few_passes(spark, passes, predecessors):
+    links = frame(spark, [("A", str(src), str(dst), 1) for dst in range(2, 130) for src in predecessors(dst)])
+    found = graph.nearest_roots(nodes_of(links), links, SCOPE).collect()
+    assert sorted((int(row.node), row.distance) for row in found) == [(node, node // 2) for node in range(130)]
+    assert passes() <= 10
+
+
 def test_a_long_chain_is_contracted_in_few_passes(long_chain, passes):
     found = graph.connected_components(long_chain, SCOPE).collect()
     assert len(found) == 1001 and len({row.leader for row in found}) == 1
