@@ -4,6 +4,7 @@ from ledgerwright.operators.audit import audit_accounts
 from ledgerwright.operators.repair import apply_corrections
 from ledgerwright.operators.routing import route_issues
 from ledgerwright.plans.cycle import AuditCycle, run_audit_cycle
+from ledgerwright.plans.database_cycle import run_database_cycle
 from ledgerwright.plans.outputs import Outputs
 from ledgerwright.session import build_session
 from ledgerwright.settings import AuditRun, ReportSettings
@@ -22,4 +23,5 @@ __all__ = [
     "build_session",
     "route_issues",
     "run_audit_cycle",
+    "run_database_cycle",
 ]

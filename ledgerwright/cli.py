@@ -10,21 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwright.plans.backfill import HistoryBackfill
 from ledgerwright.plans.cycle import run_audit_cycle
+from ledgerwright.plans.database_cycle import run_database_cycle
 from ledgerwright.plans.loads import validate_ledger
 from ledgerwright.plans.outputs import Outputs
 from ledgerwright.session import build_session
 from ledgerwright.settings import AuditRun, ReportSettings
-from ledgerwright.sources.extracts import Journals, Ledger, Routing
+from ledgerwright.sources.extracts import Journals, Ledger, Routing, read_table
 from ledgerwright.sources.workspace import discarding_intermediates
 from ledgerwright.streaming.feeds import read_feed
 from ledgerwright.streaming.live import live_issues
 
 
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _cycle(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> DataFrame:
     """Audit, repair and queue the digests of one run date; resumes a run that stopped."""
-    settings = ReportSettings(**json.loads(Path(options.settings).read_text(encoding="utf-8")))
-    ledger, routing = Ledger.read(spark, options.data), Routing.read(spark, options.data)
-    return run_audit_cycle(ledger, routing, run, settings, options.out)
+    settings, routing = ReportSettings(**_read_json(options.settings)), Routing.read(spark, options.data)
+    if not options.database:
+        return run_audit_cycle(Ledger.read(spark, options.data), routing, run, settings, options.out)
+    connection, rules = _read_json(options.database), read_table(spark, options.data, "account_rules")
+    return run_database_cycle(connection, rules, routing, run, settings, options.out, options.connections)
 
 
 def _validate(spark: SparkSession, run: AuditRun, options: argparse.Namespace) -> DataFrame:
@@ -58,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--lookback-days", type=int, default=AuditRun.lookback_days)
         if job is _cycle:
             command.add_argument("--settings", required=True, help="JSON file with the fields of ReportSettings")
+            command.add_argument("--database", help="JSON file with url, user and password: audit and repair there")
+            command.add_argument("--connections", type=int, default=8, help="parallel reads of each database table")
     return parser
 
 

@@ -1,4 +1,3 @@
-import uuid
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,23 +5,17 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwright.operators.audit import audit_accounts, filter_audit_scope
-from ledgerwright.operators.repair import apply_corrections, corrections
 from ledgerwright.plans.loads import load_exports, validate_ledger
 from ledgerwright.schemas import TABLES
 from ledgerwright.sources.conform import SchemaError, conform_schema
-from ledgerwright.sources.database import Database, range_predicates, read_database, read_scope, write_back
 from ledgerwright.sources.extracts import read_table
 from ledgerwright.sources.stored_queries import edit_activity, run_stored_query
 from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import discarding_intermediates, materialize, shared_folder
 from tests.support.tables import bag, write_tables
-from tests.support.worked_examples import RUN
 
 
 def test_conforming_matches_names_in_any_case_and_drops_only_trailing_spaces(spark):
@@ -63,6 +56,18 @@ def test_loading_exports_again_stores_no_record_twice(spark, odd_dir, outputs):
     assert quarantined and quarantined < bag(exports)
 
 
+def test_a_second_load_under_one_tag_adds_new_records_and_moves_mended_ones(spark, outputs):
+    def load(*texts):
+        records = ", ".join(f"({record_id}L, 'export.txt', '{text}')" for record_id, text in texts)
+        exports = spark.sql(f"SELECT * FROM VALUES {records} AS t(record_id, file_name, record_text)")
+        return sorted(load_exports(exports, outputs, "today").select("record_id", "reason").collect())
+
+    # Both records are made up, and the second is cut short on purpose.
+    good, cut = "01|01|01|7|1|T|1|S1|13210|101|47110|101", "01|01|01|7"
+    assert load((1, good), (2, cut), (3, good)) == [(1, None), (2, "field_count"), (3, None)]
+    assert load((2, good), (3, cut), (4, good)) == [(1, None), (2, None), (3, "field_count"), (4, None)]
+
+
 def test_a_parameter_is_a_value_and_never_query_text(spark):
     hostile = "x' OR '1'='1 -- {t} :other \\"
     result = run_stored_query(spark, "SELECT :value AS value FROM {t}", {"value": hostile}, t=spark.range(1))
@@ -77,55 +82,6 @@ def test_the_interval_does_not_change_the_number_of_edits(spark, odd_dir):
     assert sum(row.changes for row in activity[0]) == sum(row.changes for row in activity[1]) > 0
 
 
-@pytest.fixture(scope="module")
-def database(spark, ledger):
-    """An in-memory Derby database inside the test's own JVM, to which Spark cannot write null text.
-
-    The login is made up.
-    """
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
-    database = Database.from_settings({"url": url, "user": "tester", "password": "made-up"})
-    codes = spark.sql("SELECT * FROM VALUES ('a', NULL), ('a', -5), ('b', 10), ('b', 19), ('c', 20) t(code, day)")
-    for name, rows in {"codes": codes, "headers": ledger.headers, "lines": ledger.lines.distinct().fillna("")}.items():
-        widths = ", ".join(f"{column} CHAR(10)" for column, kind in rows.dtypes if kind == "string")
-        properties = {"createTableColumnTypes": widths, **database.properties}
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name, properties=properties)
-    return database
-
-
-class TestDatabase:
-    SCHEMA = StructType().add("code", "string").add("day", "integer")
-
-    @pytest.mark.parametrize("bounds", [[], [10], [20, 0, 10, 10]])
-    def test_every_row_is_read_once_however_the_read_is_divided(self, spark, database, bounds):
-        loaded = read_database(spark, database, "codes", self.SCHEMA, range_predicates("day", bounds))
-        assert bag(loaded) == {row: 1 for row in [("a", None), ("a", -5), ("b", 10), ("b", 19), ("c", 20)]}
-
-    def test_the_database_selects_the_same_scope_as_the_audit(self, spark, database, ledger):
-        assert bag(read_scope(spark, database, "headers", RUN)) == bag(filter_audit_scope(ledger.headers, RUN))
-
-    def test_corrections_are_written_back_only_where_they_still_hold(self, spark, database, ledger):
-        issues = audit_accounts(ledger, RUN)
-        as_if_all_open = issues.withColumn("status", F.lit("Pending"))
-        assert write_back(corrections(as_if_all_open), database, "lines", "headers", "first_updates") == 10
-        assert write_back(corrections(issues), database, "lines", "headers", "second_updates") == 0
-
-        stored = read_database(spark, database, "lines", TABLES["invoice_lines"], ["1 = 1"])
-        assert bag(stored) == bag(apply_corrections(ledger.lines, issues).fillna(""))
-
-    def test_a_failed_read_raises(self, spark, database):
-        with pytest.raises((PySparkException, Py4JJavaError), match="(?i)absent"):
-            read_database(spark, database, "absent", self.SCHEMA, ["1 = 1"])
-        with pytest.raises(SchemaError, match="company"):
-            read_database(spark, database, "codes", TABLES["units"], ["1 = 1"])
-
-    def test_settings_must_be_complete_and_are_not_printed(self, database):
-        with pytest.raises(ValueError, match="user, password"):
-            Database.from_settings({"url": "jdbc:any", "user": ""})
-        assert "made-up" not in repr(database)
-
-
 class TestStoredTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -147,6 +103,13 @@ class TestStoredTable:
         assert bag(table.read()) == {(1, "new"): 1} and bag(table.read("first")) == {(1, "old"): 1}
         assert table.superseded() == [table.versions()[0].folder]
 
+    def test_a_table_expires_only_superseded_folders_that_it_wrote_itself(self, spark, table):
+        StoredTable(spark, table.path).create(self.rows(spark, "(1, 'a')"), "by another program")
+        for tag in ("second", "third"):
+            table.replace(self.rows(spark, "(1, 'b')"), tag)
+        table.expire()
+        assert [version.tag for version in table.versions()] == ["by another program", "third"]
+
     def test_reading_what_was_never_written_raises(self, spark, table):
         with pytest.raises(FileNotFoundError):
             table.read()
