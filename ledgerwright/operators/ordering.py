@@ -80,6 +80,16 @@ class OrderedGroups:
             so_far = so_far + F.coalesce(_CARRIED, F.lit(0))
         return self._adding(rows, name, so_far)
 
+    def with_running_min(self, name: str, value: str) -> Self:
+        """The least value of a SQL expression in the group, up to and including each row."""
+        least = F.min(_VALUE)
+        so_far = least.over(self._within().rowsBetween(Window.unboundedPreceding, 0))
+        rows = self._rows.withColumn(_VALUE, F.expr(value))
+        if self.is_sliced:
+            rows = self._carry(rows, least, least.over(self._across().rowsBetween(Window.unboundedPreceding, -1)))
+            so_far = F.least(so_far, _CARRIED)
+        return self._adding(rows, name, so_far)
+
     def with_previous(self, name: str, value: str) -> Self:
         """The nearest non-null value of a SQL expression before each row, null if there is none."""
         return self._with_nearest(name, value, "lag", "max_by")

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwright.analytics import episodes, feed_health
 from ledgerwright.functions.dates import wall_clock
 from ledgerwright.operators import history, validation
 from ledgerwright.operators.changes import HEADERS, LINES
 from ledgerwright.plans import loads
 from ledgerwright.queries.close import APRIL, END_OF_APRIL, MARCH, new_outputs, read_tables
 from ledgerwright.sources.exports import accepted_records, parse_exports
-from ledgerwright.sources.extracts import read_table
+from ledgerwright.sources.extracts import Journals, Ledger, read_table
 from ledgerwright.sources.stored_queries import edit_activity
 from ledgerwright.sources.workspace import materialize, new_folder
 
@@ -67,3 +68,14 @@ def line_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allowance accounts that were changed and changed back."""
     return history.reverted_edits(*read_tables(spark, data_dir, "invoice_lines", "line_changes"))
+
+
+def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per journal and day, how late changes arrive and how many come twice, out of order or inconsistent."""
+    stored = read_tables(spark, data_dir, "invoice_lines", "invoice_headers")
+    return feed_health.change_feed_health(Journals.read(spark, data_dir), *stored)
+
+
+def miscoding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and by whose edit each miscoding arose, whether it reached the books, and when and how it ended."""
+    return episodes.miscoding_episodes(Ledger.read(spark, data_dir), Journals.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in :mod:`ledgerwright.queries.loading`."""
 
-from ledgerwright.queries.close_sql import INVOICE, LINE, LINE_VALUES, SEGMENT, WITH_LEDGER, decoded
+from ledgerwright.queries.close_sql import INVOICE, ISSUE, LINE, LINE_VALUES, SEGMENT, WITH_LEDGER, decoded, pairs_of
 
 SCAN_PARAMETERIZED = f"""{WITH_LEDGER}
 SELECT time_bucket(INTERVAL 90 MINUTES, changed_at, TIMESTAMP '2024-04-24') AS interval_start, branch,
@@ -94,3 +94,89 @@ SELECT {LINE}, c.version, c.over_acct, c.over_cc, c.valid_from AS reverted_at, c
 FROM stretches a JOIN stretches b USING ({LINE}) JOIN stretches c USING ({LINE})
 WHERE a.valid_to = b.valid_from AND b.valid_to = c.valid_from
     AND a.over_acct IS NOT DISTINCT FROM c.over_acct AND a.over_cc IS NOT DISTINCT FROM c.over_cc"""
+
+
+def _health_of(feed: str, changes: str, stored: str, key: str) -> str:
+    same = " AND ".join(f"other.{name} = own.{name}" for name in key.split(", "))
+    return f"""
+    SELECT '{feed}' AS feed, changed_at::DATE AS change_date, count(*) AS changes,
+        (sum(deliveries) - count(*))::BIGINT AS redelivered, count(*) FILTER (is_overtaken) AS overtaken,
+        count(*) FILTER (was_present = (change_type = 'I')) AS inconsistent,
+        list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay,
+        list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS p99_delay, max(delay) AS max_delay
+    FROM (
+        SELECT *, floor((epoch_us(captured_at) - epoch_us(changed_at)) / 1e6)::BIGINT AS delay,
+            (SELECT count(*) FROM {feed} other WHERE other.change_id = own.change_id) AS deliveries,
+            EXISTS (
+                FROM {changes} other WHERE {same} AND other.captured_at < own.captured_at
+                    AND (other.changed_at, other.change_id) > (own.changed_at, own.change_id)
+            ) AS is_overtaken,
+            coalesce(
+                lag(change_type) OVER (PARTITION BY {key} ORDER BY changed_at, change_id) <> 'D',
+                EXISTS (FROM {stored} other WHERE {same})
+            ) AS was_present
+        FROM {changes} own
+    ) GROUP BY ALL"""
+
+
+CHANGE_FEED_HEALTH = f"""{WITH_LEDGER}
+{_health_of("line_changes", "edits", "lines", LINE)}
+UNION ALL {_health_of("header_changes", "moves", "headers", INVOICE)}"""
+
+
+def _at_every_moment(stored: str, changes: str, key: str, values: str) -> str:
+    """SQL for a copy of each invoice's rows at each of its moments, with the moment's number as its invoice."""
+    return f"""
+    SELECT * EXCLUDE (scene) REPLACE (scene AS invoice) FROM (
+        SELECT scene, {key}, {values}
+        FROM moments JOIN (FROM {changes} UNION ALL BY NAME FROM {stored}) USING ({INVOICE})
+        WHERE changed_at IS NULL OR changed_at <= moment
+        QUALIFY row_number() OVER (PARTITION BY scene, {key} ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+            AND change_type IS DISTINCT FROM 'D'
+    )"""
+
+
+def _editor(changes: str, own_key: str, key: str) -> str:
+    theirs = ", ".join(f"made.{name}" for name in key.split(", "))
+    return f"""(SELECT arg_max([changed_by], change_id) FROM {changes} made
+        WHERE ({theirs}) = ({own_key}) AND changed_at = scenes.moment)"""
+
+
+_OWN_INVOICE = ", ".join(f"scenes.{name}" for name in INVOICE.split(", "))
+
+MISCODING_EPISODES = f"""{WITH_LEDGER},
+moments AS (
+    SELECT *, (row_number() OVER (ORDER BY {INVOICE}, moment))::VARCHAR AS scene FROM (
+        SELECT {INVOICE}, changed_at AS moment FROM edits UNION SELECT {INVOICE}, changed_at FROM moves
+        UNION SELECT {INVOICE}, NULL FROM headers
+    )
+),
+lines_then AS ({_at_every_moment("lines", "edits", LINE, LINE_VALUES)}),
+headers_then AS ({_at_every_moment("headers", "moves", INVOICE, "status_code, invoice_ymd")}),
+pairs_then AS (
+    SELECT invoice AS scene, segment, line_type, seq, sold_seq, status_code, verdict,
+        verdict = 'miscoded' AND status IS NOT NULL AS is_wrong
+    FROM ({pairs_of("lines_then", "headers_then", 0)})
+),
+scenes AS (
+    SELECT *, coalesce(is_wrong, false) AS wrong
+    FROM (SELECT DISTINCT {ISSUE} FROM pairs_then JOIN moments USING (scene) WHERE is_wrong)
+    JOIN moments USING ({INVOICE}) LEFT JOIN pairs_then USING (scene, segment, line_type, seq, sold_seq)
+),
+turns AS (
+    SELECT *, lag(wrong, 1, false) OVER (PARTITION BY {ISSUE} ORDER BY moment NULLS FIRST) AS was_wrong, coalesce(
+        {_editor("edits", f"{_OWN_INVOICE}, scenes.segment, 'T', scenes.seq", LINE)},
+        {_editor("edits", f"{_OWN_INVOICE}, scenes.segment, 'L', scenes.sold_seq", LINE)},
+        {_editor("moves", _OWN_INVOICE, INVOICE)}
+    )[1] AS editor
+    FROM scenes
+)
+SELECT {ISSUE}, episode,
+    any_value(moment) FILTER (NOT was_wrong) AS opened_at, any_value(editor) FILTER (NOT was_wrong) AS opened_by,
+    any_value(moment) FILTER (NOT wrong) AS closed_at, any_value(editor) FILTER (NOT wrong) AS closed_by,
+    bool_or(wrong AND status_code = 'I') AS invoiced,
+    coalesce(any_value(if(verdict = 'correct', 'mended', 'withdrawn')) FILTER (NOT wrong), 'open') AS outcome
+FROM (
+    SELECT *, count(*) FILTER (NOT was_wrong) OVER (PARTITION BY {ISSUE} ORDER BY moment NULLS FIRST) AS episode
+    FROM turns WHERE wrong OR was_wrong
+) GROUP BY ALL"""

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from ledgerwright.schemas import TABLES
 
@@ -47,10 +47,16 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(tuple(map(_comparable, row.values())) for row in table.to_pylist())
 
 
+def _layout(table: pa.Table) -> list[tuple[str, str]]:
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    expected = run_sql(folder, statement)
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
+    found, expected = result.toArrow(), run_sql(folder, statement)
+    assert _layout(found) == _layout(expected), f"columns differ: {set(_layout(found)) ^ set(_layout(expected))}"
+    surplus, missing = bag(found) - bag(expected), bag(expected) - bag(found)
+    assert not surplus and not missing, f"surplus rows {list(surplus)[:3]}, missing rows {list(missing)[:3]}"
 
 
 @contextmanager
