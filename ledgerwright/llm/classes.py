@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.operators.graph import connected_components
-from ledgerwright.operators.joins import broadcast_if_small
 from ledgerwright.sources.workspace import materialize
 
 
@@ -18,4 +17,4 @@ def find_leaders(links: DataFrame) -> DataFrame:
 
 def with_leaders(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """Add each node's ``leader``. A node without links leads itself."""
-    return nodes.join(broadcast_if_small(leaders), "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    return nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))

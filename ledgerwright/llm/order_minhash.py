@@ -5,10 +5,10 @@ sequences over the longer one's length. Under each of several hash orders, a ske
 each labelled with its occurrence number, and records the order in which they stand in the text. Texts that share a
 sketch share a bucket, and the classes are exactly those that comparing every pair within every bucket would give.
 
-No bucket is expanded into its pairs to get there. Equal texts become one node. Each node is compared with one pivot
-per bucket, which joins up a mass of near copies in linear work. What is left are pairs from different classes, and
-only a text that shares enough of its shingles with other classes can be in such a link; a passage that thousands of
-otherwise different documents quote does not pass that test.
+No bucket is expanded into its pairs to get there. Equal texts become one node. Each node is compared with the most
+central member of each of its buckets, which joins up a mass of near copies in linear work. What is left are pairs
+from different classes, and of these only the ones that agree in one of their rarest shingles can be similar enough
+(prefix filtering). A passage that thousands of otherwise different documents quote therefore makes no pairs.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.llm.alignment import banded_distance
@@ -115,10 +115,17 @@ def _sketch_all(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each with the number of ``members`` and their ``pivot``."""
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.expr("count(*) AS members"), F.expr("min(node) AS pivot"))
-    return entries.join(broadcast_if_small(materialize(shared.where("members > 1"), "buckets")), "bucket")
+    """The members of the buckets that have several, each with the number of ``members``."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.expr("count(*) AS members")).where("members > 1")
+    return join_summary(entries, shared, ["bucket"])
+
+
+def _with_pivots(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add each member's ``size`` and its bucket's ``pivot``: the member that has most company in all its buckets."""
+    members = members.join(candidates.select("node", "size", "company"), "node")
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(company, node, size)) AS pivot"))
+    return join_summary(members, pivots, ["bucket"])
 
 
 def _words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -132,72 +139,89 @@ def _words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     rows = docs.select(_digest().alias("digest"), "text").withColumn("key", F.xxhash64("digest"))
     packed = map_texts(rows, pack, "digest binary, words binary").distinct()
-    return packed.join(broadcast_if_small(wanted), "digest").select("node", "words")
+    return packed.join(wanted, "digest").select("node", "buckets", "words")
 
 
 def _verify(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of nodes whose texts align well enough."""
+    """The pairs of nodes that share a bucket and whose texts align well enough."""
 
     def align(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             if method.similar(*(method.shingles(np.frombuffer(row[side], np.int32)) for side in ("one", "other"))):
                 yield {"src": row["src"], "dst": row["dst"]}
 
-    texts = pairs.distinct().join(words.toDF("src", "one"), "src").join(words.toDF("dst", "other"), "dst")
-    return map_rows(texts, align, "src long, dst long")
+    texts = (
+        pairs.distinct()
+        .join(words.toDF("src", "src_buckets", "one"), "src")
+        .join(words.toDF("dst", "dst_buckets", "other"), "dst")
+        .where("arrays_overlap(src_buckets, dst_buckets)")
+    )
+    return map_rows(texts.select("src", "dst", "one", "other"), align, "src long, dst long")
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, with the ``largest`` class of each bucket."""
-    classes = members.groupBy("bucket", "leader").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.expr("count(*) AS classes"), F.expr("max(struct(count, leader)).leader AS largest")
-    )
-    contested = join_summary(members.drop("largest"), buckets.where("classes > 1"), ["bucket"])
-    return materialize(contested.select("bucket", "node", "size", "leader", "largest"), "contested")
+    """The nodes, with their ``leader``, that share a bucket with another class."""
+    mixed = members.groupBy("bucket").agg(F.expr("min(leader) < max(leader) AS mixed")).where("mixed")
+    return join_summary(members, mixed, ["bucket"], "left_semi").select("node", "leader").distinct()
+
 
+def _rarest_shingles(nodes: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """For each node, the shingles of which a similar text of another class must have one.
 
-def _may_link_outside(nodes: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes that have enough shingles in common with other classes, taken together, for a link to one of them."""
+    Shingles that the same nodes hold act as one, named by their ``holders``. They are ordered by rarity, and ``rest``
+    counts a node's shingles from each one on: the most that it can share with a text with which it shares no rarer one.
+    """
 
     def list_shingles(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            shingles = label_occurrences(method.shingles(np.frombuffer(row.pop("words"), np.int32)))
-            yield row | {"shingles": shingles}
-
-    schema = "node long, size int, leader long, shingles array<long>"
-    listed = map_rows(words.join(nodes, "node"), list_shingles, schema, lambda row: row["shingles"].nbytes)
-    shingles = listed.select("node", "size", "leader", F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.expr("min(leader) < max(leader) AS common")).where("common")
-    counts = join_summary(shingles, common, ["shingle"], "left_semi").groupBy("node", "size").count()
-    return counts.where(method.within_reach("count", "size")).select("node")
+            yield row | {"shingles": label_occurrences(method.shingles(np.frombuffer(row["words"], np.int32)))}
+
+    texts, schema = words.drop("buckets").join(nodes, "node"), "node long, leader long, shingles array<long>"
+    listed = map_rows(texts, list_shingles, schema, lambda row: 2 * row["shingles"].nbytes)
+    shingles = listed.selectExpr("node", "leader", "size(shingles) AS size", "explode(shingles) AS shingle")
+    common = shingles.groupBy("shingle").agg(
+        F.expr("min(leader) < max(leader) AS mixed"),
+        F.expr("count(*) AS frequency"),
+        F.expr("bit_xor(xxhash64(node)) AS holders"),
+    )
+    from_commonest = Window.partitionBy("node").orderBy(F.desc("frequency"), "holders")
+    return (
+        join_summary(shingles, common.where("mixed"), ["shingle"])
+        .groupBy("node", "leader", "size", "frequency", "holders")
+        .count()
+        .select("holders", "node", "leader", "size", F.sum("count").over(from_commonest).alias("rest"))
+        .where(method.within_reach("rest", "size"))
+    )
 
 
 def _remaining_pairs(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs that share a bucket and could still join two classes."""
-    contested = _contested(members)
-    hopeful = _may_link_outside(contested.select("node", "size", "leader").distinct(), words, method)
-    contested = _contested(contested.join(broadcast_if_small(materialize(hopeful, "hopeful")), "node", "left_semi"))
-    outsiders = contested.where("leader <> largest").selectExpr("bucket", "node AS src", "size AS n", "leader AS own")
+    """The pairs that could still join two classes. Members of the largest class are never set against each other."""
+    rare = materialize(_rarest_shingles(materialize(_contested(members), "contested"), words, method), "rarest")
+    classes = rare.groupBy("holders", "leader").count()
+    largest = classes.groupBy("holders").agg(F.expr("max(struct(count, leader)).leader AS largest"))
+    outsiders = join_summary(rare, largest, ["holders"]).where("leader <> largest")
     return (
-        outsiders.join(contested, "bucket")
-        .where("leader = largest OR own < leader")
-        .where(method.within_reach("least(n, size)", "greatest(n, size)"))
-        .selectExpr("src", "node AS dst")
+        outsiders.select("holders", "largest", F.struct("node", "leader", "size", "rest").alias("own"))
+        .join(rare, "holders")
+        .where("leader = largest OR own.leader < leader")
+        .where(method.within_reach("least(own.rest, rest)", "greatest(own.size, size)"))
+        .selectExpr("own.node AS src", "node AS dst")
     )
 
 
 def _classify(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``leader`` of each node that has a near copy."""
     members = materialize(_shared_buckets(nodes), "members")
-    wanted = materialize(nodes.select("node", "digest").join(members.select("node").distinct(), "node"), "candidates")
-    words = materialize(_words_of(docs, wanted), "words")
+    company = members.groupBy("node").agg(F.expr("sum(members) AS company"))
+    candidates = materialize(nodes.join(company, "node"), "candidates")
+    words = materialize(_words_of(docs, candidates), "words")
 
-    to_pivots = members.where("node <> pivot").selectExpr("node AS src", "pivot AS dst")
-    leaders = find_leaders(_verify(to_pivots, words, method))
+    led = materialize(_with_pivots(members, candidates).where("node <> pivot.node"), "pivots")
+    to_pivots = led.where(method.within_reach("least(size, pivot.size)", "greatest(size, pivot.size)"))
+    leaders = find_leaders(_verify(to_pivots.selectExpr("node AS src", "pivot.node AS dst"), words, method))
 
-    unsettled = with_leaders(members.where("members > 2 AND node <> pivot"), leaders)
-    further = materialize(_verify(_remaining_pairs(unsettled, words, method), words, method), "links")
+    remaining = _remaining_pairs(with_leaders(led.where("members > 2"), leaders), words, method)
+    further = materialize(_verify(remaining, words, method), "links")
     return leaders if further.isEmpty() else find_leaders(further.union(leaders))
 
 
