@@ -1,10 +1,11 @@
 """Toxicity by a chain of linear classifiers, one per category.
 
-Each classifier sees the terms of a text and the probabilities that the classifiers before it gave. In training,
-these come from models that never saw the row (out of fold), so a later classifier trusts them no more than it can on
-new text. The terms are words and their first few letters, which catch forms of a word that the labels do not cover.
+Each classifier sees the terms and the style of a text, and the probabilities that the classifiers before it gave. In
+training, these come from models that never saw the row (out of fold), so a later classifier trusts them no more than it
+can on new text. The terms are words and their first few letters, which catch forms that the labels do not cover.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,10 +18,15 @@ from pyspark.sql import functions as F
 
 from ledgerwright.llm.logistic import Feature, fit_logistic, sigmoid
 from ledgerwright.llm.tasks import BATCH_BYTES, Columns, annotate, filter_texts, map_texts
-from ledgerwright.llm.words import Words, plain_words
+from ledgerwright.llm.words import Words, plain_words, raw_bytes
 from ledgerwright.sources.workspace import discarding_intermediates, materialize
 
 STEM_LETTERS = (3, 4, 5, 6, 7)
+STYLE = ("shouting", "symbols", "stammering", "brevity")
+
+_IS_CAPITAL, _IS_SYMBOL = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (string.ascii_uppercase, string.punctuation)
+)
 
 
 @dataclass(frozen=True)
@@ -62,9 +68,22 @@ def _term_values(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return texts, pairs & 0xFFFFFFFF, np.sqrt(100 * times / (words.lengths[texts] + 20))
 
 
+def _style(texts: pa.Array, words: Words) -> list[np.ndarray]:
+    """Each text's tenths of capitals, of punctuation and of words that repeat the last, and how short it is."""
+
+    def share(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return 10 * np.diff(np.searchsorted(np.flatnonzero(marked), offsets)) / np.maximum(np.diff(offsets), 1)
+
+    data, offsets = raw_bytes(texts)
+    repeats = np.diff(words.codes, prepend=-1, append=-1) == 0
+    repeats[words.offsets] = False
+    by_byte = [share(kind[data], offsets) for kind in (_IS_CAPITAL, _IS_SYMBOL)]
+    return [*by_byte, share(repeats, words.offsets), (words.lengths + 1.0) ** -0.5]
+
+
 @dataclass(frozen=True)
 class ClassifierChain:
-    """For each category, a weight per term, and in ``chained`` its bias and the weights of the earlier categories."""
+    """For each category, a weight per term; ``chained`` has its bias and weights of style and earlier categories."""
 
     categories: tuple[str, ...]
     terms: pa.Array
@@ -75,10 +94,10 @@ class ClassifierChain:
         """For each category, the probability of each text."""
         words = plain_words(texts)
         owners, terms, values = _term_values(words, self.terms)
-        inputs = [np.ones(len(texts))]
+        inputs = [np.ones(len(texts)), *_style(texts, words)]
         for weights, chained in zip(self.weights, self.chained, strict=True):
             inputs.append(sigmoid(np.bincount(owners, weights[terms] * values, len(texts)) + chained @ inputs))
-        return [np.where(words.lengths > 0, chances, 0.0) for chances in inputs[1:]]
+        return [np.where(words.lengths > 0, chances, 0.0) for chances in inputs[-len(self.categories) :]]
 
 
 def _z_score(hits, occurrences, positives, rows):
@@ -124,17 +143,19 @@ def _shortlist(sample: DataFrame, width: int, settings: ChainSettings) -> pa.Arr
 
 
 def _collect_features(sample: DataFrame, terms: pa.Array, l1: float) -> tuple[pa.Table, list[Feature]]:
-    """The sample's rows in a fixed order, and each term as a feature over them."""
+    """The sample's rows and their style in a fixed order, and each term as a feature over them."""
 
     def describe(texts: pa.Array) -> Columns:
-        owners, numbers, values = _term_values(plain_words(texts), terms)
+        words = plain_words(texts)
+        owners, numbers, values = _term_values(words, terms)
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return {
+        return dict(zip(STYLE, _style(texts, words), strict=True)) | {
             "numbers": pa.ListArray.from_arrays(offsets, numbers.astype(np.int32)),
             "shares": pa.ListArray.from_arrays(offsets, values.astype(np.float32)),
         }
 
-    described = annotate(sample, describe, "numbers array<int>, shares array<float>", ["doc_id", "lot", "targets"])
+    fields = "numbers array<int>, shares array<float>, " + ", ".join(f"{name} double" for name in STYLE)
+    described = annotate(sample, describe, fields, ["doc_id", "lot", "targets"])
     table = described.toArrow().sort_by("doc_id").combine_chunks()
     numbers, values = (pc.list_flatten(table[name]).to_numpy() for name in ("numbers", "shares"))
     order = np.argsort(numbers, kind="stable")
@@ -146,13 +167,17 @@ def _collect_features(sample: DataFrame, terms: pa.Array, l1: float) -> tuple[pa
 def _fit_classifier(
     inputs: list[np.ndarray], terms: list[Feature], targets: np.ndarray, used: np.ndarray, settings: ChainSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Learn from the ``used`` rows alone: the weights of the chained inputs and of the terms, and all predictions."""
+    """Learn from the ``used`` rows alone: the weights of the inputs and of the terms, and all rows' predictions.
+
+    The inputs are a constant, the style and the earlier categories. Of these, only the style is penalised like a term.
+    """
     positive = used & (targets > 0)
     hits, seen = (np.array([mask[term.rows].sum() for term in terms]) for mask in (positive, used))
     z_scores = _z_score(hits, seen, positive.sum(), used.sum())
     chosen = [number for number in np.argsort(-z_scores, kind="stable") if z_scores[number] >= settings.min_z]
-    features = [Feature(np.arange(len(targets)), values) for values in inputs] + [terms[number] for number in chosen]
-    fitted, chances = fit_logistic(features, targets, used, settings.l2)
+    rows = np.arange(len(targets))
+    features = [Feature(rows, values, settings.l1 * (0 < place <= len(STYLE))) for place, values in enumerate(inputs)]
+    fitted, chances = fit_logistic(features + [terms[number] for number in chosen], targets, used, settings.l2)
     weights = np.zeros(len(terms))
     weights[chosen] = fitted[len(inputs) :]
     if not positive.any():
@@ -174,7 +199,7 @@ def learn_chain(
         table, features = _collect_features(sample, terms, settings.l1)
 
     folds = table["lot"].to_numpy() % settings.folds
-    inputs, chained, weights = [np.ones(len(table))], [], []
+    inputs, chained, weights = [np.ones(len(table)), *(table[name].to_numpy() for name in STYLE)], [], []
     for targets in pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(categories)).T:
         input_weights, term_weights, _ = _fit_classifier(inputs, features, targets, targets >= 0, settings)
         chained.append(input_weights)

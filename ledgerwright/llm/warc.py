@@ -146,7 +146,7 @@ def _list_candidates(splits: Iterator[dict]) -> Iterator[dict]:
 def _reachable_stretches(candidates: DataFrame, most_splits: int) -> DataFrame:
     """Where the chain from the start of each file enters a split (``offset``) and leaves it again (``exit``).
 
-    Each round marks the targets of the marked offsets and then doubles every jump.
+    Each pass marks the targets of the marked offsets and then doubles every jump.
     """
     nodes = candidates.selectExpr("path", "offset", "exit", "exit AS target", "offset = 0 AS reached")
     if most_splits > 1:

@@ -66,11 +66,11 @@ def test_each_category_is_recognised_in_unseen_documents(spark, chain):
 
 def test_later_classifiers_learn_from_out_of_fold_probabilities(chain, fits):
     (_, everything, _), *by_fold = fits[: 1 + ChainSettings().folds]
-    passed_on = fits[-1][0][1]
+    passed_on = fits[-1][0][-2]
     for _, used, chances in by_fold:
         unseen = everything & ~used
         assert unseen.any() and (passed_on[unseen] == chances[unseen]).all()
-    assert [len(weights) for weights in chain.chained] == [1, 2, 3] and (chain.chained[2][1:] > 1).all()
+    assert list(np.diff(list(map(len, chain.chained)))) == [1, 1] and (chain.chained[2][-2:] > 1).all()
 
 
 def test_odd_rows_are_scored_and_only_flagged_ones_are_dropped(spark, chain):
@@ -102,3 +102,5 @@ def test_held_out_sample_labels_are_predicted(spark, sample_data):
     held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
     outcomes = bag(held_out.selectExpr("toxic = 1", f"toxic_score >= {queries.TOXIC_FROM}"))
     assert outcomes[True, True] > 9 * outcomes[True, False] and outcomes[False, False] > 200 * outcomes[False, True]
+    junk = bag(held_out.selectExpr("quality = 0", "junk_score >= 0.5"))
+    assert junk[True, True] > 2 * (junk[True, False] + junk[False, True])
