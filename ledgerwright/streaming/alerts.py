@@ -68,14 +68,14 @@ def audit_changes(line_feed: DataFrame, ledger: Ledger, routing: Routing, run: A
     bundles = _prepared(bundle_sales(sales, ["status", "sold_unit", "email"]), SEGMENT_KEY, folder, run.tag)
     booked = _trade_edits(line_feed).where("over_acct <> ''")
 
-    def judge(edits: DataFrame, sold: DataFrame) -> DataFrame:
+    def check(edits: DataFrame, sold: DataFrame) -> DataFrame:
         details = ["status", "sold_unit", "current_over_acc", "correct_over_acc", clean_email("email").alias("email")]
         return unpack_mismatches(edits, sold).select("change_id", "changed_at", *ISSUE_KEY, *details)
 
-    alerts = StoredTable(bundles.sparkSession, f"{folder}/result", ["change_id"], schema=judge(booked, bundles).schema)
+    alerts = StoredTable(bundles.sparkSession, f"{folder}/result", ["change_id"], schema=check(booked, bundles).schema)
 
     def store(batch: DataFrame, tag: str) -> None:
-        alerts.upsert(judge(batch.distinct(), _near(bundles, batch)), tag)
+        alerts.upsert(check(batch.distinct(), _near(bundles, batch)), tag)
 
     return StreamJob(for_each_stored_batch(booked, store), folder, alerts.read_or_empty)
 
