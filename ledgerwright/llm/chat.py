@@ -7,7 +7,7 @@ gives the state in which each part is entered.
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -21,12 +21,12 @@ from ledgerwright.sources.workspace import materialize
 PART_TURNS = 1024
 
 FORMATTED_SCHEMA = (
-    "conv_id long, position long, role string, violation string, "
+    "conv_id long, position long, whole boolean, violations array<struct<position: long, problem: string>>, "
     "segments array<struct<text: string, loss: boolean, control: boolean>>"
 )
 DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-    "valid boolean, violation string"
+    "n_violations long"
 )
 
 _LAST_PART = 2**63 - 1
@@ -67,13 +67,33 @@ def _entry_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     return materialize(map_rows(ordered, link, "id long, number long, state string, start long, last boolean"), "parts")
 
 
+def _run_machine(turns: Iterable[dict], template: ChatTemplate, part_turns: int) -> Iterator[dict]:
+    """Format the turns of one part, each of which tells how the part is entered; null means from the very start."""
+    state = position = None
+    for batch, following in pairwise(chain(batched(turns, part_turns), [None])):
+        if state is None:
+            state, position = batch[0]["state"] or START, batch[0]["start"] or 0
+        segments, violations = [], []
+        for place, turn in enumerate(batch, position):
+            state, problem = template.step(state, turn["role"])
+            segments += template.segments(turn["role"], turn["text"])
+            if problem:
+                violations.append((place, problem))
+        is_end = not following and batch[0]["last"] is not False
+        if is_end and state not in template.final_states:
+            violations.append((position + len(batch), "ends early"))
+        yield {"position": position, "whole": is_end and position == 0, "violations": violations, "segments": segments}
+        position += len(batch)
+
+
 def format_chats(
     conversations: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Each row of ``conv_id``, ``turn``, ``role`` and ``text`` as ``segments``, with its ``position`` from 0.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into the ``segments`` of each conversation.
 
-    Joined in order, the segments' texts are the formatted conversation. Nothing is dropped: ``violation`` says that
-    a turn is ``out of order`` or has an ``unknown role``, or that the conversation ``ends early`` with it.
+    Joined in order, the segments' texts are the formatted conversation. A row holds ``part_turns`` turns at most, from
+    the ``position`` (counted from 0) on, and says whether that is the ``whole`` conversation. Nothing is dropped:
+    ``violations`` lists each turn that is ``out of order`` or has an ``unknown role``, and where it ``ends early``.
 
     A null role or text is empty, turns without a number come last, and rows without a ``conv_id`` form one
     conversation. Rows with the same number, repeated ones too, are all kept, in the order of role and text.
@@ -86,21 +106,9 @@ def format_chats(
         "coalesce(make_valid_utf8(text), '') AS text",
     )
 
-    def run_machine(rows: Iterator[dict]) -> Iterator[dict]:
+    def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, _), part in groupby(rows, itemgetter("conv_id", "part")):
-            for count, (row, following) in enumerate(pairwise(chain(part, [None]))):
-                if count == 0:
-                    state = row["state"] or START
-                state, violation = template.step(state, row["role"])
-                if not following and row["last"] is not False and state not in template.final_states:
-                    violation = violation or "ends early"
-                yield {
-                    "conv_id": conv_id,
-                    "position": (row["start"] or 0) + count,
-                    "role": row["role"],
-                    "violation": violation,
-                    "segments": template.segments(row["role"], row["text"]),
-                }
+            yield from ({"conv_id": conv_id} | row for row in _run_machine(part, template, part_turns))
 
     entries = broadcast_if_small(_entry_states(turns, template))
     ordered = (
@@ -109,45 +117,44 @@ def format_chats(
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     )
-    return map_rows(ordered, run_machine, FORMATTED_SCHEMA, lambda row: sum(len(s.text) for s in row["segments"]))
+    return map_rows(ordered, format_parts, FORMATTED_SCHEMA, lambda row: sum(len(s.text) for s in row["segments"]))
 
 
-def _digest(turns: Iterable[dict], template: ChatTemplate) -> dict:
+def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
     all_turns, learned = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    violation = None
-    for turn in turns:
-        formatted = "".join(segment["text"] for segment in turn["segments"])
+    n_turns = loss_chars = formatted_chars = n_violations = 0
+    for part in parts:
+        formatted = "".join(segment["text"] for segment in part["segments"])
         for role, text in template.parse(formatted):
             all_turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
-        under_loss = template.unescape("".join(segment["text"] for segment in turn["segments"] if segment["loss"]))
+        under_loss = template.unescape("".join(segment["text"] for segment in part["segments"] if segment["loss"]))
         learned.update(under_loss.encode())
         loss_chars += len(under_loss)
         formatted_chars += len(formatted)
-        violation = violation or turn["violation"]
+        n_violations += len(part["violations"])
     return {
         "n_turns": n_turns,
         "turns_sha256": all_turns.hexdigest(),
         "loss_chars": loss_chars,
         "loss_sha256": learned.hexdigest(),
         "formatted_chars": formatted_chars,
-        "valid": violation is None,
-        "violation": violation,
+        "n_violations": n_violations,
     }
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Parse formatted turns again and digest each conversation, to prove that nothing was lost or injected.
+    """Parse formatted conversations again and digest each, to prove that nothing was lost or injected.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn, and ``loss_sha256`` the unescaped
-    text under the loss. ``violation`` is the conversation's first. SHA-256 cannot be computed in parts, so each
-    conversation streams through one task, a turn at a time.
+    text under the loss. Only conversations of several parts are shuffled: SHA-256 cannot be computed in pieces, so
+    each of these streams through one task, a part at a time.
     """
 
-    def digest_all(turns: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, conversation in groupby(turns, itemgetter("conv_id")):
+    def digest_all(parts: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, conversation in groupby(parts, itemgetter("conv_id")):
             yield {"conv_id": conv_id} | _digest(conversation, template)
 
-    ordered = formatted.select("conv_id", "position", "violation", "segments").repartition("conv_id")
-    return map_rows(ordered.sortWithinPartitions("conv_id", "position"), digest_all, DIGEST_SCHEMA)
+    in_order = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    short, long = (map_rows(parts, digest_all, DIGEST_SCHEMA) for parts in (formatted.where("whole"), in_order))
+    return short.union(long)

@@ -49,13 +49,13 @@ def test_the_machine_names_each_violation_at_its_turn(spark, part_turns):
         *conversation(4, "user", "assistant", "user"),
     ]
     formatted = format_chats(table(spark, rows, SCHEMA), part_turns=part_turns)
-    assert set(bag(formatted.where("violation IS NOT NULL").select("conv_id", "position", "violation"))) == {
+    assert set(bag(formatted.selectExpr("conv_id", "inline(violations)"))) == {
         (2, 0, "out of order"),
         (2, 2, "out of order"),
         (3, 1, "unknown role"),
         (3, 2, "unknown role"),
         (3, 4, "out of order"),
-        (4, 2, "ends early"),
+        (4, 3, "ends early"),
     }
 
 
@@ -64,8 +64,10 @@ def test_a_huge_conversation_is_cut_into_parts_even_if_its_machine_counts(spark)
     template, random = replace(TEMPLATE, transitions=counting, final_states=frozenset({START})), Random(1)
     rows = [(None, random.randrange(-200, 900), random.choice(["user", "assistant"]), str(n)) for n in range(3000)]
     turns = table(spark, rows, SCHEMA)
-    in_parts, in_one = (format_chats(turns, template, size).orderBy("position").collect() for size in (16, 1024))
-    assert in_parts == in_one
+    parts, (whole,) = (format_chats(turns, template, size).orderBy("position").collect() for size in (16, 4096))
+    assert len(parts) > 3000 / 16 and whole.whole and not any(part.whole for part in parts)
+    for column in ("violations", "segments"):
+        assert [entry for part in parts for entry in part[column]] == whole[column]
 
 
 def test_odd_conversations_are_read_back_whole(spark):
