@@ -19,6 +19,7 @@ from ledgerwright.llm.queries import MULTILINGUAL_RANKS, TOXIC_FROM, learn_toxic
 from ledgerwright.llm.toxicity import drop_flagged
 from ledgerwright.llm.vocabularies import tokenizer_file
 from ledgerwright.sources.extracts import read_as_stored
+from ledgerwright.sources.files import remove_own_folder
 from ledgerwright.sources.workspace import discarding_intermediates, new_folder
 
 
@@ -60,13 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = read_as_stored(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is kept in the shared folder until the next one is written."""
+    docs, previous = read_as_stored(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = new_folder(spark, name)
         with discarding_intermediates(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if previous:
+            remove_own_folder(spark, previous)
+        docs, previous = spark.read.parquet(folder), folder
     return docs
 
 
