@@ -45,7 +45,7 @@ class Replica:
 
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
         """Store and return the table after a batch of changes, which may be late, unordered or seen before."""
-        self._table.replace(merge_tracked(self._tracked(), changes, self._layout), tag)
+        self._table.supersede(merge_tracked(self._tracked(), changes, self._layout), tag)
         return self.read()
 
     def read(self) -> DataFrame:

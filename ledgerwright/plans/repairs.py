@@ -40,7 +40,7 @@ def repair_ledger(ledger: Ledger, run: AuditRun, outputs: Outputs, strict: bool
     issues = refresh_snapshot(ledger, run, outputs)
     if strict and not (blocking := blocking_lines(issues)).isEmpty():
         raise RepairRefused(blocking)
-    return outputs.lines.replace(apply_corrections(ledger.lines, issues), run.tag)
+    return outputs.lines.supersede(apply_corrections(ledger.lines, issues), run.tag)
 
 
 def export_change_set(ledger: Ledger, run: AuditRun, outputs: Outputs) -> DataFrame:
@@ -62,7 +62,7 @@ def repair_changed_ledger(ledger: Ledger, journals: Journals, outputs: Outputs,
         lambda: merge_tracked(track_table(ledger.lines, LINES), journals.lines, LINES),
     )
     applied = outcomes.where("outcome = 'applied'").selectExpr(*LINE_KEY, "over_acct new_acct", "over_cc new_cc")
-    outputs.lines.replace(set_accounts(present_rows(merged, LINES), applied), tag)
+    outputs.lines.supersede(set_accounts(present_rows(merged, LINES), applied), tag)
     outputs.refusals.replace(updates.join(outcomes.where("outcome <> 'applied'"), LINE_KEY), tag)
     return outcomes
 
@@ -73,5 +73,5 @@ def roll_back_rules(ledger: Ledger, rule_ids: Sequence[str], outputs: Outputs, t
     Returns every repaired line as it is now stored, and whether it was ``restored``.
     """
     rollback = materialize(plan_rollback(outputs.issues.read(), ledger, rule_ids), "rollback")
-    lines = outputs.lines.replace(set_accounts(outputs.lines.read(), rollback.where("restored")), tag)
+    lines = outputs.lines.supersede(set_accounts(outputs.lines.read(), rollback.where("restored")), tag)
     return lines.where("line_type = 'T'").join(rollback, LINE_KEY).select(*LINE_KEY, "restored", "over_acct", "over_cc")

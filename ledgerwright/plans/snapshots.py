@@ -27,13 +27,7 @@ def create_snapshot(ledger: Ledger, run: AuditRun, outputs: Outputs) -> DataFram
 
 def refresh_snapshot(ledger: Ledger, run: AuditRun, outputs: Outputs) -> DataFrame:
     """Replace the whole issues table with this run's issues, keeping no history."""
-    return _replace_snapshot(audit_accounts(ledger, run), run, outputs)
-
-
-def _replace_snapshot(issues: DataFrame, run: AuditRun, outputs: Outputs) -> DataFrame:
-    stored = outputs.issues.replace(issues, run.tag)
-    outputs.issues.expire()
-    return stored
+    return outputs.issues.supersede(audit_accounts(ledger, run), run.tag)
 
 
 def invoices_to_audit(*tables: DataFrame) -> DataFrame:
@@ -61,4 +55,4 @@ def update_snapshot(ledger: Ledger, journals: Journals, since: AuditRun, run: Au
     with discarding_intermediates(outputs.spark):
         invoices = invoices_to_audit(journals.lines, journals.headers, undated_invoiced(stored))
         found = audit_accounts(ledger_part(ledger, journals, invoices), run)
-        return _replace_snapshot(found.unionByName(lasting_issues(stored, invoices, run)), run, outputs)
+        return outputs.issues.supersede(found.unionByName(lasting_issues(stored, invoices, run)), run.tag)

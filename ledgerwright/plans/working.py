@@ -91,6 +91,5 @@ class WorkingLedger:
         if not table.exists():
             table.create(in_blocks(_unrepaired(track_table(extract, layout)), INVOICE_KEY, layout.key), _EXTRACT)
         elif table.is_fragmented():
-            table.replace(in_blocks(_current(table.read(), layout), INVOICE_KEY, layout.key), f"before-{tag}")
-            table.expire()
+            table.supersede(in_blocks(_current(table.read(), layout), INVOICE_KEY, layout.key), f"before-{tag}")
         table.append(in_blocks(_unrepaired(track_changes(changes, layout)), INVOICE_KEY), tag)

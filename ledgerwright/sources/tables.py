@@ -129,6 +129,12 @@ class StoredTable:
         self._schema = rows.schema
         return self._scan([version])
 
+    def supersede(self, rows: DataFrame, tag: str) -> DataFrame:
+        """As :meth:`replace`, followed by :meth:`expire`: for a table that keeps no history."""
+        stored = self.replace(rows, tag)
+        self.expire()
+        return stored
+
     def replace_once(self, build: Callable[[], DataFrame], tag: str) -> DataFrame:
         """The rows stored under ``tag``; they are built and written only if that has not yet succeeded."""
         return self.read(tag) if self.has(tag) else self.replace(build(), tag)
@@ -157,8 +163,7 @@ class StoredTable:
         self._write(patch.withColumn(_TURN, F.lit(versions[-1].number if versions else 0)), _PATCH, tag)
         self._schema = self._schema or rows.schema
         if self.is_fragmented():
-            self.replace(self.read(), tag)
-            self.expire()
+            self.supersede(self.read(), tag)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of some versions that are either all patches or all not."""

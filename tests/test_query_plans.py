@@ -3,22 +3,27 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwright import Ledger, audit_accounts
+from ledgerwright import Journals, Ledger, audit_accounts
 from ledgerwright.analytics.sampling import review_sample
 from ledgerwright.operators.joins import broadcast_if_small, join_summary
 from ledgerwright.operators.pairs import count_pairs, sold_line_accounts
 from ledgerwright.operators.repair import corrections
+from ledgerwright.plans import working
+from ledgerwright.plans.snapshots import invoices_to_audit
 from ledgerwright.queries import auditing, insights, loading, reporting, steps
-from ledgerwright.schemas import INVOICE_KEY, LINE_KEY, SEGMENT_KEY
-from ledgerwright.sources.blocks import blocks_of, in_blocks
-from ledgerwright.sources.conform import unpad
+from ledgerwright.schemas import SEGMENT_KEY
+from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import materialize
-from tests.support.tables import session_settings
-from tests.support.worked_examples import RUN
+from ledgerwright.streaming.alerts import miscoding_windows
+from ledgerwright.streaming.feeds import read_feed
+from tests.support.tables import session_settings, write_rows
+from tests.support.worked_examples import RUN, trade_change
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_TEST_SIZE = NO_AUTOMATIC_BROADCAST | {
@@ -94,16 +99,40 @@ def test_digests_need_no_shuffle_join_and_counting_them_needs_no_sort(spark, sma
     assert "Window" not in summary
 
 
-def test_a_batch_of_one_invoice_reads_a_small_share_of_a_stored_table(spark, medium_dir):
-    lines = unpad(Ledger.read(spark, medium_dir).lines)
+def test_a_batch_reads_only_a_small_share_of_the_working_ledger(spark, medium_dir, tmp_path, monkeypatch):
+    def rows_scanned(frame):
+        frame.collect()
+        scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+    extract, journals = Ledger.read(spark, medium_dir), Journals.read(spark, medium_dir)
+    stored = sum(rows.count() for rows in (extract.lines, extract.headers, extract.units, *vars(journals).values()))
+    ledger = working.WorkingLedger(extract, str(tmp_path))
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
-        stored = materialize(in_blocks(lines, INVOICE_KEY, spread_by=LINE_KEY), "lines")
-    for invoices, share in ((1, 0.05), (12, 0.5)):
-        wanted = materialize(lines.orderBy(F.hash(*LINE_KEY)).limit(invoices), "wanted")
-        nearby = stored.where(blocks_of(wanted, INVOICE_KEY)).select(lines.columns)
-        assert set(lines.join(wanted, INVOICE_KEY, "left_semi").collect()) <= set(nearby.collect())
-        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-        assert scan.metrics().apply("numOutputRows").value() < share * lines.count()
+        ledger.take(journals, "april")
+
+    monkeypatch.setattr(working, "materialize", storing := Mock(wraps=materialize))
+    one_invoice = invoices_to_audit(journals.lines.where("line_type = 'L' AND change_type = 'I'").limit(1))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        part = ledger.part(one_invoice, "april")
+        reads = [part.units, *(call.args[0] for call in storing.call_args_list)]
+        assert not part.lines.isEmpty() and sum(map(rows_scanned, reads)) < 0.08 * stored
+
+
+def test_a_stream_splits_a_hot_segment_over_tasks(spark, ledger, tmp_path, plan_of, monkeypatch):
+    for file in range(8):
+        edits = [trade_change(8 * n + file, datetime(2024, 4, 1 + n % 28), "1001", str(n)) for n in range(3000)]
+        write_rows(tmp_path / "line_changes.parquet" / f"{file}.parquet", "line_changes", edits)
+    plans = []
+
+    def explain_instead_of_storing(table, rows, tag):
+        rows.collect()
+        plans.append(plan_of(rows))
+
+    monkeypatch.setattr(StoredTable, "upsert", explain_instead_of_storing)
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
+        miscoding_windows(read_feed(spark, str(tmp_path), "line_changes"), ledger, RUN, f"{tmp_path}/job").catch_up()
+    assert re.search(r"Join\(skew=true\).*segment", plans[0])
 
 
 def test_a_lookup_beyond_the_limit_is_shuffled(spark, ledger, plan_of):
