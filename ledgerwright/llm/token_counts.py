@@ -21,17 +21,22 @@ ENCODE_BYTES = 64 * 1024
 REMEMBERED_PIECES = 500_000
 REMEMBERED_LENGTH = 32
 
+# Made-up texts on which a tokenizer shows whether it joins tokens across a kind of cut.
+_PROBES = ["One two  three .", "End.\n\nNext;\n  line\n", "1 2\n3 of the ", "東 京\né !\n"]
+
 
 class _TokenizersFile:
     """A ``.json`` tokenizer. Special strings within a text count as their special token, as by default."""
 
+    cuts = (b" \n", b" ", b"")
+
     def __init__(self, content: bytes):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def cut(self, texts: pa.Array) -> Words:
-        return safe_pieces(texts)
+    def cut(self, texts: pa.Array, before: bytes) -> Words:
+        return safe_pieces(texts, before)
 
     def lengths(self, pieces: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
@@ -40,14 +45,16 @@ class _TokenizersFile:
 class _SentencePieceFile:
     """A ``.model`` tokenizer. The space that it puts before each piece stands for the one at which it was cut."""
 
+    cuts = (b" ", b"")
+
     def __init__(self, content: bytes):
         self._processor = SentencePieceProcessor(model_proto=content)
         self._lead = " " if self._processor.normalize("a") != "a" else ""
         self._final_space = len(self._processor.encode("a ")) - len(self._processor.encode("a"))
 
-    def cut(self, texts: pa.Array) -> Words:
+    def cut(self, texts: pa.Array, before: bytes) -> Words:
         led = pc.binary_join_element_wise(self._lead, texts, "")
-        return safe_pieces(pc.if_else(pc.equal(texts, ""), texts, led), cut_before=b" ")
+        return safe_pieces(pc.if_else(pc.equal(texts, ""), texts, led), before)
 
     def lengths(self, pieces: list[str]) -> list[int]:
         bare = [piece.removeprefix(self._lead) for piece in pieces]
@@ -59,17 +66,27 @@ _FORMATS = {".json": _TokenizersFile, ".model": _SentencePieceFile}
 
 
 class TokenCounter:
-    """Cuts texts at safe boundaries and encodes, in batches of equal bytes, the pieces it has not met lately."""
+    """Cuts texts at safe boundaries and encodes, in batches of equal bytes, the pieces it has not met lately.
+
+    Not every tokenizer ends a token before a line feed or a space. The finest cut that leaves the counts of some probes
+    unchanged is used, down to none at all.
+    """
 
     def __init__(self, suffix: str, content: bytes):
         if suffix not in _FORMATS:
             raise ValueError(f"a tokenizer file ends in {' or '.join(_FORMATS)}, not in {suffix!r}")
         self._tokenizer = _FORMATS[suffix](content)
         self._known: dict[str, int] = {}
+        probes, uncut = pa.array(_PROBES), self._tokenizer.cuts[-1]
+        exact = self._count(probes, uncut)
+        self._cut = next(cut for cut in self._tokenizer.cuts if (self._count(probes, cut) == exact).all())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        pieces = self._tokenizer.cut(texts)
+        return self._count(texts, self._cut)
+
+    def _count(self, texts: pa.Array, cut: bytes) -> np.ndarray:
+        pieces = self._tokenizer.cut(texts, cut)
         running = np.concatenate([[0], np.cumsum(self._lengths(pieces.vocabulary)[pieces.codes])])
         return np.diff(running[pieces.offsets])
 
