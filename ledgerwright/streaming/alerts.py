@@ -136,6 +136,8 @@ def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> Strea
     alerts = StoredTable(spark, f"{folder}/result", INVOICE_KEY, schema=schema)
 
     def store(batch: DataFrame, tag: str) -> None:
+        if log.is_fragmented():
+            log.supersede(in_blocks(log.read(), INVOICE_KEY, spread_by=["change_id"]), f"before-{tag}")
         nearby = blocks_of(batch, INVOICE_KEY)
         log.append(in_blocks(batch.distinct().join(miscoded.where(nearby), INVOICE_KEY), INVOICE_KEY), tag)
         touched = log.read().where(nearby).join(batch, INVOICE_KEY, "left_semi")
@@ -145,12 +147,12 @@ def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> Strea
 
 
 def edits_after_posting(
-    line_feed: DataFrame, header_feed: DataFrame, folder: str, within: timedelta = timedelta(hours=24)
+    line_feed: DataFrame, header_feed: DataFrame, folder: str, within: timedelta = timedelta(hours=24), lanes: int = 4
 ) -> StreamJob:
     """Catch sold and trade-in lines that are edited shortly after their invoice was posted.
 
-    The join key includes a slot of time, so an edit meets only the postings near it, and a busy invoice
-    is spread over many tasks.
+    The join key includes a slot of time, so an edit meets only the postings near it. The edits of a slot are
+    dealt to ``lanes``, to each of which the far rarer postings are copied, so a busy invoice is spread over tasks.
     """
 
     def slot(moment: str) -> Column:
@@ -160,14 +162,15 @@ def edits_after_posting(
         distinct_changes(_postings(header_feed))
         .withColumnsRenamed({"change_id": "posting_id", "changed_at": "posted_at", EVENT_TIME: "posting_time"})
         .withColumn("slot", F.explode(F.array(slot("posting_time"), slot("posting_time") + 1)))
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     )
     details = ["changed_at", "change_type", "changed_by", *LINE_KEY, "over_acct", "over_cc"]
     edits = unpad(line_feed.where("line_type IN ('L', 'T')").select("change_id", EVENT_TIME, *details))
     edit_time, posting_time = F.col(EVENT_TIME), F.col("posting_time")
     late_edits = (
         distinct_changes(edits)
-        .withColumn("slot", slot(EVENT_TIME))
-        .join(postings, [*INVOICE_KEY, "slot"])
+        .withColumns({"slot": slot(EVENT_TIME), "lane": F.pmod(F.hash("change_id"), F.lit(lanes))})
+        .join(postings, [*INVOICE_KEY, "slot", "lane"])
         .where((edit_time > posting_time) & (edit_time <= posting_time + F.lit(within)))
     )
     return append_to_table(late_edits.select("posting_id", "change_id", "posted_at", *details), folder)
