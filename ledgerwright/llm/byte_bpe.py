@@ -1,6 +1,5 @@
 """Byte-level BPE: texts to token ids by a file of ranks, and ids back to bytes."""
 
-from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
@@ -11,98 +10,56 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
-from ledgerwright.llm.tasks import Columns, annotate, map_batches
+from ledgerwright.llm.pair_merging import PairMerger
+from ledgerwright.llm.tasks import Columns, annotate, byte_ranges, map_batches
 from ledgerwright.llm.vocabularies import parse_ranks, read_vocabulary
-from ledgerwright.llm.words import raw_bytes, safe_pieces
+from ledgerwright.llm.words import Words, safe_pieces
 
 # The split pattern of the GPT-2 family of vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PIECES = 200_000
-REMEMBERED_LENGTH = 32
+# Matches are merged side by side in the first of these widths that exceeds their length, or else alone.
+_WIDTHS = (8, 16, 32, 64, 128, 256)
+_MERGE_BYTES = 64 * 1024
 
-_NO_PAIR = 1 << 62
 
-
-class PairTree:
-    """A segment tree over byte positions whose root names the leftmost pair of the lowest rank.
-
-    A leaf holds ``rank * size + position``, so a plain minimum prefers the left one of two equal ranks.
-    """
-
-    def __init__(self, ranks: Sequence[int | None]):
-        self._size = size = len(ranks)
-        leaves = [_NO_PAIR if rank is None else rank * size + position for position, rank in enumerate(ranks)]
-        self._nodes = nodes = [_NO_PAIR] * size + leaves
-        for node in range(size - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-
-    def best(self) -> int | None:
-        """Where the next pair to merge starts, if there is one."""
-        return None if self._nodes[1] == _NO_PAIR else self._nodes[1] % self._size
-
-    def update(self, position: int, rank: int | None) -> None:
-        """Set the rank of the pair that starts at a position, and mend the minima above it."""
-        nodes, node = self._nodes, self._size + position
-        least = _NO_PAIR if rank is None else rank * self._size + position
-        while node and nodes[node] != least:
-            nodes[node] = least
-            least = min(least, nodes[node ^ 1])
-            node >>= 1
-
-
-def merge_bytes(data: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The tokens of one match of the split pattern, in O(n log n): a merge updates three leaves of the tree."""
-    if data in ranks:
-        return [ranks[data]]
-    size = len(data)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    tree = PairTree([*(ranks.get(data[start : start + 2]) for start in range(size - 1)), None])
-    while (start := tree.best()) is not None:
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        tree.update(absorbed, None)
-        tree.update(start, ranks.get(data[start : following[end]]) if end < size else None)
-        if start:
-            tree.update(preceding[start], ranks.get(data[preceding[start] : end]))
-
-    tokens, start = [], 0
-    while start < size:
-        tokens.append(ranks[data[start : following[start]]])
-        start = following[start]
-    return tokens
+def _concatenate(ids: pa.ListArray, parts: Words) -> pa.ListArray:
+    """The ids of each text, from those of each of its distinct parts."""
+    each = ids.take(parts.codes)
+    return pa.ListArray.from_arrays(each.offsets.take(parts.offsets), each.values)
 
 
 class ByteBpe:
-    """Encodes and decodes Arrow batches. A piece that recurs is merged once and then copied."""
+    """Encodes and decodes Arrow batches. What recurs within a batch is split and merged once."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-        self._matches = regex.compile(SPLIT_PATTERN).findall
-        self._recall_match = lru_cache(REMEMBERED_PIECES)(self._encode_match)
-        self._recall_piece = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
-
-    def _encode_match(self, match: str) -> bytes:
-        return array("i", merge_bytes(match.encode(), self._ranks)).tobytes()
-
-    def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(
-            self._recall_match(match) if len(match) <= REMEMBERED_LENGTH else self._encode_match(match)
-            for match in self._matches(piece)
-        )
+        self._merger = PairMerger(ranks)
+        self._split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pieces = safe_pieces(texts)
-        packed = [
-            self._recall_piece(piece) if len(piece) <= REMEMBERED_LENGTH else self._encode_piece(piece)
-            for piece in pieces.vocabulary.to_numpy(zero_copy_only=False)
+        split = pa.array(map(self._split, pieces.vocabulary.to_numpy(zero_copy_only=False)), pa.list_(pa.binary()))
+        matches = Words.of(split.flatten(), split.offsets.to_numpy())
+        return _concatenate(_concatenate(self._encode_matches(matches.vocabulary), matches), pieces)
+
+    def _encode_matches(self, matches: pa.Array) -> pa.ListArray:
+        """A match that is itself a token is that token, whether or not merging would lead to it."""
+        known = pc.index_in(matches, self._tokens).fill_null(-1).to_numpy()
+        bands = np.searchsorted(_WIDTHS, pc.binary_length(matches).to_numpy(), "right")
+        whole, long = np.flatnonzero(known >= 0), np.flatnonzero((known < 0) & (bands == len(_WIDTHS)))
+        places = [whole, long]
+        encoded = [
+            pa.ListArray.from_arrays(np.arange(len(whole) + 1), known[whole]),
+            pa.array(map(self._merger.merge_one, matches.take(long).to_pylist()), pa.list_(pa.int32())),
         ]
-        ids, starts = raw_bytes(pa.array(packed, pa.binary()).take(pieces.codes))
-        return pa.ListArray.from_arrays(starts[pieces.offsets] // 4, ids.view(np.int32))
+        for band, width in enumerate(_WIDTHS):
+            places.append(np.flatnonzero((known < 0) & (bands == band)))
+            alike = matches.take(places[-1])
+            encoded += [self._merger.merge_many(alike[part], width) for part in byte_ranges(alike, _MERGE_BYTES)]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(places)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""

@@ -10,10 +10,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from ledgerwright.llm import queries, token_counts
-from ledgerwright.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, PairTree, decode_ids, encode_texts, merge_bytes
+from ledgerwright.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
+from ledgerwright.llm.pair_merging import NO_RANK, PairMerger, PairTree
 from ledgerwright.llm.tasks import byte_ranges
 from ledgerwright.llm.token_counts import TokenCounter, count_tokens
 from ledgerwright.llm.vocabularies import parse_ranks, read_vocabulary, tokenizer_file
@@ -68,6 +69,13 @@ def test_cutting_a_text_never_changes_its_count(name, texts):
     assert counter(name).count(pa.array(texts)).tolist() == list(map(library_count(name), texts))
 
 
+@pytest.mark.parametrize("joined", [(".", "\n"), ("e", " ")])
+def test_a_tokenizer_that_joins_across_white_space_is_not_cut_there(joined):
+    vocabulary = {token: number for number, token in enumerate(["?", *joined, "".join(joined)])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [joined], unk_token="?"))
+    assert TokenCounter(".json", tokenizer.to_str().encode()).count(pa.array(["the end.\nmore"])) == [12]
+
+
 def test_counts_stay_right_when_the_memory_of_pieces_overflows(monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_PIECES", 50)
     for seed in range(4):
@@ -96,18 +104,20 @@ def test_an_unknown_tokenizer_format_is_refused_before_any_job(spark, ranks_path
 @pytest.mark.parametrize("size", [1, 2, 7, 16, 37])
 def test_the_tree_always_names_the_leftmost_lowest_rank(size):
     random = Random(size)
-    leaves = [random.choice([None, 1, 2, 3]) for _ in range(size)]
+    leaves = [random.choice([NO_RANK, 1, 2, 3]) for _ in range(size)]
     tree = PairTree(leaves)
     for _ in range(300):
-        present = [rank for rank in leaves if rank is not None]
-        assert tree.best() == (leaves.index(min(present)) if present else None)
+        assert tree.best() == (min(leaves), leaves.index(min(leaves)))
         position = random.randrange(size)
-        leaves[position] = random.choice([None, None, 0, 1, 2, 3])
+        leaves[position] = random.choice([NO_RANK, NO_RANK, 0, 1, 2, 3])
         tree.update(position, leaves[position])
 
 
-def test_of_overlapping_equal_pairs_the_left_one_merges():
-    assert merge_bytes(b"aaab", {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3}) == [2, 3]
+def test_the_left_one_of_equal_pairs_merges_alone_and_side_by_side():
+    merger = PairMerger({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ab": 257, b"aab": 258})
+    assert merger.merge_one(b"aaab") == [256, 257]
+    strings = [bytes(Random(seed).choices(b"ab", k=1 + seed % 15)) for seed in range(300)]
+    assert merger.merge_many(pa.array(strings), 16).to_pylist() == list(map(merger.merge_one, strings))
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
