@@ -106,7 +106,7 @@ def nearest_roots(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> D
         open_nodes = materialize(_describe_nodes(links, scope), "nodes")
         nearest, affordable = _plan_pass(open_nodes, budget)
         if nearest is None:
-            return reader.parquet(f"{folder}/*")
+            return reader.parquet(*(f"{folder}/{each}" for each in range(turn + 1)))
         settled = _settled(open_nodes, scope, nearest)
         links = _skip(links, open_nodes.where(f"links_in <= {affordable}"), scope)
 

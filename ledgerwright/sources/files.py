@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_own_folders: set[str] = set()
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -21,7 +25,16 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_new_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows as Parquet to a folder that must not exist yet, and remember that this program made it."""
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
+    _own_folders.add(folder)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has itself created in this run, under a name that did not exist before."""
+    """Remove a folder that :func:`write_new_folder` made in this program. Any other path is refused."""
+    if folder not in _own_folders:
+        raise PermissionError(f"{folder} was not made by this program")
     file_system, location = locate(spark, folder)
     file_system.delete(location, True)
+    _own_folders.remove(folder)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwright.sources.files import create_empty_file, find_paths, remove_own_folder
+from ledgerwright.sources.files import create_empty_file, find_paths, remove_own_folder, write_new_folder
 from ledgerwright.sources.lookups import empty_frame
 
 _MARKER = "_complete"
@@ -181,7 +181,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, tag: str) -> Version:
         number = 1 + max(map(_number, find_paths(self.spark, f"{self.path}/v[0-9]*")), default=0)
         folder = f"{self.path}/v{number:06d}"
-        rows.write.parquet(folder, mode="errorifexists", partitionBy=self._partition_by or None)
+        write_new_folder(rows, folder, self._partition_by)
         create_empty_file(self.spark, f"{folder}/{_MARKER}.{kind}.{tag}")
         self._own_folders[number] = folder
         return Version(number, kind, tag, folder)

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwright.sources.files import remove_own_folder
+from ledgerwright.sources.files import remove_own_folder, write_new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +46,7 @@ def materialize(frame: DataFrame, purpose: str, reader: SparkSession | None = No
     """
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
-    frame.write.parquet(folder, mode="errorifexists")
+    write_new_folder(frame, folder)
     _materialized.get([]).append(folder)
     return (reader or spark).read.schema(frame.schema).parquet(folder)
 

@@ -12,6 +12,7 @@ from ledgerwright.plans.loads import load_exports, validate_ledger
 from ledgerwright.schemas import TABLES
 from ledgerwright.sources.conform import SchemaError, conform_schema
 from ledgerwright.sources.extracts import read_table
+from ledgerwright.sources.files import remove_own_folder
 from ledgerwright.sources.stored_queries import edit_activity, run_stored_query
 from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import discarding_intermediates, materialize, shared_folder
@@ -154,6 +155,12 @@ def test_only_intermediates_of_the_block_are_discarded(spark):
     assert is_stored(outside) and not is_stored(inside)
 
 
+def test_a_folder_that_the_program_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
