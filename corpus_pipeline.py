@@ -19,7 +19,7 @@ from ledgerwright.llm.queries import MULTILINGUAL_RANKS, TOXIC_FROM, learn_toxic
 from ledgerwright.llm.toxicity import drop_flagged
 from ledgerwright.llm.vocabularies import tokenizer_file
 from ledgerwright.sources.extracts import read_as_stored
-from ledgerwright.sources.files import remove_own_folder
+from ledgerwright.sources.files import remove_own_folder, write_new_folder
 from ledgerwright.sources.workspace import discarding_intermediates, new_folder
 
 
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         folder = new_folder(spark, name)
         with discarding_intermediates(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
+            write_new_folder(stage(spark, docs, sf_dir), folder)
         if previous:
             remove_own_folder(spark, previous)
         docs, previous = spark.read.parquet(folder), folder
