@@ -1,4 +1,8 @@
-"""Running numpy and Arrow code in Spark tasks, on batches of bounded size."""
+"""Running numpy and Arrow code in Spark tasks, on batches of bounded size.
+
+Unless the session names a size for Arrow batches itself, it is given one here. Spark's default of 64 MB is held three
+times over for each running task, outside the executor's heap.
+"""
 
 import uuid
 import zipfile
@@ -18,6 +22,10 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 * 1024 * 1024
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch only after the row that crosses its limit, so that limit leaves room for one.
+_ARROW_BYTES = BATCH_BYTES - 256 * 1024
+
 Columns = Mapping[str, Any]
 
 
@@ -36,7 +44,10 @@ def _ship_library(context: SparkContext) -> None:
 
 
 def _prepare(frame: DataFrame, schema: str | StructType) -> pa.Schema:
-    _ship_library(frame.sparkSession.sparkContext)
+    spark = frame.sparkSession
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
@@ -61,6 +72,7 @@ def map_batches(
         for batch in batches:
             for columns in work(batch):
                 yield pa.RecordBatch.from_pydict(columns, layout)
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
