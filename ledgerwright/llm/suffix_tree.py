@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwright.llm.tasks import BATCH_BYTES, Columns, annotate, map_groups, map_texts
+from ledgerwright.llm.bloom import BloomFilter
+from ledgerwright.llm.tasks import Columns, annotate, map_groups, map_texts
 from ledgerwright.llm.words import extend, spaced_words
 from ledgerwright.sources.workspace import materialize
 
@@ -108,7 +109,7 @@ def _count_successors(docs: DataFrame, contexts: pd.DataFrame, depth: int, token
         return {"context": context, "word": word, "key": extend(context, word), "n": sums["n_sum"]}
 
     schema = "shard long, slot array<int>, word array<long>, n array<int>"
-    partial = map_texts(docs, count, schema, 2 * BATCH_BYTES)
+    partial = map_texts(docs, count, schema)
     return map_groups(partial, ["shard"], add_up, "context long, word long, key long, n long")
 
 
@@ -119,7 +120,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
         words, times = np.unique(_tokens(texts)[0], return_counts=True)
         return {"word": words, "n": times}
 
-    counts = map_texts(docs, count, "word long, n long", 2 * BATCH_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = map_texts(docs, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return counts.selectExpr(f"{ROOT}L AS context", "word", "word AS key", "n")
 
 
@@ -185,8 +186,8 @@ def learn_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     predictions = materialize(shares.where(f"context <> {ROOT}").join(inherited, ["parent", "word"]), "predictions")
     escapes = _choose_states(predictions, settings)
 
-    deeper = predictions.join(lookup(escapes), "context").selectExpr("key", "log10(p / q) - escape AS gain", "false")
-    transitions = levels[0].selectExpr("key", "log10(2 * n + 1) AS gain", "true AS at_root").union(deeper)
+    deeper = predictions.join(lookup(escapes), "context").selectExpr("key", "n", "log10(p / q) - escape", "false")
+    transitions = levels[0].selectExpr("key", "n", "log10(2 * n + 1) AS gain", "true AS at_root").union(deeper)
     escapes.loc[ROOT] = math.log10(0.5 / mass)
     return SuffixTree(tokens, escapes, materialize(transitions, "transitions"))
 
@@ -204,55 +205,58 @@ def _descend(tokens: np.ndarray, escapes: pd.Series) -> Iterator[tuple[np.ndarra
         contexts = _longer(contexts, tokens)
 
 
-def _sum_by_lookup(docs: DataFrame, tree: SuffixTree, keep: Sequence[str]) -> DataFrame:
-    """Add up each text's weights in its own task, from a broadcast copy of the transitions."""
-    table = tree.transitions.select("key", "gain").toArrow()
-    model = (tree.escapes, pd.Index(table["key"].to_numpy()), np.append(table["gain"].to_numpy(), 0.0))
+def _rare_below(transitions: DataFrame, limit: int) -> int:
+    """A count that at most ``limit`` transitions reach; 0 if there are no more than that in all."""
+    bands = transitions.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n").alias("most"), F.count("*").alias("rows"))
+    for band in sorted(bands.collect(), reverse=True):
+        limit -= band.rows
+        if limit < 0:
+            return band.most + 1
+    return 0
+
+
+def _add_common(
+    docs: DataFrame, keep: Sequence[str], escapes: pd.Series, common: DataFrame, rare: BloomFilter
+) -> DataFrame:
+    """Add up each text's escapes and ``common`` transitions, and list as ``pending`` those that may be rare ones."""
+    table = common.select("key", "gain").toArrow()
+    model = (escapes, pd.Index(table["key"].to_numpy()), np.append(table["gain"].to_numpy(), 0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def add_up(texts: pa.Array) -> Columns:
-        escapes, keys, gains = shared.value
+        states, keys, gains = shared.value
         tokens, lengths = _tokens(texts)
         owners = np.repeat(np.arange(len(texts)), lengths)
-        sums = {"n_tokens": lengths, "score": np.zeros(len(texts))}
-        for depth, (reached, escape, transitions) in enumerate(_descend(tokens, escapes)):
+        sums, pending = {"n_tokens": lengths, "score": np.zeros(len(texts))}, []
+        for depth, (reached, escape, transitions) in enumerate(_descend(tokens, states)):
             found = keys.get_indexer(transitions)
             sums["score"] += np.bincount(owners[reached], escape + gains[found], len(texts))
             if depth == 0:
                 sums["n_known"] = np.bincount(owners[found >= 0], minlength=len(texts))
                 sums["root_gain"] = np.bincount(owners, gains[found])
-        return sums
-
-    return annotate(docs, add_up, "n_tokens long, n_known long, root_gain double, score double", keep)
-
-
-def _sum_by_join(docs: DataFrame, tree: SuffixTree, keep: Sequence[str]) -> DataFrame:
-    """Add up the same weights by joining each text's distinct transitions with their table, of whatever size."""
-    escapes = docs.sparkSession.sparkContext.broadcast(tree.escapes)
-
-    def list_transitions(texts: pa.Array) -> Columns:
-        tokens, lengths = _tokens(texts)
-        reached, escape, keys = map(np.concatenate, zip(*_descend(tokens, escapes.value), strict=True))
-        owners = np.repeat(np.arange(len(texts)), lengths)[reached]
-        steps = pa.table({"owner": owners, "key": keys}).group_by(["owner", "key"], use_threads=False)
-        owner, key, times = (c.to_numpy() for c in steps.aggregate([([], "count_all")]).sort_by("owner").columns)
-        offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
-        steps = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([key, times], ["_key", "_times"]))
-        return {"n_tokens": lengths, "_escapes": np.bincount(owners, escape), "_steps": steps}
-
-    fields = "n_tokens long, _escapes double, _steps array<struct<_key: long, _times: long>>"
-    listed = annotate(docs, list_transitions, fields, keep).withColumn("_row", F.monotonically_increasing_id())
-    return (
-        materialize(listed, "text-transitions")
-        .select("_row", *keep, "n_tokens", "_escapes", F.inline("_steps"))
-        .join(tree.transitions.toDF("_key", "_gain", "_at_root"), "_key", "left")
-        .groupBy("_row", *keep, "n_tokens", "_escapes")
-        .agg(
-            F.expr("sum(if(_at_root, _times, 0)) AS n_known"),
-            F.expr("sum(if(_at_root, _times * _gain, 0)) AS root_gain"),
-            F.expr("_escapes + coalesce(sum(_times * _gain), 0) AS score"),
-        )
+            missed = np.flatnonzero(found < 0)
+            missed = missed[rare.find(transitions[missed])]
+            pending.append((owners[reached[missed]], transitions[missed]))
+        owner, key = map(np.concatenate, zip(*pending, strict=True))
+        offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
+        return sums | {"pending": pa.ListArray.from_arrays(offsets, key[np.argsort(owner, kind="stable")])}
+
+    fields = "n_tokens long, n_known long, root_gain double, score double, pending array<long>"
+    return annotate(docs, add_up, fields, keep)
+
+
+def _add_rare(partial: DataFrame, rare: DataFrame) -> DataFrame:
+    """Complete the sums by joining the ``pending`` transitions with the table of the rare ones."""
+    partial = materialize(partial.withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
+    more = {"n_known": "count_if(at_root)", "root_gain": "sum(if(at_root, gain, 0))", "score": "sum(gain)"}
+    additions = (
+        partial.select("_row", F.explode("pending").alias("key"))
+        .join(rare, "key")
+        .groupBy("_row")
+        .agg(F.struct(*(F.expr(total).alias(name) for name, total in more.items())).alias("_more"))
     )
+    sums = {name: F.expr(f"{name} + coalesce(_more.{name}, 0)") for name in more}
+    return partial.join(additions, "_row", "left").withColumns(sums)
 
 
 def score_texts(
@@ -262,9 +266,15 @@ def score_texts(
 
     ``score`` is the tree's and ``base_score`` that of the root alone; ``n_known`` of the ``n_tokens`` were seen in
     training. A null or empty text is just an end token. Every row, repeated or without an id, gives one row.
-    Up to ``broadcast_rows`` transitions (16 bytes each) are broadcast; more are joined, with the same result.
+
+    The commonest transitions, ``broadcast_rows`` at most, are looked up where the texts are read. The others are
+    joined, so the model may have any size, and no frequent word is ever a join key.
     """
-    keep = [name for name in keep if name not in ("n_tokens", "n_known", "root_gain", "base_score", "score")]
-    add_up = _sum_by_lookup if tree.transitions.count() <= broadcast_rows else _sum_by_join
+    keep = [name for name in keep if name not in ("n_tokens", "n_known", "base_score", "score")]
+    least = _rare_below(tree.transitions, broadcast_rows)
+    common, rare = tree.transitions.where(F.col("n") >= least), tree.transitions.where(F.col("n") < least)
+    sums = _add_common(docs, keep, tree.escapes, common, BloomFilter.of(rare, "key"))
+    if least:
+        sums = _add_rare(sums, rare)
     base_score = F.col("root_gain") + F.col("n_tokens") * float(tree.escapes.loc[ROOT])
-    return add_up(docs, tree, keep).select(*keep, "n_tokens", "n_known", base_score.alias("base_score"), "score")
+    return sums.select(*keep, "n_tokens", "n_known", base_score.alias("base_score"), "score")
