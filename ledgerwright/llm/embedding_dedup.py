@@ -2,7 +2,8 @@
 
 Equal vectors become one node. A node is compared with the residents of its own cell and of the nearby cells with a
 higher number, so that no pair is seen twice. A crowded cell is cut into blocks, and each pair of blocks is one matrix
-product in one task. A task returns a count and one link per node, never the pairs themselves.
+product in one task. A task returns a count and one link per node, never the pairs themselves. The results find their
+way back to the rows by a fingerprint, so no vector is shuffled after it has been compared.
 """
 
 import math
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.llm.classes import find_leaders, with_leaders
@@ -40,6 +41,12 @@ class EmbeddingSearch:
     block_rows: int = 256
 
 
+def _fingerprint() -> Column:
+    """A 128-bit hash of label and vector. Hashing skips nulls, so it also covers whether the row can link at all."""
+    halves = [F.xxhash64(F.lit(salt), F.expr(_USABLE), "label", "embedding") for salt in (1, 2)]
+    return F.struct(*halves).alias("fingerprint")
+
+
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """The vectors in double precision and of length 1, then cut or filled with zeros to one dimension."""
     sizes = pc.list_value_length(embeddings).to_numpy()
@@ -141,7 +148,7 @@ def deduplicate_embeddings(embeddings: DataFrame, search: EmbeddingSearch = Embe
     rows = embeddings.select("vec_id", "label", "embedding")
     alike = rows.where(_USABLE).groupBy("label", "embedding")
     nodes = alike.agg(F.expr("min(vec_id) AS id"), F.expr("count(*) AS copies"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    nodes = materialize(nodes.select("*", _fingerprint(), F.monotonically_increasing_id().alias("node")), "vectors")
 
     tiles = _tiles(_visits(nodes, _fit_index(nodes, search)), search.block_rows)
     key = ["label", "dimension", "cell", "low", "high"]
@@ -149,13 +156,11 @@ def deduplicate_embeddings(embeddings: DataFrame, search: EmbeddingSearch = Embe
     found = materialize(found, "neighbours")
 
     leaders = find_leaders(found.where("node <> anchor").selectExpr("node AS src", "anchor AS dst").distinct())
-    classed = with_leaders(nodes.select("node", "id", "copies"), leaders)
-    results = (
-        join_summary(classed, classed.groupBy("leader").agg(F.expr("min(id) AS first_id")), ["leader"])
-        .join(found.groupBy("node").agg(F.expr("sum(links) AS links")), "node", "left")
-        .join(nodes.select("node", "label", "embedding"), "node")
-    )
-    return rows.join(results, ["label", "embedding"], "left").selectExpr(
+    classed = with_leaders(nodes.select("node", "fingerprint", "id", "copies"), leaders)
+    firsts = classed.groupBy("leader").agg(F.expr("min(id) AS first_id"))
+    links = found.groupBy("node").agg(F.expr("sum(links) AS links"))
+    results = join_summary(classed, firsts, ["leader"]).join(links, "node", "left")
+    return rows.select("vec_id", _fingerprint()).join(results, "fingerprint", "left").selectExpr(
         "vec_id",
         "coalesce(links, 0L) + coalesce(copies - 1, 0L) AS n_links",
         "coalesce(first_id, vec_id) AS component_id",

@@ -5,6 +5,7 @@ the nearest cell. It visits the cells in order of distance, as far as is needed
 """
 
 import heapq
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -29,7 +30,7 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator, iterat
     return centroids
 
 
-def multi_sequence(first: np.ndarray, second: np.ndarray, reach: float) -> list[tuple[int, int]]:
+def multi_sequence(first: Sequence[float], second: Sequence[float], reach: float) -> list[tuple[int, int]]:
     """The index pairs of two ascending sequences in the order of their sums, while the sum is within ``reach``."""
     frontier, visited = [(first[0] + second[0], 0, 0)], []
     while frontier and frontier[0][0] <= reach:
@@ -69,8 +70,12 @@ class MultiIndex:
 
         detours = index._detours(sample)
         homes, turned_homes = ([half.argmin(axis=1) for half in both] for both in (detours, index._detours(turned)))
-        hardest = sum(half[np.arange(len(sample)), home] for half, home in zip(detours, turned_homes, strict=True))
-        actual = sum(half[queries, home[partners]] for half, home in zip(detours, homes, strict=True))
+
+        def needed(visitors: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
+            return sum(half[visitors, cell].astype(float) for half, cell in zip(detours, cells, strict=True))
+
+        hardest = needed(np.arange(len(sample)), turned_homes)
+        actual = needed(queries, [home[partners] for home in homes])
         return replace(index, reach=max(np.quantile(need, target_recall) for need in (hardest, actual) if len(need)))
 
     @property
@@ -83,11 +88,15 @@ class MultiIndex:
         distances = map(_squared_distances, halves, self.codebooks)
         return [(half - half.min(axis=1, keepdims=True)).astype(np.float32) for half in distances]
 
+    def _nearest_first(self, detours: np.ndarray) -> Iterator[tuple[list[int], list[float]]]:
+        """For each vector, the centroids of one half and their detours, as far as any of the vectors can reach."""
+        order = detours.argsort(axis=1, kind="stable")[:, : (detours <= self.reach).sum(axis=1).max()]
+        return zip(order.tolist(), np.take_along_axis(detours, order, axis=1).tolist(), strict=True)
+
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
         """The numbers of the cells that each vector visits, its own first."""
-        visits = []
-        for first, second in zip(*self._detours(vectors), strict=True):
-            rows, columns = first.argsort(), second.argsort()
-            steps = multi_sequence(first[rows], second[columns], self.reach)
-            visits.append([rows[row] * len(second) + columns[column] for row, column in steps])
-        return visits
+        width, halves = len(self.codebooks[1]), map(self._nearest_first, self._detours(vectors))
+        return [
+            [rows[row] * width + columns[column] for row, column in multi_sequence(first, second, self.reach)]
+            for (rows, first), (columns, second) in zip(*halves, strict=True)
+        ]

@@ -75,6 +75,12 @@ def test_odd_vectors(spark):
     assert bag(found) == Counter(expected)
 
 
+def test_a_vector_is_not_mistaken_for_the_one_without_its_nulls(spark):
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (3, [1.0, None, 2.0], 1), (4, [1.0, 2.0, None], 1)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+    assert bag(deduplicate_embeddings(table(spark, rows, SCHEMA))) == Counter(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [2.0], 1), (2, [3.0], 1)]], ids=["no rows", "one dimension"])
 def test_tables_too_small_for_an_index(spark, rows):
     assert bag(deduplicate_embeddings(table(spark, rows, SCHEMA))) == Counter((key, 1, 1, key == 1) for key, *_ in rows)
