@@ -1,4 +1,4 @@
-"""A Bloom filter of fixed size, which lets a scan skip rows that a later exact join would discard."""
+"""Bloom filters of fixed size, which keep rows out of an exact join that has nothing for them."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -8,6 +8,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.operators.joins import will_be_broadcast
+
+
+def _filled_cells(frame: DataFrame, bit: str) -> DataFrame:
+    """The 64 ``bits`` of each ``cell`` of a filter in which the expression ``bit`` sets any."""
+    return (
+        frame.selectExpr(f"{bit} AS bit")
+        .groupBy(F.expr("shiftright(bit, 6) AS cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits"))
+    )
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -19,12 +30,7 @@ class BloomFilter:
     def of(cls, frame: DataFrame, column: str, log_bits: int = 26) -> Self:
         """The filter of a column of hashes. Its ``2 ** log_bits`` bits bound what is collected and broadcast."""
         mask = 2**log_bits - 1
-        filled = (
-            frame.selectExpr(f"explode(array({column} & {mask}, shiftright({column}, 32) & {mask})) AS bit")
-            .groupBy(F.expr("shiftright(bit, 6) AS cell"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits"))
-            .toArrow()
-        )
+        filled = _filled_cells(frame, f"explode(array({column} & {mask}, shiftright({column}, 32) & {mask}))").toArrow()
         cells = np.zeros(2 ** (log_bits - 6), np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(frame.sparkSession.sparkContext.broadcast(cells))
@@ -38,3 +44,18 @@ class BloomFilter:
 
         found = np.flatnonzero(is_set(hashes))
         return found[is_set(hashes[found] >> 32)]
+
+
+def without_hashes(rows: DataFrame, unwanted: DataFrame, column: str, log_bits: int = 28) -> DataFrame:
+    """The rows whose ``column``, a 64-bit hash that is never null, is not in the stored table ``unwanted``.
+
+    If that table is too large to broadcast, a filter of ``2 ** log_bits`` bits is broadcast in its place. The rows are
+    then read twice, and only those that the filter suspects are shuffled for the exact join.
+    """
+    if will_be_broadcast(unwanted):
+        return rows.join(unwanted, column, "left_anti")
+    bit = f"({column} & {2**log_bits - 1})"
+    probed = rows.join(F.broadcast(_filled_cells(unwanted, bit)), F.expr(f"cell = shiftright({bit}, 6)"), "left")
+    suspect = F.expr(f"bit_get(coalesce(bits, 0L), int({bit} & 63)) = 1")
+    cleared = probed.where(suspect).join(unwanted, column, "left_anti")
+    return probed.where(~suspect).unionByName(cleared).drop("cell", "bits")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwright.llm.alignment import MATCH, smith_waterman
-from ledgerwright.llm.bloom import BloomFilter
+from ledgerwright.llm.bloom import BloomFilter, without_hashes
 from ledgerwright.llm.tasks import Columns, annotate, map_rows, map_texts
 from ledgerwright.llm.words import mix, ngram_hashes, plain_words
 from ledgerwright.operators.joins import broadcast_if_small
@@ -167,24 +167,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     )
 
 
-def _with_worst_leak(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each document as a struct ``row``, with the number of items that it copies and the best of these ``leak``s."""
-    worst = find_leaks(docs, benchmark, search).groupBy("text_key").agg(
-        F.expr("count(DISTINCT struct(item_id)) AS n_items"),
-        F.expr("min(struct(-score AS rank, item_id, first_word, end_word, score)) AS leak"),
-    )
-    rows = docs.select(F.struct("*").alias("row"), _text_key())
-    return rows.join(broadcast_if_small(materialize(worst, "leaks")), "text_key", "left")
-
-
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its best copy as in find_leaks.
 
     Of equal scores the smallest ``item_id`` is shown. A clean document has score 0 and no item. Every row, repeated
     or without an id, gives one row, and an empty benchmark leaves all clean.
     """
-    return _with_worst_leak(docs, benchmark, search).selectExpr(
-        "row.doc_id",
+    worst = find_leaks(docs, benchmark, search).groupBy("text_key").agg(
+        F.expr("count(DISTINCT struct(item_id)) AS n_items"),
+        F.expr("min(struct(-score AS rank, item_id, first_word, end_word, score)) AS leak"),
+    )
+    rows = docs.select("doc_id", _text_key())
+    return rows.join(broadcast_if_small(materialize(worst, "leaks")), "text_key", "left").selectExpr(
+        "doc_id",
         "leak IS NOT NULL AS contaminated",
         "coalesce(n_items, 0L) AS n_items",
         "leak.item_id",
@@ -195,5 +190,6 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows, with all their columns, that copy no item."""
-    return _with_worst_leak(docs, benchmark, search).where("leak IS NULL").select("row.*")
+    """The rows, with all their columns, that copy no item. Even with millions of leaks, few others are shuffled."""
+    leaked = materialize(find_leaks(docs, benchmark, search).select("text_key").distinct(), "leaked")
+    return without_hashes(docs.select(F.struct("*").alias("row"), _text_key()), leaked, "text_key").select("row.*")

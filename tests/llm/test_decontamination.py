@@ -8,7 +8,7 @@ import pytest
 from ledgerwright.llm import queries
 from ledgerwright.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm.samples import documents, edited, odd_rows, prose, table, with_extras
-from tests.support.tables import bag
+from tests.support.tables import bag, session_settings
 
 ITEM_SCHEMA = "item_id long, text string"
 
@@ -62,9 +62,11 @@ def test_the_best_copy_is_scored_and_located(flagged):
     assert by_id[200] == (0, None, 0.0, None, None)
 
 
-def test_clean_rows_stay_as_they_are(docs, items):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["few leaks", "too many to broadcast"])
+def test_clean_rows_stay_as_they_are(spark, docs, items, broadcast_bytes):
     clean = [(key, text, *["extra"] * 5) for key, text in ROWS if key not in PLANTED and text != ITEM]
-    assert bag(drop_contaminated(docs, items)) == Counter(clean)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert bag(drop_contaminated(docs, items)) == Counter(clean)
 
 
 def test_either_table_may_be_empty(spark, items):
