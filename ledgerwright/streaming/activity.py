@@ -17,8 +17,7 @@ from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import materialize
-from ledgerwright.streaming.feeds import EVENT_TIME, distinct_changes
-from ledgerwright.streaming.sinks import StreamJob, for_each_batch, for_each_stored_batch, time_span
+from ledgerwright.streaming.sinks import StreamJob, for_each_first_delivery, for_each_stored_batch, time_span
 
 
 def _combine(bursts: DataFrame, by: Column | str) -> DataFrame:
@@ -40,8 +39,9 @@ def _merge_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
 
 def edit_sessions(line_feed: DataFrame, folder: str, gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Group each invoice's line edits into sessions, which end after more than ``gap`` without an edit."""
-    edits = unpad(line_feed.select("change_id", "changed_at", EVENT_TIME, *INVOICE_KEY, "line_type", "change_type"))
-    bursts = distinct_changes(edits).selectExpr(
+    edits = unpad(line_feed.select("change_id", "changed_at", *INVOICE_KEY, "line_type", "change_type"))
+    bursts = edits.selectExpr(
+        "change_id",
         *INVOICE_KEY,
         "changed_at AS started_at",
         "changed_at AS ended_at",
@@ -49,19 +49,20 @@ def edit_sessions(line_feed: DataFrame, folder: str, gap: timedelta = timedelta(
         "bigint(line_type = 'T') AS trade_changes",
         "bigint(change_type = 'D') AS deletes",
     )
-    sessions = StoredTable(bursts.sparkSession, f"{folder}/result", [*INVOICE_KEY, "started_at"], schema=bursts.schema)
+    schema = bursts.drop("change_id").schema
+    sessions = StoredTable(bursts.sparkSession, f"{folder}/result", [*INVOICE_KEY, "started_at"], schema=schema)
 
     def store(batch: DataFrame, tag: str) -> None:
         # Edits within one slot of the gap's length share a session, so even the busiest invoice leaves few rows.
         slot = F.floor(F.unix_seconds(to_instant("started_at")) / (gap // timedelta(seconds=1)))
-        fresh = materialize(_combine(batch, slot), "bursts")
+        fresh = materialize(_combine(batch.drop("change_id"), slot), "bursts")
         if not (span := time_span(fresh, "started_at", "ended_at")):
             return
         is_near = (F.col("ended_at") >= wall_clock(span[0] - gap)) & (F.col("started_at") <= wall_clock(span[1] + gap))
         reopened = sessions.read_or_empty().where(is_near).join(fresh, INVOICE_KEY, "left_semi")
         sessions.upsert(_merge_bursts(fresh.unionByName(reopened), gap), tag, touched=reopened)
 
-    return StreamJob(for_each_batch(bursts, store), folder, sessions.read_or_empty)
+    return StreamJob(for_each_first_delivery(bursts, folder, store), folder, sessions.read_or_empty)
 
 
 def stalled_releases(

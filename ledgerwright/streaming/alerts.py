@@ -34,7 +34,8 @@ from ledgerwright.sources.extracts import Ledger, Routing
 from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import discarding_intermediates, materialize
 from ledgerwright.streaming.feeds import EVENT_TIME, distinct_changes
-from ledgerwright.streaming.sinks import StreamJob, append_to_table, for_each_stored_batch
+from ledgerwright.streaming.memory import ChangeLog
+from ledgerwright.streaming.sinks import StreamJob, append_to_table, for_each_first_delivery, for_each_stored_batch
 
 
 def _prepared(rows: DataFrame, key: Sequence[str], folder: str, tag: str) -> DataFrame:
@@ -108,7 +109,7 @@ def miscoding_windows(
     def result() -> DataFrame:
         return windows.read_or_empty().withColumn("flagged_rate", F.expr("flagged / changes"))
 
-    return StreamJob(for_each_stored_batch(distinct_changes(_trade_edits(line_feed)), store), folder, result)
+    return StreamJob(for_each_first_delivery(_trade_edits(line_feed), folder, store), folder, result)
 
 
 def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> StreamJob:
@@ -132,16 +133,12 @@ def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> Strea
         )
 
     spark, schema = miscoded.sparkSession, summarize(postings.join(miscoded, INVOICE_KEY)).schema
-    log = StoredTable(spark, f"{folder}/postings")
+    log = ChangeLog(spark, f"{folder}/postings", INVOICE_KEY)
     alerts = StoredTable(spark, f"{folder}/result", INVOICE_KEY, schema=schema)
 
     def store(batch: DataFrame, tag: str) -> None:
-        if log.is_fragmented():
-            log.supersede(in_blocks(log.read(), INVOICE_KEY, spread_by=["change_id"]), f"before-{tag}")
-        nearby = blocks_of(batch, INVOICE_KEY)
-        log.append(in_blocks(batch.distinct().join(miscoded.where(nearby), INVOICE_KEY), INVOICE_KEY), tag)
-        touched = log.read().where(nearby).join(batch, INVOICE_KEY, "left_semi")
-        alerts.upsert(summarize(touched.distinct()), tag)
+        log.add(batch.distinct().join(_near(miscoded, batch), INVOICE_KEY), tag)
+        alerts.upsert(summarize(log.history(batch, INVOICE_KEY)), tag)
 
     return StreamJob(for_each_stored_batch(postings, store), folder, alerts.read_or_empty)
 

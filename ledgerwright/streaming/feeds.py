@@ -13,9 +13,9 @@ def read_feed(
 ) -> DataFrame:
     """The Parquet files of ``line_changes`` or ``header_changes`` in a folder of extracts, as they arrive.
 
-    By default no change is ever too late, so stateful jobs keep a small entry for each one they have seen.
+    By default no change is ever too late, so a join of two feeds keeps a small entry for each one it has seen.
     If the source guarantees delivery within some time, pass it as ``horizon`` (say ``"30 days"``): the entries
-    of older changes are then released, and a change that breaks the guarantee is dropped.
+    of older changes are then released, and the join drops a change that breaks the guarantee.
     """
     reader = spark.readStream.schema(TABLES[journal])
     if files_per_batch:
@@ -25,6 +25,6 @@ def read_feed(
     return feed.withWatermark(EVENT_TIME, horizon) if horizon else feed
 
 
-def distinct_changes(changes: DataFrame, *also: str) -> DataFrame:
-    """Each change, or each change and value of ``also``, only the first time it is delivered."""
-    return changes.dropDuplicates(["change_id", EVENT_TIME, *also])
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """Each change only the first time it is delivered, for stateful operators that follow."""
+    return changes.dropDuplicates(["change_id", EVENT_TIME])

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.operators.changes import LINES, latest_rows, track_changes
-from ledgerwright.schemas import LINE_KEY
+from ledgerwright.schemas import INVOICE_KEY, LINE_KEY
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.files import find_paths
 from ledgerwright.sources.lookups import empty_frame
-from ledgerwright.streaming.feeds import EVENT_TIME, distinct_changes
-from ledgerwright.streaming.sinks import StreamJob, for_each_batch, upsert_into_table
+from ledgerwright.sources.tables import StoredTable
+from ledgerwright.streaming.feeds import EVENT_TIME
+from ledgerwright.streaming.memory import ChangeLog
+from ledgerwright.streaming.sinks import StreamJob, for_each_batch, for_each_stored_batch
 
 
 def land_changes(feed: DataFrame, folder: str) -> StreamJob:
@@ -40,8 +42,21 @@ def land_changes(feed: DataFrame, folder: str) -> StreamJob:
 
 
 def upsert_ledger(line_feed: DataFrame, folder: str) -> StreamJob:
-    """Keep the deciding change of every changed line, and the number of its ``changes``."""
-    tracked = track_changes(distinct_changes(line_feed.drop("remark")), LINES)
-    latest = latest_rows(tracked, LINES, F.expr("count(*) AS changes"))
-    columns = [*LINES.columns, "deleted", "change_id", "changed_at", "changes"]
-    return upsert_into_table(latest.select(columns), folder, LINE_KEY)
+    """Keep the deciding change of every changed line, and the number of its ``changes``.
+
+    The lines that a batch touches are worked out afresh from a log of their changes, without stream state.
+    """
+
+    def summarize(changes: DataFrame) -> DataFrame:
+        latest = latest_rows(changes, LINES, F.expr("count(*) AS changes"))
+        return latest.select(*LINES.columns, "deleted", "change_id", "changed_at", "changes")
+
+    spark, tracked = line_feed.sparkSession, track_changes(line_feed, LINES)
+    log = ChangeLog(spark, f"{folder}/changes", INVOICE_KEY)
+    lines = StoredTable(spark, f"{folder}/result", LINE_KEY, schema=summarize(tracked).schema)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        log.add(batch.distinct(), tag)
+        lines.upsert(summarize(log.history(batch, LINE_KEY)), tag)
+
+    return StreamJob(for_each_stored_batch(tracked, store), folder, lines.read_or_empty)

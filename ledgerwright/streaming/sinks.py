@@ -1,6 +1,6 @@
 """Ways to store a stream so that a batch replayed after a failure leaves no trace."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwright.sources.tables import StoredTable
 from ledgerwright.sources.workspace import discarding_intermediates, materialize
+from ledgerwright.streaming.memory import ChangeLog
 
 
 @dataclass(frozen=True)
@@ -40,38 +40,40 @@ def append_to_table(stream: DataFrame, folder: str) -> StreamJob:
     return StreamJob(writer, folder, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
-def for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``store`` with each batch and a tag that is the same when the batch is replayed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with discarding_intermediates(batch.sparkSession):
             store(batch, f"batch-{batch_id}")
 
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return stream.writeStream.foreachBatch(handle)
 
 
 def for_each_stored_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """As :func:`for_each_batch`, but the batch is first stored and then read by the session that defined the stream.
 
-    It can so be used many times, and its joins get the adaptive execution that a stateful stream's own session lacks.
+    It can so be used many times, and its joins are planned on its real size.
     """
     return for_each_batch(stream, lambda batch, tag: store(materialize(batch, "batch", stream.sparkSession), tag))
 
 
-def upsert_into_table(aggregate: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
-    """Keep a table of a streaming aggregate, writing with each batch only the keys that it changed."""
-    table = StoredTable(aggregate.sparkSession, f"{folder}/result", key, schema=aggregate.schema)
+def for_each_first_delivery(
+    changes: DataFrame, folder: str, store: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """As :func:`for_each_stored_batch`, but with each change only once, in the batch that first delivers it.
+
+    The ids are logged under ``folder`` after ``store`` has returned. So a replayed batch is either the same as before,
+    or empty if it had been stored completely.
+    """
+    taken = ChangeLog(changes.sparkSession, f"{folder}/taken", ["change_id"])
 
-    def store(batch: DataFrame, tag: str) -> None:
-        if table.has(tag):
-            # The rows are stored already, but the stream's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, tag)
+    def take(batch: DataFrame, tag: str) -> None:
+        fresh = materialize(taken.unseen(batch), "fresh-changes")
+        store(fresh, tag)
+        taken.add(fresh.select("change_id"), tag)
 
-    return StreamJob(for_each_batch(aggregate, store, "update"), folder, table.read_or_empty)
+    return for_each_stored_batch(changes, take)
 
 
 def time_span(batch: DataFrame, start: str, end: str) -> tuple[datetime, datetime] | None:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,8 +16,10 @@ from ledgerwright.queries.auditing_sql import INCREMENTAL_AUDIT
 from ledgerwright.queries.close import APRIL, END_OF_APRIL, MARCH
 from ledgerwright.queries.close_sql import INVOICE, ISSUE, LINE, WITH_LEDGER
 from ledgerwright.schemas import ISSUE_KEY, LINE_KEY, TABLES
+from ledgerwright.sources import tables
 from ledgerwright.streaming import activity, alerts, landing, live, sinks
 from ledgerwright.streaming.feeds import read_feed
+from ledgerwright.streaming.memory import ChangeLog
 from tests.support.tables import assert_matches_sql, bag, session_settings, write_rows
 
 DELIVERIES = 3
@@ -144,6 +147,37 @@ def deliver_day(inbox: Path, day: int) -> None:
     write_rows(inbox / "line_changes.parquet" / f"{day}.parquet", "line_changes", [edit] * 2)
 
 
+@pytest.mark.parametrize("job", ["windows", "sessions", "upserts"])
+def test_changes_are_counted_once_without_stream_state(spark, tmp_path, odd_ledger, job):
+    build = {
+        "windows": lambda feed, folder: alerts.miscoding_windows(feed, odd_ledger, MARCH, folder),
+        "sessions": activity.edit_sessions,
+        "upserts": landing.upsert_ledger,
+    }[job]
+    deliver_day(tmp_path, 1)
+    counting = build(read_feed(spark, str(tmp_path), "line_changes"), str(tmp_path / "job"))
+    query = counting.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.lastProgress.stateOperators
+    assert set(bag(counting.result().select("changes"))) == {(1,)}
+
+
+def test_a_log_knows_its_changes_after_a_rewrite_and_a_restart(spark, tmp_path, monkeypatch):
+    def changes(*ids):
+        return spark.createDataFrame(pa.table({"change_id": list(ids)}))
+
+    monkeypatch.setattr(tables, "MAX_PATCHES", 1)
+    log = ChangeLog(spark, str(tmp_path), ["change_id"])
+    for batch, ids in enumerate([(-5, 7), (1234,), (2**62,)]):
+        log.add(changes(*ids), f"batch-{batch}")
+    assert len(list(tmp_path.iterdir())) == 2
+    reopened = ChangeLog(spark, str(tmp_path), ["change_id"])
+    assert bag(reopened.unseen(changes(-5, 7, 8, 8, 1234, 1235, 2**62))) == {(8,): 1, (1235,): 1}
+
+
 def test_a_horizon_releases_old_state_of_a_running_stream(spark, tmp_path):
     deliver_day(tmp_path, 1)
     feeds = [read_feed(spark, str(tmp_path), name, horizon="2 days") for name in ("line_changes", "header_changes")]
