@@ -8,9 +8,9 @@ from ledgerwright.analytics import coverage, workload
 from ledgerwright.operators import changes, pairs
 from ledgerwright.plans import snapshots
 from ledgerwright.plans.backfill import HistoryBackfill
-from ledgerwright.queries.close import APRIL, MARCH, march_issues, march_snapshot, new_outputs, read_tables
+from ledgerwright.queries.close import APRIL, MARCH, march_issues, march_snapshot, new_outputs
 from ledgerwright.settings import AuditRun
-from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.extracts import Journals, Ledger, read_tables
 from ledgerwright.sources.workspace import new_folder
 
 # A proposed edit of the account rules: rows of (rule_id, sold_type, acct_prefix), and ids to withdraw.

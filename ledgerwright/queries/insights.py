@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwright.analytics import causes, deals, rates, sampling, units, workload
 from ledgerwright.operators.repair import corrections
-from ledgerwright.queries.close import MARCH, SEED, march_issues, new_outputs, read_tables
-from ledgerwright.sources.extracts import Ledger, read_table
+from ledgerwright.queries.close import MARCH, SEED, march_issues, new_outputs
+from ledgerwright.sources.extracts import Ledger, read_table, read_tables
 from ledgerwright.sources.workspace import materialize
 
 

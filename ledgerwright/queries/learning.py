@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwright.models import anomalies, clusters, forecast, risk, suggestions
-from ledgerwright.queries.close import SEED, read_tables
-from ledgerwright.sources.extracts import Ledger
+from ledgerwright.queries.close import SEED
+from ledgerwright.sources.extracts import Ledger, read_tables
 from ledgerwright.sources.workspace import new_folder
 
 

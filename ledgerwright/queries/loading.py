@@ -10,9 +10,9 @@ from ledgerwright.functions.dates import wall_clock
 from ledgerwright.operators import history, validation
 from ledgerwright.operators.changes import HEADERS, LINES
 from ledgerwright.plans import loads
-from ledgerwright.queries.close import APRIL, END_OF_APRIL, MARCH, new_outputs, read_tables
+from ledgerwright.queries.close import APRIL, END_OF_APRIL, MARCH, new_outputs
 from ledgerwright.sources.exports import accepted_records, parse_exports
-from ledgerwright.sources.extracts import Journals, Ledger, read_table
+from ledgerwright.sources.extracts import Journals, Ledger, read_table, read_tables
 from ledgerwright.sources.stored_queries import edit_activity
 from ledgerwright.sources.workspace import materialize, new_folder
 

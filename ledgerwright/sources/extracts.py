@@ -5,10 +5,12 @@ only the rows and columns it needs, which keeps its filters and its projection i
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwright.concurrency import side_by_side
 from ledgerwright.schemas import TABLES
 from ledgerwright.sources.conform import require_columns
 
@@ -30,6 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stored.to(TABLES[name])
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several source tables. Opening one lists its files and reads a footer, so they are opened side by side."""
+    return side_by_side(spark, *(partial(read_table, spark, folder, name) for name in names))
+
+
 @dataclass(frozen=True)
 class Ledger:
     """What the audit reads: invoice lines and headers, the unit master and the account rules."""
@@ -41,8 +48,7 @@ class Ledger:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        names = ("invoice_lines", "invoice_headers", "units", "account_rules")
-        return cls(*(read_table(spark, folder, name) for name in names))
+        return cls(*read_tables(spark, folder, "invoice_lines", "invoice_headers", "units", "account_rules"))
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,7 @@ class Routing:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(read_table(spark, folder, "routes"), read_table(spark, folder, "route_overrides"))
+        return cls(*read_tables(spark, folder, "routes", "route_overrides"))
 
 
 @dataclass(frozen=True)
@@ -66,4 +72,4 @@ class Journals:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(read_table(spark, folder, "line_changes"), read_table(spark, folder, "header_changes"))
+        return cls(*read_tables(spark, folder, "line_changes", "header_changes"))
