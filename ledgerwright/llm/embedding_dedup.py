@@ -1,14 +1,16 @@
 """Near-duplicate embeddings within each label, found through an inverted multi-index and verified exactly.
 
 Equal vectors become one node. A node is compared with the residents of its own cell and of the nearby cells with a
-higher number, so that no pair is seen twice. A crowded cell is cut into blocks, and each pair of blocks is one matrix
-product in one task. A task returns a count and one link per node, never the pairs themselves. The results find their
-way back to the rows by a fingerprint, so no vector is shuffled after it has been compared.
+higher number, so that no pair is seen twice. Neighbouring cells are shuffled together as a zone, and a vector is sent
+once to each zone in which it visits any. A crowded zone is cut into blocks, and each pair of blocks is a tile for one
+task. A task returns a count and one link per node, never the pairs themselves. The results find their way back to the
+rows by a fingerprint, so no vector is shuffled after it has been compared.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ from ledgerwright.sources.workspace import materialize
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
+# A zone of usual density fills this share of a block with residents, which leaves the rest for its visitors.
+_RESIDENT_SHARE = 1 / 8
+_PRODUCT_ROWS = 128
+
 
 @dataclass(frozen=True)
 class EmbeddingSearch:
@@ -32,13 +38,14 @@ class EmbeddingSearch:
 
     The codebooks are learned from at most ``sample_rows`` vectors, chosen by hash; every vector is indexed. They have
     enough centroids for ``cell_rows`` vectors per cell in the largest label, but one per 20 sample rows at most.
+    A task holds two blocks of about ``block_rows`` vectors at most; that size has no effect on the result.
     """
 
     threshold: float = 0.98
     target_recall: float = 0.999
     sample_rows: int = 20_000
     cell_rows: int = 32
-    block_rows: int = 256
+    block_rows: int = 4096
 
 
 def _fingerprint() -> Column:
@@ -56,21 +63,23 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :dimension]
 
 
-def _fit_index(nodes: DataFrame, search: EmbeddingSearch) -> MultiIndex:
+def _fit_index(nodes: DataFrame, search: EmbeddingSearch) -> tuple[MultiIndex, int]:
+    """The index, and how many of its cells make a zone."""
     largest = nodes.groupBy("label", F.size("embedding").alias("dimension")).count()
     largest = largest.orderBy(F.desc("count"), "dimension").first()
     if largest is None:
-        return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))))
+        return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1)))), 1
     lots = nodes.select("node", F.xxhash64("label", "embedding").alias("lot"))
     chosen = lots.orderBy("lot").limit(search.sample_rows)
     sample = nodes.join(F.broadcast(chosen), "node").select("lot", "embedding").toArrow().sort_by("lot")
     centroids = math.ceil(min(math.sqrt(largest["count"] / search.cell_rows), search.sample_rows / 20))
     vectors = _unit_vectors(sample["embedding"], largest["dimension"])
-    return MultiIndex.fit(vectors, centroids, search.threshold, search.target_recall)
+    zone_cells = math.ceil(_RESIDENT_SHARE * search.block_rows * centroids**2 / largest["count"])
+    return MultiIndex.fit(vectors, centroids, search.threshold, search.target_recall), zone_cells
 
 
-def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
-    """A row for each node and ``cell`` in which it is compared, saying whether it is ``resident`` there."""
+def _visits(nodes: DataFrame, index: MultiIndex, zone_cells: int) -> DataFrame:
+    """A row for each node and ``zone``, with the ``cells`` it visits there and whether its ``home`` is among them."""
     shared = nodes.sparkSession.sparkContext.broadcast(index)
 
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -81,24 +90,35 @@ def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
             yield {name: rows[name] for name in rows.column_names} | {"cells": onward}
 
     rows = nodes.select("node", "label", "embedding", "copies")
-    routed = map_batches(rows, route, rows.withColumn("cells", F.lit(None).cast("array<long>")).schema)
-    visits = materialize(routed, "routes").select(*rows.columns, F.posexplode("cells").alias("step", "cell"))
-    return visits.selectExpr(*rows.columns, "size(embedding) AS dimension", "cell", "step = 0 AS resident")
+    routed = map_batches(rows, route, rows.withColumn("cells", F.lit(None).cast("array<int>")).schema)
+    zone_of_cell = f"cell - cell % {index.width} % {zone_cells}"
+    return (
+        materialize(routed, "routes")
+        .select("*", F.posexplode(F.expr(f"array_distinct(transform(cells, cell -> {zone_of_cell}))")))
+        .selectExpr(
+            *rows.columns,
+            "size(embedding) AS dimension",
+            "col AS zone",
+            "pos = 0 AS resident",
+            "cells[0] AS home",
+            f"filter(cells, cell -> {zone_of_cell} = col) AS cells",
+        )
+    )
 
 
 def _tiles(visits: DataFrame, block_rows: int) -> DataFrame:
-    """Copy each visit to the pairs of blocks (``low``, ``high``) of its cell in which it has to take part.
+    """Copy each visit to the pairs of blocks (``low``, ``high``) of its zone in which it has to take part.
 
-    Residents fill the first blocks and visitors the others, except that a small cell is a single block. Visitors
-    need not meet each other, so a cell without residents has no tile.
+    Residents fill the first blocks and visitors the others, except that a small zone is a single block. Visitors
+    need not meet each other, so a zone without residents has no tile.
     """
-    cell = ["label", "dimension", "cell"]
+    zone = ["label", "dimension", "zone"]
     sizes = (
-        visits.groupBy(*cell)
+        visits.groupBy(*zone)
         .agg(F.expr("count_if(resident) AS residents"), F.expr("count(*) AS members"))
         .where("residents > 0 AND members > 1")
         .selectExpr(
-            *cell,
+            *zone,
             f"ceil(residents / {block_rows}) AS own_blocks",
             f"if(members <= {block_rows}, 0, ceil((members - residents) / {block_rows})) AS guest_blocks",
         )
@@ -106,35 +126,50 @@ def _tiles(visits: DataFrame, block_rows: int) -> DataFrame:
     block = """if(resident OR guest_blocks = 0,
         pmod(xxhash64(node), own_blocks), own_blocks + pmod(xxhash64(node), guest_blocks))"""
     return (
-        visits.join(broadcast_if_small(materialize(sizes, "cells")), cell)
+        visits.join(broadcast_if_small(materialize(sizes, "zones")), zone)
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr("explode(sequence(0, own_blocks + if(resident, guest_blocks, 0) - 1))"))
         .selectExpr(*visits.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
 
-def _smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` positions, the smallest one that the links connect it with."""
-    labels = np.arange(count)
-    while (labels[left] != labels[right]).any():
-        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
-        for _ in range(count.bit_length()):
-            labels = labels[labels]
-    return labels
+def _joined(anchors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each position the smallest one that it is connected with, by its ``anchors`` so far and by further links."""
+    while (apart := anchors[left] != anchors[right]).any():
+        left, right = anchors[left[apart]], anchors[right[apart]]
+        np.minimum.at(anchors, np.maximum(left, right), np.minimum(left, right))
+        for _ in range(len(anchors).bit_length()):
+            anchors = anchors[anchors]
+    return anchors
+
+
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The residents of each cell, a few at a time, with those who visit that cell from the tile's other block."""
+    home, block, resident = (tile[name].to_numpy() for name in ("home", "block", "resident"))
+    visitors, visited = pc.list_parent_indices(tile["cells"]).to_numpy(), pc.list_flatten(tile["cells"]).to_numpy()
+    blocks = tile["low"][0].as_py(), tile["high"][0].as_py()
+    for cell, (own, other) in product(np.unique(home[resident]), {blocks, blocks[::-1]}):
+        hosts = np.flatnonzero((home == cell) & (block == own))
+        guests = visitors[(visited == cell) & (block[visitors] == other)]
+        for start in range(0, len(hosts), _PRODUCT_ROWS):
+            yield hosts[start : start + _PRODUCT_ROWS], guests[(home[guests] != cell) | (guests > hosts[start])]
 
 
 def _compare(tile: pa.Table, threshold: float) -> Columns:
     """The nodes of a tile that have links, with the rows that these lead to and an ``anchor`` that joins them up."""
-    tile = tile.sort_by("node")
-    node, copies, block, resident = (tile[name].to_numpy() for name in ("node", "copies", "block", "resident"))
+    tile = tile.sort_by("node").combine_chunks()
+    node, copies, home = (tile[name].to_numpy() for name in ("node", "copies", "home"))
     vectors = _unit_vectors(tile["embedding"], tile["dimension"][0].as_py())
-    left, right = np.nonzero(vectors[resident] @ vectors.T >= threshold)
-    left = np.flatnonzero(resident)[left]
-    due = (~resident[right] | (left < right)) & ((block[left] != block[right]) | (tile["low"][0] == tile["high"][0]))
-    left, right = left[due], right[due]
-    links = np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))
-    anchors, linked = _smallest_reachable(len(node), left, right), links > 0
-    return {"node": node[linked], "links": links[linked].astype(np.int64), "anchor": node[anchors[linked]]}
+    links, anchors = np.zeros(len(node), np.int64), np.arange(len(node))
+    for hosts, guests in _meetings(tile):
+        due = (home[guests] != home[hosts[0]]) | (hosts[:, None] < guests)
+        close = due & (vectors[hosts] @ vectors[guests].T >= threshold)
+        links[hosts] += close @ copies[guests]
+        links[guests] += copies[hosts] @ close
+        left, right = np.nonzero(close & (anchors[hosts, None] != anchors[guests]))
+        anchors = _joined(anchors, hosts[left], guests[right])
+    linked = links > 0
+    return {"node": node[linked], "links": links[linked], "anchor": node[anchors[linked]]}
 
 
 def deduplicate_embeddings(embeddings: DataFrame, search: EmbeddingSearch = EmbeddingSearch()) -> DataFrame:
@@ -150,8 +185,8 @@ def deduplicate_embeddings(embeddings: DataFrame, search: EmbeddingSearch = Embe
     nodes = alike.agg(F.expr("min(vec_id) AS id"), F.expr("count(*) AS copies"))
     nodes = materialize(nodes.select("*", _fingerprint(), F.monotonically_increasing_id().alias("node")), "vectors")
 
-    tiles = _tiles(_visits(nodes, _fit_index(nodes, search)), search.block_rows)
-    key = ["label", "dimension", "cell", "low", "high"]
+    tiles = _tiles(_visits(nodes, *_fit_index(nodes, search)), search.block_rows)
+    key = ["label", "dimension", "zone", "low", "high"]
     found = map_groups(tiles, key, lambda tile: _compare(tile, search.threshold), "node long, links long, anchor long")
     found = materialize(found, "neighbours")
 

@@ -19,6 +19,14 @@ def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 
 
+def _neighbours_together(centroids: np.ndarray) -> np.ndarray:
+    """The centroids in an order that keeps near ones close: halved again and again across their widest direction."""
+    if len(centroids) <= 2 or not centroids.size:
+        return centroids
+    widest = np.linalg.svd(centroids - centroids.mean(axis=0), full_matrices=False).U[:, 0]
+    return np.vstack([_neighbours_together(half) for half in np.array_split(centroids[widest.argsort()], 2)])
+
+
 def _codebook(points: np.ndarray, size: int, random: np.random.Generator, iterations: int = 10) -> np.ndarray:
     """Lloyd's k-means."""
     centroids = points[random.choice(len(points), min(size, len(points)), replace=False)]
@@ -27,7 +35,7 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator, iterat
         sums, members = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))[:, None]
         np.add.at(sums, nearest, points)
         centroids = np.where(members > 0, sums / np.maximum(members, 1), centroids)
-    return centroids
+    return _neighbours_together(centroids)
 
 
 def multi_sequence(first: Sequence[float], second: Sequence[float], reach: float) -> list[tuple[int, int]]:
@@ -82,6 +90,11 @@ class MultiIndex:
     def dimension(self) -> int:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
+    @property
+    def width(self) -> int:
+        """The cells in one row of the grid, which are numbered consecutively."""
+        return len(self.codebooks[1])
+
     def _detours(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each half: by how much squared distance each centroid is farther from a vector than the nearest."""
         halves = np.split(vectors, [self.codebooks[0].shape[1]], axis=1)
@@ -95,7 +108,7 @@ class MultiIndex:
 
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
         """The numbers of the cells that each vector visits, its own first."""
-        width, halves = len(self.codebooks[1]), map(self._nearest_first, self._detours(vectors))
+        width, halves = self.width, map(self._nearest_first, self._detours(vectors))
         return [
             [rows[row] * width + columns[column] for row, column in multi_sequence(first, second, self.reach)]
             for (rows, first), (columns, second) in zip(*halves, strict=True)

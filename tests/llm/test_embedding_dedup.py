@@ -65,6 +65,16 @@ def test_a_crowded_cell_and_a_long_chain_match_brute_force(spark):
     assert bag(found) == bag(run_sql(EMBEDDING_COMPONENTS, embeddings=rows.toArrow()))
 
 
+def test_zones_and_blocks_do_not_change_which_links_are_found(spark):
+    random = np.random.default_rng(4)
+    bases = unit(random.standard_normal((500, 32)))
+    rows = embeddings(spark, np.vstack([bases, turned(random, bases, 0.981)]), [1] * 1000)
+    searches = [EmbeddingSearch(target_recall=0.7, block_rows=size) for size in (24, 600, 4096)]
+    results = [bag(deduplicate_embeddings(rows, search)) for search in searches]
+    assert results[0] == results[1] == results[2]
+    assert 500 < sum(n_links for _, n_links, *_ in results[0]) < 900
+
+
 def test_odd_vectors(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]]
     rows = [(100 + key, vector, 1) for key, vector in enumerate(useless * 2)]
