@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwright.llm.alignment import MATCH, smith_waterman
+from ledgerwright.llm.alignment import GAP, MATCH, smith_waterman
 from ledgerwright.llm.bloom import BloomFilter, without_hashes
 from ledgerwright.llm.tasks import Columns, annotate, map_rows, map_texts
 from ledgerwright.llm.words import mix, ngram_hashes, plain_words
@@ -26,6 +26,8 @@ from ledgerwright.sources.workspace import materialize
 
 # Stands in the word counts for all words that no item has.
 _OTHER_WORDS = 0
+# Repeats a small number in both halves of a hash, each of which sets one bit of a Bloom filter.
+_BOTH_HALVES = 2**32 + 1
 
 
 @dataclass(frozen=True)
@@ -101,9 +103,22 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     return ranked.where(is_seed).select("seed", "item")
 
 
-def _seeded_passages(docs: DataFrame, seeds: DataFrame, reach: int, search: LeakSearch) -> DataFrame:
-    """The stretches of documents within ``reach`` words of a seed, with a key ``passage`` that equal ones share."""
-    is_seed = BloomFilter.of(seeds, "seed")
+def _reaches(items: DataFrame) -> DataFrame:
+    """Each ``item`` with a ``reach`` in words that none of its alignments exceeds, as gaps would cost all its points.
+
+    It is rounded up to half a power of two, so a benchmark of any size has a few dozen different ones at most.
+    """
+    span = f"size(item_words) * {1 + MATCH / GAP}D"
+    return items.selectExpr("item", f"ceil(pow(2, ceil(2 * log2({span})) / 2)) AS reach")
+
+
+def _seeded_passages(docs: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
+    """The stretches of documents within the ``reach`` of a seed, with a key ``passage`` that equal ones share.
+
+    The filter holds each seed both as it is and offset by its reach, so a very long item widens only its own passages.
+    """
+    reaches = sorted(row.reach for row in seeds.select("reach").distinct().collect())
+    is_seed = BloomFilter.of(seeds.selectExpr(f"explode(array(seed, seed ^ (reach * {_BOTH_HALVES}))) AS key"), "key")
 
     def cut(texts: pa.Array, rows: pa.RecordBatch) -> Columns:
         words = plain_words(texts)
@@ -113,7 +128,12 @@ def _seeded_passages(docs: DataFrame, seeds: DataFrame, reach: int, search: Leak
         owners = np.searchsorted(offsets, hits, "right") - 1
         within = hits + search.seed_words <= offsets[owners + 1]
         hits, owners = hits[within], owners[within]
-        starts, stops = np.maximum(hits - reach, offsets[owners]), np.minimum(hits + reach, offsets[owners + 1])
+        reach = np.zeros_like(hits)
+        for candidate in reaches:
+            reach[is_seed.find(ngrams[hits] ^ (candidate * _BOTH_HALVES))] = candidate
+        hits, owners, reach = hits[reach > 0], owners[reach > 0], reach[reach > 0]
+        starts = np.minimum.accumulate(np.maximum(hits - reach, offsets[owners])[::-1])[::-1]
+        stops = np.maximum.accumulate(np.minimum(hits + reach, offsets[owners + 1]))
         firsts = np.flatnonzero(starts >= np.append(0, stops)[:-1])
         runs = list(pairwise([*firsts.tolist(), len(hits)]))
         passages = [hashes[starts[first] : stops[beyond - 1]].astype(np.int32).tobytes() for first, beyond in runs]
@@ -139,9 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """
     named_items = materialize(_read_items(benchmark, search), "items")
     items = named_items.drop("item_id").distinct()
-    seeds = materialize(_rare_seeds(docs, items, search), "seeds")
-    (longest,) = named_items.agg(F.expr("coalesce(max(size(item_words)), 0)")).first()
-    passages = materialize(_seeded_passages(docs, seeds, 2 * longest, search), "passages")
+    seeds = materialize(_rare_seeds(docs, items, search).join(_reaches(items), "item"), "seeds")
+    passages = materialize(_seeded_passages(docs, seeds, search), "passages")
 
     def align(pairs: Iterator[dict]) -> Iterator[dict]:
         for pair in pairs:

@@ -5,8 +5,9 @@ from random import Random
 
 import pytest
 
-from ledgerwright.llm import queries
-from ledgerwright.llm.decontamination import drop_contaminated, flag_contaminated
+from ledgerwright.llm import decontamination, queries
+from ledgerwright.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from ledgerwright.sources.workspace import materialize
 from tests.llm.samples import documents, edited, odd_rows, prose, table, with_extras
 from tests.support.tables import bag, session_settings
 
@@ -69,6 +70,23 @@ def test_clean_rows_stay_as_they_are(spark, docs, items, broadcast_bytes):
         assert bag(drop_contaminated(docs, items)) == Counter(clean)
 
 
+def test_a_very_long_item_widens_only_its_own_passages(spark, monkeypatch):
+    stored = {}
+
+    def remember(frame, purpose):
+        return stored.setdefault(purpose, materialize(frame, purpose))
+
+    monkeypatch.setattr(decontamination, "materialize", remember)
+    random = Random(2)
+    book, filler = prose(random, 2000, "ru"), prose(random, 3000, "de")
+    texts = [(1, f"{filler} {ITEM} {filler}"), (2, f"{ITEM} {filler} {book} {filler} {POPULAR_ITEM}")]
+    leaks = find_leaks(documents(spark, texts), table(spark, [(1, ITEM), (2, book), (3, POPULAR_ITEM)], ITEM_SCHEMA))
+    expected = [(1, 1, 1.0, 3000, 3040), (2, 1, 1.0, 0, 40), (2, 2, 1.0, 3040, 5040), (2, 3, 1.0, 8040, 8070)]
+    assert bag(leaks.drop("text_key")) == Counter(expected)
+    words = dict(stored["passages"].selectExpr("doc_id", "length(words) / 4").collect())
+    assert words[1] < 400 and words[2] == 8070
+
+
 def test_either_table_may_be_empty(spark, items):
     assert flag_contaminated(documents(spark, []), items).isEmpty()
     assert not flag_contaminated(documents(spark, [(1, ITEM)]), table(spark, [], ITEM_SCHEMA)).first().contaminated
