@@ -35,24 +35,25 @@ class ChainSettings:
 
     At most ``sample_rows`` labelled documents, chosen by hash, are learned from, and of their terms at most
     ``max_terms`` per category are collected. A classifier uses a term if, in its own training rows, the term is more
-    common among the positives by ``min_z`` standard errors.
+    common among the positives by ``min_z`` standard errors. Terms bear only the penalty ``l2``: insults come together,
+    and an L1 penalty would keep one of them and miss the texts that have only the others.
     """
 
     sample_rows: int = 20_000
     max_terms: int = 2_000
     min_z: float = 4.0
     folds: int = 3
-    l1: float = 0.3
-    l2: float = 0.001
+    style_l1: float = 0.3
+    l2: float = 0.02
 
 
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """Each word, then each of its stems; null where it is too short for the stem."""
+    """Each word, then each of its stems, or null. A word is not its own stem, as it may be harmless on its own."""
     yield vocabulary
     letters = pc.utf8_length(vocabulary)
     for length in STEM_LETTERS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(letters, length), stems, None)
+        yield pc.if_else(pc.greater(letters, length), stems, None)
 
 
 def _term_values(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +143,7 @@ def _shortlist(sample: DataFrame, width: int, settings: ChainSettings) -> pa.Arr
     return pa.array(sorted(terms), pa.string())
 
 
-def _collect_features(sample: DataFrame, terms: pa.Array, l1: float) -> tuple[pa.Table, list[Feature]]:
+def _collect_features(sample: DataFrame, terms: pa.Array) -> tuple[pa.Table, list[Feature]]:
     """The sample's rows and their style in a fixed order, and each term as a feature over them."""
 
     def describe(texts: pa.Array) -> Columns:
@@ -161,7 +162,7 @@ def _collect_features(sample: DataFrame, terms: pa.Array, l1: float) -> tuple[pa
     order = np.argsort(numbers, kind="stable")
     rows, values = pc.list_parent_indices(table["numbers"]).to_numpy()[order], values[order]
     bounds = pairwise(np.searchsorted(numbers[order], np.arange(len(terms) + 1)))
-    return table, [Feature(rows[start:stop], values[start:stop], l1, nonnegative=True) for start, stop in bounds]
+    return table, [Feature(rows[start:stop], values[start:stop], nonnegative=True) for start, stop in bounds]
 
 
 def _fit_classifier(
@@ -169,14 +170,14 @@ def _fit_classifier(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Learn from the ``used`` rows alone: the weights of the inputs and of the terms, and all rows' predictions.
 
-    The inputs are a constant, the style and the earlier categories. Of these, only the style is penalised like a term.
+    The inputs are a constant, the style and the earlier categories. Of these, only the style has an L1 penalty.
     """
     positive = used & (targets > 0)
     hits, seen = (np.array([mask[term.rows].sum() for term in terms]) for mask in (positive, used))
     z_scores = _z_score(hits, seen, positive.sum(), used.sum())
     chosen = [number for number in np.argsort(-z_scores, kind="stable") if z_scores[number] >= settings.min_z]
-    rows = np.arange(len(targets))
-    features = [Feature(rows, values, settings.l1 * (0 < place <= len(STYLE))) for place, values in enumerate(inputs)]
+    rows, l1 = np.arange(len(targets)), settings.style_l1
+    features = [Feature(rows, values, l1 * (0 < place <= len(STYLE))) for place, values in enumerate(inputs)]
     fitted, chances = fit_logistic(features + [terms[number] for number in chosen], targets, used, settings.l2)
     weights = np.zeros(len(terms))
     weights[chosen] = fitted[len(inputs) :]
@@ -196,7 +197,7 @@ def learn_chain(
     with discarding_intermediates(docs.sparkSession):
         sample = materialize(_training_sample(docs, labels, categories, settings.sample_rows), "sample")
         terms = _shortlist(sample, len(categories), settings)
-        table, features = _collect_features(sample, terms, settings.l1)
+        table, features = _collect_features(sample, terms)
 
     folds = table["lot"].to_numpy() % settings.folds
     inputs, chained, weights = [np.ones(len(table)), *(table[name].to_numpy() for name in STYLE)], [], []

@@ -73,6 +73,15 @@ def test_later_classifiers_learn_from_out_of_fold_probabilities(chain, fits):
     assert list(np.diff(list(map(len, chain.chained)))) == [1, 1] and (chain.chained[2][-2:] > 1).all()
 
 
+def test_a_harmless_word_is_told_from_the_abusive_forms_that_begin_with_it(spark):
+    random = Random(5)
+    endings = [f"grumb{prose(random, 1)}" if key % 4 == 0 else "grumb" * (key % 2) for key in range(300)]
+    docs = documents(spark, [(key, f"{prose(random, 60)} {ending}") for key, ending in enumerate(endings)])
+    labels = table(spark, [(key, int(key % 4 == 0)) for key in range(200)], "doc_id long, insult int")
+    kept = drop_flagged(docs.where("doc_id >= 200"), learn_chain(docs, labels, ["insult"]), ["insult"], 0.5)
+    assert sorted(row.doc_id for row in kept.collect()) == [key for key in range(200, 300) if key % 4]
+
+
 def test_odd_rows_are_scored_and_only_flagged_ones_are_dropped(spark, chain):
     late_abuse = prose(Random(3), 20_000) + " GRUMBLY, kraxed!" * 400
     docs = documents(spark, [*odd_rows(), (99, late_abuse)], "toxic_score")
