@@ -6,12 +6,12 @@ tokens: it gives its regular successors their discounted share and leaves the re
 its oldest token. A context becomes a state if its predictions diverge enough from its parent's, or those of a longer
 context that ends in it do. A token is scored in the state of the longest suffix of what precedes it.
 
-Words and contexts are known by 64-bit hashes. The states are bounded by ``max_depth / min_share``; the vocabulary and
-the transitions grow with the corpus and stay a table.
+Words and contexts are known by 64-bit hashes. The vocabulary, the states and the transitions all grow with the corpus
+and stay tables.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,10 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwright.llm.bloom import BloomFilter
 from ledgerwright.llm.tasks import Columns, annotate, map_groups, map_texts
 from ledgerwright.llm.words import extend, spaced_words
+from ledgerwright.sources.lookups import empty_frame
 from ledgerwright.sources.workspace import materialize
 
 ROOT, END = 0, 1
@@ -35,7 +37,7 @@ _SHARD_TOKENS = 500_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context is tested if it precedes ``min_share`` of all tokens. A successor seen ``min_count`` times is regular.
+    """Every context that occurs ``min_count`` times is tested. A successor seen that often after it is regular.
 
     The test takes the Kullback-Leibler divergence of the observed successors from the parent's prediction, less that
     from the context's own. Times the context's occurrences, it must exceed ``penalty * log(occurrences)`` for each
@@ -43,7 +45,6 @@ class TreeSettings:
     """
 
     max_depth: int = 3
-    min_share: float = 2e-5
     min_count: int = 5
     discount: float = 0.75
     penalty: float = 0.5
@@ -53,13 +54,15 @@ class TreeSettings:
 class SuffixTree:
     """A learned tree, stored so that a token's log10 probability is a sum along the path to its state.
 
-    Each state on the path adds its entry in ``escapes``, the weight of its parent's prediction. Each state that has
-    the token as a regular successor also adds the ``gain`` of that row of ``transitions``, which replaces the
-    weighted prediction of the parent with its own.
+    The root adds ``root_escape``. Each further state on the path, ``depth`` at most, adds its row of ``escapes``, the
+    weight of its parent's prediction. Each state that has the token as a regular successor also adds the ``gain`` of
+    that row of ``transitions``, which replaces the weighted prediction of the parent with its own.
     """
 
     train_tokens: int
-    escapes: pd.Series
+    depth: int
+    root_escape: float
+    escapes: DataFrame
     transitions: DataFrame
 
 
@@ -74,41 +77,44 @@ def _longer(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.roll(extend(contexts, tokens), 1)
 
 
-def _count_successors(docs: DataFrame, contexts: pd.DataFrame, depth: int, tokens: int, min_count: int) -> DataFrame:
+def _count_successors(docs: DataFrame, known: BloomFilter, depth: int, tokens: int, min_count: int) -> DataFrame:
     """How often each ``word`` follows each ``context`` of one depth, where that is at least ``min_count``.
 
+    A run of tokens is no commoner than its parts, so a pair is counted only if its first and its last ``depth`` tokens
+    may both be among the ``known`` runs, those that reach ``min_count``.
+
     Most pairs are rare, so their partial counts cross the shuffle packed into arrays, a row per batch and shard.
     Pairs are dealt to shards by hash, and there are enough shards for ``tokens`` pairs, so none is large.
     """
-    spark = docs.sparkSession
-    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // _SHARD_TOKENS)
-    known = spark.sparkContext.broadcast(contexts.index)
+    shards = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // _SHARD_TOKENS)
 
     def count(texts: pa.Array, _: pa.RecordBatch) -> Columns:
         words = _tokens(texts)[0]
         before = np.full_like(words, ROOT)
         for _ in range(depth):
             before = _longer(before, words)
-        slots = known.value.get_indexer(before)
-        codes, distinct = pd.factorize(words[slots >= 0])
-        pairs, times = np.unique(codes << 32 | slots[slots >= 0], return_counts=True)
-        slots, words = (pairs & 0xFFFFFFFF).astype(np.int32), distinct[pairs >> 32]
-        shard = (words + slots) % shards
+        counted = np.zeros(len(words), bool)
+        counted[known.find(before)] = True
+        counted &= np.roll(counted, -1)
+        (codes, words), (slots, contexts) = pd.factorize(words[counted]), pd.factorize(before[counted])
+        pairs, times = np.unique(codes << 32 | slots, return_counts=True)
+        contexts, words = contexts[pairs & 0xFFFFFFFF], words[pairs >> 32]
+        shard = extend(contexts, words) % shards
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-        columns = {"slot": slots, "word": words, "n": times.astype(np.int32)}
+        columns = {"context": contexts, "word": words, "n": times.astype(np.int32)}
         offsets = np.append(starts, len(order))
         packed = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
         return {"shard": shard[order[starts]]} | packed
 
     def add_up(shard: pa.Table) -> Columns:
-        pairs = pa.table({name: pc.list_flatten(shard[name]) for name in ("slot", "word", "n")})
-        sums = pairs.group_by(["slot", "word"], use_threads=False).aggregate([("n", "sum")])
+        pairs = pa.table({name: pc.list_flatten(shard[name]) for name in ("context", "word", "n")})
+        sums = pairs.group_by(["context", "word"], use_threads=False).aggregate([("n", "sum")])
         sums = sums.filter(pc.greater_equal(sums["n_sum"], min_count))
-        context, word = known.value.to_numpy()[sums["slot"].to_numpy()], sums["word"].to_numpy()
+        context, word = sums["context"].to_numpy(), sums["word"].to_numpy()
         return {"context": context, "word": word, "key": extend(context, word), "n": sums["n_sum"]}
 
-    schema = "shard long, slot array<int>, word array<long>, n array<int>"
+    schema = "shard long, context array<long>, word array<long>, n array<int>"
     partial = map_texts(docs, count, schema)
     return map_groups(partial, ["shard"], add_up, "context long, word long, key long, n long")
 
@@ -124,17 +130,28 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return counts.selectExpr(f"{ROOT}L AS context", "word", "word AS key", "n")
 
 
-def _frequent_contexts(successors: DataFrame, shorter: pd.DataFrame, depth: int, least: int) -> pd.DataFrame:
-    """The contexts of a depth that occur ``least`` times, by hash, with their ``parent`` and ``total``."""
-    frequent = successors.where(f"n >= {least} AND ({depth} = 1 OR word <> {END})").toArrow()
-    context, word, key, total = (frequent[name].to_numpy() for name in ("context", "word", "key", "n"))
-    parent = extend(shorter["parent"].loc[context].to_numpy(), word) if depth > 1 else np.full_like(word, ROOT)
-    return pd.DataFrame({"parent": parent, "total": total}, pd.Index(key, name="context"))
+def _predict(docs: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings) -> DataFrame | None:
+    """The regular successors of all contexts of a depth, from those of the depth before. None without any context.
+
+    ``p`` is the context's prediction and ``q`` its parent's. ``suffix`` is the ``key`` without its oldest token.
+    """
+    regular = shorter.where(F.col("n") >= settings.min_count)
+    contexts = regular.where(f"{depth} = 1 OR word <> {END}")
+    tokens = contexts.agg(F.sum("n")).first()[0]
+    if not tokens:
+        return None
+    predictions = (
+        _count_successors(docs, BloomFilter.of(regular, "key"), depth, tokens, settings.min_count)
+        .join(contexts.selectExpr("key AS context", "suffix AS parent", "n AS total"), "context")
+        .join(regular.selectExpr("context AS parent", "word", "key AS suffix", "p AS q"), ["parent", "word"])
+        .withColumn("p", F.expr(f"(n - {settings.discount}D) / total"))
+    )
+    return materialize(predictions, "predictions")
 
 
-def _choose_states(predictions: DataFrame, settings: TreeSettings) -> pd.Series:
-    """The log10 escape weight of each context that passes the divergence test, and of all its suffixes."""
-    tested = (
+def _test_contexts(predictions: DataFrame, penalty: float) -> DataFrame:
+    """Each context's occurrences ``n``, its log10 ``escape`` weight, and whether it ``diverges`` from its parent."""
+    return (
         predictions.groupBy("context", "parent", "total")
         .agg(
             F.expr("total - sum(n) AS rest"),
@@ -145,14 +162,22 @@ def _choose_states(predictions: DataFrame, settings: TreeSettings) -> pd.Series:
         .selectExpr(
             "context",
             "parent",
+            "total AS n",
             "escape / ln(10) AS escape",
-            f"divergence + rest * escape > {settings.penalty} * successors * ln(total) AS kept",
+            f"divergence + rest * escape > {penalty} * successors * ln(total) AS diverges",
         )
     )
-    tested = tested.toArrow().to_pandas().set_index("context")
-    for _ in range(settings.max_depth):
-        tested["kept"] |= tested.index.isin(tested["parent"][tested["kept"]])
-    return tested["escape"][tested["kept"]]
+
+
+def _choose_states(levels: Sequence[DataFrame], penalty: float) -> DataFrame:
+    """The contexts that pass the divergence test and all their suffixes but the root, found from the deepest up."""
+    layout = StructType.fromDDL("context long, parent long, n long, escape double")
+    states = [empty_frame(levels[0].sparkSession, layout)]
+    for predictions in reversed(levels[1:]):
+        parents = states[-1].selectExpr("parent AS context", "true AS has_child").distinct()
+        kept = _test_contexts(predictions, penalty).join(parents, "context", "left").where("diverges OR has_child")
+        states.append(materialize(kept.select(layout.names), "states"))
+    return reduce(DataFrame.union, states).drop("parent")
 
 
 def learn_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -161,53 +186,34 @@ def learn_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     A null or empty text is just an end token, and repeated rows count each time. Without any row the tree is a
     root that gives every token the probability 1.
     """
-    spark, docs = docs.sparkSession, docs.select("text")
-    levels = [materialize(_count_words(docs), "words")]
-    tokens, distinct = levels[0].agg(F.expr("coalesce(sum(n), 0)"), F.count("*")).first()
+    docs = docs.select("text")
+    words = materialize(_count_words(docs), "words")
+    tokens, distinct = words.agg(F.expr("coalesce(sum(n), 0)"), F.count("*")).first()
     mass = tokens + 0.5 * (distinct + 1)
 
-    least = max(settings.min_count, math.ceil(settings.min_share * tokens))
-    contexts = [pd.DataFrame({"parent": ROOT, "total": tokens}, pd.Index([ROOT], name="context"))]
+    levels = [words.selectExpr("*", f"{ROOT}L AS suffix", f"(n + 0.5D) / {mass}D AS p")]
     for depth in range(1, settings.max_depth + 1):
-        frequent = _frequent_contexts(levels[-1], contexts[-1], depth, least)
-        if frequent.empty:
+        predictions = _predict(docs, levels[-1], depth, settings)
+        if predictions is None:
             break
-        contexts.append(frequent)
-        successors = _count_successors(docs, frequent, depth, int(frequent["total"].sum()), settings.min_count)
-        levels.append(materialize(successors, "successors"))
-
-    def lookup(table: pd.DataFrame | pd.Series) -> DataFrame:
-        return F.broadcast(spark.createDataFrame(pa.Table.from_pandas(table.reset_index())))
+        levels.append(predictions)
+    escapes = _choose_states(levels, settings.penalty)
 
-    share = f"if(context = {ROOT}, (n + 0.5D) / {mass}D, (n - {settings.discount}D) / total)"
-    shares = reduce(DataFrame.unionByName, levels).join(lookup(pd.concat(contexts)), "context")
-    shares = shares.withColumn("p", F.expr(share))
-    inherited = shares.selectExpr("context AS parent", "word", "p AS q")
-    predictions = materialize(shares.where(f"context <> {ROOT}").join(inherited, ["parent", "word"]), "predictions")
-    escapes = _choose_states(predictions, settings)
+    transitions = words.selectExpr("key", "n", "log10(2 * n + 1) AS gain", "true AS at_root")
+    if levels[1:]:
+        deeper = reduce(DataFrame.union, levels[1:]).join(escapes.drop("n"), "context")
+        transitions = transitions.union(deeper.selectExpr("key", "n", "log10(p / q) - escape", "false"))
+    return SuffixTree(tokens, len(levels) - 1, math.log10(0.5 / mass), escapes, materialize(transitions, "transitions"))
 
-    deeper = predictions.join(lookup(escapes), "context").selectExpr("key", "n", "log10(p / q) - escape", "false")
-    transitions = levels[0].selectExpr("key", "n", "log10(2 * n + 1) AS gain", "true AS at_root").union(deeper)
-    escapes.loc[ROOT] = math.log10(0.5 / mass)
-    return SuffixTree(tokens, escapes, materialize(transitions, "transitions"))
 
+def _weights(tree: SuffixTree) -> DataFrame:
+    """Transitions and escapes as one table. A state's hash is inverted, as it equals that of the transition into it."""
+    return tree.transitions.union(tree.escapes.selectExpr("~context", "n", "escape", "false"))
 
-def _descend(tokens: np.ndarray, escapes: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk every token from the root down to its longest suffix state.
 
-    Yields for each depth the tokens that get that far, the escape weights of their states and their transitions.
-    """
-    contexts, reached = np.full_like(tokens, ROOT), np.arange(len(tokens))
-    while len(reached):
-        states = escapes.index.get_indexer(contexts[reached])
-        reached, states = reached[states >= 0], states[states >= 0]
-        yield reached, escapes.to_numpy()[states], extend(contexts[reached], tokens[reached])
-        contexts = _longer(contexts, tokens)
-
-
-def _rare_below(transitions: DataFrame, limit: int) -> int:
-    """A count that at most ``limit`` transitions reach; 0 if there are no more than that in all."""
-    bands = transitions.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n").alias("most"), F.count("*").alias("rows"))
+def _rare_below(weights: DataFrame, limit: int) -> int:
+    """A count that at most ``limit`` weights reach; 0 if there are no more than that in all."""
+    bands = weights.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n").alias("most"), F.count("*").alias("rows"))
     for band in sorted(bands.collect(), reverse=True):
         limit -= band.rows
         if limit < 0:
@@ -216,27 +222,41 @@ def _rare_below(transitions: DataFrame, limit: int) -> int:
 
 
 def _add_common(
-    docs: DataFrame, keep: Sequence[str], escapes: pd.Series, common: DataFrame, rare: BloomFilter
+    docs: DataFrame, keep: Sequence[str], tree: SuffixTree, common: DataFrame, rare: BloomFilter
 ) -> DataFrame:
-    """Add up each text's escapes and ``common`` transitions, and list as ``pending`` those that may be rare ones."""
+    """Add up each text's ``common`` weights, and list as ``pending`` the keys of those that may be rare ones.
+
+    A token descends from the root for as long as its context may be a state. Where that takes it too far, its keys
+    match nothing.
+    """
     table = common.select("key", "gain").toArrow()
-    model = (escapes, pd.Index(table["key"].to_numpy()), np.append(table["gain"].to_numpy(), 0.0))
+    model = (pd.Index(table["key"].to_numpy()), np.append(table["gain"].to_numpy(), 0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    depth, root_escape = tree.depth, tree.root_escape
 
     def add_up(texts: pa.Array) -> Columns:
-        states, keys, gains = shared.value
+        known, gains = shared.value
         tokens, lengths = _tokens(texts)
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        sums, pending = {"n_tokens": lengths, "score": np.zeros(len(texts))}, []
-        for depth, (reached, escape, transitions) in enumerate(_descend(tokens, states)):
-            found = keys.get_indexer(transitions)
-            sums["score"] += np.bincount(owners[reached], escape + gains[found], len(texts))
-            if depth == 0:
-                sums["n_known"] = np.bincount(owners[found >= 0], minlength=len(texts))
-                sums["root_gain"] = np.bincount(owners, gains[found])
-            missed = np.flatnonzero(found < 0)
-            missed = missed[rare.find(transitions[missed])]
-            pending.append((owners[reached[missed]], transitions[missed]))
+        owners, pending = np.repeat(np.arange(len(texts)), lengths), []
+
+        def look_up(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Each text's sum of common weights, the places that have one, and all that may have any weight."""
+            found = known.get_indexer(keys)
+            missed, possible = np.flatnonzero(found < 0), found >= 0
+            missed = missed[rare.find(keys[missed])]
+            possible[missed] = True
+            pending.append((owners[places[missed]], keys[missed]))
+            return np.bincount(owners[places], gains[found], len(texts)), places[found >= 0], places[possible]
+
+        contexts, reached = np.full_like(tokens, ROOT), np.arange(len(tokens))
+        root_gain, seen, _ = look_up(reached, tokens)
+        score = root_gain + lengths * root_escape
+        for _ in range(depth):
+            contexts = _longer(contexts, tokens)
+            escape, _, reached = look_up(reached, ~contexts[reached])
+            score += escape + look_up(reached, extend(contexts[reached], tokens[reached]))[0]
+        n_known = np.bincount(owners[seen], minlength=len(texts))
+        sums = {"n_tokens": lengths, "n_known": n_known, "root_gain": root_gain, "score": score}
         owner, key = map(np.concatenate, zip(*pending, strict=True))
         offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
         return sums | {"pending": pa.ListArray.from_arrays(offsets, key[np.argsort(owner, kind="stable")])}
@@ -246,7 +266,7 @@ def _add_common(
 
 
 def _add_rare(partial: DataFrame, rare: DataFrame) -> DataFrame:
-    """Complete the sums by joining the ``pending`` transitions with the table of the rare ones."""
+    """Complete the sums by joining the ``pending`` keys with the table of the rare weights."""
     partial = materialize(partial.withColumn("_row", F.monotonically_increasing_id()), "partial-scores")
     more = {"n_known": "count_if(at_root)", "root_gain": "sum(if(at_root, gain, 0))", "score": "sum(gain)"}
     additions = (
@@ -267,14 +287,15 @@ def score_texts(
     ``score`` is the tree's and ``base_score`` that of the root alone; ``n_known`` of the ``n_tokens`` were seen in
     training. A null or empty text is just an end token. Every row, repeated or without an id, gives one row.
 
-    The commonest transitions, ``broadcast_rows`` at most, are looked up where the texts are read. The others are
-    joined, so the model may have any size, and no frequent word is ever a join key.
+    The commonest states and transitions, ``broadcast_rows`` at most in all, are looked up where the texts are read.
+    The others are joined, so the model may have any size, and no frequent word is ever a join key.
     """
     keep = [name for name in keep if name not in ("n_tokens", "n_known", "base_score", "score")]
-    least = _rare_below(tree.transitions, broadcast_rows)
-    common, rare = tree.transitions.where(F.col("n") >= least), tree.transitions.where(F.col("n") < least)
-    sums = _add_common(docs, keep, tree.escapes, common, BloomFilter.of(rare, "key"))
+    weights = _weights(tree)
+    least = _rare_below(weights, broadcast_rows)
+    common, rare = weights.where(F.col("n") >= least), weights.where(F.col("n") < least)
+    sums = _add_common(docs, keep, tree, common, BloomFilter.of(rare, "key"))
     if least:
         sums = _add_rare(sums, rare)
-    base_score = F.col("root_gain") + F.col("n_tokens") * float(tree.escapes.loc[ROOT])
+    base_score = F.col("root_gain") + F.col("n_tokens") * tree.root_escape
     return sums.select(*keep, "n_tokens", "n_known", base_score.alias("base_score"), "score")

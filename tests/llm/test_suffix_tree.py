@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 
 from ledgerwright.llm import queries
+from ledgerwright.llm.bloom import BloomFilter
 from ledgerwright.llm.queries_sql import UNIGRAM_SCORES
 from ledgerwright.llm.suffix_tree import TreeSettings, learn_suffix_tree, score_texts
 from tests.llm.samples import documents, odd_rows, run_sql
 from tests.support.tables import bag
 
-SETTINGS = TreeSettings(min_share=0.002, min_count=3)
+SETTINGS = TreeSettings(min_count=3)
 END = " end"
 
 
@@ -39,8 +40,7 @@ class PlainTree:
         for history, token in (step for text in texts for step in with_histories(text)):
             for cut in range(len(history) + 1):
                 self.counts[history[cut:]][token] += 1
-        least = max(SETTINGS.min_count, SETTINGS.min_share * self.counts[()].total())
-        tested = [context for context, seen in self.counts.items() if context and seen.total() >= least]
+        tested = [context for context, seen in self.counts.items() if context and seen.total() >= SETTINGS.min_count]
         self.states = {context[cut:] for context in filter(self.diverges, tested) for cut in range(len(context))}
 
     def regular(self, context):
@@ -87,7 +87,7 @@ def tree(spark, training):
 @pytest.mark.parametrize("broadcast_rows", [10**6, 30, 0], ids=["broadcast", "mixed", "joined"])
 def test_scores_equal_those_of_a_plain_tree(spark, tree, training, broadcast_rows):
     plain, rows = PlainTree(training), [*odd_rows(), *enumerate(phrases(2, 10), 100)]
-    assert {len(state) for state in plain.states} == {1, 2, 3} and len(tree.escapes) == len(plain.states) + 1
+    assert {len(state) for state in plain.states} == {1, 2, 3} and tree.escapes.count() == len(plain.states)
 
     scored = score_texts(documents(spark, rows, "score", "n_tokens", "_row"), tree, broadcast_rows=broadcast_rows)
     found = scored.collect()
@@ -99,10 +99,29 @@ def test_scores_equal_those_of_a_plain_tree(spark, tree, training, broadcast_row
         assert row.score == pytest.approx(plain.score(text))
 
 
+def test_a_rare_context_becomes_a_state_however_large_the_corpus(spark):
+    texts = ["filler " * 1000] * 300 + ["zig zag zog"] * SETTINGS.min_count
+    plain, learned = PlainTree(texts), learn_suffix_tree(documents(spark, list(enumerate(texts))), SETTINGS)
+    assert ("zig",) in plain.states
+    scored = score_texts(documents(spark, [(1, texts[-1])]), learned)
+    assert scored.first().score == pytest.approx(plain.score(texts[-1]))
+    assert learned.escapes.count() == len(plain.states)
+
+
+def test_filters_that_let_everything_through_change_no_score(spark, training, monkeypatch):
+    full = BloomFilter(spark.sparkContext.broadcast(np.full(1, -1)))
+    monkeypatch.setattr(BloomFilter, "of", lambda frame, column: full)
+    plain, texts = PlainTree(training), ["", "unseen a b", *phrases(2, 10)]
+    learned = learn_suffix_tree(documents(spark, list(enumerate(training))), SETTINGS)
+    scored = score_texts(documents(spark, list(enumerate(texts))), learned, broadcast_rows=30).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx([plain.score(text) for text in texts])
+
+
 def test_contexts_of_independent_words_fail_the_divergence_test(spark):
     random = Random(3)
     texts = [" ".join(random.choices("abcdef", k=2000)) for _ in range(4)]
-    states, tested = len(learn_suffix_tree(documents(spark, list(enumerate(texts))), SETTINGS).escapes), 6 + 6**2 + 6**3
+    learned = learn_suffix_tree(documents(spark, list(enumerate(texts))), SETTINGS)
+    states, tested = 1 + learned.escapes.count(), 6 + 6**2 + 6**3
     assert states < 0.02 * tested
 
 
