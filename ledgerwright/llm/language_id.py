@@ -57,6 +57,17 @@ class PieceTrie:
             starts, ends, nodes = starts[alive], ends[alive], step[alive] + 1
         return [np.concatenate(column) for column in zip(*found, strict=True)]
 
+    def spell_out(self, counts: np.ndarray) -> np.ndarray:
+        """The counts of the pieces once each is replaced with the pieces of its single bytes."""
+        parents, last_bytes = np.divmod(self.steps.to_numpy(), 256)
+        steps = np.flatnonzero(self.pieces >= 0)
+        singles, times, by_byte = steps[parents[steps] == 0], counts[self.pieces[steps]], np.zeros(256)
+        while len(steps):
+            by_byte += np.bincount(last_bytes[steps], times, 256)
+            longer = parents[steps] > 0
+            steps, times = parents[steps[longer]] - 1, times[longer]
+        return np.bincount(self.pieces[singles], by_byte[last_bytes[singles]], self.size)
+
 
 class Lattice:
     """All segmentations of some words, each led by a space: a node per byte boundary and an edge per piece."""
@@ -108,6 +119,19 @@ class LanguageModel:
     trie: PieceTrie
     log_p: np.ndarray
 
+    def with_background(self) -> Self:
+        """This model with two rivals to its languages, both named ``und``, which win the texts that are in none.
+
+        One draws pieces evenly and so wins foreign scripts. The other draws single bytes as often as the languages do,
+        and wins their letters in a foreign order.
+        """
+        if not self.languages:
+            return self
+        even, letters = np.full(self.trie.size, 1 / self.trie.size), self.trie.spell_out(np.exp(self.log_p).sum(axis=1))
+        with np.errstate(divide="ignore"):
+            rivals = np.log([even, letters / letters.sum()]).T
+        return type(self)([*self.languages, UNDETERMINED, UNDETERMINED], self.trie, np.hstack([self.log_p, rivals]))
+
     def predict(self, texts: pa.Array) -> Columns:
         """The likeliest language of each text and its posterior probability, all languages being alike a priori."""
         words = _lettered_words(texts)
@@ -189,8 +213,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, that are in one of the ``languages`` (by default any) with ``min_score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """The rows, with all their columns, that are in one of the ``languages`` (by default any) with ``min_score``.
+
+    Here the languages also compete with the model's background, so gibberish and unlearned languages are dropped
+    wherever that explains them better. A ``min_score`` of 0 asks for no confidence, and leaves the background out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model.with_background() if min_score > 0 else model)
     wanted = list(model.languages if languages is None else languages)
 
     def accept(texts: pa.Array) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+import string
 import zlib
 from collections import Counter
 from random import Random
@@ -86,6 +87,21 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     assert drop_unidentified(docs.where("doc_id = 12"), model, languages=["de"]).isEmpty()
 
 
+def test_gibberish_and_unlearned_languages_are_dropped_and_clean_texts_stay(spark, model):
+    random = Random(5)
+    clean = [prose(random, words, lang) for lang in SYLLABLES for words in (3, 8, 200)]
+    # The gibberish and the sentences are made up for the test.
+    unknown = [
+        " ".join("".join(random.choices(string.ascii_lowercase, k=7)) for _ in range(50)),
+        "".join(random.sample(clean[2], len(clean[2]))),
+        "huomenna menemme kaikki yhdessä järvelle kalastamaan ja uimaan",
+        "αύριο θα πάμε όλοι μαζί στη λίμνη για ψάρεμα",
+        "明日はみんなで湖へ釣りに行きます",
+    ]
+    kept = drop_unidentified(documents(spark, list(enumerate(clean + unknown))), model)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_without_training_rows_no_language_is_known(spark, ranks_path):
     empty = table(spark, [], "doc_id long, lang string, text string")
     blank = learn_languages(empty, ranks_path)
