@@ -1,4 +1,4 @@
-"""Bloom filters of fixed size, which keep rows out of an exact join that has nothing for them."""
+"""Bloom filters of bounded size, which keep rows out of an exact join that has nothing for them."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerwright.operators.joins import will_be_broadcast
 
+_BITS_PER_KEY = 12
+_MIN_LOG_BITS, _MAX_LOG_BITS = 26, 30
+
 
 def _filled_cells(frame: DataFrame, bit: str) -> DataFrame:
     """The 64 ``bits`` of each ``cell`` of a filter in which the expression ``bit`` sets any."""
@@ -27,7 +30,7 @@ class BloomFilter:
     cells: Broadcast
 
     @classmethod
-    def of(cls, frame: DataFrame, column: str, log_bits: int = 26) -> Self:
+    def of(cls, frame: DataFrame, column: str, log_bits: int = _MIN_LOG_BITS) -> Self:
         """The filter of a column of hashes. Its ``2 ** log_bits`` bits bound what is collected and broadcast."""
         mask = 2**log_bits - 1
         filled = _filled_cells(frame, f"explode(array({column} & {mask}, shiftright({column}, 32) & {mask}))").toArrow()
@@ -35,6 +38,12 @@ class BloomFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(frame.sparkSession.sparkContext.broadcast(cells))
 
+    @classmethod
+    def sized_for(cls, table: DataFrame, column: str) -> Self:
+        """As :meth:`of`, but larger, up to 128 MB, where a stored table has too many rows for the usual size."""
+        log_bits = min((_BITS_PER_KEY * table.count()).bit_length(), _MAX_LOG_BITS)
+        return cls.of(table, column, log_bits) if log_bits > _MIN_LOG_BITS else cls.of(table, column)
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that may be in the filter."""
         cells = self.cells.value

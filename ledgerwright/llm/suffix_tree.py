@@ -7,32 +7,36 @@ its oldest token. A context becomes a state if its predictions diverge enough fr
 context that ends in it do. A token is scored in the state of the longest suffix of what precedes it.
 
 Words and contexts are known by 64-bit hashes. The vocabulary, the states and the transitions all grow with the corpus
-and stay tables.
+and stay tables. Each step stores its result and frees what it shuffled, so the disk holds only one step at a time.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwright.llm.bloom import BloomFilter
+from ledgerwright.llm.short_codes import PACKED, ShortCodes
 from ledgerwright.llm.tasks import Columns, annotate, map_groups, map_texts
 from ledgerwright.llm.words import extend, spaced_words
 from ledgerwright.sources.lookups import empty_frame
-from ledgerwright.sources.workspace import materialize
+from ledgerwright.sources.workspace import discarding_intermediates, materialize, releasing_shuffles
 
 ROOT, END = 0, 1
 BROADCAST_TRANSITIONS = 5_000_000
 
 _SHARD_TOKENS = 500_000
+_SHORT_CODES = 2_000_000
+_TOKENS_PER_JOINED_KEY = 8
 
 
 @dataclass(frozen=True)
@@ -77,13 +81,26 @@ def _longer(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.roll(extend(contexts, tokens), 1)
 
 
-def _count_successors(docs: DataFrame, known: BloomFilter, depth: int, tokens: int, min_count: int) -> DataFrame:
+def _short_codes(runs: DataFrame) -> ShortCodes:
+    """Codes for the ``key`` of the commonest of some runs of tokens."""
+    return ShortCodes.of(runs.where(F.col("n") >= _rare_below(runs, _SHORT_CODES)), "key")
+
+
+def _count_successors(
+    docs: DataFrame,
+    known: BloomFilter,
+    context_codes: ShortCodes,
+    word_codes: ShortCodes,
+    depth: int,
+    tokens: int,
+    min_count: int,
+) -> DataFrame:
     """How often each ``word`` follows each ``context`` of one depth, where that is at least ``min_count``.
 
     A run of tokens is no commoner than its parts, so a pair is counted only if its first and its last ``depth`` tokens
     may both be among the ``known`` runs, those that reach ``min_count``.
 
-    Most pairs are rare, so their partial counts cross the shuffle packed into arrays, a row per batch and shard.
+    Most pairs are rare, so their partial counts cross the shuffle packed in short codes, a row per batch and shard.
     Pairs are dealt to shards by hash, and there are enough shards for ``tokens`` pairs, so none is large.
     """
     shards = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // _SHARD_TOKENS)
@@ -98,23 +115,28 @@ def _count_successors(docs: DataFrame, known: BloomFilter, depth: int, tokens: i
         counted &= np.roll(counted, -1)
         (codes, words), (slots, contexts) = pd.factorize(words[counted]), pd.factorize(before[counted])
         pairs, times = np.unique(codes << 32 | slots, return_counts=True)
-        contexts, words = contexts[pairs & 0xFFFFFFFF], words[pairs >> 32]
-        shard = extend(contexts, words) % shards
+        slots, codes = pairs & 0xFFFFFFFF, pairs >> 32
+        shard = extend(contexts[slots], words[codes]) % shards
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-        columns = {"context": contexts, "word": words, "n": times.astype(np.int32)}
         offsets = np.append(starts, len(order))
-        packed = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-        return {"shard": shard[order[starts]]} | packed
+        return {
+            "shard": shard[order[starts]],
+            "context": context_codes.pack(contexts, slots[order], offsets),
+            "word": word_codes.pack(words, codes[order], offsets),
+            "n": pa.ListArray.from_arrays(offsets, times.astype(np.int32)[order]),
+        }
 
     def add_up(shard: pa.Table) -> Columns:
-        pairs = pa.table({name: pc.list_flatten(shard[name]) for name in ("context", "word", "n")})
+        context = context_codes.unpack(shard["context"].combine_chunks())
+        word = word_codes.unpack(shard["word"].combine_chunks())
+        pairs = pa.table({"context": context, "word": word, "n": pc.list_flatten(shard["n"])})
         sums = pairs.group_by(["context", "word"], use_threads=False).aggregate([("n", "sum")])
         sums = sums.filter(pc.greater_equal(sums["n_sum"], min_count))
         context, word = sums["context"].to_numpy(), sums["word"].to_numpy()
         return {"context": context, "word": word, "key": extend(context, word), "n": sums["n_sum"]}
 
-    schema = "shard long, context array<long>, word array<long>, n array<int>"
+    schema = f"shard long, context {PACKED}, word {PACKED}, n array<int>"
     partial = map_texts(docs, count, schema)
     return map_groups(partial, ["shard"], add_up, "context long, word long, key long, n long")
 
@@ -130,7 +152,9 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return counts.selectExpr(f"{ROOT}L AS context", "word", "word AS key", "n")
 
 
-def _predict(docs: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings) -> DataFrame | None:
+def _predict(
+    docs: DataFrame, shorter: DataFrame, word_codes: ShortCodes, depth: int, settings: TreeSettings
+) -> DataFrame | None:
     """The regular successors of all contexts of a depth, from those of the depth before. None without any context.
 
     ``p`` is the context's prediction and ``q`` its parent's. ``suffix`` is the ``key`` without its oldest token.
@@ -140,13 +164,16 @@ def _predict(docs: DataFrame, shorter: DataFrame, depth: int, settings: TreeSett
     tokens = contexts.agg(F.sum("n")).first()[0]
     if not tokens:
         return None
-    predictions = (
-        _count_successors(docs, BloomFilter.of(regular, "key"), depth, tokens, settings.min_count)
-        .join(contexts.selectExpr("key AS context", "suffix AS parent", "n AS total"), "context")
-        .join(regular.selectExpr("context AS parent", "word", "key AS suffix", "p AS q"), ["parent", "word"])
-        .withColumn("p", F.expr(f"(n - {settings.discount}D) / total"))
-    )
-    return materialize(predictions, "predictions")
+    known = BloomFilter.sized_for(regular, "key")
+    context_codes = word_codes if depth == 1 else _short_codes(contexts)
+    successors = _count_successors(docs, known, context_codes, word_codes, depth, tokens, settings.min_count)
+    with discarding_intermediates(docs.sparkSession) as store:
+        predictions = (
+            materialize(successors, "successors")
+            .join(contexts.selectExpr("key AS context", "suffix AS parent", "n AS total"), "context")
+            .join(regular.selectExpr("context AS parent", "word", "key AS suffix", "p AS q"), ["parent", "word"])
+        )
+        return store(predictions, "predictions").withColumn("p", F.expr(f"(n - {settings.discount}D) / total"))
 
 
 def _test_contexts(predictions: DataFrame, penalty: float) -> DataFrame:
@@ -180,30 +207,38 @@ def _choose_states(levels: Sequence[DataFrame], penalty: float) -> DataFrame:
     return reduce(DataFrame.union, states).drop("parent")
 
 
-def learn_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn a tree from the whole ``text`` of all rows, in one scan per depth.
-
-    A null or empty text is just an end token, and repeated rows count each time. Without any row the tree is a
-    root that gives every token the probability 1.
-    """
-    docs = docs.select("text")
+def _grow(docs: DataFrame, settings: TreeSettings) -> SuffixTree:
+    """The tree as views of the tables that were stored on the way to it."""
     words = materialize(_count_words(docs), "words")
     tokens, distinct = words.agg(F.expr("coalesce(sum(n), 0)"), F.count("*")).first()
     mass = tokens + 0.5 * (distinct + 1)
+    word_codes = _short_codes(words.where(F.col("n") >= settings.min_count))
 
     levels = [words.selectExpr("*", f"{ROOT}L AS suffix", f"(n + 0.5D) / {mass}D AS p")]
     for depth in range(1, settings.max_depth + 1):
-        predictions = _predict(docs, levels[-1], depth, settings)
+        predictions = _predict(docs, levels[-1], word_codes, depth, settings)
         if predictions is None:
             break
         levels.append(predictions)
     escapes = _choose_states(levels, settings.penalty)
 
     transitions = words.selectExpr("key", "n", "log10(2 * n + 1) AS gain", "true AS at_root")
-    if levels[1:]:
-        deeper = reduce(DataFrame.union, levels[1:]).join(escapes.drop("n"), "context")
-        transitions = transitions.union(deeper.selectExpr("key", "n", "log10(p / q) - escape", "false"))
-    return SuffixTree(tokens, len(levels) - 1, math.log10(0.5 / mass), escapes, materialize(transitions, "transitions"))
+    for predictions in levels[1:]:
+        kept = predictions.selectExpr("context", "key", "n", "log10(p / q) AS lift").join(escapes.drop("n"), "context")
+        gains = kept.selectExpr("key", "n", "lift - escape AS gain", "false AS at_root")
+        transitions = transitions.union(materialize(gains, "gains"))
+    return SuffixTree(tokens, len(levels) - 1, math.log10(0.5 / mass), escapes, transitions)
+
+
+def learn_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
+    """Learn a tree from the whole ``text`` of all rows, in one scan per depth.
+
+    A null or empty text is just an end token, and repeated rows count each time. Without any row the tree is a
+    root that gives every token the probability 1.
+    """
+    with releasing_shuffles(docs.sparkSession), discarding_intermediates(docs.sparkSession) as store:
+        tree = _grow(docs.select("text"), settings)
+        return replace(tree, escapes=store(tree.escapes, "escapes"), transitions=store(tree.transitions, "transitions"))
 
 
 def _weights(tree: SuffixTree) -> DataFrame:
@@ -221,21 +256,25 @@ def _rare_below(weights: DataFrame, limit: int) -> int:
     return 0
 
 
+def _share(weights: DataFrame) -> Broadcast:
+    """An index of the keys of some weights, and their gains followed by a zero for any other key."""
+    table = weights.select("key", "gain").toArrow()
+    model = (pd.Index(table["key"].to_numpy()), np.append(table["gain"].to_numpy(), 0.0))
+    return weights.sparkSession.sparkContext.broadcast(model)
+
+
 def _add_common(
-    docs: DataFrame, keep: Sequence[str], tree: SuffixTree, common: DataFrame, rare: BloomFilter
+    docs: DataFrame, keep: Sequence[str], tree: SuffixTree, common: Broadcast, rare: BloomFilter
 ) -> DataFrame:
     """Add up each text's ``common`` weights, and list as ``pending`` the keys of those that may be rare ones.
 
     A token descends from the root for as long as its context may be a state. Where that takes it too far, its keys
-    match nothing.
+    match nothing. A regular successor of a state is one of its parent too, so no other transition is looked for.
     """
-    table = common.select("key", "gain").toArrow()
-    model = (pd.Index(table["key"].to_numpy()), np.append(table["gain"].to_numpy(), 0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     depth, root_escape = tree.depth, tree.root_escape
 
     def add_up(texts: pa.Array) -> Columns:
-        known, gains = shared.value
+        known, gains = common.value
         tokens, lengths = _tokens(texts)
         owners, pending = np.repeat(np.arange(len(texts)), lengths), []
 
@@ -249,12 +288,14 @@ def _add_common(
             return np.bincount(owners[places], gains[found], len(texts)), places[found >= 0], places[possible]
 
         contexts, reached = np.full_like(tokens, ROOT), np.arange(len(tokens))
-        root_gain, seen, _ = look_up(reached, tokens)
+        root_gain, seen, regular = look_up(reached, tokens)
         score = root_gain + lengths * root_escape
         for _ in range(depth):
             contexts = _longer(contexts, tokens)
             escape, _, reached = look_up(reached, ~contexts[reached])
-            score += escape + look_up(reached, extend(contexts[reached], tokens[reached]))[0]
+            regular = regular[np.isin(regular, reached, kind="table")]
+            gain, _, regular = look_up(regular, extend(contexts[regular], tokens[regular]))
+            score += escape + gain
         n_known = np.bincount(owners[seen], minlength=len(texts))
         sums = {"n_tokens": lengths, "n_known": n_known, "root_gain": root_gain, "score": score}
         owner, key = map(np.concatenate, zip(*pending, strict=True))
@@ -279,6 +320,17 @@ def _add_rare(partial: DataFrame, rare: DataFrame) -> DataFrame:
     return partial.join(additions, "_row", "left").withColumns(sums)
 
 
+def _portions(docs: DataFrame, rare: DataFrame, train_tokens: int) -> list[DataFrame]:
+    """All rows, in so many portions that the keys joined for one are few beside the tokens of all.
+
+    A weight is needed about as often as it was counted in training, and a token needs two per depth and one more
+    at most. So the number of portions is bounded, whatever the size of the corpus.
+    """
+    count = math.ceil(_TOKENS_PER_JOINED_KEY * rare.agg(F.sum("n")).first()[0] / train_tokens)
+    portion = F.pmod(F.xxhash64("text"), F.lit(count))
+    return [docs] if count == 1 else [docs.where(portion == number) for number in range(count)]
+
+
 def score_texts(
     docs: DataFrame, tree: SuffixTree, keep: Sequence[str] = ("doc_id",), broadcast_rows: int = BROADCAST_TRANSITIONS
 ) -> DataFrame:
@@ -288,14 +340,22 @@ def score_texts(
     training. A null or empty text is just an end token. Every row, repeated or without an id, gives one row.
 
     The commonest states and transitions, ``broadcast_rows`` at most in all, are looked up where the texts are read.
-    The others are joined, so the model may have any size, and no frequent word is ever a join key.
+    The others are joined, so the model may have any size, and no frequent word is ever a join key. That join takes
+    the texts in portions, to bound its disk space, so ``docs`` must give the same rows whenever it is read.
     """
     keep = [name for name in keep if name not in ("n_tokens", "n_known", "base_score", "score")]
-    weights = _weights(tree)
-    least = _rare_below(weights, broadcast_rows)
-    common, rare = weights.where(F.col("n") >= least), weights.where(F.col("n") < least)
-    sums = _add_common(docs, keep, tree, common, BloomFilter.of(rare, "key"))
-    if least:
-        sums = _add_rare(sums, rare)
     base_score = F.col("root_gain") + F.col("n_tokens") * tree.root_escape
-    return sums.select(*keep, "n_tokens", "n_known", base_score.alias("base_score"), "score")
+    columns = [*keep, "n_tokens", "n_known", base_score.alias("base_score"), "score"]
+    spark, weights = docs.sparkSession, _weights(tree)
+    with releasing_shuffles(spark):
+        least = _rare_below(weights, broadcast_rows)
+        common, rare = _share(weights.where(F.col("n") >= least)), weights.where(F.col("n") < least)
+        maybe_rare = BloomFilter.sized_for(rare, "key")
+        if not least:
+            return _add_common(docs, keep, tree, common, maybe_rare).select(columns)
+        scores = []
+        for portion in _portions(docs, rare, tree.train_tokens):
+            with discarding_intermediates(spark) as store:
+                sums = _add_rare(_add_common(portion, keep, tree, common, maybe_rare), rare)
+                scores.append(store(sums.select(columns), "scores"))
+    return reduce(DataFrame.union, scores)

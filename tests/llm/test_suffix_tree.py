@@ -4,15 +4,17 @@ import string
 import zlib
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerwright.llm import queries
+from ledgerwright.llm import bloom, queries, suffix_tree
 from ledgerwright.llm.bloom import BloomFilter
 from ledgerwright.llm.queries_sql import UNIGRAM_SCORES
 from ledgerwright.llm.suffix_tree import TreeSettings, learn_suffix_tree, score_texts
+from ledgerwright.sources import workspace
 from tests.llm.samples import documents, odd_rows, run_sql
 from tests.support.tables import bag
 
@@ -140,3 +142,27 @@ def test_the_tree_beats_its_root_on_held_out_sample_documents(spark, medium_dir,
         assert np.allclose(scored[name], expected[name], rtol=1e-10, atol=0)
     assert list(scored.doc_id[~scored.held_out]) == sorted(training)
     assert scored.base_score[scored.held_out].sum() < scored.score[scored.held_out].sum() < 0
+
+
+def test_hashes_without_a_short_code_are_counted_all_the_same(spark, tree, training, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_SHORT_CODES", 6)
+    learned = learn_suffix_tree(documents(spark, list(enumerate(training))), SETTINGS)
+    assert bag(learned.transitions) == bag(tree.transitions) and bag(learned.escapes) == bag(tree.escapes)
+
+
+def test_rare_weights_are_joined_in_portions_and_only_model_and_scores_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(suffix_tree, "_add_rare", joining := Mock(wraps=suffix_tree._add_rare))
+    docs = documents(spark, [(number, f"a a a word{number}") for number in range(40)])
+    learned = learn_suffix_tree(docs, TreeSettings(max_depth=1))
+    assert bag(score_texts(docs, learned, broadcast_rows=10)) == bag(score_texts(docs, learned))
+    assert joining.call_count == 2
+    assert {folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()} == {"escapes", "transitions", "scores"}
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_a_filter_stays_selective_with_more_keys_than_its_smallest_size_holds(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_MIN_LOG_BITS", 10)
+    grown = BloomFilter.sized_for(spark.range(20_000).selectExpr("xxhash64(id) AS key"), "key")
+    strangers = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 10_000)
+    assert len(grown.find(strangers)) < 200
