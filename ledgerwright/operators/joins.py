@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 LOOKUP_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
+def size_in_bytes(frame: DataFrame) -> int:
     """The optimiser's size of a frame, which it derives from the files that are read."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -18,13 +18,13 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES)
 
     A lookup has few keys, so shuffling a large table on them would leave most of the cluster idle.
     """
-    return F.broadcast(lookup) if _size_in_bytes(lookup) <= limit_bytes else lookup
+    return F.broadcast(lookup) if size_in_bytes(lookup) <= limit_bytes else lookup
 
 
 def will_be_broadcast(frame: DataFrame) -> bool:
     """Whether a frame that grows with the ledger is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(frame) <= threshold
+    return size_in_bytes(frame) <= threshold
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.concurrency import side_by_side
-from ledgerwright.operators.audit import filter_sale_lines, units_of
+from ledgerwright.operators.audit import filter_sale_lines, records_of, units_of
 from ledgerwright.operators.changes import HEADERS, LINES, Layout, present_rows, track_changes, track_table
-from ledgerwright.operators.joins import join_summary
 from ledgerwright.operators.repair import update_lines
 from ledgerwright.schemas import INVOICE_KEY, UNIT_KEY
 from ledgerwright.sources.blocks import blocks_of, in_blocks
@@ -36,6 +35,7 @@ class WorkingLedger:
     A repair is a version that keeps the stamp of the source's change that it corrects. So any newer change replaces
     the whole row, however late it is delivered, while an older or repeated one leaves the repair in place.
     Every write is named by a tag and happens only once, and the ledger can be read as any write left it.
+    The extract is sorted file by file, which needs no shuffle; files get ranges of their own when versions are folded.
     """
 
     def __init__(self, extract: Ledger, folder: str) -> None:
@@ -46,7 +46,7 @@ class WorkingLedger:
 
     def take(self, changes: Journals, tag: str) -> None:
         """Store a batch of changes, which may be late, unordered or seen before."""
-        units = in_blocks(unpad(self._extract.units), UNIT_KEY, spread_by=UNIT_KEY)
+        units = in_blocks(unpad(self._extract.units), UNIT_KEY)
         side_by_side(
             self._spark,
             lambda: self._append(self._lines, self._extract.lines, changes.lines, LINES, tag),
@@ -59,7 +59,7 @@ class WorkingLedger:
         nearby = blocks_of(invoices, INVOICE_KEY)
 
         def rows(versions: DataFrame, layout: Layout) -> DataFrame:
-            touched = join_summary(versions.where(nearby), invoices, INVOICE_KEY, "left_semi")
+            touched = records_of(versions.where(nearby), invoices)
             return materialize(_current(touched, layout).where("NOT deleted"), "ledger-part")
 
         lines, headers = side_by_side(
@@ -89,7 +89,7 @@ class WorkingLedger:
         if table.has(tag):
             return
         if not table.exists():
-            table.create(in_blocks(_unrepaired(track_table(extract, layout)), INVOICE_KEY, layout.key), _EXTRACT)
+            table.create(in_blocks(_unrepaired(track_table(extract, layout)), INVOICE_KEY), _EXTRACT)
         elif table.is_fragmented():
             table.supersede(in_blocks(_current(table.read(), layout), INVOICE_KEY, layout.key), f"before-{tag}")
         table.append(in_blocks(_unrepaired(track_changes(changes, layout)), INVOICE_KEY), tag)
