@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerwright import Journals, Ledger, audit_accounts
-from ledgerwright.operators import key_filters
+from ledgerwright.operators import changes, key_filters
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.queries import auditing, auditing_sql
 from ledgerwright.queries.close import MARCH
@@ -84,3 +84,10 @@ def test_a_working_ledger_shuffles_only_the_touched_invoices(history, no_changes
     part = working.part(history.headers.where("status_code = 'P'").select(INVOICE_KEY), "first")
     assert part.lines.count() == 2 * OPEN_DEALS
     assert 0 < shuffled_rows() < LINES / 10
+
+
+def test_a_merge_shuffles_only_a_hash_of_the_lines_without_a_rival(history, no_changes, shuffled_rows):
+    lines = history.lines.union(history.lines.where("invoice = '5'"))
+    merged = changes.merge_tracked(changes.track_table(lines, changes.LINES), no_changes.lines, changes.LINES)
+    assert merged.toArrow().num_rows == LINES
+    assert 0 < shuffled_rows() < 1.1 * LINES
