@@ -26,6 +26,7 @@ from ledgerwright.operators.audit import (
 )
 from ledgerwright.operators.changes import merge_journals
 from ledgerwright.operators.joins import join_summary, will_be_broadcast
+from ledgerwright.operators.key_filters import change_where_wanted, narrowed
 from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.settings import AuditRun
@@ -95,10 +96,12 @@ def update_lines(lines: DataFrame, updates: DataFrame, how: str = "left") -> Dat
 
 
 def set_accounts(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """All lines after ``updates``. Few updates are applied in one scan; otherwise only the trade-ins are shuffled."""
+    """All lines after ``updates``. Few updates are applied in one scan; otherwise their trade-ins are shuffled."""
     if will_be_broadcast(updates):
         return update_lines(lines, updates)
-    return unpad(lines.where("line_type <> 'T'")).unionByName(update_lines(lines.where("line_type = 'T'"), updates))
+    trades = unpad(lines.where("line_type = 'T'"))
+    updated = change_where_wanted(trades, updates, LINE_KEY, lambda named: update_lines(named, updates))
+    return unpad(lines.where("line_type <> 'T'")).unionByName(updated)
 
 
 def apply_corrections(lines: DataFrame, issues: DataFrame) -> DataFrame:
@@ -127,7 +130,9 @@ def guard_corrections(updates: DataFrame, ledger: Ledger, journals: Journals) ->
     Returns every correction with its ``outcome`` and the account that its line has afterwards; anything
     but ``applied`` leaves the line as it is.
     """
-    lines = unpad(ledger.lines.where("line_type = 'T'")).distinct().join(updates, LINE_KEY, "left_semi")
+    trades = narrowed(unpad(ledger.lines.where("line_type = 'T'")), updates, LINE_KEY)
+    lines = trades.distinct().join(updates, LINE_KEY, "left_semi")
+    journals = Journals(*(narrowed(unpad(feed), updates, INVOICE_KEY) for feed in (journals.lines, journals.headers)))
     present = merge_journals(replace(ledger, lines=lines, headers=on_invoices(ledger.headers, updates)), journals)
     targets = filter_trade_lines(present.lines, keep_blank=True)
     open_invoices = distinct_headers(present.headers, OPEN_CODES).selectExpr(*INVOICE_KEY, "true AS is_open")

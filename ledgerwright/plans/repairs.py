@@ -55,7 +55,7 @@ def repair_changed_ledger(ledger: Ledger, journals: Journals, outputs: Outputs,
 
     Stores the resulting lines and the refused corrections, and returns the outcome of every correction.
     """
-    updates = corrections(outputs.issues.read())
+    updates = materialize(corrections(outputs.issues.read()), "corrections")
     outcomes, merged = side_by_side(
         outputs.spark,
         lambda: materialize(guard_corrections(updates, ledger, journals), "outcomes"),

@@ -3,11 +3,11 @@
 import pytest
 
 from ledgerwright import Journals, Ledger, audit_accounts
-from ledgerwright.operators import changes, key_filters
+from ledgerwright.operators import changes, key_filters, repair
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.queries import auditing, auditing_sql
 from ledgerwright.queries.close import MARCH
-from ledgerwright.schemas import INVOICE_KEY
+from ledgerwright.schemas import INVOICE_KEY, LINE_KEY
 from ledgerwright.sources.workspace import materialize
 from tests.support.tables import assert_matches_sql, bag, session_settings
 
@@ -91,3 +91,12 @@ def test_a_merge_shuffles_only_a_hash_of_the_lines_without_a_rival(history, no_c
     merged = changes.merge_tracked(changes.track_table(lines, changes.LINES), no_changes.lines, changes.LINES)
     assert merged.toArrow().num_rows == LINES
     assert 0 < shuffled_rows() < 1.1 * LINES
+
+
+def test_guarding_and_applying_corrections_shuffles_only_their_lines(history, no_changes, shuffled_rows):
+    values = ("over_acct old_acct", "over_cc old_cc", "'47000' new_acct", "'102' new_cc")
+    updates = history.lines.where(f"line_type = 'T' AND invoice < {OPEN_DEALS}").selectExpr(*LINE_KEY, *values)
+    assert bag(repair.guard_corrections(updates, history, no_changes).select("outcome")) == {("applied",): OPEN_DEALS}
+    accounts = bag(repair.set_accounts(history.lines, updates).select("over_acct"))
+    assert accounts == {("47000",): OPEN_DEALS, ("11111",): LINES - OPEN_DEALS}
+    assert 0 < shuffled_rows() < LINES / 10
