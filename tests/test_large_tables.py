@@ -4,6 +4,7 @@ import pytest
 
 from ledgerwright import Journals, Ledger, audit_accounts
 from ledgerwright.operators import changes, key_filters, repair
+from ledgerwright.plans import schedule
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.queries import auditing, auditing_sql
 from ledgerwright.queries.close import MARCH
@@ -100,3 +101,8 @@ def test_guarding_and_applying_corrections_shuffles_only_their_lines(history, no
     accounts = bag(repair.set_accounts(history.lines, updates).select("over_acct"))
     assert accounts == {("47000",): OPEN_DEALS, ("11111",): LINES - OPEN_DEALS}
     assert 0 < shuffled_rows() < LINES / 10
+
+
+def test_a_scheduled_run_does_not_shuffle_history(history, no_changes, outputs, shuffled_rows):
+    assert schedule.run_schedule(history, no_changes, [MARCH], outputs).first().lines_repaired == OPEN_DEALS
+    assert 0 < shuffled_rows() < LINES / 10
