@@ -7,6 +7,7 @@ from ledgerwright.analytics.units import unit_lines
 from ledgerwright.concurrency import side_by_side
 from ledgerwright.operators.graph import connected_components, nearest_roots
 from ledgerwright.operators.joins import join_summary
+from ledgerwright.operators.key_filters import narrowed
 from ledgerwright.schemas import SEGMENT_KEY, UNIT_KEY
 from ledgerwright.sources.workspace import materialize
 
@@ -18,23 +19,28 @@ def _units(lines: DataFrame) -> DataFrame:
     return unit_lines(lines).selectExpr(*_SCOPE, "stock_no AS node").distinct()
 
 
-def trade_links(lines: DataFrame) -> DataFrame:
-    """Links from sold to traded-in units, at most one per ledger line.
-
-    A deal that sells several units becomes a node of its own, half a step from each side, so that a
-    fleet deal needs as many links as it has lines rather than one for each pair of them.
-    """
-    named = unit_lines(lines)
-    deals = (
-        named.groupBy(SEGMENT_KEY)
+def _deals(named: DataFrame) -> DataFrame:
+    """The segments that both sell a unit and take one in trade, with the ``first_sold`` and ``last_sold`` of them."""
+    return (
+        named.groupBy(F.hash("invoice"), *SEGMENT_KEY)
         .agg(
             F.expr("min(if(line_type = 'L', stock_no, NULL)) AS first_sold"),
             F.expr("max(if(line_type = 'L', stock_no, NULL)) AS last_sold"),
             F.expr("bool_or(line_type = 'T') AS has_trade"),
         )
         .where("has_trade AND first_sold IS NOT NULL")
-        .selectExpr(*SEGMENT_KEY, "if(first_sold = last_sold, first_sold, NULL) AS only_sold")
+        .select(*SEGMENT_KEY, "first_sold", "last_sold")
     )
+
+
+def trade_links(lines: DataFrame) -> DataFrame:
+    """Links from sold to traded-in units, at most one per ledger line.
+
+    A deal that sells several units becomes a node of its own, half a step from each side, so that a
+    fleet deal needs as many links as it has lines rather than one for each pair of them.
+    """
+    named = unit_lines(lines)
+    deals = _deals(named).selectExpr(*SEGMENT_KEY, "if(first_sold = last_sold, first_sold, NULL) AS only_sold")
     # Unpadded stock numbers never end in a space, so a deal cannot have the name of a unit.
     deal = "coalesce(only_sold, concat(to_json(struct(branch, invoice, segment)), ' '))"
     return (
@@ -61,22 +67,55 @@ def trade_chain_depth(lines: DataFrame) -> DataFrame:
     )
 
 
-def deal_families(lines: DataFrame, issues: DataFrame) -> DataFrame:
-    """Each unit's family of units connected by trades, named by its smallest, with its size and its issues."""
-    node = [*_SCOPE, "node"]
-    issue_counts = issues.withColumnRenamed("sold_unit", "node").groupBy(node).count()
-    units, components = side_by_side(
-        lines.sparkSession,
-        lambda: materialize(_units(lines).join(issue_counts, node, "left"), "units"),
-        lambda: connected_components(materialize(trade_links(lines), "links"), _SCOPE),
+def _unit_groups(memberships: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each unit's ``issues``, its first group as ``node``, and whether it ``bridges`` several groups.
+
+    A unit in no group stands for itself. No group has its name, as a group's first sold unit is a member.
+    """
+    rows = memberships.selectExpr("*", "false AS is_issue").union(
+        issues.selectExpr(*_SCOPE, "sold_unit", "string(NULL)", "true")
     )
+    return (
+        rows.groupBy(F.hash("stock_no"), *UNIT_KEY)
+        .agg(
+            F.expr("coalesce(min(deal_group), stock_no) AS node"),
+            F.expr("min(deal_group) <> max(deal_group) AS bridges"),
+            F.expr("count_if(is_issue) AS issues"),
+            F.expr("bool_and(is_issue) AS on_no_line"),
+        )
+        .where("NOT on_no_line")
+        .select(*UNIT_KEY, "node", "bridges", "issues")
+    )
+
+
+def _group_links(memberships: DataFrame, units: DataFrame) -> DataFrame:
+    """Links from the first group of each unit that is in several to its other ones."""
+    bridging = units.where("bridges")
+    return (
+        join_summary(narrowed(memberships, bridging, UNIT_KEY), bridging, UNIT_KEY)
+        .where("node <> deal_group")
+        .selectExpr(*_SCOPE, "node AS src", "deal_group AS dst")
+    )
+
+
+def deal_families(lines: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each unit's family of units connected by trades, named by its smallest, with its size and its issues.
+
+    The units of a deal belong together from the start, in a group named by its first sold unit. So only the groups
+    that share a unit enter the search for components, and the many deals that stand alone do not.
+    """
+    named = unit_lines(lines)
+    in_deals = join_summary(named, _deals(named), SEGMENT_KEY, "left")
+    memberships = materialize(in_deals.selectExpr(*UNIT_KEY, "first_sold AS deal_group"), "memberships")
+    units = materialize(_unit_groups(memberships, issues), "units")
+    components = connected_components(materialize(_group_links(memberships, units), "links"), _SCOPE)
     members = materialize(
-        units.join(components, node, "left").selectExpr(
-            *_SCOPE, "node AS stock_no", "coalesce(leader, node) AS leader", "coalesce(count, 0) AS issues"
+        join_summary(units, components, [*_SCOPE, "node"], "left").selectExpr(
+            *UNIT_KEY, "coalesce(leader, node) AS leader", "issues"
         ),
         "members",
     )
-    families = members.groupBy(*_SCOPE, "leader").agg(
+    families = members.groupBy(F.hash("leader"), *_SCOPE, "leader").agg(
         F.expr("min(stock_no) AS family"), F.expr("count(*) AS family_units"), F.expr("sum(issues) AS family_issues")
     )
     labelled = join_summary(members, families, [*_SCOPE, "leader"])

@@ -5,6 +5,7 @@ Both operators shorten paths instead of walking them. Components take about log
 So do nearest roots while the chain is narrow; where each node has more and more ancestors, paths are shortened only
 as far as a budget of links allows, and each pass then advances by the length that they have reached. A node's links
 are only ever aggregated or joined, never gathered, so a hub is no obstacle. Each pass is stored in the shared folder.
+Keys that have to be sorted begin with their hash: Spark sorts by the first column first, and a scope tells little.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwright.operators.joins import join_summary
 from ledgerwright.sources.workspace import materialize, new_folder
 
 # Skipping a node multiplies the links out of it. These bound that growth, and never affect the result.
@@ -118,7 +120,7 @@ def _choose_leaders(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """
     ends = links.selectExpr(*scope, "stack(2, src, dst, dst, src) AS (node, other)")
     return (
-        ends.groupBy(*scope, "node")
+        ends.groupBy(F.hash("node"), *scope, "node")
         .agg(F.expr("min(struct(xxhash64(other) AS turn, other AS node)) AS neighbour"))
         .selectExpr(*scope, "node", "least(neighbour, struct(xxhash64(node) AS turn, node)).node AS leader")
     )
@@ -126,9 +128,9 @@ def _choose_leaders(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The links between different leaders, once each."""
+    started = join_summary(links, leaders.selectExpr(*scope, "node AS src", "leader AS one"), [*scope, "src"])
     return (
-        links.join(leaders.selectExpr(*scope, "node AS src", "leader AS one"), [*scope, "src"])
-        .join(leaders.selectExpr(*scope, "node AS dst", "leader AS other"), [*scope, "dst"])
+        join_summary(started, leaders.selectExpr(*scope, "node AS dst", "leader AS other"), [*scope, "dst"])
         .where("one <> other")
         .selectExpr(*scope, "least(one, other) AS src", "greatest(one, other) AS dst")
         .distinct()
@@ -145,7 +147,7 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     final = levels.pop()
     for level in reversed(levels):
         above = final.selectExpr(*scope, "node AS leader", "leader AS top")
-        final = level.join(above, [*scope, "leader"], "left").selectExpr(
+        final = join_summary(level, above, [*scope, "leader"], "left").selectExpr(
             *scope, "node", "coalesce(top, leader) AS leader"
         )
     return final

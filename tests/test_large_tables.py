@@ -1,8 +1,11 @@
 """The paths that only large tables take, forced on small ones: they move fewer rows and give the same results."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from ledgerwright import Journals, Ledger, audit_accounts
+from ledgerwright.analytics import deals
 from ledgerwright.operators import changes, key_filters, repair
 from ledgerwright.plans import schedule
 from ledgerwright.plans.working import WorkingLedger
@@ -27,14 +30,14 @@ def nothing_is_small(spark, monkeypatch):
 @pytest.fixture(scope="module")
 def history(spark):
     """Deals of one sold line and one miscoded trade-in. All but the first few were invoiced long ago."""
-    scope, deals = ("'01' company", "'01' division"), spark.range(DEALS, numPartitions=1)
+    scope, numbers = ("'01' company", "'01' division"), spark.range(DEALS, numPartitions=1)
     invoice = (*scope, "'02' branch", "string(id) invoice")
-    lines = deals.selectExpr("id", "explode(array('L', 'T')) line_type").selectExpr(
+    lines = numbers.selectExpr("id", "explode(array('L', 'T')) line_type").selectExpr(
         *(*invoice, "1 segment", "line_type", "1 seq", "concat(line_type, id, ' ') stock_no"),
         *("'41010' sale_acct", "'102' sale_cc", "'11111' over_acct", "'111' over_cc"),
     )
-    headers = deals.selectExpr(*invoice, f"if(id < {OPEN_DEALS}, 'P', 'I') status_code", "20200101 invoice_ymd")
-    units = deals.selectExpr(*scope, "concat('L', id, '  ') stock_no", "'N' unit_type", "'7' salesperson")
+    headers = numbers.selectExpr(*invoice, f"if(id < {OPEN_DEALS}, 'P', 'I') status_code", "20200101 invoice_ymd")
+    units = numbers.selectExpr(*scope, "concat('L', id, '  ') stock_no", "'N' unit_type", "'7' salesperson")
     rules = spark.sql("SELECT '1N' rule_id, 'NEW' sold_type, '470001' acct_prefix")
     return Ledger(*(materialize(table, "history") for table in (lines, headers, units, rules)))
 
@@ -106,3 +109,12 @@ def test_guarding_and_applying_corrections_shuffles_only_their_lines(history, no
 def test_a_scheduled_run_does_not_shuffle_history(history, no_changes, outputs, shuffled_rows):
     assert schedule.run_schedule(history, no_changes, [MARCH], outputs).first().lines_repaired == OPEN_DEALS
     assert 0 < shuffled_rows() < LINES / 10
+
+
+def test_only_deals_that_share_a_unit_enter_the_search_for_families(history, monkeypatch):
+    monkeypatch.setattr(deals, "connected_components", search := Mock(wraps=deals.connected_components))
+    lines = history.lines.where("invoice < 50").replace("L1 ", "T0", "stock_no")
+    issues = history.units.where("stock_no IN ('L0  ', 'L99  ')").selectExpr("*", "rtrim(stock_no) AS sold_unit")
+    sizes = bag(deals.deal_families(lines, issues).select("family_units", "family_issues"))
+    assert sizes == {(3, 1): 3, (2, 0): 96}
+    assert search.call_args.args[0].count() == 1
