@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerwright.queries import steps
 from ledgerwright.sources import task_sizes
 from ledgerwright.sources.extracts import read_table
 from tests.support.tables import write_tables
@@ -34,3 +35,15 @@ def test_a_small_table_and_the_settings_of_the_owner_are_left_alone(session, tmp
         session.conf.set(name, value)
     read_table(session, ledger_of(tmp_path / "large", 15_000), "invoice_lines")
     assert {name: session.conf.get(name) for name in chosen} == chosen
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        steps.lookup_correction,
+    ],
+)
+def test_whole_ledger_queries_size_their_tasks(session, tmp_path, query):
+    query(session, ledger_of(tmp_path, 2000))
+    assert int(session.conf.get(task_sizes.SPLIT_SETTING)) == task_sizes.SPLIT_BYTES
+    assert int(session.conf.get(task_sizes.PARTITION_SETTING)) == task_sizes.PARTITION_BYTES
