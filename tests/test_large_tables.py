@@ -5,12 +5,12 @@ from unittest.mock import Mock
 import pytest
 
 from ledgerwright import Journals, Ledger, audit_accounts
-from ledgerwright.analytics import deals
+from ledgerwright.analytics import deals, workload
 from ledgerwright.operators import changes, key_filters, repair
-from ledgerwright.plans import schedule
+from ledgerwright.plans import schedule, snapshots
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.queries import auditing, auditing_sql
-from ledgerwright.queries.close import MARCH
+from ledgerwright.queries.close import APRIL, MARCH
 from ledgerwright.schemas import INVOICE_KEY, LINE_KEY
 from ledgerwright.sources.workspace import materialize
 from tests.support.tables import assert_matches_sql, bag, session_settings
@@ -47,6 +47,11 @@ def no_changes(spark, empty_dir):
     return Journals.read(spark, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def open_issues(history):
+    return materialize(audit_accounts(history, MARCH), "issues")
+
+
 @pytest.fixture
 def shuffled_rows(spark, history, request):
     """Counts the rows that the test's own jobs have written to shuffles so far."""
@@ -118,3 +123,9 @@ def test_only_deals_that_share_a_unit_enter_the_search_for_families(history, mon
     sizes = bag(deals.deal_families(lines, issues).select("family_units", "family_issues"))
     assert sizes == {(3, 1): 3, (2, 0): 96}
     assert search.call_args.args[0].count() == 1
+
+
+def test_comparing_two_runs_does_not_shuffle_history(history, no_changes, open_issues, shuffled_rows):
+    present = changes.ledger_part(history, no_changes, snapshots.invoices_to_audit(open_issues))
+    assert bag(workload.snapshot_diff(open_issues, present, APRIL).select("state")) == {("unchanged",): OPEN_DEALS}
+    assert 0 < shuffled_rows() < LINES / 10
