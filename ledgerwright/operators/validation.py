@@ -11,8 +11,11 @@ from ledgerwright.functions.dates import ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE, decode_status
 from ledgerwright.operators.audit import filter_sale_lines, on_invoices
 from ledgerwright.operators.joins import join_summary
+from ledgerwright.operators.key_filters import narrowed
+from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, LINE_KEY, LINE_VALUES, SEGMENT_KEY, TABLES, UNIT_KEY
 from ledgerwright.sources.conform import unpad, verify_schema
+from ledgerwright.sources.workspace import materialize
 
 CHECKS = [
     "repeated_line",
@@ -29,13 +32,33 @@ CHECKS = [
 
 
 def _with_copies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return unpad(table.select(*columns)).groupBy(*columns).agg(F.expr("count(*) AS copies"))
+    """The distinct records with their number of ``copies``. Of those that have just one, only a hash is shuffled."""
+    records = unpad(table.select(*columns)).withColumn("copies", F.expr("1L"))
+    return one_row_per_key(records, columns, lambda alike: alike.groupBy(*columns).agg(F.expr("count(*) AS copies")))
 
 
-def _with_match(records: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``matched``, which is null unless the other table has the record's key."""
-    keys = unpad(other.select(*key)).distinct().withColumn("matched", F.lit(True))
-    return join_summary(records, keys, key, "left")
+def _with_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Unpadded records with their key as the one value ``_key``, in which null equals null."""
+    return unpad(table).withColumn("_key", F.struct(*key))
+
+
+def _unmatched_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``_key`` that only one table has, or that matches nothing for a null, and where it occurs."""
+    sides = _with_key(left, key).selectExpr("_key", "true AS is_left")
+    sides = sides.union(_with_key(right, key).selectExpr("_key", "false"))
+    return (
+        sides.select("_key.*", "is_left")
+        .groupBy(*key)
+        .agg(F.expr("bool_or(is_left) AS in_left"), F.expr("bool_or(NOT is_left) AS in_right"))
+        .where(" OR ".join(["in_left <> in_right", *(f"{name} IS NULL" for name in key)]))
+        .select(F.struct(*key).alias("_key"), "in_left", "in_right")
+    )
+
+
+def _records_with(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct records that have one of some stored ``_key`` values."""
+    candidates = narrowed(_with_key(table, key), keys, ["_key"])
+    return join_summary(candidates, keys, ["_key"], "left_semi").drop("_key").distinct()
 
 
 def _failures(records: DataFrame, key: Sequence[str], checks: Mapping[str, Column]) -> DataFrame:
@@ -49,29 +72,31 @@ def find_defects(lines: DataFrame, headers: DataFrame, units: DataFrame) -> Data
     for name, table in {"invoice_lines": lines, "invoice_headers": headers, "units": units}.items():
         verify_schema(table, TABLES[name], name)
 
-    extra_copies, is_unmatched = F.expr("copies - 1"), F.isnull("matched")
+    invoices = materialize(_unmatched_keys(lines, headers, INVOICE_KEY), "unmatched-invoices")
+    sales = filter_sale_lines(lines).select(*LINE_KEY, "stock_no")
+    unknown_units = materialize(_unmatched_keys(sales, units, UNIT_KEY).where("in_left"), "unknown-units")
+    lines, headers = lines.select(*LINE_KEY, "over_acct", "over_cc"), headers.select(*INVOICE_KEY, *HEADER_VALUES)
+
+    extra_copies, once = F.expr("copies - 1"), F.lit(1)
     is_dated = F.expr("coalesce(invoice_ymd, 0) <> 0")
     is_booked = F.expr("line_type = 'T' AND over_acct <> ''")
-    line_checks = {
-        "repeated_line": extra_copies,
-        "line_without_header": is_unmatched,
-        "malformed_account": is_booked & ~is_well_formed(compose_account("over_acct", "over_cc")),
-    }
     header_checks = {
         "repeated_header": extra_copies,
-        "header_without_lines": is_unmatched,
         "unknown_status": decode_status("status_code").isNull(),
         "invalid_date": is_dated & ymd_to_date("invoice_ymd").isNull(),
         "invoiced_undated": (F.col("status_code") == INVOICED_CODE) & ~is_dated,
     }
-    counted_lines = _with_copies(lines, [*LINE_KEY, "over_acct", "over_cc"])
-    counted_headers = _with_copies(headers, [*INVOICE_KEY, *HEADER_VALUES])
-    sales = filter_sale_lines(lines).select(*LINE_KEY, "stock_no").distinct()
+    malformed = unpad(lines).where(is_booked & ~is_well_formed(compose_account("over_acct", "over_cc"))).distinct()
+    stray_lines = _records_with(lines, invoices.where("in_left"), INVOICE_KEY)
+    bare_headers = _records_with(headers, invoices.where("in_right"), INVOICE_KEY)
     found = [
-        _failures(_with_match(counted_lines, headers, INVOICE_KEY), LINE_KEY, line_checks),
-        _failures(_with_match(counted_headers, lines, INVOICE_KEY), INVOICE_KEY, header_checks),
-        _failures(_with_match(sales, units, UNIT_KEY), LINE_KEY, {"sold_without_unit": is_unmatched}),
+        _failures(_with_copies(lines, lines.columns), LINE_KEY, {"repeated_line": extra_copies}),
+        _failures(_with_copies(headers, headers.columns), INVOICE_KEY, header_checks),
         _failures(_with_copies(units, UNIT_KEY), UNIT_KEY, {"repeated_unit": extra_copies}),
+        _failures(malformed, LINE_KEY, {"malformed_account": once}),
+        _failures(stray_lines, LINE_KEY, {"line_without_header": once}),
+        _failures(bare_headers, INVOICE_KEY, {"header_without_lines": once}),
+        _failures(_records_with(sales, unknown_units, UNIT_KEY), LINE_KEY, {"sold_without_unit": once}),
     ]
     defects = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
     return defects.select("check_name", *LINE_KEY, "stock_no", "failed")

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerwright import Journals, Ledger, audit_accounts
 from ledgerwright.analytics import deals, workload
-from ledgerwright.operators import changes, key_filters, repair
+from ledgerwright.operators import changes, key_filters, repair, validation
 from ledgerwright.plans import schedule, snapshots
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.queries import auditing, auditing_sql
@@ -129,3 +129,11 @@ def test_comparing_two_runs_does_not_shuffle_history(history, no_changes, open_i
     present = changes.ledger_part(history, no_changes, snapshots.invoices_to_audit(open_issues))
     assert bag(workload.snapshot_diff(open_issues, present, APRIL).select("state")) == {("unchanged",): OPEN_DEALS}
     assert 0 < shuffled_rows() < LINES / 10
+
+
+def test_validation_shuffles_keys_and_hashes_but_only_the_records_that_fail(history, shuffled_rows):
+    strays = history.lines.where("invoice = '5'").replace("01", None, "company")
+    defects = validation.find_defects(history.lines.union(strays).union(strays), history.headers, history.units)
+    expected = {("line_without_header", 1): 2, ("repeated_line", 1): 2, ("sold_without_unit", 1): 1}
+    assert bag(defects.select("check_name", "failed")) == expected
+    assert 0 < shuffled_rows() < 4.1 * LINES
