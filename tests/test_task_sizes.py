@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerwright.queries import steps
+from ledgerwright.queries import learning, steps
 from ledgerwright.sources import task_sizes
 from ledgerwright.sources.extracts import read_table
 from tests.support.tables import write_tables
@@ -41,6 +41,7 @@ def test_a_small_table_and_the_settings_of_the_owner_are_left_alone(session, tmp
     "query",
     [
         steps.lookup_correction,
+        learning.miscoding_risk_model,
     ],
 )
 def test_whole_ledger_queries_size_their_tasks(session, tmp_path, query):
