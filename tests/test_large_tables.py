@@ -137,3 +137,11 @@ def test_validation_shuffles_keys_and_hashes_but_only_the_records_that_fail(hist
     expected = {("line_without_header", 1): 2, ("repeated_line", 1): 2, ("sold_without_unit", 1): 1}
     assert bag(defects.select("check_name", "failed")) == expected
     assert 0 < shuffled_rows() < 4.1 * LINES
+
+
+def test_updating_a_snapshot_does_not_shuffle_history(history, no_changes, open_issues, outputs, shuffled_rows):
+    stamp = ("1L change_id", "timestamp_ntz'2024-04-02' changed_at", "'D' change_type")
+    journals = Journals(no_changes.lines, history.headers.where("invoice = '5'").selectExpr("*", *stamp))
+    outputs.issues.create(open_issues, MARCH.tag)
+    assert snapshots.update_snapshot(history, journals, MARCH, APRIL, outputs).count() == OPEN_DEALS - 1
+    assert 0 < shuffled_rows() < LINES / 10
