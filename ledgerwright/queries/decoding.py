@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwright.functions import accounts, dates, markup, statuses, text
 from ledgerwright.operators.audit import distinct_headers
+from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.operators.worklists import as_profile, with_status_styles
 from ledgerwright.queries.auditing import sold_line_accounts
 from ledgerwright.queries.close import MARCH, SETTINGS, march_issues
@@ -15,7 +16,8 @@ from ledgerwright.sources.extracts import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return unpad(read_table(spark, data_dir, "invoice_lines").select(*LINE_KEY, *columns)).distinct()
+    lines = unpad(read_table(spark, data_dir, "invoice_lines").select(*LINE_KEY, *columns))
+    return one_row_per_key(lines, lines.columns)
 
 
 def _headers(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

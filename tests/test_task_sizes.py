@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerwright.queries import learning, steps
+from ledgerwright.queries import decoding, learning, steps
 from ledgerwright.sources import task_sizes
 from ledgerwright.sources.extracts import read_table
 from tests.support.tables import write_tables
@@ -42,6 +42,7 @@ def test_a_small_table_and_the_settings_of_the_owner_are_left_alone(session, tmp
     [
         steps.lookup_correction,
         learning.miscoding_risk_model,
+        decoding.escape_cell,
     ],
 )
 def test_whole_ledger_queries_size_their_tasks(session, tmp_path, query):
