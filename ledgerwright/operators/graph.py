@@ -29,7 +29,7 @@ _IMPOSSIBLE_LENGTH = 2**60
 def _describe_nodes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each open node's ``best`` link from a root, its shortest other link, and its numbers of links in and out."""
     ends = links.selectExpr("*", "stack(2, dst, true, src, false) AS (node, inward)").where("inward OR NOT from_root")
-    return ends.groupBy(*scope, "node").agg(
+    return ends.groupBy(F.hash("node").alias("_order"), *scope, "node").agg(
         F.expr("min(if(inward AND from_root, struct(length, src), NULL)) AS best"),
         F.expr("min(if(inward AND NOT from_root, length, NULL)) AS open_length"),
         F.expr("count_if(inward) AS links_in"),
@@ -51,17 +51,22 @@ def _plan_pass(nodes: DataFrame, budget: int) -> tuple[int | None, int]:
     return min((row.nearest for row in degrees if row.nearest is not None), default=None), affordable
 
 
-def _settled(nodes: DataFrame, scope: Sequence[str], nearest: int) -> DataFrame:
-    """The nodes whose best link from a root beats whatever their other links could still bring."""
-    beaten = f"best IS NOT NULL AND (open_length IS NULL OR best.length < {nearest} + open_length)"
-    return nodes.where(beaten).selectExpr(*scope, "node", "best.src AS origin", "best.length AS distance")
+def _is_settled(nearest: int) -> str:
+    """Whether a node's best link from a root beats whatever its other links could still bring."""
+    return f"(best IS NOT NULL AND (open_length IS NULL OR best.length < {nearest} + open_length))"
 
 
-def _skip(links: DataFrame, skipped: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Let each link out of a skipped node start at each of that node's predecessors instead."""
-    before = links.join(skipped.withColumnRenamed("node", "dst"), [*scope, "dst"], "left_semi")
+def _links_into(links: DataFrame, nodes: DataFrame, scope: Sequence[str], affordable: int) -> DataFrame:
+    """The links into some nodes, and whether paths can afford that their node is ``skipped``."""
+    ends = nodes.selectExpr(*scope, "node AS dst", f"links_in <= {affordable} AND links_out > 0 AS skipped")
+    return join_summary(links, ends, [*scope, "dst"])
+
+
+def _skip(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Let each link out of a ``skipped`` node start at each of that node's predecessors instead."""
+    before = links.where("skipped")
     before = before.selectExpr(*scope, "dst AS src", "src AS origin", "length AS distance", "from_root AS at_root")
-    return links.join(before, [*scope, "src"], "left").selectExpr(
+    return join_summary(links, before, [*scope, "src"], "left").selectExpr(
         *scope,
         "coalesce(origin, src) AS src",
         "dst",
@@ -71,13 +76,12 @@ def _skip(links: DataFrame, skipped: DataFrame, scope: Sequence[str]) -> DataFra
 
 
 def _close(links: DataFrame, settled: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Drop the links into settled nodes, and let those out of them start at their root.
+    """Let the links out of settled nodes, into which none leads any more, start at their root.
 
     Of parallel links only the shortest is kept, and of all links from roots to a node only the best.
     """
     rebased = (
-        links.join(settled.selectExpr(*scope, "node AS dst"), [*scope, "dst"], "left_anti")
-        .join(settled.withColumnRenamed("node", "src"), [*scope, "src"], "left")
+        join_summary(links, settled.withColumnRenamed("node", "src"), [*scope, "src"], "left")
         .selectExpr(
             *scope,
             "coalesce(origin, src) AS src",
@@ -87,7 +91,7 @@ def _close(links: DataFrame, settled: DataFrame, scope: Sequence[str]) -> DataFr
         )
         .where(f"src <> dst AND length < {_IMPOSSIBLE_LENGTH}")
     )
-    rivals = rebased.groupBy(*scope, "dst", "from_root", F.expr("if(from_root, NULL, src)"))
+    rivals = rebased.groupBy(F.hash("dst"), *scope, "dst", "from_root", F.expr("if(from_root, NULL, src)"))
     return rivals.agg(F.expr("min(struct(length, src)) AS best")).select(*scope, "dst", "from_root", "best.*")
 
 
@@ -99,18 +103,22 @@ def nearest_roots(nodes: DataFrame, links: DataFrame, scope: Sequence[str]) -> D
     """
     spark, folder = links.sparkSession, new_folder(links.sparkSession, "settled")
     budget = max(LINK_GROWTH * links.count(), MIN_LINK_BUDGET)
-    roots = nodes.join(links.selectExpr(*scope, "dst AS node"), [*scope, "node"], "left_anti")
-    settled = roots.selectExpr(*scope, "node", "node AS origin", "0L AS distance")
+    roots = join_summary(nodes, links.selectExpr(*scope, "dst AS node"), [*scope, "node"], "left_anti")
+    settled = roots.selectExpr(*scope, "node", "node AS origin", "0L AS distance", "true AS leads_on")
     links, reader = links.withColumn("from_root", F.lit(False)), spark.read.schema(settled.schema)
     for turn in count():
         settled.write.parquet(f"{folder}/{turn}")
-        links = materialize(_close(links, reader.parquet(f"{folder}/{turn}"), scope), "links")
+        links = materialize(_close(links, reader.parquet(f"{folder}/{turn}").where("leads_on"), scope), "links")
         open_nodes = materialize(_describe_nodes(links, scope), "nodes")
         nearest, affordable = _plan_pass(open_nodes, budget)
         if nearest is None:
-            return reader.parquet(*(f"{folder}/{each}" for each in range(turn + 1)))
-        settled = _settled(open_nodes, scope, nearest)
-        links = _skip(links, open_nodes.where(f"links_in <= {affordable}"), scope)
+            return reader.parquet(*(f"{folder}/{each}" for each in range(turn + 1))).drop("leads_on")
+        is_settled = _is_settled(nearest)
+        settled = open_nodes.where(is_settled).selectExpr(
+            *scope, "node", "best.src AS origin", "best.length AS distance", "links_out > 0 AS leads_on"
+        )
+        unsettled = open_nodes.where(f"NOT {is_settled}")
+        links = _skip(materialize(_links_into(links, unsettled, scope, affordable), "unsettled"), scope)
 
 
 def _choose_leaders(links: DataFrame, scope: Sequence[str]) -> DataFrame:

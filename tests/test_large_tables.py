@@ -145,3 +145,9 @@ def test_updating_a_snapshot_does_not_shuffle_history(history, no_changes, open_
     outputs.issues.create(open_issues, MARCH.tag)
     assert snapshots.update_snapshot(history, journals, MARCH, APRIL, outputs).count() == OPEN_DEALS - 1
     assert 0 < shuffled_rows() < LINES / 10
+
+
+def test_a_chain_that_has_ended_takes_no_part_in_later_passes(history, shuffled_rows):
+    lines = history.lines.replace("L1 ", "T0", "stock_no")
+    assert bag(deals.trade_chain_depth(lines).select("depth")) == {(0,): DEALS - 1, (1,): DEALS - 1, (2,): 1}
+    assert 0 < shuffled_rows() < 9.5 * LINES
