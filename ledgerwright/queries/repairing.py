@@ -11,7 +11,7 @@ from ledgerwright.plans.outputs import Outputs
 from ledgerwright.plans.snapshots import create_snapshot
 from ledgerwright.queries.close import APRIL, MARCH, SETTINGS, march_snapshot, new_outputs
 from ledgerwright.sources.extracts import Journals, Ledger, Routing
-from ledgerwright.sources.workspace import new_folder
+from ledgerwright.sources.workspace import materialize, new_folder
 
 
 def run_audit_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def correction_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues that a second audit finds after the repair, each with its cause."""
     ledger, issues = Ledger.read(spark, data_dir), march_snapshot(spark, data_dir)
-    corrected = replace(ledger, lines=repair.set_accounts(ledger.lines, repair.corrections(issues)))
+    updates = materialize(repair.corrections(issues), "corrections")
+    corrected = replace(ledger, lines=repair.set_accounts(ledger.lines, updates))
     return repair.verify_repair(corrected, issues, MARCH)
 
 

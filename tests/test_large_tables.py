@@ -1,5 +1,6 @@
 """The paths that only large tables take, forced on small ones: they move fewer rows and give the same results."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -151,3 +152,10 @@ def test_a_chain_that_has_ended_takes_no_part_in_later_passes(history, shuffled_
     lines = history.lines.replace("L1 ", "T0", "stock_no")
     assert bag(deals.trade_chain_depth(lines).select("depth")) == {(0,): DEALS - 1, (1,): DEALS - 1, (2,): 1}
     assert 0 < shuffled_rows() < 9.5 * LINES
+
+
+def test_verifying_a_repair_does_not_shuffle_history(history, open_issues, shuffled_rows):
+    updates = repair.corrections(open_issues.where("invoice <> '5'"))
+    corrected = replace(history, lines=repair.set_accounts(history.lines, updates))
+    assert [row.invoice for row in repair.verify_repair(corrected, open_issues, MARCH).collect()] == ["5"]
+    assert 0 < shuffled_rows() < LINES / 10
