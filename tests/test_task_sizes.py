@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerwright.queries import decoding, learning, steps
+from ledgerwright.queries import auditing, decoding, learning, steps
 from ledgerwright.sources import task_sizes
 from ledgerwright.sources.extracts import read_table
 from tests.support.tables import write_tables
@@ -44,6 +44,7 @@ def test_a_small_table_and_the_settings_of_the_owner_are_left_alone(session, tmp
         learning.miscoding_risk_model,
         decoding.escape_cell,
         learning.suggest_accounts,
+        auditing.rule_usage,
     ],
 )
 def test_whole_ledger_queries_size_their_tasks(session, tmp_path, query):
