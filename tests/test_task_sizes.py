@@ -46,6 +46,7 @@ def test_a_small_table_and_the_settings_of_the_owner_are_left_alone(session, tmp
         learning.suggest_accounts,
         auditing.rule_usage,
         decoding.compose_account,
+        decoding.composite_key,
     ],
 )
 def test_whole_ledger_queries_size_their_tasks(session, tmp_path, query):
