@@ -14,7 +14,7 @@ from ledgerwright.functions.accounts import compose_account, composite_key, expe
 from ledgerwright.functions.dates import lookback_cutoff, ymd_to_date
 from ledgerwright.functions.statuses import INVOICED_CODE, OPEN_CODES, decode_status
 from ledgerwright.operators.joins import broadcast_if_small, join_summary, will_be_broadcast
-from ledgerwright.operators.key_filters import narrowed
+from ledgerwright.operators.key_filters import narrowed, worth_filtering
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
@@ -56,6 +56,16 @@ def records_of(records: DataFrame, invoices: DataFrame) -> DataFrame:
     return join_summary(narrowed(records, invoices, INVOICE_KEY), invoices, INVOICE_KEY, "left_semi")
 
 
+def records_around(records: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The unpadded records of some invoices, and perhaps a few others. A large table is not shuffled.
+
+    For records that are later joined to exactly these invoices, which makes an exact join here a wasted shuffle.
+    """
+    if worth_filtering(records, invoices, INVOICE_KEY):
+        return narrowed(records, invoices, INVOICE_KEY)
+    return records_of(records, invoices)
+
+
 def distinct_records(records: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
     """Unpadded records once each, optionally of some invoices only."""
     return (records if invoices is None else records_of(records, invoices)).distinct()
@@ -162,10 +172,9 @@ def find_mismatches(ledger: Ledger, invoices: DataFrame, details: Sequence[str]
     is compared with bundles, and only those that disagree with it are unpacked. So a large fleet deal costs
     its lines and its issues, rather than a comparison of every trade-in with every sold line.
     """
-    sold = narrowed(filter_sale_lines(ledger.lines), invoices, INVOICE_KEY)
+    sales = records_around(filter_sale_lines(ledger.lines), invoices)
     traded = narrowed(filter_trade_lines(ledger.lines), invoices, INVOICE_KEY)
-    units = narrowed(unpad(ledger.units, only=UNIT_KEY), sold, UNIT_KEY)
-    sales = join_summary(sold, invoices, INVOICE_KEY, "left_semi")
+    units = narrowed(unpad(ledger.units, only=UNIT_KEY), sales, UNIT_KEY)
     ruled = join_account_rule(join_unit_master(sales, units, "inner"), ledger.rules, "inner")
     trades = join_summary(traded, invoices, INVOICE_KEY).distinct()
     return unpack_mismatches(trades, bundle_sales(ruled, details))

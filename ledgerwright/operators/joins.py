@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 LOOKUP_LIMIT_BYTES = 8 * 1024 * 1024
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def size_in_bytes(frame: DataFrame) -> int:
     """The optimiser's size of a frame, which it derives from the files that are read."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def largest_source_bytes(frame: DataFrame) -> int:
+    """The size of the largest table that a frame reads. One of unknown size, as in a database, does not count."""
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup of codes for broadcast if it is within the limit; a larger one is joined by shuffle.
 

@@ -21,6 +21,7 @@ from ledgerwright.plans.snapshots import invoices_to_audit, lasting_issues, unda
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import discarding_intermediates
 
 _SATURDAY = 5
@@ -101,7 +102,7 @@ def run_schedule(extract: Ledger, source: Journals, runs: Sequence[AuditRun], ou
         previous = replace(run, run_date=date.fromisoformat(finished[-1])) if finished else None
         if previous and previous.run_date > run.run_date:
             raise ValueError(f"the working ledger is already at {previous.tag}, after {run.tag}")
-        with discarding_intermediates(outputs.spark):
+        with discarding_intermediates(outputs.spark), bounded_tasks(extract.lines):
             _run(extract, working, _changes_due(source, previous, run), previous, run, outputs)
         outputs.issues.expire()
         finished.append(run.tag)

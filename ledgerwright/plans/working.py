@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwright.concurrency import side_by_side
-from ledgerwright.operators.audit import filter_sale_lines, records_of, units_of
+from ledgerwright.operators.audit import filter_sale_lines, records_around, units_of
 from ledgerwright.operators.changes import HEADERS, LINES, Layout, present_rows, track_changes, track_table
+from ledgerwright.operators.key_filters import narrowed
 from ledgerwright.operators.repair import update_lines
-from ledgerwright.schemas import INVOICE_KEY, UNIT_KEY
+from ledgerwright.schemas import INVOICE_KEY, LINE_KEY, UNIT_KEY
 from ledgerwright.sources.blocks import blocks_of, in_blocks
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
@@ -55,17 +56,21 @@ class WorkingLedger:
         )
 
     def part(self, invoices: DataFrame, tag: str) -> Ledger:
-        """What an audit of some invoices needs, as the changes taken under ``tag`` left it."""
+        """What an audit of some invoices needs, as the changes taken under ``tag`` left it.
+
+        It has exactly their headers. A few lines of other invoices may come along, which an audit passes over.
+        """
         nearby = blocks_of(invoices, INVOICE_KEY)
 
-        def rows(versions: DataFrame, layout: Layout) -> DataFrame:
-            touched = records_of(versions.where(nearby), invoices)
-            return materialize(_current(touched, layout).where("NOT deleted"), "ledger-part")
+        def stored(current: DataFrame) -> DataFrame:
+            return materialize(current.where("NOT deleted"), "ledger-part")
 
+        of_lines = records_around(self._lines.read(tag).where(nearby).where("line_type IN ('L', 'T')"), invoices)
+        of_headers = narrowed(self._headers.read(tag).where(nearby), invoices, INVOICE_KEY)
         lines, headers = side_by_side(
             self._spark,
-            lambda: rows(self._lines.read(tag).where("line_type IN ('L', 'T')"), LINES),
-            lambda: rows(self._headers.read(tag), HEADERS),
+            lambda: stored(_current(of_lines, LINES)),
+            lambda: stored(_current(of_headers, HEADERS).join(invoices, INVOICE_KEY, "left_semi")),
         )
         sales = filter_sale_lines(lines)
         units = units_of(self._units.read().where(blocks_of(sales, UNIT_KEY)), sales)
@@ -73,7 +78,8 @@ class WorkingLedger:
 
     def repair(self, part: Ledger, updates: DataFrame, tag: str) -> None:
         """Store corrections of the lines of a :meth:`part`."""
-        repaired = update_lines(part.lines, updates, "inner").withColumn("repairs", F.col("repairs") + 1)
+        named = narrowed(part.lines, updates, LINE_KEY)
+        repaired = update_lines(named, updates, "inner").withColumn("repairs", F.col("repairs") + 1)
         self._lines.append(in_blocks(repaired, INVOICE_KEY), tag)
 
     def read(self) -> Ledger:

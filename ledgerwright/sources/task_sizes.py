@@ -2,14 +2,18 @@
 
 Ledger rows are short codes. They take some 10 bytes in Parquet and 200 in a hash table or a sort, so Spark's default
 split of 128 MB is a task of gigabytes. Opening a large table therefore makes splits and shuffle partitions smaller,
-and the latter more numerous. A setting that the session's owner has made is never changed.
+and the latter more numerous. It changes no setting that the session's owner has made. The steps that hold every
+row of a task in memory cannot rely on that alone, and set their own bounds while they run: see :func:`bounded_tasks`.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwright.operators.joins import size_in_bytes
+from ledgerwright.operators.joins import largest_source_bytes, size_in_bytes
 
 SPLIT_BYTES = 6 * 1024 * 1024
 PARTITION_BYTES = 16 * 1024 * 1024
@@ -20,6 +24,8 @@ PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _OWN_PARTITIONS = "spark.ledgerwright.chosenPartitionNum"
 
 _choosing = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_set_aside: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def size_tasks_for(table: DataFrame) -> None:
@@ -36,3 +42,48 @@ def size_tasks_for(table: DataFrame) -> None:
         if is_free and splits > int(partitions or conf.get("spark.sql.shuffle.partitions")):
             conf.set(PARTITIONS_SETTING, splits)
             conf.set(_OWN_PARTITIONS, splits)
+
+
+def _tighter_settings(spark: SparkSession, splits: int) -> dict[str, int]:
+    """The sizes that a table of so many splits calls for, as far as the session's would give it larger tasks."""
+    if splits == 1:
+        return {}
+    conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    bounds = {SPLIT_SETTING: SPLIT_BYTES, PARTITION_SETTING: PARTITION_BYTES}
+    tighter = {name: bound for name, bound in bounds.items() if as_bytes(conf.get(name)) > bound}
+    if splits > int(conf.get(PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")):
+        tighter[PARTITIONS_SETTING] = splits
+    return tighter
+
+
+def _restore(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def bounded_tasks(table: DataFrame) -> Iterator[None]:
+    """Actions within the block work on a large table in small tasks, wherever it came from and whatever was set.
+
+    The session has its own settings back once its last such block is left, in whichever thread. So a frame that is
+    only planned within the block gains nothing.
+    """
+    spark, conf = table.sparkSession, table.sparkSession.conf
+    splits = 1 + largest_source_bytes(table) // SPLIT_BYTES
+    with _choosing:
+        tighter, before = _tighter_settings(spark, splits), _set_aside.setdefault(spark, {})
+        _open_blocks[spark] += 1
+        for name, value in tighter.items():
+            before.setdefault(name, conf.get(name, None))
+            conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _choosing:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _restore(spark, _set_aside.pop(spark))

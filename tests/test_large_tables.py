@@ -167,3 +167,22 @@ def test_a_rollback_shuffles_only_the_repaired_lines(history, open_issues, outpu
     undone = repairs.roll_back_rules(history, ["1N"], outputs, "rollback")
     assert bag(undone.select("restored", "over_acct")) == {(True, "11111"): OPEN_DEALS}
     assert 0 < shuffled_rows() < LINES / 10
+
+
+def test_a_working_ledger_shuffles_touched_rows_once_and_a_repair_only_its_own(
+    history, no_changes, open_issues, tmp_path, shuffled_rows
+):
+    working = WorkingLedger(history, str(tmp_path))
+    working.take(no_changes, "first")
+    part = working.part(history.headers.select(INVOICE_KEY), "first")
+    working.repair(part, repair.corrections(open_issues), "repaired")
+    assert 0 < shuffled_rows() < 3.1 * LINES
+    assert bag(working.read().lines.select("over_acct")) == {("47000",): OPEN_DEALS, ("11111",): LINES - OPEN_DEALS}
+
+
+def test_lines_that_slip_through_an_overfull_filter_raise_no_issue(history, no_changes, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_filters, "_CELLS", 1)
+    working = WorkingLedger(history, str(tmp_path))
+    working.take(no_changes, "first")
+    part = working.part(history.headers.where("invoice >= 40").select(INVOICE_KEY), "first")
+    assert bag(audit_accounts(part, MARCH).select("invoice")) == {(str(n),): 1 for n in range(40, OPEN_DEALS)}
