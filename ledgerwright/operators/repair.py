@@ -32,6 +32,7 @@ from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY,
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import materialize
 
 
@@ -89,6 +90,15 @@ def lookup_correction(lines: DataFrame, updates: DataFrame, how: str = "left") -
     return unpad(lines).join(updates.select(*LINE_KEY, "new_acct", "new_cc"), LINE_KEY, how)
 
 
+def lines_with_corrections(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """The distinct rows of :func:`lookup_correction`. Only lines that may have a copy or an update are shuffled."""
+    with bounded_tasks(lines):
+        stored = materialize(updates.select(*LINE_KEY, "new_acct", "new_cc").distinct(), "corrections")
+        once = one_row_per_key(unpad(lines), lines.columns)
+    plain = once.selectExpr("*", "string(NULL) AS new_acct", "string(NULL) AS new_cc")
+    return change_where_wanted(plain, stored, LINE_KEY, lambda named: lookup_correction(named[lines.columns], stored))
+
+
 def update_lines(lines: DataFrame, updates: DataFrame, how: str = "left") -> DataFrame:
     """The lines after ``updates``; with ``how="inner"`` only those that it names."""
     values = {"over_acct": F.coalesce("new_acct", "over_acct"), "over_cc": F.coalesce("new_cc", "over_cc")}

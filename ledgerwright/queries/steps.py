@@ -87,7 +87,7 @@ def lookup_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade-in line with its new account and cost centre, null where it is to stay as it is."""
     updates = repair.corrections(march_issues(spark, data_dir))
     trades = read_table(spark, data_dir, "invoice_lines").where("line_type = 'T'")
-    return repair.lookup_correction(trades, updates).distinct()
+    return repair.lines_with_corrections(trades, updates)
 
 
 def join_route(spark: SparkSession, data_dir: str) -> DataFrame:

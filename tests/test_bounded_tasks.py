@@ -112,3 +112,9 @@ def test_overlapping_steps_stay_bounded_until_the_last_has_ended(session, deals_
 def test_a_table_of_unknown_size_changes_nothing(session):
     with task_sizes.bounded_tasks(session.createDataFrame(session.sparkContext.emptyRDD(), "invoice string")):
         assert sizes_of(session) == ["1g", "1g", None]
+
+
+def test_looking_up_corrections(session, deals_dir, rows_per_task):
+    found = steps.lookup_correction(session, deals_dir)
+    assert bag(found.select("new_acct")) == {("47000",): 90, (None,): DEALS - 90}
+    assert rows_per_task() < SMALL_TASK

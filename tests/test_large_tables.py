@@ -186,3 +186,12 @@ def test_lines_that_slip_through_an_overfull_filter_raise_no_issue(history, no_c
     working.take(no_changes, "first")
     part = working.part(history.headers.where("invoice >= 40").select(INVOICE_KEY), "first")
     assert bag(audit_accounts(part, MARCH).select("invoice")) == {(str(n),): 1 for n in range(40, OPEN_DEALS)}
+
+
+def test_only_lines_that_may_have_a_correction_are_joined_and_copies_count_once(history, open_issues, shuffled_rows):
+    lines = history.lines.union(history.lines.where("invoice IN ('5', '500')"))
+    updates = repair.corrections(open_issues)
+    looked_up = repair.lines_with_corrections(lines, updates.union(updates))
+    for_hashes, found = shuffled_rows(), bag(looked_up)
+    assert 0 < shuffled_rows() - for_hashes < LINES / 10
+    assert found == bag(repair.lookup_correction(lines, updates).distinct())
