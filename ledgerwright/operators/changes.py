@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerwright.concurrency import side_by_side
 from ledgerwright.functions.statuses import INVOICED_CODE
-from ledgerwright.operators.audit import filter_sale_lines, find_mismatches, on_invoices, units_of
+from ledgerwright.operators.audit import filter_sale_lines, find_mismatches, on_invoices, records_around, units_of
 from ledgerwright.operators.repeats import one_row_per_key
 from ledgerwright.schemas import HEADER_VALUES, INVOICE_KEY, ISSUE_KEY, LINE_KEY, LINE_VALUES
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import materialize
 
 IS_POSTING = f"status_code = '{INVOICED_CODE}' AND change_type <> 'D'"
@@ -96,8 +97,11 @@ def changes_of(journals: Journals, invoices: DataFrame) -> Journals:
 
 
 def _with_lines_of(ledger: Ledger, line_changes: DataFrame, invoices: DataFrame) -> Ledger:
-    """The ledger with only the sold and trade-in lines of some invoices, after their changes, and the units sold."""
-    merged = merge_changes(on_invoices(ledger.lines, invoices), line_changes, LINES)
+    """The ledger cut down to the sold and trade-in lines of some invoices, after their changes, and the units sold.
+
+    Copies of a line and a few lines of other invoices may remain; an audit of these invoices drops both anyway.
+    """
+    merged = merge_changes(records_around(unpad(ledger.lines, only=INVOICE_KEY), invoices), line_changes, LINES)
     lines = materialize(merged.where("line_type IN ('L', 'T')"), "lines-to-audit")
     return replace(ledger, lines=lines, units=units_of(ledger.units, filter_sale_lines(lines)))
 
@@ -109,11 +113,12 @@ def ledger_part(ledger: Ledger, journals: Journals, invoices: DataFrame) -> Ledg
     grows with the invoices in question and not with the ledger.
     """
     merged_headers = merge_changes(on_invoices(ledger.headers, invoices), journals.headers, HEADERS)
-    part, headers = side_by_side(
-        invoices.sparkSession,
-        lambda: _with_lines_of(ledger, journals.lines, invoices),
-        lambda: materialize(merged_headers, "headers-to-audit"),
-    )
+    with bounded_tasks(ledger.lines):
+        part, headers = side_by_side(
+            invoices.sparkSession,
+            lambda: _with_lines_of(ledger, journals.lines, invoices),
+            lambda: materialize(merged_headers, "headers-to-audit"),
+        )
     return replace(part, headers=headers)
 
 

@@ -195,3 +195,16 @@ def test_only_lines_that_may_have_a_correction_are_joined_and_copies_count_once(
     for_hashes, found = shuffled_rows(), bag(looked_up)
     assert 0 < shuffled_rows() - for_hashes < LINES / 10
     assert found == bag(repair.lookup_correction(lines, updates).distinct())
+
+
+def test_merging_changes_into_a_part_of_the_ledger_shuffles_its_lines_once(history, no_changes, shuffled_rows):
+    stamp = ("1L change_id", "timestamp_ntz'2024-04-02' changed_at", "'D' change_type")
+    journals = Journals(history.lines.where("invoice = '5'").selectExpr("*", *stamp), no_changes.headers)
+    assert changes.ledger_part(history, journals, history.headers.select(INVOICE_KEY)).lines.count() == LINES - 2
+    assert 0 < shuffled_rows() < 4.1 * LINES
+
+
+@pytest.mark.parametrize("name", ["snapshot_diff", "posted_while_miscoded"])
+def test_audits_of_changed_invoices_match_their_statements_with_an_overfull_filter(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(key_filters, "_CELLS", 1)
+    assert_matches_sql(getattr(auditing, name)(spark, odd_dir), odd_dir, getattr(auditing_sql, name.upper()))
