@@ -4,6 +4,9 @@ Ledger rows are short codes. They take some 10 bytes in Parquet and 200 in a has
 split of 128 MB is a task of gigabytes. Opening a large table therefore makes splits and shuffle partitions smaller,
 and the latter more numerous. It changes no setting that the session's owner has made. The steps that hold every
 row of a task in memory cannot rely on that alone, and set their own bounds while they run: see :func:`bounded_tasks`.
+
+More partitions do not help with a hot join key, such as a catch-all stock number. By default Spark splits its partition
+only beyond 256 MB, which is millions of lines, so that threshold is lowered to the size of any other partition.
 """
 
 from collections import Counter
@@ -17,10 +20,13 @@ from ledgerwright.operators.joins import largest_source_bytes, size_in_bytes
 
 SPLIT_BYTES = 6 * 1024 * 1024
 PARTITION_BYTES = 16 * 1024 * 1024
+SKEW_FACTOR = 2
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 PARTITION_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SKEW_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+SKEW_FACTOR_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 _OWN_PARTITIONS = "spark.ledgerwright.chosenPartitionNum"
 
 _choosing = Lock()
@@ -28,13 +34,17 @@ _open_blocks: Counter[SparkSession] = Counter()
 _set_aside: dict[SparkSession, dict[str, str | None]] = {}
 
 
+def _byte_bounds() -> dict[str, int]:
+    return {SPLIT_SETTING: SPLIT_BYTES, PARTITION_SETTING: PARTITION_BYTES, SKEW_SETTING: PARTITION_BYTES}
+
+
 def size_tasks_for(table: DataFrame) -> None:
     """Fit the session to a ledger table that is about to be read. A table of a single split changes nothing."""
     conf, splits = table.sparkSession.conf, 1 + size_in_bytes(table) // SPLIT_BYTES
     if splits == 1:
         return
     with _choosing:
-        for name, value in {SPLIT_SETTING: SPLIT_BYTES, PARTITION_SETTING: PARTITION_BYTES}.items():
+        for name, value in {**_byte_bounds(), SKEW_FACTOR_SETTING: SKEW_FACTOR}.items():
             if conf.get(name, None) is None:
                 conf.set(name, value)
         partitions = conf.get(PARTITIONS_SETTING, None)
@@ -49,8 +59,9 @@ def _tighter_settings(spark: SparkSession, splits: int) -> dict[str, int]:
     if splits == 1:
         return {}
     conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    bounds = {SPLIT_SETTING: SPLIT_BYTES, PARTITION_SETTING: PARTITION_BYTES}
-    tighter = {name: bound for name, bound in bounds.items() if as_bytes(conf.get(name)) > bound}
+    tighter = {name: bound for name, bound in _byte_bounds().items() if as_bytes(conf.get(name)) > bound}
+    if float(conf.get(SKEW_FACTOR_SETTING)) > SKEW_FACTOR:
+        tighter[SKEW_FACTOR_SETTING] = SKEW_FACTOR
     if splits > int(conf.get(PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")):
         tighter[PARTITIONS_SETTING] = splits
     return tighter

@@ -32,6 +32,7 @@ from ledgerwright.sources.blocks import BLOCK, blocks_of, in_blocks
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger, Routing
 from ledgerwright.sources.tables import StoredTable
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import discarding_intermediates, materialize
 from ledgerwright.streaming.feeds import EVENT_TIME, distinct_changes
 from ledgerwright.streaming.memory import ChangeLog
@@ -41,7 +42,7 @@ from ledgerwright.streaming.sinks import StreamJob, append_to_table, for_each_fi
 def _prepared(rows: DataFrame, key: Sequence[str], folder: str, tag: str) -> DataFrame:
     """``rows`` as they were stored when the job first ran. Sorting reads them twice, so they are computed first."""
     table = StoredTable(rows.sparkSession, f"{folder}/ledger")
-    with discarding_intermediates(rows.sparkSession):
+    with discarding_intermediates(rows.sparkSession), bounded_tasks(rows):
         return table.replace_once(lambda: in_blocks(materialize(rows, "prepared"), INVOICE_KEY, key), tag)
 
 
@@ -137,8 +138,10 @@ def posting_alerts(header_feed: DataFrame, ledger: Ledger, folder: str) -> Strea
     alerts = StoredTable(spark, f"{folder}/result", INVOICE_KEY, schema=schema)
 
     def store(batch: DataFrame, tag: str) -> None:
-        log.add(batch.distinct().join(_near(miscoded, batch), INVOICE_KEY), tag)
-        alerts.upsert(summarize(log.history(batch, INVOICE_KEY)), tag)
+        suspect = batch.distinct().join(_near(miscoded, batch), INVOICE_KEY)
+        with bounded_tasks(suspect):
+            log.add(suspect, tag)
+            alerts.upsert(summarize(log.history(batch, INVOICE_KEY)), tag)
 
     return StreamJob(for_each_stored_batch(postings, store), folder, alerts.read_or_empty)
 

@@ -118,3 +118,22 @@ def test_looking_up_corrections(session, deals_dir, rows_per_task):
     found = steps.lookup_correction(session, deals_dir)
     assert bag(found.select("new_acct")) == {("47000",): 90, (None,): DEALS - 90}
     assert rows_per_task() < SMALL_TASK
+
+
+def test_posting_alerts(session, deals_dir, tmp_path, rows_per_task):
+    feed, ledger = read_feed(session, deals_dir, "header_changes"), Ledger.read(session, deals_dir)
+    assert bag(posting_alerts(feed, ledger, str(tmp_path)).catch_up().select("postings", "mismatches")) == {(1, 1): 90}
+    assert rows_per_task() < SMALL_TASK
+
+
+@pytest.mark.parametrize("chosen", [{}, {task_sizes.SKEW_SETTING: "1g", task_sizes.SKEW_FACTOR_SETTING: "100"}])
+def test_a_catch_all_stock_number_is_split_once_it_outgrows_a_partition(session, deals_dir, capsys, chosen):
+    for name, value in chosen.items():
+        session.conf.set(name, value)
+    ledger = Ledger.read(session, deals_dir)
+    lines = ledger.lines.withColumn("stock_no", F.expr("if(invoice % 3 = 0, 'L0', stock_no)"))
+    with task_sizes.bounded_tasks(lines):
+        counted = count_pairs(replace(ledger, lines=lines))
+        assert counted.toArrow().num_rows == DEALS * 9 // 10
+        counted.explain()
+    assert re.search(r"Join\(skew=true\).*stock_no", capsys.readouterr().out)
