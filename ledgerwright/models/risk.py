@@ -12,6 +12,7 @@ from ledgerwright.operators.audit import distinct_headers
 from ledgerwright.operators.pairs import count_judged_pairs, pairs_of, tally
 from ledgerwright.schemas import ISSUE_KEY
 from ledgerwright.sources.extracts import Ledger
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import materialize
 
 FEATURES = ["branch", "salesperson", "rule_key", "unit_type", "place_in_deal", "sold_for_other_branch"]
@@ -46,7 +47,9 @@ def train_risk_model(ledger: Ledger, model_path: str) -> None:
     )
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    fitted = regression.fit(hasher.transform(materialize(examples, "risk-examples")))
+    with bounded_tasks(ledger.lines):
+        examples = materialize(examples, "risk-examples")
+    fitted = regression.fit(hasher.transform(examples))
     PipelineModel([hasher, fitted]).save(model_path)
 
 
@@ -57,9 +60,8 @@ def score_open_pairs(ledger: Ledger, model_path: str) -> DataFrame:
     """
     pairs = pairs_of(ledger, distinct_headers(ledger.headers, OPEN_CODES)).where("current_over_acc IS NOT NULL")
     featured = _with_features(pairs).selectExpr("*", _place_in_deal("sold_seq"))
-    scored = PipelineModel.load(model_path).transform(featured)
-    return scored.select(
-        *ISSUE_KEY,
-        F.expr("current_over_acc <> correct_over_acc AS miscoded"),
-        vector_to_array("probability")[1].alias("risk"),
-    )
+    needed = [*dict.fromkeys([*ISSUE_KEY, *FEATURES]), "current_over_acc <> correct_over_acc AS miscoded"]
+    with bounded_tasks(ledger.lines):
+        stored = materialize(featured.selectExpr(*needed), "open-pairs")
+    scored = PipelineModel.load(model_path).transform(stored)
+    return scored.select(*ISSUE_KEY, "miscoded", vector_to_array("probability")[1].alias("risk"))

@@ -144,8 +144,9 @@ def project_issues(mismatches: DataFrame, also: Sequence[str] = ()) -> DataFrame
 
 def sales_of(ledger: Ledger, invoices: DataFrame, how: str = "inner") -> DataFrame:
     """The sold lines of some invoices with unit and rule; ``how="left"`` keeps those that lack either."""
-    sales = distinct_records(filter_sale_lines(ledger.lines), invoices)
-    return join_account_rule(join_unit_master(sales, ledger.units, how), ledger.rules, how)
+    sold = filter_sale_lines(ledger.lines)
+    units = narrowed(unpad(ledger.units, only=UNIT_KEY), records_around(sold, invoices), UNIT_KEY)
+    return join_account_rule(join_unit_master(distinct_records(sold, invoices), units, how), ledger.rules, how)
 
 
 def bundle_sales(sales: DataFrame, details: Sequence[str]) -> DataFrame:

@@ -137,3 +137,9 @@ def test_a_catch_all_stock_number_is_split_once_it_outgrows_a_partition(session,
         assert counted.toArrow().num_rows == DEALS * 9 // 10
         counted.explain()
     assert re.search(r"Join\(skew=true\).*stock_no", capsys.readouterr().out)
+
+
+def test_training_and_scoring_risks(session, deals_dir, rows_per_task):
+    scored = learning.miscoding_risk_model(session, deals_dir)
+    assert bag(scored.selectExpr("miscoded", "risk > 0.5")) == {(True, True): 90}
+    assert rows_per_task() < SMALL_TASK
