@@ -1,7 +1,7 @@
 """Keeping rows out of a shuffle when the keys that matter are too many to broadcast.
 
-A Bloom filter of the keys is broadcast in their place. It has a fixed size, so very many keys make it less selective,
-but it never loses a row, and an exact join or grouping always follows.
+A Bloom filter of the keys is broadcast in their place. It grows with the keys up to 2^28 bits, and beyond some fifty
+million keys becomes less selective. But it never loses a row, and an exact join or grouping always follows.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,19 +15,26 @@ from ledgerwright.operators.joins import size_in_bytes, will_be_broadcast
 MIN_FILTERED_BYTES = 4 * 1024 * 1024
 
 _CELLS = 2**20
+_MAX_WORDS_PER_CELL = 4
+# A word of 64 bits serves about four keys, each of which takes four bytes or more in Parquet.
+_KEY_BYTES_PER_WORD = 16
 
 
-def _cell_and_bits(key: Sequence[str]) -> tuple[Column, Column]:
-    """A key's cell of the filter, and the three of that cell's 64 bits that stand for it."""
+def _place_of(key: Sequence[str], words: int) -> tuple[Column, Column, Column]:
+    """A key's cell of the filter, its word in that cell, and the three of that word's 64 bits that stand for it."""
     hashed = f"xxhash64({', '.join(key)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (40, 46, 52))
-    return F.expr(f"{hashed} & {_CELLS - 1}"), F.expr(bits)
+    return F.expr(f"{hashed} & {_CELLS - 1}"), F.expr(f"int(shiftright({hashed}, 24) & 65535) % {words}"), F.expr(bits)
 
 
 def _probe(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    cell, bits = _cell_and_bits(key)
-    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(cells), (F.col("_cell") == cell) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+    words = min(_MAX_WORDS_PER_CELL, 1 + size_in_bytes(wanted.select(*key)) // (_KEY_BYTES_PER_WORD * _CELLS))
+    cell, word, bits = _place_of(key, words)
+    cells = wanted.groupBy(cell.alias("_cell")).agg(
+        *(F.bit_or(F.when(word == index, bits).otherwise(0)).alias(f"_word_{index}") for index in range(words))
+    )
+    found = F.coalesce(*(F.when(word == index, F.col(f"_word_{index}")) for index in range(words)))
+    return rows.join(F.broadcast(cells), (F.col("_cell") == cell) & (found.bitwiseAND(bits) == bits), how)
 
 
 def worth_filtering(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> bool:

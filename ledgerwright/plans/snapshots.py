@@ -17,6 +17,7 @@ from ledgerwright.schemas import INVOICE_KEY
 from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import discarding_intermediates, materialize
 
 
@@ -52,7 +53,7 @@ def update_snapshot(ledger: Ledger, journals: Journals, since: AuditRun, run: Au
     if run.cutoff < since.cutoff:
         raise ValueError(f"a cutoff of {run.cutoff} reaches behind the stored snapshot's, and needs a full refresh")
     stored = outputs.issues.read(since.tag)
-    with discarding_intermediates(outputs.spark):
+    with discarding_intermediates(outputs.spark), bounded_tasks(ledger.lines):
         invoices = invoices_to_audit(journals.lines, journals.headers, undated_invoiced(stored))
         found = audit_accounts(ledger_part(ledger, journals, invoices), run)
         return outputs.issues.supersede(found.unionByName(lasting_issues(stored, invoices, run)), run.tag)

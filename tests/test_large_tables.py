@@ -208,3 +208,10 @@ def test_merging_changes_into_a_part_of_the_ledger_shuffles_its_lines_once(histo
 def test_audits_of_changed_invoices_match_their_statements_with_an_overfull_filter(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(key_filters, "_CELLS", 1)
     assert_matches_sql(getattr(auditing, name)(spark, odd_dir), odd_dir, getattr(auditing_sql, name.upper()))
+
+
+def test_a_key_filter_grows_with_its_keys_and_stays_selective(spark, monkeypatch):
+    monkeypatch.setattr(key_filters, "_CELLS", 256)
+    wanted = spark.range(4000)
+    kept = bag(key_filters.narrowed(spark.range(8000), wanted, ["id"]))
+    assert bag(wanted) <= kept and kept.total() < 4000 * 1.03
