@@ -11,6 +11,7 @@ from ledgerwright.operators.audit import distinct_headers, filter_sale_lines, jo
 from ledgerwright.operators.pairs import pairs_of, verdict
 from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY
 from ledgerwright.sources.extracts import Ledger
+from ledgerwright.sources.task_sizes import bounded_tasks
 from ledgerwright.sources.workspace import materialize
 
 # New, used and rental.
@@ -27,9 +28,11 @@ def _with_sale_features(sales: DataFrame) -> DataFrame:
 def suggest_accounts(ledger: Ledger) -> DataFrame:
     """An account prefix for each open pair that lacks a unit or a rule, learned from invoiced pairs."""
     training = _with_sale_features(invoiced_bookings(ledger, by=["sale_acct", "sale_cc", "unit_type"]))
-    model = MajorityModel.fit(training, _ACCOUNT_LEVELS, "booked_prefix", weight=F.col("pairs"))
     pairs = pairs_of(ledger, distinct_headers(ledger.headers, OPEN_CODES), "left")
     unjudged = pairs.where(F.isnull("correct_over_acc") & is_well_formed("current_over_acc"))
+    with bounded_tasks(ledger.lines):
+        model = MajorityModel.fit(training, _ACCOUNT_LEVELS, "booked_prefix", weight=F.col("pairs"))
+        unjudged = materialize(unjudged, "unjudged-pairs")
     return model.predict(_with_sale_features(unjudged)).select(
         *ISSUE_KEY,
         verdict().alias("verdict"),

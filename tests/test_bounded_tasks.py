@@ -143,3 +143,9 @@ def test_training_and_scoring_risks(session, deals_dir, rows_per_task):
     scored = learning.miscoding_risk_model(session, deals_dir)
     assert bag(scored.selectExpr("miscoded", "risk > 0.5")) == {(True, True): 90}
     assert rows_per_task() < SMALL_TASK
+
+
+def test_suggesting_accounts(session, deals_dir, rows_per_task):
+    suggested = learning.suggest_accounts(session, deals_dir)
+    assert bag(suggested.select("verdict", "suggested_prefix")) == {("no_rule", "111111"): 10}
+    assert rows_per_task() < SMALL_TASK
