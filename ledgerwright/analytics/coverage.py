@@ -27,6 +27,8 @@ from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Ledger
 from ledgerwright.sources.lookups import inline_lookup
+from ledgerwright.sources.task_sizes import bounded_tasks
+from ledgerwright.sources.workspace import materialize
 
 
 def audit_coverage(ledger: Ledger, run: AuditRun) -> DataFrame:
@@ -64,6 +66,8 @@ def rule_usage(lines: DataFrame, units: DataFrame, rules: DataFrame) -> DataFram
         )
         .where("rule_key IS NOT NULL")
     )
+    with bounded_tasks(usage):
+        usage = materialize(usage, "rule-usage")
     return usage.join(unpad(rules).withColumnRenamed("rule_id", "rule_key"), "rule_key", "full").selectExpr(
         "rule_key",
         "sold_type",

@@ -149,3 +149,9 @@ def test_suggesting_accounts(session, deals_dir, rows_per_task):
     suggested = learning.suggest_accounts(session, deals_dir)
     assert bag(suggested.select("verdict", "suggested_prefix")) == {("no_rule", "111111"): 10}
     assert rows_per_task() < SMALL_TASK
+
+
+def test_counting_the_use_of_rules(session, deals_dir, rows_per_task):
+    usage = auditing.rule_usage(session, deals_dir).select("rule_key", "units", "state")
+    assert bag(usage) == {("1N", DEALS * 9 // 10, "used"): 1, ("9N", DEALS // 10, "no_rule"): 1}
+    assert rows_per_task() < SMALL_TASK
