@@ -155,3 +155,8 @@ def test_counting_the_use_of_rules(session, deals_dir, rows_per_task):
     usage = auditing.rule_usage(session, deals_dir).select("rule_key", "units", "state")
     assert bag(usage) == {("1N", DEALS * 9 // 10, "used"): 1, ("9N", DEALS // 10, "no_rule"): 1}
     assert rows_per_task() < SMALL_TASK
+
+
+def test_composing_accounts(session, deals_dir, rows_per_task):
+    assert bag(decoding.compose_account(session, deals_dir).select("over_acc")) == {("11111111",): 2 * DEALS}
+    assert rows_per_task() < SMALL_TASK
