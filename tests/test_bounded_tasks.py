@@ -160,3 +160,9 @@ def test_counting_the_use_of_rules(session, deals_dir, rows_per_task):
 def test_composing_accounts(session, deals_dir, rows_per_task):
     assert bag(decoding.compose_account(session, deals_dir).select("over_acc")) == {("11111111",): 2 * DEALS}
     assert rows_per_task() < SMALL_TASK
+
+
+def test_joining_keys(session, deals_dir, rows_per_task):
+    joined = bag(decoding.composite_key(session, deals_dir).select("joined_key"))
+    assert joined == {(f"010102{number}1{kind}1",): 1 for number in range(DEALS) for kind in "LT"}
+    assert rows_per_task() < SMALL_TASK
