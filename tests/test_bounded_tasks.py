@@ -166,3 +166,15 @@ def test_joining_keys(session, deals_dir, rows_per_task):
     joined = bag(decoding.composite_key(session, deals_dir).select("joined_key"))
     assert joined == {(f"010102{number}1{kind}1",): 1 for number in range(DEALS) for kind in "LT"}
     assert rows_per_task() < SMALL_TASK
+
+
+@pytest.mark.parametrize("threshold", ["256k", "-1"], ids=["hashes are broadcast", "hashes are filtered"])
+def test_joining_the_keys_of_lines_that_were_delivered_twice(session, deals_dir, tmp_path, rows_per_task, threshold):
+    lines = session.read.parquet(table_path(deals_dir, "invoice_lines"))
+    delivery = lines.union(lines).write.options(compression="none", maxRecordsPerFile=2000)
+    delivery.parquet(table_path(str(tmp_path), "invoice_lines"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    joined = bag(decoding.composite_key(session, str(tmp_path)).select("joined_key"))
+    assert joined == {(f"010102{number}1{kind}1",): 1 for number in range(DEALS) for kind in "LT"}
+    assert rows_per_task() < SMALL_TASK
