miscoding_episodes: share one shuffle within a segment

Symptom: Tracing episodes shuffled six times the size of its input.
Evidence: On 0.11 GB it wrote and read 680 MB in 22 exchanges; trade-ins moved three times, sold lines five times and headers twice, mostly by keys within one segment or invoice.
Fix: Shuffle by segment (headers by invoice) once, and choose states, order, bundle and pair in place, without the sold lines' unused columns. Hot segments and invoices are set apart and keep the finer shuffles that can be split.
Effect: at 1 GB of input CPU 2065 -> 1991 s, shuffle 7.98 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.09 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 9510 -> 8841 s, shuffle 51.53 -> 30.71 GB, spill 0.00 -> 0.00 GB, read 11.90 -> 12.55 GB, longest task 7 -> 19 s, peak JVM execution memory of a task 461 -> 428 MB; with hot keys, at 1 GB of input CPU 2039 -> 1940 s, shuffle 7.99 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -2,8 +2,15 @@
 
 Trade-ins, sold lines and headers are each turned into versions that hold from ``since`` to ``until``. A pair is
 miscoded wherever three suitable versions overlap, and overlaps that touch make one episode.
+
+Choosing states, ordering them, bundling and pairing all stay within a segment, or for headers within an invoice, so one
+shuffle by that key serves them all. Hot groups are set apart: for them each step shuffles by its own, finer key, which
+combines copies early and lets a busy line or a huge deal be split.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,49 +18,81 @@ from ledgerwright.functions.accounts import compose_account
 from ledgerwright.functions.statuses import INVOICED_CODE, STATUS_LABELS
 from ledgerwright.operators.audit import bundle_sales, join_account_rule, join_unit_master, unpack_mismatches
 from ledgerwright.operators.changes import HEADERS, LINES, Layout
-from ledgerwright.operators.ordering import OrderedGroups
-from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY
+from ledgerwright.operators.ordering import OrderedGroups, in_hot_group
+from ledgerwright.schemas import INVOICE_KEY, ISSUE_KEY, LINE_KEY, SEGMENT_KEY
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.workspace import materialize
 
 _PARTIES = ("trade", "sale", "header")
+_SALES = Layout(LINE_KEY, ["stock_no", "sale_acct", "sale_cc"])
+
+
+def _hot_groups_apart(stored: DataFrame, changes: DataFrame, key: list[str], step: Callable) -> DataFrame:
+    """The rows of ``step(stored, changes, by)``, which may gather all groups ``by`` their ``key`` except hot ones."""
+    stored, changes = unpad(stored, only=key), unpad(changes, only=key)
+    is_hot = in_hot_group(stored.select(key).union(changes.select(key)), key)
+    if is_hot is None:
+        return step(stored, changes, key)
+    ordinary = step(stored.where(~is_hot), changes.where(~is_hot), key)
+    return ordinary.unionByName(step(stored.where(is_hot), changes.where(is_hot), None))
+
+
+def _gathered(rows: DataFrame, by: list[str] | None) -> DataFrame:
+    return rows.repartition(*by) if by else rows
 
 
-def _states(stored: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
+def _states(stored: DataFrame, changes: DataFrame, layout: Layout, by: list[str] | None = None) -> DataFrame:
     """The values of each row ``since`` each moment at which it changed, or null for the outset; all null if deleted."""
     values = [f"if(change_type = 'D', NULL, {name}) AS {name}" for name in layout.values]
     edits = changes.selectExpr(*layout.key, *values, "changed_at AS since", "change_id", "changed_by")
-    rows = unpad(edits.unionByName(stored.select(layout.columns), allowMissingColumns=True))
+    rows = _gathered(unpad(edits.unionByName(stored.select(layout.columns), allowMissingColumns=True)), by)
     deciding = F.max(F.struct("change_id", "changed_by", *layout.values))
     return rows.groupBy(*layout.key, "since").agg(deciding.alias("state")).select(*layout.key, "since", "state.*")
 
 
-def _versions(states: DataFrame, changes: DataFrame, layout: Layout, party: str, value: str) -> DataFrame:
-    """Add a struct ``party``: a state's start, editor and ``value``, and the same of the ``next`` state, if any."""
+def _versions(
+    states: DataFrame, changes: DataFrame, layout: Layout, by: list[str] | None, party: str, value: str
+) -> DataFrame:
+    """Add a struct ``party``: a state's start, editor and ``value``, and the same of the ``next`` state, if any.
+
+    States that were gathered ``by`` a part of their key are known to have no hot group.
+    """
+    if by:
+        ordered = OrderedGroups(states, layout.key, ["since"], is_sliced=False)
+    else:
+        ordered = OrderedGroups.of(states, layout.key, ["since"], gauge=changes)
     fields = f"since, changed_by, {value} AS value"
-    ordered = OrderedGroups.of(states, layout.key, ["since"], gauge=changes).with_next("next", f"struct({fields})")
-    return ordered.rows.withColumn(party, F.expr(f"struct({fields}, next)"))
+    return ordered.with_next("next", f"struct({fields})").rows.withColumn(party, F.expr(f"struct({fields}, next)"))
 
 
-def _miscoded_stretches(ledger: Ledger, journals: Journals) -> DataFrame:
-    trade_edits, sale_edits = (journals.lines.where(F.col("line_type") == kind) for kind in "TL")
-    trades = _states(ledger.lines.where("line_type = 'T'"), trade_edits, LINES)
+def _mismatched_versions(ledger: Ledger, lines: DataFrame, changes: DataFrame, by: list[str] | None) -> DataFrame:
+    """Each version of a trade-in beside the versions of its segment's sold lines that imply another account."""
+    trade_edits, sale_edits = (changes.where(F.col("line_type") == kind) for kind in "TL")
+    trades = _states(lines.where("line_type = 'T'"), trade_edits, LINES, by)
     trades = trades.withColumn("booked", F.when(F.col("over_acct") != "", compose_account("over_acct", "over_cc")))
-    trades = _versions(trades, trade_edits, LINES, "trade", "booked").where("booked IS NOT NULL")
+    trades = _versions(trades, trade_edits, LINES, by, "trade", "booked").where("booked IS NOT NULL")
 
-    sales = _states(ledger.lines.where("line_type = 'L'"), sale_edits, LINES)
+    # Sold lines are gathered only after the join with their units, which would scatter them again.
+    sales = _states(lines.where("line_type = 'L'"), sale_edits, _SALES)
     sales = join_account_rule(join_unit_master(sales, ledger.units, attributes=["unit_type"]), ledger.rules)
-    sales = _versions(sales, sale_edits, LINES, "sale", "correct_over_acc")
+    sales = _versions(_gathered(sales, by), sale_edits, _SALES, by, "sale", "correct_over_acc")
+    return unpack_mismatches(trades.select(*LINE_KEY, "over_acct", "over_cc", "trade"), bundle_sales(sales, ["sale"]))
 
+
+def _audited_versions(headers: DataFrame, changes: DataFrame, by: list[str] | None) -> DataFrame:
+    """The versions of each header in which it has a status that the audit covers."""
     marked = Layout(HEADERS.key, ["status_code", "present"])
-    headers = _states(*(rows.withColumn("present", F.lit(True)) for rows in (ledger.headers, journals.headers)), marked)
-    headers = _versions(headers, journals.headers, marked, "header", "present")
-    audited = headers.where(F.col("status_code").isin(list(STATUS_LABELS)))
+    states = _states(*(rows.withColumn("present", F.lit(True)) for rows in (headers, changes)), marked, by)
+    versions = _versions(states, changes, marked, by, "header", "present")
+    return versions.where(F.col("status_code").isin(list(STATUS_LABELS))).select(*INVOICE_KEY, "status_code", "header")
+
 
+def _miscoded_stretches(ledger: Ledger, journals: Journals) -> DataFrame:
+    lines, changes = (rows.where("line_type IN ('L', 'T')") for rows in (ledger.lines, journals.lines))
     return (
-        unpack_mismatches(trades.select(*LINE_KEY, "over_acct", "over_cc", "trade"), bundle_sales(sales, ["sale"]))
-        .join(audited.select(*INVOICE_KEY, "status_code", "header"), INVOICE_KEY)
+        _hot_groups_apart(lines, changes, SEGMENT_KEY, partial(_mismatched_versions, ledger))
+        .join(_hot_groups_apart(ledger.headers, journals.headers, INVOICE_KEY, _audited_versions), INVOICE_KEY)
         .withColumn("since", F.greatest(*(f"{party}.since" for party in _PARTIES)))
         .withColumn("until", F.least(*(f"{party}.next.since" for party in _PARTIES)))
         .where("coalesce(since < until, true)")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwright.operators.joins import join_summary
+from ledgerwright.sources.task_sizes import PARTITIONS_SETTING
 from ledgerwright.sources.workspace import materialize
 
 # A group of up to this many rows is never worth slicing.
@@ -21,6 +22,7 @@ MIN_HOT_GROUP_ROWS = 50_000
 
 _SLICE, _ORDINAL, _VALUE, _CARRIED = "_slice", "_ordinal", "_value", "_carried"
 _BUCKETS_PER_PARTITION = 16
+_HOT_SHARE_OF_PARTITION = 0.25
 
 
 def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
@@ -34,6 +36,17 @@ def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
     return total is not None and largest > max(MIN_HOT_GROUP_ROWS, total / partitions)
 
 
+def in_hot_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
+    """A filter for the groups too large to be shuffled whole, and others of their hash buckets; None without any."""
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get(PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*group), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(MIN_HOT_GROUP_ROWS, sum(sizes.values()) / partitions * _HOT_SHARE_OF_PARTITION)
+    hot = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(hot) if hot else None
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in a total order within each group. Add columns with the ``with_`` methods, then take ``rows``."""
