@@ -1,9 +1,12 @@
 """An issues table that follows both change feeds instead of being rebuilt once a day."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerwright.operators.audit import audit_accounts
 from ledgerwright.operators.changes import HEADERS, LINES
+from ledgerwright.operators.scope import ledger_in_scope
 from ledgerwright.plans.snapshots import invoices_to_audit
 from ledgerwright.plans.working import WorkingLedger
 from ledgerwright.schemas import INVOICE_KEY
@@ -11,21 +14,28 @@ from ledgerwright.settings import AuditRun
 from ledgerwright.sources.conform import unpad
 from ledgerwright.sources.extracts import Journals, Ledger
 from ledgerwright.sources.tables import StoredTable
+from ledgerwright.sources.workspace import discarding_intermediates
 from ledgerwright.streaming.sinks import StreamJob, for_each_stored_batch
 
 _STAMP = ["change_id", "changed_at", "change_type"]
 
 
+def _sales_and_trades(lines: DataFrame) -> DataFrame:
+    return lines.where("rtrim(line_type) IN ('L', 'T')")
+
+
 def live_issues(feeds: Journals, ledger: Ledger, run: AuditRun, folder: str) -> StreamJob:
     """Start from an audit of the stored ledger, then audit again the invoices that each batch touches.
 
     The changes go into a working ledger, from which only the touched invoices are read back. That is why lines may
-    come before their header, and why a change that comes twice does no harm.
+    come before their header, and why a change that comes twice does no harm. It keeps only sold and trade-in
+    lines, so that no batch has to read past the others.
     """
-    working = WorkingLedger(ledger, f"{folder}/ledger")
+    working = WorkingLedger(replace(ledger, lines=_sales_and_trades(ledger.lines)), f"{folder}/ledger")
     issues = StoredTable(ledger.lines.sparkSession, f"{folder}/result", INVOICE_KEY)
     if not issues.exists():
-        issues.create(audit_accounts(ledger, run), run.tag)
+        with discarding_intermediates(issues.spark):
+            issues.create(audit_accounts(ledger_in_scope(ledger, run), run), run.tag)
     changes = unpad(
         feeds.lines.selectExpr(*_STAMP, *LINES.columns, "true AS of_line").unionByName(
             feeds.headers.selectExpr(*_STAMP, *HEADERS.columns, "false AS of_line"), allowMissingColumns=True
@@ -33,7 +43,7 @@ def live_issues(feeds: Journals, ledger: Ledger, run: AuditRun, folder: str) ->
     )
 
     def store(batch: DataFrame, tag: str) -> None:
-        working.take(Journals(batch.where("of_line"), batch.where("NOT of_line")), tag)
+        working.take(Journals(_sales_and_trades(batch.where("of_line")), batch.where("NOT of_line")), tag)
         touched = invoices_to_audit(batch)
         issues.upsert(audit_accounts(working.part(touched, tag), run), tag, touched)
 
